@@ -1,0 +1,21 @@
+"""Reading only as much of a stored table as an increment can match."""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.model import KEY
+from tillhouse.operators.skew import near_keys
+from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.versions import VersionedTable
+
+# Below this size, shuffling the table costs less than the extra passes over the increment.
+NARROW_ABOVE_BYTES = 1 << 30
+
+
+def read_for_lookup(
+    table: BatchTable | VersionedTable, increment: DataFrame, version: int | None = None
+) -> DataFrame:
+    """Rows of ``table``, or of one ``version`` of it, that include every id in ``increment``."""
+    rows = table.read() if version is None else table.read(version)
+    if table.footprint().size_bytes <= NARROW_ABOVE_BYTES:
+        return rows
+    return near_keys(rows, increment, KEY)

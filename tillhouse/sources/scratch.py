@@ -1,0 +1,35 @@
+"""Working space on the cluster's shared storage, which outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.storage import Storage
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Storage(spark, _shared_root(spark)).temporary_folder(f"tillhouse-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, written to scratch space and read back.
+
+    This cuts the lineage, spares several consumers from each computing the rows, and tells the
+    optimizer their true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,126 @@
+"""Folder operations on whatever file system the cluster uses.
+
+Nothing is written in place. A job writes to a staging folder and publishes it with one rename,
+so readers see all of a write or none of it, and a failed attempt leaves the table as it was.
+Like Spark's streaming checkpoints, this needs atomic renames (HDFS, ADLS Gen2, POSIX).
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import re
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+Note = dict[str, Any]
+
+# Spark's readers skip names that start with an underscore.
+_NOTE = "_note.json"
+_STAGING = "_staging"
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """How many data files some folders hold, and their size."""
+
+    files: int = 0
+    size_bytes: int = 0
+
+    def __add__(self, other: Footprint) -> Footprint:
+        return Footprint(self.files + other.files, self.size_bytes + other.size_bytes)
+
+    def files_needed(self, target_bytes: int) -> int:
+        """The fewest files of at most ``target_bytes`` that can hold the same data."""
+        return max(1, -(-self.size_bytes // target_bytes))
+
+
+class Storage:
+    """The file system under ``root``. It removes only folders that this object itself made."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents unless they exist."""
+        self._fs.mkdirs(self._path(folder))
+
+    def numbered(self, folder: str, column: str) -> list[int]:
+        """The numbers N of the subfolders ``column=N``, ascending."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        matches = (re.fullmatch(rf"{column}=(-?\d+)", name) for name in names)
+        return sorted(int(match[1]) for match in matches if match)
+
+    def footprint(self, folder: str) -> Footprint:
+        """The data files directly in ``folder``."""
+        files = len(self._fs.globStatus(self._path(f"{folder}/part-*")))
+        return Footprint(files, self._fs.getContentSummary(self._path(folder)).getLength())
+
+    def read_note(self, folder: str) -> Note:
+        """What was noted about ``folder`` when it was published."""
+        stream = self._fs.open(self._path(f"{folder}/{_NOTE}"))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: Note) -> None:
+        """Create a small JSON file; it is an error if the file exists."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+    def stage(self, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> str:
+        """Write ``rows`` to a new folder that readers do not see, and return that folder."""
+        folder = f"{self.root}/{_STAGING}/{uuid.uuid4().hex}"
+        self._own.add(folder)
+        rows.write.format(file_format).partitionBy(*partition_by).save(folder)
+        return folder
+
+    def publish(self, staged: str, folder: str, note: Note) -> None:
+        """Make ``staged`` and its ``note`` appear as ``folder``, which must not exist yet.
+
+        A ``staged`` partition that received no rows is published as an empty folder.
+        """
+        self.write_json(f"{staged}/{_NOTE}", note)
+        self.make_folder(posixpath.dirname(folder))
+        # Renaming onto an existing folder succeeds by moving into it, hence the last check.
+        if (
+            self.exists(folder)
+            or not self._fs.rename(self._path(staged), self._path(folder))
+            or self.exists(f"{folder}/{posixpath.basename(staged)}")
+        ):
+            raise FileExistsError(f"could not publish {folder}; is another writer at work?")
+        self._own.add(folder)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Delete ``folder`` if this object made it. Anything else is left alone."""
+        if folder not in self._own:
+            return False
+        self._own.remove(folder)
+        return self._fs.delete(self._path(folder), True)
+
+    def temporary_folder(self, label: str) -> str:
+        """A new, uniquely named folder that goes away when the application ends."""
+        folder = f"{self.root}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
