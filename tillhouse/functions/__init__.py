@@ -1 +1,6 @@
-"""Column expressions for parsing and measuring. All of them run inside the JVM."""
+"""Expressions for parsing and measuring. All of them run inside the JVM.
+
+The parsers take and return SQL text, for use with ``expr`` and ``selectExpr``. They are applied to
+every column of wide tables in every micro-batch, and assembling that from ``Column`` objects costs
+thousands of calls into the JVM.
+"""

@@ -4,42 +4,36 @@ Spark's CSV reader binds fields to one schema by position, so a file with swappe
 swapped and raises no error. Splitting into an array lets one scan serve any mix of headers.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A field runs to the next comma outside double quotes. The quantifiers are possessive, so that
 # matching takes linear time and no stack on very long lines.
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"|")*+)'
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), unescaped).otherwise(field)
-
-
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The fields of ``line``, unquoted; empty fields, trailing ones too, are empty strings."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
+    return f"""if(
+        contains({line}, '"'),
+        transform(
+            regexp_extract_all(concat(',', {line}), r'{_FIELD_AFTER_COMMA}', 1),
+            raw -> if(raw LIKE '"%"', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)),
+        split({line}, ','))"""
 
 
-def without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: str) -> str:
     """``line`` without the CR that a CRLF line end leaves when text is cut at LF."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return rf"if(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
 
 
-def is_nameless(header_field: Column) -> Column:
+def is_nameless(header_field: str) -> str:
     """Whether a header field names nothing: empty, or a spreadsheet's ``Unnamed: 11``."""
-    return (header_field == "") | header_field.startswith("Unnamed")
+    return f"({header_field} = '' OR startswith({header_field}, 'Unnamed'))"
 
 
-def required_width(header_fields: Column) -> Column:
+def required_width(header_fields: str) -> str:
     """How many fields a record must have: those of the header, less its trailing empty ones."""
-    positions = F.transform(header_fields, lambda field, i: F.when(field != "", i + 1).otherwise(0))
-    return F.array_max(positions)
+    return f"array_max(transform({header_fields}, (field, i) -> if(field = '', 0, i + 1)))"
 
 
-def raggedness(found: Column, required: Column, allowed: Column) -> Column:
+def raggedness(found: str, required: str, allowed: str) -> str:
     """``short`` or ``long`` for a record of ``found`` fields, or null if it fits its header."""
-    return F.when(found < required, "short").when(found > allowed, "long")
+    return f"CASE WHEN {found} < {required} THEN 'short' WHEN {found} > {allowed} THEN 'long' END"

@@ -1,29 +1,39 @@
-"""Reading of rescued JSON, which may have been cut off or damaged on its way."""
+"""Writing rescued JSON, and reading it when it may have been cut off or damaged on its way."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
-from tillhouse.functions.names import quoted
+from tillhouse.functions.names import literal, quoted
 
-# Braces around nothing but JSON tokens. Spark alone would also take single quotes and raw
+# An opening brace, then nothing but JSON tokens. Spark alone would also take single quotes and raw
 # control characters.
 _OBJECT_TOKENS = r'^\s*+\{(?:"(?:[^"\\\x00-\x1f]++|\\.)*+"|[-+.:,{}\[\]\w\s]++)*+\z'
 
 
-def is_json_object(text: Column) -> Column:
+def json_object(members: Mapping[str, str]) -> str:
+    """A JSON object of the ``members`` that are not null, in the order given."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in members.items())
+    return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'true'))"
+
+
+def is_json_object(text: str) -> str:
     """Whether ``text`` is exactly one complete JSON object."""
     # Spark stops reading at the closing brace; inside an array, anything after it is an error.
-    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
-    return text.rlike(_OBJECT_TOKENS) & stands_alone
+    stands_alone = f"json_array_length(concat('[', {text}, ',0]')) <=> 2"
+    return f"({text} RLIKE r'{_OBJECT_TOKENS}' AND {stands_alone})"
 
 
-def member_names(text: Column) -> Column:
+def member_names(text: str) -> str:
     """The distinct top-level member names, or null unless ``text`` is a complete object."""
-    return F.when(is_json_object(text), F.array_distinct(F.json_object_keys(text)))
+    return f"CASE WHEN {is_json_object(text)} THEN array_distinct(json_object_keys({text})) END"
 
 
-def string_member(text: Column, name: str) -> Column:
+def string_member(text: str, name: str) -> str:
     """Member ``name`` of a complete object if it is a JSON string, else null."""
-    member = F.from_json(text, f"{quoted(name)} variant")[name]
-    is_string = F.schema_of_variant(member) == "STRING"
-    return F.when(is_json_object(text) & is_string, member.cast("string"))
+    member = f"from_json({text}, {literal(f'{quoted(name)} variant')}).{quoted(name)}"
+    is_string = f"schema_of_variant({member}) = 'STRING'"
+    return f"CASE WHEN {is_json_object(text)} AND {is_string} THEN string({member}) END"
+
+
+def text_members(text: str) -> str:
+    """An object of strings as a map."""
+    return f"from_json({text}, 'map<string,string>')"

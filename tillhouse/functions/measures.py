@@ -10,7 +10,7 @@ from tillhouse.model import HIGH_VALUE_THRESHOLD, MONEY_TOTAL
 
 def is_high_value(amount: str = "amount", threshold: Decimal = HIGH_VALUE_THRESHOLD) -> Column:
     """Whether column ``amount`` is strictly above ``threshold``; null for a null amount."""
-    return F.col(amount) > F.lit(threshold)
+    return F.expr(f"{amount} > {Decimal(threshold):f}BD")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Safe use of column names that come from file headers."""
+"""Safe use in SQL of names and texts that come from files or settings."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The top-level column called exactly ``name``."""
     return F.col(quoted(name))
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -1,12 +1,10 @@
 """Strict parsing of numbers from text.
 
-Spark's own casts also take ``1e3``, ``NaN``, ``.5`` and tab padding. A payment feed that sends those
-is broken, so only *plain numbers* pass here: an optional sign and ASCII digits, optionally followed
-by a point and more digits, with nothing but spaces around them.
+Spark's own casts also take ``1e3``, ``NaN``, ``.5`` and tab padding. A payment feed that sends
+those is broken, so only *plain numbers* pass here: an optional sign and ASCII digits, optionally
+followed by a point and more digits, with nothing but spaces around them.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 _PLAIN = r"^ *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
@@ -14,27 +12,28 @@ _WHOLE = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
 _DIGITS = r"^ *[+-]?[0-9]+ *\z"
 
 
-def is_plain_number(text: Column) -> Column:
+def is_plain_number(text: str) -> str:
     """Whether ``text`` is a plain number of any size."""
-    return text.rlike(_PLAIN)
+    return f"({text} RLIKE r'{_PLAIN}')"
 
 
-def is_bigint(text: Column) -> Column:
+def is_bigint(text: str) -> str:
     """Whether ``text`` is signed digits, without a point, that fit 64 bits."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).isNotNull()
+    return f"({text} RLIKE r'{_DIGITS}' AND try_cast({text} AS bigint) IS NOT NULL)"
 
 
-def parse_number(text: Column, data_type: NumericType) -> Column:
+def parse_number(text: str, data_type: NumericType) -> str:
     """``text`` as ``data_type``, or null if it is no plain number or is out of range.
 
     Integer types take whole values only (``7.0`` is whole); decimals are rounded half up.
     """
-    type_name = data_type.simpleString()
     if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast(type_name))
-    return F.when(is_plain_number(text), text.try_cast(type_name))
+        fits, digits = f"{text} RLIKE r'{_WHOLE}'", f"substring_index({text}, '.', 1)"
+    else:
+        fits, digits = is_plain_number(text), text
+    return f"CASE WHEN {fits} THEN try_cast({digits} AS {data_type.simpleString()}) END"
 
 
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: str) -> str:
     """Null for the empty string; any other text, spaces included, stays."""
-    return F.when(text != "", text)
+    return f"CASE WHEN {text} != '' THEN {text} END"

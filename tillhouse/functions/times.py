@@ -1,63 +1,46 @@
 """Event-time parsing and UTC calendar arithmetic that ignore the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
-
-_YEAR = r"(?!0000)[0-9]{4}"
 
 # Name of the form -> (shape of the text, Spark datetime pattern). Slashed dates are month first.
 _EVENT_TIME_FORMS = {
-    "month_first": (
-        rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR} [0-9]{{1,2}}:[0-9]{{2}}",
-        "M/d/yyyy H:mm",
-    ),
-    "iso": (
-        rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}",
-        "yyyy-MM-dd HH:mm:ss",
-    ),
+    "month_first": (r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d", "M/d/yyyy H:mm"),
+    "iso": (r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "yyyy-MM-dd HH:mm:ss"),
 }
 
 
-def _parse_form(text: Column, form: str) -> Column:
+def _parse_form(text: str, form: str) -> str:
     # Checking the shape first spares the parser an exception for every text of another form.
     shape, pattern = _EVENT_TIME_FORMS[form]
-    in_utc = F.concat(F.trim(text), F.lit("Z"))
-    return F.when(text.rlike(rf"^ *{shape} *\z"), F.try_to_timestamp(in_utc, F.lit(pattern + "X")))
+    in_utc = f"try_to_timestamp(concat(trim({text}), 'Z'), '{pattern}X')"
+    return rf"CASE WHEN {text} RLIKE r'^ *{shape} *\z' THEN {in_utc} END"
 
 
-def event_time(text: Column) -> Column:
+def event_time(text: str) -> str:
     """The UTC instant that ``text`` names, or null if it has no known form or is no real time."""
-    return F.coalesce(*(_parse_form(text, form) for form in _EVENT_TIME_FORMS))
+    return f"coalesce({', '.join(_parse_form(text, form) for form in _EVENT_TIME_FORMS)})"
 
 
-def event_time_form(text: Column) -> Column:
+def event_time_form(text: str) -> str:
     """The form in which ``text`` is written: ``month_first``, ``iso`` or ``unreadable``."""
-    matches = (F.when(_parse_form(text, form).isNotNull(), form) for form in _EVENT_TIME_FORMS)
-    return F.coalesce(*matches, F.lit("unreadable"))
+    cases = (f"WHEN {_parse_form(text, form)} IS NOT NULL THEN '{form}'" for form in _EVENT_TIME_FORMS)
+    return f"CASE {' '.join(cases)} ELSE 'unreadable' END"
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> str:
     """The UTC calendar day of ``instant``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
 
 
-def utc_hour(instant: Column) -> Column:
+def utc_hour(instant: str) -> str:
     """The UTC hour of the day, from 0 to 23."""
-    return F.pmod(F.floor(F.unix_seconds(instant) / 3600), 24).cast("int")
+    return f"int(pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) DIV 3600)"
 
 
-def utc_text(instant: Column) -> Column:
+def utc_text(instant: str) -> str:
     """``instant`` written as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC."""
-    seconds = F.unix_seconds(instant)
-    text = F.format_string(
-        "%s %02d:%02d:%02d.%06d",
-        utc_date(instant).cast("string"),
-        utc_hour(instant),
-        F.pmod(F.floor(seconds / 60), 60),
-        F.pmod(seconds, 60),
-        F.pmod(F.unix_micros(instant), MICROS_PER_SECOND),
-    )
-    return F.when(instant.isNotNull(), text)
+    return f"""concat(string({utc_date(instant)}), format_string(' %02d:%02d:%02d.%06d',
+        {utc_hour(instant)},
+        pmod(unix_seconds({instant}), 3600) DIV 60,
+        pmod(unix_seconds({instant}), 60),
+        pmod(unix_micros({instant}), 1000000)))"""

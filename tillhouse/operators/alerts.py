@@ -62,7 +62,7 @@ def top_products_per_day(
     )
     return (
         silver.dropna(subset=["transaction_time", "product_id"])
-        .groupBy(utc_date(F.col("transaction_time")).alias("event_day"), "product_id")
+        .groupBy(F.expr(utc_date("transaction_time")).alias("event_day"), "product_id")
         .agg(
             F.count("*").alias("transaction_count"),
             F.count_if(high).alias("high_value_count"),

@@ -5,7 +5,7 @@ They follow the same rules as ingestion, so they tell beforehand what a load wou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import (
@@ -15,11 +15,12 @@ from tillhouse.functions.csv_text import (
     split_fields,
     without_carriage_return,
 )
+from tillhouse.functions.names import literal
 from tillhouse.model import BATCH, SOURCE_SCHEMA
 from tillhouse.operators.skew import with_group_totals
 
 # After a byte order mark and any empty lines, the header runs to the next line feed.
-_HEADER = r"\A﻿?(?:\r?\n)*+([^\n]*+)"
+_HEADER = r"\A\x{FEFF}?(?:\r?\n)*+([^\n]*+)"
 
 
 def csv_candidates(files: DataFrame) -> DataFrame:
@@ -42,68 +43,58 @@ def _with_header(files: DataFrame) -> DataFrame:
         csv_candidates(files)
         .where(F.is_valid_utf8(text))
         .withColumns({"text": text, "header": F.regexp_extract(text, _HEADER, 1)})
-        .withColumn("header", without_carriage_return(F.col("header")))
+        .withColumn("header", F.expr(without_carriage_return("header")))
     )
 
 
 def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SOURCE_SCHEMA.names)) -> DataFrame:
     """Per distinct header, how it departs from the ``expected`` columns."""
-    spelled, folded = F.lit(list(expected)), F.lit([name.lower() for name in expected])
+    known = f"array({', '.join(map(literal, expected))})"
 
-    def describe(name: Column) -> Column:
-        place = F.array_position(folded, F.lower(name)).cast("int")
-        return F.struct(name.alias("name"), place.alias("place"))
-
-    def is_first_use(name: Column, i: Column) -> Column:
-        return F.array_position(F.expr("transform(names, n -> lower(n))"), F.lower(name)) == i + 1
-
-    def listed(fields: Column) -> Column:
-        return F.array_join(fields["name"], ",")
+    def place_in(names: str) -> str:
+        return f"int(array_position(transform({names}, other -> lower(other)), lower(name)))"
 
     headers = (
         _with_header(files)
         .groupBy("header")
         .agg(F.count("*").alias("file_count"), F.min(BATCH).alias("first_batch_no"))
         .where("header != ''")
-        .withColumn("all_fields", split_fields(F.col("header")))
-        .withColumn("names", F.filter("all_fields", lambda name: ~is_nameless(name)))
-        .withColumn("fields", F.transform(F.filter("names", is_first_use), describe))
-        .withColumn("matched", F.filter("fields", lambda field: field["place"] > 0))
+        .selectExpr("*", f"{split_fields('header')} AS fields")
+        .selectExpr("*", f"filter(fields, name -> NOT {is_nameless('name')}) AS named")
+        .selectExpr("*", f"filter(named, (name, i) -> {place_in('named')} = i + 1) AS names")
+        .selectExpr("*", f"filter(names, name -> {place_in(known)} > 0) AS matched")
+        .selectExpr("*", f"transform(matched, name -> {place_in(known)}) AS places")
     )
-    places = F.col("matched.place")
-    recased = F.filter("matched", lambda field: field["name"] != F.element_at(spelled, field["place"]))
-    missing = F.filter(spelled, lambda _, i: ~F.array_contains(places, i + 1))
-    return headers.select(
+    missing = f"filter({known}, (name, i) -> NOT array_contains(places, i + 1))"
+    return headers.selectExpr(
         "header",
         "file_count",
         "first_batch_no",
-        (F.size("all_fields") - F.size("names")).alias("nameless_count"),
-        listed(F.filter("fields", lambda field: field["place"] == 0)).alias("new_columns"),
-        listed(recased).alias("recased_columns"),
-        F.array_join(missing, ",").alias("missing_columns"),
-        (places != F.sort_array(places)).alias("reordered"),
+        "size(fields) - size(named) AS nameless_count",
+        "array_join(array_except(names, matched), ',') AS new_columns",
+        f"array_join(array_except(matched, {known}), ',') AS recased_columns",
+        f"array_join({missing}, ',') AS missing_columns",
+        "places != sort_array(places) AS reordered",
     )
 
 
 def ragged_lines(files: DataFrame) -> DataFrame:
     """The records with too few or too many fields for their file's header, as they were written."""
-    header_fields = split_fields(F.col("header"))
-    lines = (
+    return (
         _with_header(files)
         .select(
             "file_name",
-            required_width(header_fields).alias("expected_fields"),
-            F.size(header_fields).alias("allowed"),
+            F.expr(required_width(split_fields("header"))).alias("expected_fields"),
+            F.size(F.expr(split_fields("header"))).alias("allowed"),
             F.regexp_replace("text", _HEADER, "").alias("body"),
         )
         .withColumn("raw_line", F.explode(F.split("body", r"\r?\n|\r\z")))
         .where("raw_line != ''")
-        .withColumn("found_fields", F.size(split_fields(F.col("raw_line"))))
+        .withColumn("found_fields", F.size(F.expr(split_fields("raw_line"))))
+        .withColumn("problem", F.expr(raggedness("found_fields", "expected_fields", "allowed")))
+        .where("problem IS NOT NULL")
+        .select("file_name", "problem", "expected_fields", "found_fields", "raw_line")
     )
-    problem = raggedness(F.col("found_fields"), F.col("expected_fields"), F.col("allowed"))
-    return lines.select(
-        "file_name", problem.alias("problem"), "expected_fields", "found_fields", "raw_line"
-    ).where("problem IS NOT NULL")
 
 
 def fingerprints(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_high_value, money_total, or_zero
-from tillhouse.functions.names import named
+from tillhouse.functions.names import literal, quoted
 from tillhouse.model import BATCH, CHANGE_TYPE, HIGH_VALUE_THRESHOLD, INSERT, KEY, MONEY_TOTAL, RESCUED, UPDATE
 from tillhouse.operators.changes import winning_values
 from tillhouse.operators.cleanse import is_valid, valid_rows
@@ -69,16 +69,14 @@ def batch_summaries(bronze: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD
 
 def column_completeness(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch and column, the share of rows that fill it. An absent column is all null."""
-    filled = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(named(name) if name in bronze.columns else F.lit(None)).alias("filled"),
-        )
+    filled = ", ".join(
+        f"struct({literal(name)} AS column_name, "
+        f"count({quoted(name) if name in bronze.columns else 'NULL'}) AS filled)"
         for name in columns
     )
     return (
         bronze.groupBy(BATCH)
-        .agg(F.count("*").alias("row_count"), F.array(*filled).alias("columns"))
+        .agg(F.count("*").alias("row_count"), F.expr(f"array({filled}) AS columns"))
         .select(BATCH, "row_count", F.inline("columns"))
         .selectExpr(
             BATCH,

@@ -7,24 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampType
 
-from tillhouse.functions.names import named
+from tillhouse.functions.names import quoted
 from tillhouse.functions.numbers import empty_to_null, parse_number
 from tillhouse.functions.times import event_time
-from tillhouse.model import (
-    ALIASES,
-    BATCH,
-    BRONZE_SCHEMA,
-    KEY,
-    RESCUED,
-    SILVER_SCHEMA,
-)
+from tillhouse.model import ALIASES, BATCH, BRONZE_SCHEMA, KEY, RESCUED, SILVER_SCHEMA
 from tillhouse.operators.merge import last_arrivals
-from tillhouse.operators.schema import fit_schema
+from tillhouse.operators.schema import fit_schema, with_expressions
 
 
 def is_valid(amount: str = "price") -> Column:
     """Whether a row may enter Silver: it has an id and an amount. Zero and negative ones count."""
-    return F.col(KEY).isNotNull() & F.col(amount).isNotNull()
+    return F.expr(f"{KEY} IS NOT NULL AND {amount} IS NOT NULL")
 
 
 def valid_rows(rows: DataFrame, amount: str = "price") -> DataFrame:
@@ -63,26 +56,26 @@ def map_columns(
 def nullify_empty_text(rows: DataFrame, leave: Sequence[str] = ()) -> DataFrame:
     """``rows`` with null for the empty string in every text column not named in ``leave``."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in leave]
-    return rows.withColumns({name: empty_to_null(named(name)) for name in texts})
+    return with_expressions(rows, {name: empty_to_null(quoted(name)) for name in texts})
 
 
-def _convert(value: Column, source: DataType, target: DataType) -> Column:
+def _convert(value: str, source: DataType, target: DataType) -> str:
     if isinstance(source, StringType) and isinstance(target, NumericType):
         return parse_number(value, target)
     if isinstance(source, StringType) and isinstance(target, TimestampType):
         return event_time(value)
-    return value.try_cast(target)
+    return f"try_cast({value} AS {target.simpleString()})"
 
 
 def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """``rows`` as ``schema``, then the columns in ``keep``. Misfits and absent columns are null."""
     types = {field.name: field.dataType for field in rows.schema}
     converted = {
-        field.name: _convert(named(field.name), types[field.name], field.dataType)
+        field.name: _convert(quoted(field.name), types[field.name], field.dataType)
         for field in schema
         if types.get(field.name, field.dataType) != field.dataType
     }
-    return fit_schema(rows.withColumns(converted), schema, keep)
+    return fit_schema(with_expressions(rows, converted), schema, keep)
 
 
 def stamp_processed(rows: DataFrame, now: datetime) -> DataFrame:
@@ -106,7 +99,7 @@ def drifted_columns(bronze: DataFrame) -> list[str]:
 def merge_input(bronze: DataFrame, evolve: bool = False) -> DataFrame:
     """The Bronze columns that a merge reads; with ``evolve``, the drifted ones as well."""
     needed = [name for name in BRONZE_SCHEMA.names if name != RESCUED]
-    return bronze.select(*needed, *map(named, drifted_columns(bronze) if evolve else []))
+    return bronze.selectExpr(*needed, *map(quoted, drifted_columns(bronze) if evolve else []))
 
 
 def silver_candidates(

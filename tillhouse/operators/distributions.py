@@ -68,7 +68,7 @@ def arrival_delays(
     bronze: DataFrame, late_after_seconds: int = SECONDS_PER_DAY, percentiles: Sequence[int] = (50, 99)
 ) -> DataFrame:
     """Per batch, how many whole seconds rows took from the till to Bronze, with exact percentiles."""
-    delay = F.unix_seconds("ingestion_time") - F.unix_seconds(event_time(F.col("transactional_date")))
+    delay = F.unix_seconds("ingestion_time") - F.unix_seconds(F.expr(event_time("transactional_date")))
     # Counting per text first means that each distinct text is parsed once.
     counts = materialize(
         bronze.groupBy(BATCH, "ingestion_time", "transactional_date")

@@ -1,14 +1,13 @@
 """Reporting on the columns that files have added to Bronze."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tillhouse.functions.names import named
+from tillhouse.functions.json_text import text_members
+from tillhouse.functions.names import literal, quoted
 from tillhouse.model import RESCUED, layout
 from tillhouse.operators.records import FIRST_BATCH, header_name
-from tillhouse.operators.rescue import rescued_values
-from tillhouse.operators.schema import empty_frame
+from tillhouse.operators.schema import empty_frame, with_expressions
 
 _REPORT_SCHEMA = layout(
     column_name=StringType(),
@@ -19,16 +18,16 @@ _REPORT_SCHEMA = layout(
 )
 
 
-def _figures(column: StructField) -> Column:
+def _figures(column: StructField) -> str:
+    value = quoted(column.name)
     # A keyless record is rescued whole, so only a value that is not also stored is a misfit.
-    is_misfit = named(column.name).isNull() & F.map_contains_key(RESCUED, column.name)
-    return F.struct(
-        F.lit(header_name(column)),
-        F.lit(column.metadata[FIRST_BATCH]),
-        F.lit(column.dataType.simpleString()),
-        F.count(named(column.name)),
-        F.count_if(is_misfit),
-    ).cast(_REPORT_SCHEMA)
+    return f"""struct(
+        {literal(header_name(column))} AS column_name,
+        {column.metadata[FIRST_BATCH]} AS first_batch_no,
+        '{column.dataType.simpleString()}' AS data_type,
+        count({value}) AS stored_values,
+        count_if({value} IS NULL AND map_contains_key({RESCUED}, {literal(column.name)}))
+            AS rescued_values)"""
 
 
 def added_column_report(bronze: DataFrame, stored_schema: StructType) -> DataFrame:
@@ -36,5 +35,5 @@ def added_column_report(bronze: DataFrame, stored_schema: StructType) -> DataFra
     added = [column for column in stored_schema if FIRST_BATCH in column.metadata]
     if not added:
         return empty_frame(bronze.sparkSession, _REPORT_SCHEMA)
-    figures = bronze.withColumn(RESCUED, rescued_values()).agg(F.array(*map(_figures, added)).alias("all"))
-    return figures.select(F.inline("all"))
+    opened = with_expressions(bronze, {RESCUED: text_members(RESCUED)})
+    return opened.selectExpr(f"inline(array({', '.join(map(_figures, added))}))")

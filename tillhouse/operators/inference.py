@@ -2,23 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.names import named
+from tillhouse.functions.names import literal, quoted
 from tillhouse.functions.numbers import is_bigint, is_plain_number
 
 
-def _evidence(name: str) -> Column:
-    text = named(name)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count_if(text != "").alias("value_count"),
-        F.count_if(is_bigint(text)).alias("bigint_count"),
-        F.count_if(is_plain_number(text)).alias("number_count"),
-    )
-
-
 def infer_types(
     rows: DataFrame, columns: Sequence[str], hints: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -26,19 +15,25 @@ def infer_types(
 
     ``hints`` name the type of columns that only look like numbers, such as card numbers.
     """
-    inferred = F.expr(
-        "CASE value_count WHEN 0 THEN 'string' WHEN bigint_count THEN 'bigint' "
-        "WHEN number_count THEN 'double' ELSE 'string' END"
+    hinted = {name: literal(hint) for name, hint in (hints or {}).items()}
+    evidence = ", ".join(
+        f"""struct(
+            {literal(name)} AS column_name,
+            string({hinted.get(name, "NULL")}) AS hint,
+            count_if({quoted(name)} != '') AS value_count,
+            count_if({is_bigint(quoted(name))}) AS bigint_count,
+            count_if({is_plain_number(quoted(name))}) AS number_count)"""
+        for name in columns
     )
-    hinted = [F.when(F.col("column_name") == name, hint) for name, hint in (hints or {}).items()]
-    return (
-        rows.agg(F.array(*map(_evidence, columns)).alias("evidence"))
-        .select(F.inline("evidence"))
-        .select(
-            "column_name",
-            F.coalesce(*hinted, inferred).alias("data_type"),
-            "value_count",
-            "bigint_count",
-            "number_count",
-        )
+    inferred = """CASE value_count
+        WHEN 0 THEN 'string'
+        WHEN bigint_count THEN 'bigint'
+        WHEN number_count THEN 'double'
+        ELSE 'string' END"""
+    return rows.selectExpr(f"inline(array({evidence}))").selectExpr(
+        "column_name",
+        f"coalesce(hint, {inferred}) AS data_type",
+        "value_count",
+        "bigint_count",
+        "number_count",
     )

@@ -21,7 +21,7 @@ from tillhouse.operators.schema import union_by_name
 
 
 def _by_event_day(silver: DataFrame) -> DataFrame:
-    return silver.withColumn("event_day", utc_date(F.col("transaction_time")))
+    return silver.withColumn("event_day", F.expr(utc_date("transaction_time")))
 
 
 def gold_kpis(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:

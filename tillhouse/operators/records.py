@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -24,7 +24,8 @@ from tillhouse.functions.csv_text import (
     split_fields,
     without_carriage_return,
 )
-from tillhouse.functions.names import quoted
+from tillhouse.functions.names import literal, quoted
+from tillhouse.functions.numbers import empty_to_null
 from tillhouse.model import KEY, LINEAGE_SCHEMA, SILVER_SCHEMA
 from tillhouse.operators.inference import infer_types
 from tillhouse.operators.rescue import type_and_rescue
@@ -71,7 +72,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ``lines`` must come straight from a file scan: its tasks always see the same lines in the same
     order, so both passes, and any retry, assign the same ids.
     """
-    non_empty = lines.where(~F.col("line").isin("", "\r"))
+    non_empty = lines.where(r"line NOT IN ('', '\r')")
     return non_empty.withColumn("line_id", F.monotonically_increasing_id())
 
 
@@ -82,33 +83,33 @@ def profile_blocks(files: DataFrame, lines: DataFrame) -> DataFrame:
     ``reason``. ``lines_before`` is 0 in exactly one row per file.
     """
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.max("size_bytes").alias("size_bytes"),
-        F.count("*").alias("line_count"),
-        F.min("line_id").alias("first_line_id"),
-        F.min_by("line", "line_id").alias("first_line"),
-        F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
+        F.expr("max(size_bytes) AS size_bytes"),
+        F.expr("count(*) AS line_count"),
+        F.expr("min(line_id) AS first_line_id"),
+        F.expr("min_by(line, line_id) AS first_line"),
+        F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
     )
-    in_order = Window.partitionBy("landed_as").orderBy("block_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reason = F.when(~F.bool_and("is_utf8").over(whole_file), "invalid_utf8").when(
-        F.col("line_count").isNull(), "no_header"
-    )
-    profiled = files.join(blocks, "landed_as", "left").withColumns(
-        {
-            "lines_before": F.coalesce(F.sum("line_count").over(earlier), F.lit(0)),
-            "row_count": F.sum("line_count").over(whole_file) - 1,
-            "header": F.first("first_line").over(whole_file),
-            "reason": reason,
-        }
+    from_start = "PARTITION BY landed_as ORDER BY block_start ROWS BETWEEN UNBOUNDED PRECEDING"
+    earlier, whole_file = f"({from_start} AND 1 PRECEDING)", f"({from_start} AND UNBOUNDED FOLLOWING)"
+    lineage = (*_BLOCK, "file_name", "file_arrival_time", "size_bytes", "first_line_id")
+    return (
+        files.join(blocks, "landed_as", "left")
+        .selectExpr(
+            *lineage,
+            f"coalesce(sum(line_count) OVER {earlier}, 0) AS lines_before",
+            f"sum(line_count) OVER {whole_file} AS file_lines",
+            f"first({without_carriage_return('first_line')}) OVER {whole_file} AS header",
+            f"""CASE WHEN NOT bool_and(is_utf8) OVER {whole_file} THEN 'invalid_utf8'
+                     WHEN line_count IS NULL THEN 'no_header' END AS reason""",
+        )
+        .selectExpr(
+            *lineage,
+            "lines_before",
+            "reason",
+            "CASE WHEN reason IS NULL THEN file_lines - 1 END AS row_count",
+            f"CASE WHEN reason IS NULL THEN {split_fields('header')} END AS header_fields",
+        )
     )
-    readable = F.col("reason").isNull()
-    return profiled.withColumns(
-        {
-            "header_fields": F.when(readable, split_fields(without_carriage_return(F.col("header")))),
-            "row_count": F.when(readable, F.col("row_count")),
-        }
-    ).drop("line_count", "first_line", "is_utf8", "header")
 
 
 def file_verdicts(blocks: DataFrame) -> DataFrame:
@@ -118,20 +119,22 @@ def file_verdicts(blocks: DataFrame) -> DataFrame:
 
 def describe_delivery(blocks: DataFrame) -> Delivery:
     """Count the files and gather the distinct header names, which are to become the schema."""
-    counts = blocks.selectExpr(
-        "count(*)",
-        "count_if(lines_before = 0 AND reason IS NULL)",
-        "count_if(lines_before = 0 AND reason IS NOT NULL)",
-    ).first()
-    names = (
-        file_verdicts(blocks)
-        .select("file_arrival_time", "file_name", F.posexplode("header_fields").alias("at", "name"))
-        .where(~is_nameless(F.col("name")))
-        .groupBy("name")
-        .agg(F.min(F.struct(F.unix_micros("file_arrival_time"), "file_name", "at")).alias("seen"))
+    layouts = (
+        blocks.groupBy(F.expr(f"filter(header_fields, name -> NOT {is_nameless('name')}) AS names"))
+        .agg(
+            F.expr("count(*) AS blocks"),
+            F.expr("count_if(lines_before = 0) AS files"),
+            F.expr("min(struct(unix_micros(file_arrival_time), file_name)) AS first_seen"),
+        )
         .collect()
     )
-    return Delivery(*counts, [row.name for row in sorted(names, key=lambda row: row.seen)])
+    readable = sorted((row for row in layouts if row.names is not None), key=lambda row: row.first_seen)
+    return Delivery(
+        blocks=sum(row.blocks for row in layouts),
+        readable_files=sum(row.files for row in readable),
+        unreadable_files=sum(row.files for row in layouts if row.names is None),
+        header_names=list(dict.fromkeys(name for row in readable for name in row.names)),
+    )
 
 
 def _unknown_columns(known: Sequence[StructField], names: Iterable[str]) -> list[StructField]:
@@ -142,7 +145,8 @@ def _unknown_columns(known: Sequence[StructField], names: Iterable[str]) -> list
     for name in names:
         if name.lower() in headers:
             continue
-        stored_name = name
+        # Spark would expand "${...}" wherever the name appears in SQL text.
+        stored_name = name.replace("${", "$_{")
         while stored_name.lower() in taken:
             stored_name = f"source_{stored_name}"
         headers.add(name.lower())
@@ -161,38 +165,32 @@ def bind_fields(
     """
     number_of = {header_name(column).lower(): i for i, column in enumerate(columns)}
     spellings = {name: number_of.get(name.lower()) for name in delivery.header_names}
-    column_number = F.from_json(F.lit(json.dumps(spellings)), "map<string,int>")
-    numbered = F.transform("header_fields", lambda name: F.try_element_at(column_number, name))
-    layouts = blocks.where("reason IS NULL").select(
+    column_numbers = f"from_json({literal(json.dumps(spellings))}, 'map<string,int>')"
+    numbered = f"transform(header_fields, name -> {column_numbers}[name])"
+    wanted = f"sequence(0, {len(columns) - 1})"
+    layouts = blocks.where("reason IS NULL").selectExpr(
         *_BLOCK,
         "file_name",
         "file_arrival_time",
-        F.expr("lines_before - first_line_id AS line_offset"),
-        required_width(F.col("header_fields")).alias("required"),
-        F.size("header_fields").alias("allowed"),
-        F.transform(
-            F.expr(f"sequence(0, {len(columns) - 1})"),
-            lambda i: F.array_position(numbered, i).cast("int") - 1,
-        ).alias("positions"),
+        "lines_before - first_line_id AS line_offset",
+        f"{required_width('header_fields')} AS required",
+        "size(header_fields) AS allowed",
+        f"transform({wanted}, i -> int(array_position({numbered}, i)) - 1) AS positions",
     )
-    records = (
+    texts = {c.name: empty_to_null(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
+    problem = raggedness("size(fields)", "required", "allowed")
+    return (
         lines.join(broadcast_if_small(layouts, delivery.blocks, _MAX_BROADCAST_BLOCKS), _BLOCK)
-        .withColumns(
-            {"line_no": F.expr("line_id + line_offset"), "line": without_carriage_return(F.col("line"))}
+        .where("line_id + line_offset > 0")
+        .withColumn("line", F.expr(without_carriage_return("line")))
+        .withColumn("fields", F.expr(split_fields("line")))
+        .selectExpr(
+            *(f"{text} AS {quoted(name)}" for name, text in texts.items()),
+            f"CASE WHEN {problem} IS NOT NULL THEN line END AS {RAGGED_LINE}",
+            "file_name",
+            "file_arrival_time",
+            "line_id + line_offset AS line_no",
         )
-        .where("line_no > 0")
-        .withColumn("fields", split_fields(F.col("line")))
-    )
-    is_ragged = raggedness(F.size("fields"), F.col("required"), F.col("allowed")).isNotNull()
-    return records.withColumn(RAGGED_LINE, F.when(is_ragged, F.col("line"))).selectExpr(
-        *(
-            f"nullif(get(fields, positions[{i}]), '') AS {quoted(column.name)}"
-            for i, column in enumerate(columns)
-        ),
-        RAGGED_LINE,
-        "file_name",
-        "file_arrival_time",
-        "line_no",
     )
 
 

@@ -1,26 +1,22 @@
 """Keeping what does not fit the schema as JSON beside its row, and getting it back later."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tillhouse.functions.json_text import member_names, string_member
-from tillhouse.functions.names import named, quoted
+from tillhouse.functions.json_text import json_object, member_names, string_member, text_members
+from tillhouse.functions.names import quoted
 from tillhouse.functions.numbers import parse_number
 from tillhouse.model import ARRIVAL_ORDER, BATCH, KEY, MONEY, RESCUED
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.merge import last_arrivals
+from tillhouse.operators.schema import with_expressions
 
 UNREADABLE_FIELD = "(unreadable)"
 
 
-def record_json(values: Iterable[Column | str]) -> Column:
-    """A JSON object of the non-null ``values``, in the order given."""
-    return F.to_json(F.struct(*values), {"ignoreNullFields": "true"})
-
-
 def type_and_rescue(
     records: DataFrame, schema: StructType, key: str | None = None, evidence: Sequence[str] = ()
 ) -> DataFrame:
@@ -31,41 +27,42 @@ def type_and_rescue(
     non-null; they are then dropped. ``rescued_data`` is null if there is nothing to keep.
     """
     typed = {
-        field.name: parse_number(named(field.name), field.dataType)
+        field.name: parse_number(quoted(field.name), field.dataType)
         for field in schema
         if isinstance(field.dataType, NumericType)
     }
     misfits = {
-        name: F.when(value.isNull() & (named(name) != ""), named(name))
+        name: f"CASE WHEN {value} IS NULL AND {quoted(name)} != '' THEN {quoted(name)} END"
         for name, value in typed.items()
-    }
-    misfits |= {name: named(name) for name in evidence}
-    rescued = F.when(
-        F.coalesce(*misfits.values(), F.lit(None)).isNotNull(),
-        record_json(value.alias(name) for name, value in misfits.items()),
-    )
+    } | _as_members(evidence)
+    cases = {f"coalesce({', '.join([*misfits.values(), 'NULL'])}) IS NOT NULL": misfits}
     if key:
-        whole_record = record_json(map(quoted, [*schema.names, *evidence]))
-        rescued = F.when(typed[key].isNull(), whole_record).otherwise(rescued)
-    return records.withColumns({**typed, RESCUED: rescued}).drop(*evidence)
+        cases = {f"{typed[key]} IS NULL": _as_members([*schema.names, *evidence]), **cases}
+    rescued = " ".join(f"WHEN {case} THEN {json_object(members)}" for case, members in cases.items())
+    return with_expressions(records, {**typed, RESCUED: f"CASE {rescued} END"}).drop(*evidence)
+
+
+def _as_members(columns: Sequence[str]) -> dict[str, str]:
+    return {name: quoted(name) for name in columns}
 
 
-def rescued_values() -> Column:
-    """``rescued_data`` as a map from column name to text."""
-    return F.from_json(RESCUED, "map<string,string>")
+def rescued_values(rows: DataFrame, position: Sequence[str]) -> DataFrame:
+    """One row per rescued value: its record's ``position``, its column's name and its text."""
+    values = f"explode({text_members(RESCUED)}) AS (column_name, raw_value)"
+    return rows.where(f"{RESCUED} IS NOT NULL").selectExpr(*position, values)
 
 
 def keyless_records(records: DataFrame, position: Sequence[str], key: str = KEY) -> DataFrame:
     """The ``position`` and JSON of each untyped record without a key, or without such a column."""
-    values = [quoted(name) for name in records.columns if name not in position]
+    values = _as_members([name for name in records.columns if name not in position])
     if key in records.columns:
-        records = records.where(F.col(key).isNull() | (F.col(key) == ""))
-    return records.select(*position, record_json(values).alias(RESCUED))
+        records = records.where(f"{key} IS NULL OR {key} = ''")
+    return records.selectExpr(*position, f"{json_object(values)} AS {RESCUED}")
 
 
 def rescued_field_counts(bronze: DataFrame) -> DataFrame:
     """Per batch and rescued field: the rows that have it, those without a key, and their files."""
-    fields = F.coalesce(member_names(F.col(RESCUED)), F.array(F.lit(UNREADABLE_FIELD)))
+    fields = F.coalesce(F.expr(member_names(RESCUED)), F.array(F.lit(UNREADABLE_FIELD)))
     return (
         bronze.where(F.col(RESCUED).isNotNull())
         .select(BATCH, KEY, "file_name", F.explode(fields).alias("field_name"))
@@ -85,11 +82,11 @@ def repaired_prices(bronze: DataFrame) -> DataFrame:
     nothing is trimmed. The rows come back with that ``price`` and with ``raw_price``. A later valid
     row always wins.
     """
-    cleaned = F.translate(F.regexp_replace("raw_price", r"^\$", ""), ",", ".")
+    cleaned = "translate(regexp_replace(raw_price, '^[$]', ''), ',', '.')"
     repairable = (
         bronze.where(F.col(KEY).isNotNull() & F.col("price").isNull() & F.col(RESCUED).isNotNull())
-        .withColumn("raw_price", string_member(F.col(RESCUED), "price"))
-        .withColumn("price", parse_number(cleaned, MONEY))
+        .withColumn("raw_price", F.expr(string_member(RESCUED, "price")))
+        .withColumn("price", F.expr(parse_number(cleaned, MONEY)))
         .where("price IS NOT NULL AND raw_price NOT LIKE '% %'")
     )
     arrival = F.struct(*ARRIVAL_ORDER)

@@ -1,6 +1,6 @@
 """Additive schema evolution: columns are added, but never dropped, respelled or retyped."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,12 @@ def fit_schema(rows: DataFrame, schema: StructType, keep: Iterable[str] = ()) ->
     return rows.selectExpr(*map(source, schema), *map(quoted, keep))
 
 
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Like ``withColumns`` for SQL text, in a single call into the JVM."""
+    columns = {name: quoted(name) for name in rows.columns} | dict(expressions)
+    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``frames``; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

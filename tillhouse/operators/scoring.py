@@ -70,12 +70,12 @@ def anomaly_scores(silver: DataFrame, unusual_above: float = 5.0) -> DataFrame:
         F.asinh("amount").alias("size"),
         F.asinh("quantity").alias("units"),
         F.asinh(delay_hours).alias("delay"),
-        utc_hour(F.col("transaction_time")).alias("hour"),
+        F.expr(utc_hour("transaction_time")).alias("hour"),
     )
     overall = features.agg(*(_quartiles(name) for name in ("size", "units", "delay"))).first()
     usual_size, usual_units, usual_delay = (F.lit(found).cast("array<double>") for found in overall)
     hours = dict(features.where("hour IS NOT NULL").groupBy("hour").count().collect())
-    hour_rows = F.lit([hours.get(hour, 1) for hour in range(24)])[F.col("hour")]
+    hour_rows = F.get(F.lit([hours.get(hour, 1) for hour in range(24)]), "hour")
 
     products = materialize(
         features.where("product_id IS NOT NULL")

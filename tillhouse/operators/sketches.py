@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.names import named, quoted
+from tillhouse.functions.names import literal, named, quoted
 from tillhouse.model import BATCH, KEY, MONEY
 from tillhouse.operators.cleanse import is_valid
 
@@ -19,23 +19,22 @@ _RANK_ACCURACY = 10_000
 _EXACT_AS_DOUBLE = 10**11
 
 
-def _distinct_sketch(name: str) -> Column:
+def _distinct_sketch(name: str) -> str:
     # Hashing first admits every type, and the empty string, which the sketch would ignore.
     hashed = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
-    return F.expr(f"hll_sketch_agg({hashed}, {_HLL_REGISTER_BITS})")
+    return f"hll_sketch_agg({hashed}, {_HLL_REGISTER_BITS})"
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column, its number of values and an estimate of how many are distinct, in one scan."""
-    estimates = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(named(name)).alias("value_count"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
-        )
+    estimates = ", ".join(
+        f"""struct(
+            {literal(name)} AS column_name,
+            count({quoted(name)}) AS value_count,
+            hll_sketch_estimate({_distinct_sketch(name)}) AS approx_distinct)"""
         for name in rows.columns
     )
-    return rows.agg(F.array(*estimates).alias("all")).select(F.inline("all"))
+    return rows.selectExpr(f"inline(array({estimates}))")
 
 
 def amount_percentiles(
@@ -71,8 +70,8 @@ def batch_sketches(bronze: DataFrame) -> DataFrame:
         .groupBy(BATCH)
         .agg(
             F.count(KEY).alias("valid_rows"),
-            _distinct_sketch(KEY).alias("transactions"),
-            _distinct_sketch("customer_id").alias("customers"),
+            F.expr(_distinct_sketch(KEY)).alias("transactions"),
+            F.expr(_distinct_sketch("customer_id")).alias("customers"),
         )
     )
 
@@ -98,10 +97,11 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0025)
     """
     texts = rows.select(*(named(name).cast("string") for name in columns))
     candidates = texts.freqItems(list(columns), min_share / 2).first()
-    masked = texts.select(
+    masked = texts.selectExpr(
         *(
-            F.when(named(name).isin(values), named(name)).alias(name)
-            for name, values in zip(columns, candidates, strict=True)
+            f"CASE WHEN {column} IN ({', '.join(['NULL', *(literal(v) for v in values if v is not None)])}) "
+            f"THEN {column} END AS {column}"
+            for column, values in zip(map(quoted, columns), candidates, strict=True)
         )
     )
     all_rows = F.sum("approx_rows").over(Window.partitionBy("column_name"))

@@ -1,11 +1,10 @@
 """Exact per-column statistics."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
-from tillhouse.functions.measures import or_zero
-from tillhouse.functions.names import named, quoted
+from tillhouse.functions.names import literal, quoted
 from tillhouse.functions.times import utc_text
 
 
@@ -15,22 +14,22 @@ def _exact_text(value: str, field: StructField) -> str:
     return f"string(unix_micros({value}))" if is_time else f"string({value})"
 
 
-def _summary(field: StructField) -> Column:
+def _summary(field: StructField) -> str:
     value = quoted(field.name)
     length = f"length({value})" if isinstance(field.dataType, StringType) else "int(NULL)"
-    summary = f"""named_struct(
-        'null_count', count_if({value} IS NULL),
-        'min_value', {_exact_text(f"min({value})", field)},
-        'max_value', {_exact_text(f"max({value})", field)},
-        'avg_length', avg({length}),
-        'max_length', max({length}),
-        'is_time', {isinstance(field.dataType, TimestampType)})"""
-    return F.expr(summary).withField("column_name", F.lit(field.name))
+    return f"""struct(
+        {literal(field.name)} AS column_name,
+        count(*) - count({value}) AS null_count,
+        {_exact_text(f"min({value})", field)} AS min_value,
+        {_exact_text(f"max({value})", field)} AS max_value,
+        avg({length}) AS avg_length,
+        max({length}) AS max_length,
+        {isinstance(field.dataType, TimestampType)} AS is_time)"""
 
 
-def _readable(extreme: str) -> Column:
-    as_time = utc_text(F.timestamp_micros(F.col(extreme).try_cast("long")))
-    return F.when(F.col("is_time"), as_time).otherwise(F.col(extreme)).alias(extreme)
+def _readable(extreme: str) -> str:
+    as_time = utc_text(f"timestamp_micros(try_cast({extreme} AS bigint))")
+    return f"if(is_time, {as_time}, {extreme}) AS {extreme}"
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
@@ -38,19 +37,24 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 
     All distinct counts share one shuffle of narrow (column, value) pairs.
     """
-    summaries = rows.agg(F.array(*map(_summary, rows.schema)).alias("all")).select(F.inline("all"))
+    fields = rows.schema.fields
+    summaries = rows.selectExpr(f"posexplode(array({', '.join(map(_summary, fields))}))")
+    values = ", ".join(_exact_text(quoted(field.name), field) for field in fields)
     distinct_counts = (
-        rows.selectExpr(*(f"{_exact_text(quoted(f.name), f)} AS {quoted(f.name)}" for f in rows.schema))
-        .unpivot([], list(map(named, rows.columns)), "column_name", "value")
-        .groupBy("column_name")
-        .agg(F.count_distinct("value").alias("distinct_count"))
+        rows.selectExpr(f"posexplode(array({values}))")
+        .groupBy("pos")
+        .agg(F.count_distinct("col").alias("distinct_count"))
     )
-    return summaries.join(distinct_counts, "column_name", "left").select(
-        "column_name",
-        "null_count",
-        or_zero("distinct_count").alias("distinct_count"),
-        _readable("min_value"),
-        _readable("max_value"),
-        "avg_length",
-        "max_length",
+    return (
+        summaries.select("pos", "col.*")
+        .join(distinct_counts, "pos", "left")
+        .selectExpr(
+            "column_name",
+            "null_count",
+            "coalesce(distinct_count, 0) AS distinct_count",
+            _readable("min_value"),
+            _readable("max_value"),
+            "avg_length",
+            "max_length",
+        )
     )

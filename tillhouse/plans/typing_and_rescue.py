@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.times import event_time, event_time_form
-from tillhouse.model import MONEY, RESCUED, SOURCE_SCHEMA
+from tillhouse.model import MONEY, SOURCE_SCHEMA
 from tillhouse.operators import cleanse, rescue
 from tillhouse.operators.inference import infer_types
 from tillhouse.operators.schema import union_by_name
@@ -34,8 +34,7 @@ def rescue_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the untyped feed typed, and list each value that was rescued for not fitting."""
     table = empty_warehouse(spark).batch_table("bronze/second_feed")
     table.append(rescue.type_and_rescue(read_table(spark, data_dir, RAW_FEED), _RAW_FEED_TYPES))
-    misfits = F.explode(rescue.rescued_values()).alias("column_name", "raw_value")
-    return table.read().where(F.col(RESCUED).isNotNull()).select(*_POSITION, misfits)
+    return rescue.rescued_values(table.read(), _POSITION)
 
 
 def rescue_keyless_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +80,11 @@ def conform_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event-time text in Bronze, with its instant, its form and its rows."""
-    text = F.col("transactional_date")
-    texts = read_table(spark, data_dir, BRONZE).where(text.isNotNull()).groupBy(text).count()
-    return texts.select(
+    text = "transactional_date"
+    texts = read_table(spark, data_dir, BRONZE).where(f"{text} IS NOT NULL").groupBy(text).count()
+    return texts.selectExpr(
         text,
-        event_time(text).alias("transaction_time"),
-        event_time_form(text).alias("date_form"),
-        F.col("count").alias("row_count"),
+        f"{event_time(text)} AS transaction_time",
+        f"{event_time_form(text)} AS date_form",
+        "count AS row_count",
     )

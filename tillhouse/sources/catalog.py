@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.names import quoted
+from tillhouse.functions.names import literal, quoted
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.storage import Storage
@@ -18,10 +18,6 @@ from tillhouse.sources.versions import CHANGES, LAYOUT_SCHEMA, STORED_AS, VERSIO
 _ROOT_PROPERTY = "tillhouse.root"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _column_list(fields: StructType) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
@@ -41,7 +37,7 @@ class Database:
         """Create the database unless it exists."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} "
-            f"COMMENT {_text(comment)} LOCATION {_text(location)}"
+            f"COMMENT {literal(comment)} LOCATION {literal(location)}"
         )
 
     def table_names(self) -> set[str]:
@@ -57,14 +53,14 @@ class Database:
         for number in moved:
             self.spark.sql(
                 f"ALTER TABLE {entry} PARTITION ({BATCH}={number}) "
-                f"SET LOCATION {_text(folders[number])}"
+                f"SET LOCATION {literal(folders[number])}"
             )
 
     def register_snapshot(self, name: str, table: VersionedTable) -> None:
         """Register a table that is only ever replaced whole, at its current snapshot."""
         entry = self._ensure_table(name, table.storage, table.schema())
         for folder in table.parts().values():
-            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {_text(table.storage.qualified(folder))}")
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {literal(table.storage.qualified(folder))}")
 
     def register_current_rows(self, name: str, table: VersionedTable) -> None:
         """Register a keyed table: its folders as ``<name>_parts``, its current rows as ``name``."""
@@ -105,8 +101,8 @@ class Database:
             partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {entry} ({_column_list(schema)}) USING parquet "
-                f"{partitioning} LOCATION {_text(f'{root}/empty')} "
-                f"TBLPROPERTIES ('{_ROOT_PROPERTY}' = {_text(root)})"
+                f"{partitioning} LOCATION {literal(f'{root}/empty')} "
+                f"TBLPROPERTIES ('{_ROOT_PROPERTY}' = {literal(root)})"
             )
             return entry
 
@@ -123,7 +119,7 @@ class Database:
         """Add the partitions that are missing, and return those that were there before."""
         present = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
         missing = [
-            f"{_partition(path)} LOCATION {_text(folder)}"
+            f"{_partition(path)} LOCATION {literal(folder)}"
             for path, folder in folders.items()
             if path not in present
         ]
@@ -135,4 +131,4 @@ class Database:
 def _partition(path: str) -> str:
     """``a=1/b=x`` as ``PARTITION (a='1', b='x')``."""
     pairs = (part.split("=") for part in path.split("/"))
-    return f"PARTITION ({', '.join(f'{column}={_text(value)}' for column, value in pairs)})"
+    return f"PARTITION ({', '.join(f'{column}={literal(value)}' for column, value in pairs)})"

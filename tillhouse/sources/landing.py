@@ -14,7 +14,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import ship_with_tasks
@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 _STAMPED_NAME = r"^@(-?[0-9]{1,18})@((?:[\w.~-]|%[0-9A-F]{2})++)$"
 _LISTABLE_NAME = r"[A-Za-z0-9][ -9;-~]*"
-_SCHEME_AND_AUTHORITY = r"^[^:/]+:(//[^/]*)?"
+_SCHEME_AND_AUTHORITY = r"^[^:/]+:(//[^/]*+)?+"
 _COPY_CHUNK_BYTES = 8 << 20
 
 
@@ -48,7 +48,7 @@ class LandingFolder:
         )
         return (
             reader.text(self.storage.root)
-            .where(self._is_top_level(F.col("_metadata.file_path")))
+            .where(self._is_top_level("_metadata.file_path"))
             .selectExpr(
                 "_metadata.file_name AS landed_as",
                 "_metadata.file_block_start AS block_start",
@@ -66,19 +66,16 @@ class LandingFolder:
         log = f"{checkpoint}/sources/0/{{{micro_batch},{micro_batch}.compact}}"
         entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log)
         # The path is a URI, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace(F.col("landed_as"), F.lit("+"), F.lit("%2B")))
-        is_stamped = name.rlike(_STAMPED_NAME)
-        stamped_time = F.timestamp_micros(F.regexp_extract(name, _STAMPED_NAME, 1).cast("long"))
-        stamped_name = F.url_decode(F.regexp_extract(name, _STAMPED_NAME, 2))
+        name = "url_decode(replace(landed_as, '+', '%2B'))"
+        stamp, stamped_name = (f"regexp_extract({name}, r'{_STAMPED_NAME}', {i})" for i in (1, 2))
         return (
-            entries.where((F.col("batchId") == micro_batch) & self._is_top_level(F.col("path")))
-            .withColumn("landed_as", F.substring_index("path", "/", -1))
-            .select(
+            entries.where(f"batchId = {micro_batch} AND {self._is_top_level('path')}")
+            .selectExpr("substring_index(path, '/', -1) AS landed_as", "timestamp")
+            .selectExpr(
                 "landed_as",
-                F.when(is_stamped, stamped_name).otherwise(name).alias("file_name"),
-                F.when(is_stamped, stamped_time)
-                .otherwise(F.timestamp_millis("timestamp"))
-                .alias("file_arrival_time"),
+                f"if({stamp} = '', {name}, url_decode({stamped_name})) AS file_name",
+                f"timestamp_micros(if({stamp} = '', timestamp * 1000, bigint({stamp}))) "
+                "AS file_arrival_time",
             )
         )
 
@@ -89,17 +86,17 @@ class LandingFolder:
         archived.mapInArrow(land, "file_name string").write.format("noop").mode("append").save()
 
     def set_aside(self, files: DataFrame, folder: str) -> DataFrame:
-        """``files`` with their ``size_bytes``. Computing it copies each file into ``folder``.
+        """``files``; computing the frame copies those with a ``reason`` to ``folder`` and sizes them.
 
         The original stays where its sender put it; the stream does not take it again.
         """
         source, target = map(self.storage.qualified, (self.storage.root, folder))
         return files.mapInArrow(partial(_copy_files, source, target), files.schema)
 
-    def _is_top_level(self, uri: Column) -> Column:
+    def _is_top_level(self, uri: str) -> str:
         folder = re.sub(_SCHEME_AND_AUTHORITY, "", self.storage.qualified(self.storage.root))
         depth = folder.rstrip("/").count("/") + 1
-        return uri.rlike(f"{_SCHEME_AND_AUTHORITY}(/[^/]+){{{depth}}}$")
+        return f"{uri} RLIKE '{_SCHEME_AND_AUTHORITY}(/[^/]+){{{depth}}}$'"
 
 
 def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -151,5 +148,9 @@ def _copy_files(
 
     for batch in batches:
         target_system.create_dir(target_folder)
-        sizes = pa.array([copy(unquote(name)) for name in batch["landed_as"].to_pylist()], "int64")
-        yield batch.set_column(batch.schema.get_field_index("size_bytes"), "size_bytes", sizes)
+        sizes = [
+            copy(unquote(file["landed_as"])) if file["reason"] else file["size_bytes"]
+            for file in batch.select(["landed_as", "reason", "size_bytes"]).to_pylist()
+        ]
+        at = batch.schema.get_field_index("size_bytes")
+        yield batch.set_column(at, "size_bytes", pa.array(sizes, pa.int64()))

@@ -11,6 +11,8 @@ import json
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -95,6 +97,15 @@ class Storage:
         rows.write.format(file_format).partitionBy(*partition_by).save(folder)
         return folder
 
+    @contextmanager
+    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows``, computed once and kept on storage for the length of the block."""
+        folder = self.stage(rows)
+        try:
+            yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        finally:
+            self.remove_if_own(folder)
+
     def publish(self, staged: str, folder: str, note: Note) -> None:
         """Make ``staged`` and its ``note`` appear as ``folder``, which must not exist yet.
 

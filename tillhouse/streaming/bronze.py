@@ -40,8 +40,7 @@ def ingest_landing(
         files = warehouse.landing.files_taken(checkpoint, micro_batch)
         unseen = files.join(warehouse.ledger.read(), "file_name", "left_anti")
         lines = records.number_lines(raw_lines)
-        blocks = records.profile_blocks(unseen, lines).persist()
-        try:
+        with warehouse.ledger.storage.holding(records.profile_blocks(unseen, lines)) as blocks:
             delivery = records.describe_delivery(blocks)
             if not delivery.blocks:
                 return
@@ -53,8 +52,6 @@ def ingest_landing(
             if after_write:
                 after_write()
             _record_files(warehouse, records.file_verdicts(blocks), delivery, number)
-        finally:
-            blocks.unpersist()
         result.batches.append(number)
         result.loaded_files += delivery.readable_files
         result.quarantined_files += delivery.unreadable_files
@@ -95,12 +92,11 @@ def _append_rows(
 def _record_files(
     warehouse: Warehouse, verdicts: DataFrame, delivery: records.Delivery, number: int
 ) -> None:
-    entries = verdicts.select(
+    entries = verdicts.selectExpr(
         "landed_as", "file_name", "file_arrival_time", "size_bytes", "row_count", "reason"
     )
     if delivery.unreadable_files:
         folder = warehouse.path(f"quarantine/{BATCH}={number}")
-        set_aside = warehouse.landing.set_aside(entries.where("reason IS NOT NULL"), folder)
-        entries = entries.where("reason IS NULL").unionByName(set_aside)
+        entries = warehouse.landing.set_aside(entries, folder)
     stamped = entries.drop("landed_as").withColumn("processed_at", F.lit(warehouse.clock()))
-    warehouse.ledger.append(stamped.hint("rebalance"), number)
+    warehouse.ledger.append(stamped, number)
