@@ -19,6 +19,12 @@ def split_fields(line: str) -> str:
         split({line}, ','))"""
 
 
+def field_count(line: str) -> str:
+    """The size of ``split_fields(line)``, found without making the fields."""
+    bare = f"""if(contains({line}, '"'), regexp_replace({line}, '"[^"]*+"', ''), {line})"""
+    return f"(octet_length({bare}) - octet_length(replace({bare}, ',')) + 1)"
+
+
 def without_carriage_return(line: str) -> str:
     """``line`` without the CR that a CRLF line end leaves when text is cut at LF."""
     return rf"if(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import (
+    field_count,
     is_nameless,
     raggedness,
     required_width,
@@ -85,12 +86,12 @@ def ragged_lines(files: DataFrame) -> DataFrame:
         .select(
             "file_name",
             F.expr(required_width(split_fields("header"))).alias("expected_fields"),
-            F.size(F.expr(split_fields("header"))).alias("allowed"),
+            F.expr(field_count("header")).alias("allowed"),
             F.regexp_replace("text", _HEADER, "").alias("body"),
         )
         .withColumn("raw_line", F.explode(F.split("body", r"\r?\n|\r\z")))
         .where("raw_line != ''")
-        .withColumn("found_fields", F.size(F.expr(split_fields("raw_line"))))
+        .withColumn("found_fields", F.expr(field_count("raw_line")))
         .withColumn("problem", F.expr(raggedness("found_fields", "expected_fields", "allowed")))
         .where("problem IS NOT NULL")
         .select("file_name", "problem", "expected_fields", "found_fields", "raw_line")

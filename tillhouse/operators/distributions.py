@@ -17,8 +17,8 @@ from tillhouse.operators.running import with_sums_before
 from tillhouse.sources.scratch import materialize
 
 # An amount in its smallest unit takes 61 bits, a delay in seconds 40.
-_AMOUNT_BLOCKS = (20, 20)
-_DELAY_BLOCKS = (20,)
+_AMOUNT_BLOCKS = (14, 23)
+_DELAY_BLOCKS = (16,)
 
 
 def _rows_where(condition: Column) -> Column:

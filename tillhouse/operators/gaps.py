@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import KEY
 from tillhouse.operators.running import with_max_before
+from tillhouse.sources.scratch import materialize
+
+# A word's number takes 58 bits.
+_WORD_BLOCKS = (12, 23)
 
 
 def _highest_id(bits: str) -> Column:
@@ -30,7 +34,7 @@ def id_gaps(sightings: DataFrame) -> DataFrame:
         .withColumn("last_present", _highest_id("present"))
     )
     marks = (
-        with_max_before(words, [], "word", "last_present", block_bits=(18, 20))
+        with_max_before(materialize(words, "id-words"), [], "word", "last_present", _WORD_BLOCKS)
         .withColumn("bit_no", F.expr("explode(sequence(0, 63))"))
         .where("getbit(seen & ~(present & shiftleft(present, 1)), bit_no) = 1")
         .select(

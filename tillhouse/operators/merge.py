@@ -64,8 +64,10 @@ def label_changes(
     exists = F.col("key_is_stored").isNotNull()
     if step:
         exists |= F.col(step) > F.min(step).over(Window.partitionBy(key))
+    # Compressed keys look small enough to broadcast, but the stored side grows without bound.
+    marked = stored.selectExpr("*", "true AS key_is_stored").hint("merge")
     return (
-        incoming.join(stored.withColumn("key_is_stored", F.lit(True)), key, "left")
+        incoming.join(marked, key, "left")
         .withColumn(CHANGE_TYPE, F.when(exists, UPDATE).otherwise(INSERT))
         .drop("key_is_stored")
     )

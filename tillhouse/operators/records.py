@@ -202,7 +202,10 @@ def evolved_columns(
     new = _unknown_columns(known, delivery.header_names)
     if not new:
         return known
-    inferred = infer_types(bind_fields(lines, blocks, delivery, new), [c.name for c in new])
+    headers = {header_name(column).lower() for column in new}
+    spellings = (literal(name) for name in delivery.header_names if name.lower() in headers)
+    bringing = blocks.where(f"arrays_overlap(header_fields, array({', '.join(spellings)}))")
+    inferred = infer_types(bind_fields(lines, bringing, delivery, new), [c.name for c in new])
     types = {row.column_name: _INFERRED_TYPES[row.data_type] for row in inferred.collect()}
     return known + [
         StructField(c.name, types[c.name], metadata={**c.metadata, FIRST_BATCH: batch_no})

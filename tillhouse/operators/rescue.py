@@ -26,20 +26,22 @@ def type_and_rescue(
     up null, all of the record's values go there. So do the ``evidence`` columns wherever they are
     non-null; they are then dropped. ``rescued_data`` is null if there is nothing to keep.
     """
-    typed = {
-        field.name: parse_number(quoted(field.name), field.dataType)
-        for field in schema
-        if isinstance(field.dataType, NumericType)
-    }
+    numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
+    # Parsing in a projection of its own runs each parser once, though its result is used thrice.
+    # No header holds a line break, so these names cannot clash with a column.
+    parsed = {f"{f.name}\ntyped": parse_number(quoted(f.name), f.dataType) for f in numeric}
+    typed = {field.name: quoted(name) for field, name in zip(numeric, parsed, strict=True)}
     misfits = {
         name: f"CASE WHEN {value} IS NULL AND {quoted(name)} != '' THEN {quoted(name)} END"
         for name, value in typed.items()
     } | _as_members(evidence)
+
     cases = {f"coalesce({', '.join([*misfits.values(), 'NULL'])}) IS NOT NULL": misfits}
     if key:
         cases = {f"{typed[key]} IS NULL": _as_members([*schema.names, *evidence]), **cases}
     rescued = " ".join(f"WHEN {case} THEN {json_object(members)}" for case, members in cases.items())
-    return with_expressions(records, {**typed, RESCUED: f"CASE {rescued} END"}).drop(*evidence)
+    result = with_expressions(with_expressions(records, parsed), {**typed, RESCUED: f"CASE {rescued} END"})
+    return result.drop(*parsed, *evidence)
 
 
 def _as_members(columns: Sequence[str]) -> dict[str, str]:

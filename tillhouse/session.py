@@ -7,7 +7,12 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method, and generated code for a wide table easily exceeds it.
+# With this limit Spark splits such a stage into small methods instead.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _DEFAULTS = {
+    **COMPILABLE_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -11,6 +11,13 @@ from tillhouse.operators import records
 from tillhouse.streaming.drain import Hook, attempt_token, drain
 from tillhouse.warehouse import Warehouse
 
+# Text costs far more per byte than Parquet, so a large file is cut finer than by default. Small
+# files are packed tighter, because each task leaves a Bronze file of its own.
+_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 
 @dataclass
 class Ingested:
@@ -56,7 +63,7 @@ def ingest_landing(
         result.loaded_files += delivery.readable_files
         result.quarantined_files += delivery.unreadable_files
 
-    drain(warehouse.landing.stream_lines(), checkpoint, load)
+    drain(warehouse.landing.stream_lines(), checkpoint, load, tuning=_SPLITS)
     events.emit("bronze_ingested", environment=warehouse.settings.environment, **vars(result))
     return result
 

@@ -1,10 +1,10 @@
 """Running a stream until its backlog is gone."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import unless_configured
+from tillhouse.session import COMPILABLE_CODE, unless_configured
 
 Hook = Callable[[], None]
 
@@ -14,17 +14,18 @@ def drain(
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    tuning: Mapping[str, str] | None = None,
 ) -> None:
     """Pass ``handle`` everything that arrived since the last run under ``checkpoint``, then stop.
 
     After a failure the unfinished micro-batch is passed again, so ``handle`` must be idempotent.
+    ``tuning`` holds Spark settings for this run, which yield to any that the user has made.
     """
     spark = stream.sparkSession
     # By default Spark spends one task on looking up each new file.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with unless_configured(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    ):
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    with unless_configured(spark, {**COMPILABLE_CODE, **listing, **(tuning or {})}):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
