@@ -4,8 +4,6 @@ A recovery is itself a new version, so it can be inspected and rolled back like
 batches it takes out stay out: the merge's progress is not rewound.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,10 @@ _HISTORY_DDL = (
     "version_no int, operation string, dated timestamp, batch_no int, input_rows long, "
     "null_dropped long, duplicates_dropped long, inserts long, updates long, deletes long"
 )
+UNDO_REPORT_DDL = (
+    "transaction_id long, action string, bad_amount decimal(18,4), restored_amount decimal(18,4), "
+    "restored_file_name string"
+)
 
 
 def version_history(silver: VersionedTable) -> DataFrame:
@@ -40,6 +42,11 @@ def version_history(silver: VersionedTable) -> DataFrame:
     return silver.spark.createDataFrame(list(map(describe, silver.versions())), _HISTORY_DDL)
 
 
+def merges_by_batch(silver: VersionedTable) -> dict[int, Version]:
+    """The batches that can be undone, each with the version that merged it."""
+    return {v.facts[BATCH]: v for v in silver.versions() if v.operation == MERGE}
+
+
 def version_after_batch(silver: VersionedTable, batch_no: int) -> Version:
     """The last version that held before any batch after ``batch_no`` was merged."""
     earlier = [v for v in silver.versions() if v.progress.get(MERGED_THROUGH, batch_no) <= batch_no]
@@ -68,7 +75,9 @@ def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
     none. Returns those ids with the ``action``, the bad amount and what was restored.
     """
     versions = silver.versions()
-    bad = _merge_of(versions, batch_no)
+    bad = merges_by_batch(silver).get(batch_no)
+    if bad is None:
+        raise LookupError(f"no kept version merged batch {batch_no}")
     withdrawn = _withdrawn(versions[-1])
 
     def changes_in_force(after: int, up_to: int) -> DataFrame:
@@ -110,13 +119,6 @@ def _withdrawn(version: Version) -> set[int]:
     return set(version.progress.get(_WITHDRAWN, ()))
 
 
-def _merge_of(versions: Iterable[Version], batch_no: int) -> Version:
-    for version in versions:
-        if version.operation == MERGE and version.facts[BATCH] == batch_no:
-            return version
-    raise LookupError(f"no kept version merged batch {batch_no}")
-
-
 def _clean_version_before(versions: list[Version], number: int, withdrawn: set[int]) -> int:
     """The last version before ``number`` that holds nothing withdrawn since; -1 is the empty table."""
     for version in reversed(versions):

@@ -136,11 +136,12 @@ def loading_violations(bronze: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def file_control_totals(bronze: DataFrame) -> DataFrame:
     """Per batch and source file, totals that any rewrite of Bronze must leave unchanged."""
+    remark = F.col("remark") if "remark" in bronze.columns else F.lit("")
     return bronze.groupBy(BATCH, "file_name").agg(
         F.count("*").alias("row_count"),
         F.count(KEY).alias("keyed_rows"),
         money_total("price").alias("total_price"),
-        or_zero(F.sum(F.length("remark"))).alias("remark_chars"),
+        or_zero(F.sum(F.length(remark))).alias("remark_chars"),
     )
 
 

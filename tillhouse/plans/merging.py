@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.names import quoted
 from tillhouse.jobs.corrections import merge_untyped_feed, replay_repaired_prices
 from tillhouse.model import ARRIVAL_ORDER, BATCH, KEY, RESCUED, SOURCE_SCHEMA
 from tillhouse.operators import changes
 from tillhouse.operators.audit import merge_figures
-from tillhouse.operators.cleanse import rejected_rows, valid_rows
+from tillhouse.operators.cleanse import drifted_columns, rejected_rows, valid_rows
 from tillhouse.operators.merge import last_arrivals
+from tillhouse.operators.schema import evolve_schema, fit_schema
 from tillhouse.plans.replay import bronze_in_two_increments, empty_warehouse, warehouse_with_silver
 from tillhouse.sources.export import BRONZE, RAW_FEED, bronze_and_silver, read_table, stream_table
 from tillhouse.sources.versions import VERSION
@@ -57,8 +59,12 @@ def silver_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a merge in which it gains the columns that files have added to Bronze."""
     silver = warehouse_with_silver(spark, data_dir).silver
-    merge_batches(read_table(spark, data_dir, BRONZE), silver, evolve=True)
-    return silver.read().select(KEY, "user_id", "amount", "payment", "file_name", "channel", "remark")
+    bronze = read_table(spark, data_dir, BRONZE)
+    merge_batches(bronze, silver, evolve=True)
+    # Without a single batch to merge, Silver has not gained the columns.
+    evolved = fit_schema(silver.read(), evolve_schema(silver.schema(), bronze.schema))
+    added = map(quoted, drifted_columns(bronze))
+    return evolved.select(KEY, "user_id", "amount", "payment", "file_name", *added)
 
 
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,10 @@ def silver_restore(spark: SparkSession, data_dir: str, last_good_batch: int = 6)
 
 def undo_bad_batch(spark: SparkSession, data_dir: str, bad_batch: int = 7) -> DataFrame:
     """The reverts and deletes that take ``bad_batch`` out of the fully merged Silver."""
-    return recovery.undo_batch(_merged_silver(spark, data_dir), bad_batch)
+    silver = _merged_silver(spark, data_dir)
+    if bad_batch not in recovery.merges_by_batch(silver):
+        return spark.createDataFrame([], recovery.UNDO_REPORT_DDL)
+    return recovery.undo_batch(silver, bad_batch)
 
 
 def rebuild_silver_as_of(spark: SparkSession, data_dir: str, last_good_batch: int = 6) -> DataFrame:

@@ -4,8 +4,10 @@ from tillhouse.plans.shared_sql import REPLAY_TIME, event_time, is_bigint, is_nu
 
 
 def _cells(table: str) -> str:
-    return f"""SELECT '{table}' AS table_name, * FROM {table} UNPIVOT INCLUDE NULLS (
-      text FOR column_name IN (COLUMNS(* EXCLUDE (file_name, line_no))))"""
+    # The extra record of nulls gives every column a cell, even in an empty table.
+    return f"""SELECT '{table}' AS table_name, *
+      FROM (FROM {table} UNION ALL BY NAME SELECT NULL AS line_no)
+      UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (file_name, line_no))))"""
 
 
 def _as_json(table: str) -> str:
