@@ -41,7 +41,7 @@ _SCHEMAS = {
 _START = datetime(2024, 2, 26, tzinfo=UTC)
 _IDS = [*range(-70, 140), 4 * 10**12, 4 * 10**12 + 2, 2**62, -(2**61)]
 _AMOUNTS = [Decimal(a) for a in "-5 0 0.0001 1 1.5 7.25 19 19.0001 21 50 50.5 1999".split()]
-_PAYMENTS = [None, "", "NULL", "pay", "Pay", "pay ", "a, b", "pä\U0001f600", "pä￮"]
+_PAYMENTS = [None, "", "NULL", "pay", "Pay", "pay ", "a, b", "pä\U0001f600", "pä\uffee"]
 _PRODUCTS = [None, "", "P1", "p1", "P2", "it's ${x}"]
 _CARDS = [None, "", "007", "7", *(f"9{n:03}" for n in range(60))]
 _DATES = [
@@ -62,7 +62,7 @@ _DATES = [
 ]
 _NUMBERS = [
     *(None, "", " ", "7", "007", "7.0", " 8 ", "+9", "-0.00005", "7.5", "7.", ".5", "1e3", "NaN"),
-    *("$3.10", "3,10", "\t7", "7\n", "٧", "2147483648", "9223372036854775808"),
+    *("$3.10", "3,10", "\t7", "7\n", "\u0667", "2147483648", "9223372036854775808"),
     *("9223372036854775807.00", "99999999999999.99994", "99999999999999.99995"),
 ]
 _RESCUED = [
@@ -73,14 +73,14 @@ _RESCUED = [
 
 _HEADER = ",".join(SOURCE_SCHEMA.names)
 _FILES = [
-    ("a b[1]%20+.csv", 11, f"﻿{_HEADER},\r\n\r\n1,3/1/2024 0:00,P1,1,pay,007,T,1,1,25\r\n"),
+    ("a b[1]%20+.csv", 11, f"\ufeff{_HEADER},\r\n\r\n1,3/1/2024 0:00,P1,1,pay,007,T,1,1,25\r\n"),
     ("_hidden.csv", 11, "price,Transaction_ID,price\n3,1,99\n4,2.0,99\nx,3\n,,\n5,4,,,\n \n"),
     ("é:\U0001f600.csv", 11, 'transaction_id,price,payment\n5,1,"a, ""b"""\n6,"2",""\n7,3,a\rb'),
     ("new.csv", 11, "transaction_id,price,Shop,a.`b`,file_name,amount,void\n8,1,4,1.5,x,9,\n"),
     ("@1@x.csv", 11, "\n\r\nTRANSACTION_ID,,Unnamed: 2,PRICE,it's ${x}\n9,a,b,20,\\\n"),
     ("header.csv", 11, f"{_HEADER}\n"),
-    ("blank.csv", 11, "﻿\r\n\n"),
-    ("mark.csv", 11, "﻿"),
+    ("blank.csv", 11, "\ufeff\r\n\n"),
+    ("mark.csv", 11, "\ufeff"),
     ("empty.csv", 11, ""),
     ("latin.csv", 11, "transaction_id,price,lost\n10,1,x\n11,1,caf\xe9\n".encode("latin-1")),
     ("upper.CSV", 12, "transaction_id,price\n12,1\n"),
@@ -120,7 +120,7 @@ def _bronze(pick: random.Random) -> list[dict]:
     rows = []
     # Batch 5 has no valid row, and load times do not rise with the batch number.
     for batch_no, day in ((-1, 0), (2, 12), (5, 1), (7, 9), (9, 13)):
-        for name in ("￮.csv", "\U0001f600.csv", f"{batch_no}.csv"):
+        for name in ("\uffee.csv", "\U0001f600.csv", f"{batch_no}.csv"):
             arrived = _START + timedelta(hours=pick.randrange(2))
             for line_no in pick.sample(range(1, 140), 25):
                 row = _business_values(pick) | {
@@ -150,7 +150,9 @@ def _silver(pick: random.Random) -> list[dict]:
             "transaction_id": transaction_id,
             "user_id": pick.choice([None, 1, 1, pick.randrange(-5, 30), pick.randrange(30)]),
             "amount": pick.choice(_AMOUNTS),
-            "transaction_time": pick.choice([None, datetime(1969, 12, 31, 23, 0, 0, 5, UTC), *times]),
+            "transaction_time": pick.choice(
+                [None, datetime(1969, 12, 31, 23, 0, 0, 5, UTC), *times]
+            ),
             "ingestion_time": _START,
             "file_name": "stored.csv",
             "file_arrival_time": _START,
@@ -165,9 +167,11 @@ def _untyped(pick: random.Random, columns: list[str]) -> list[dict]:
     choices = {"transactional_date": _DATES, "payment": _PAYMENTS, "coupon": [None, ""]}
     choices |= {"credit_card": ["007"], "store_no": [" 1", "-2"], "discount": ["1", "0.5"]}
     choices |= {"description": ['7" \\ /é\U0001f600\t']}
-    rows = [{name: pick.choice(choices.get(name, _NUMBERS)) for name in columns} for _ in range(150)]
+    rows = [
+        {name: pick.choice(choices.get(name, _NUMBERS)) for name in columns} for _ in range(150)
+    ]
     return [
-        row | {"file_name": pick.choice(["", "￮", "\U0001f600"]), "line_no": line_no}
+        row | {"file_name": pick.choice(["", "\uffee", "\U0001f600"]), "line_no": line_no}
         for line_no, row in enumerate([*rows, {}])
     ]
 
@@ -178,7 +182,9 @@ def write_awkward_export(folder: Path, seed: int = 7, empty: tuple[str, ...] = (
     tables = {
         "landing_files": _landing_files(pick),
         "processed_files": [
-            {"file_name": name, "processed_at": _START} for name in ("known.csv", "2.csv", "NEW.csv")
+            {"file_name": name, "processed_at": _START} for name in (
+                "known.csv", "2.csv", "NEW.csv"
+            )
         ],
         "bronze_transactions": _bronze(pick),
         "silver_transactions": _silver(pick),

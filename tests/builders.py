@@ -38,7 +38,11 @@ def columns(spark: SparkSession, **values: Iterable) -> DataFrame:
 def bronze_row(batch_no: int, transaction_id: int | None, price: float | None, **others) -> dict:
     """A Bronze row; ``bronze_of`` numbers the lines."""
     lineage = {"file_name": f"{batch_no}.csv", "file_arrival_time": NOW, "ingestion_time": NOW}
-    return {"batch_no": batch_no, "transaction_id": transaction_id, "price": price} | lineage | others
+    return {
+        "batch_no": batch_no,
+        "transaction_id": transaction_id,
+        "price": price,
+    } | lineage | others
 
 
 def bronze_of(spark: SparkSession, *rows: dict | tuple) -> DataFrame:
@@ -51,7 +55,9 @@ def silver_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """Silver from partial rows; ids count from 0 unless given."""
     stamps = dict.fromkeys(("ingestion_time", "file_arrival_time", "processed_time"), NOW)
     defaults = stamps | {"file_name": "stored.csv", "processed_flag": 1}
-    return frame(spark, SILVER_SCHEMA, (defaults | {"transaction_id": n} | r for n, r in enumerate(rows)))
+    return frame(
+        spark, SILVER_SCHEMA, (defaults | {"transaction_id": n} | r for n, r in enumerate(rows))
+    )
 
 
 def land(warehouse: Warehouse, name: str, content: str | bytes, arrived: datetime = NOW) -> None:

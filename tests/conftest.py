@@ -17,7 +17,9 @@ from tillhouse.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # Thousands of tiny plans run faster without the JVM's optimizing compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault(
+        "SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    )
     session = build_session(
         "tillhouse-tests",
         {

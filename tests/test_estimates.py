@@ -75,7 +75,9 @@ def test_a_batch_is_sketched_only_once(spark, warehouse):
 
 
 def test_hot_keys_are_all_found_and_counted_exactly(spark, data_dir):
-    bronze = read_table(spark, data_dir, BRONZE).select("transaction_id", "customer_id", "product_id")
+    bronze = read_table(spark, data_dir, BRONZE).select(
+        "transaction_id", "customer_id", "product_id"
+    )
     assert rows_of(upkeep.approx_hot_keys(spark, data_dir)) == sorted(
         (name, str(value), rows)
         for name, values in bronze.toArrow().to_pydict().items()
@@ -90,8 +92,12 @@ def test_one_cost_determines_no_model(spark):
 
 
 def test_every_transaction_gets_a_finite_score(spark, data_dir):
-    scores = rows_of(alerts.transaction_anomaly_scores(spark, data_dir), "transaction_id", "anomaly_score")
-    assert [(n,) for n, _ in scores] == rows_of(read_table(spark, data_dir, SILVER), "transaction_id")
+    scores = rows_of(
+        alerts.transaction_anomaly_scores(spark, data_dir), "transaction_id", "anomaly_score"
+    )
+    assert [(n,) for n, _ in scores] == rows_of(
+        read_table(spark, data_dir, SILVER), "transaction_id"
+    )
     assert all(0 <= score < float("inf") for _, score in scores)
 
 
@@ -103,7 +109,12 @@ def test_planted_anomalies_score_highest_each_for_its_own_reason(spark):
         price = 2 if user_id < 10 else 16
         bought = NOW - timedelta(days=1) + timedelta(minutes=pick.randrange(8 * 60, 20 * 60))
         amount = f"{price * pick.uniform(0.9, 1.1):.2f}"
-        row = {"user_id": user_id, "product_id": f"P{price}", "amount": amount, "transaction_time": bought}
+        row = {
+            "user_id": user_id,
+            "product_id": f"P{price}",
+            "amount": amount,
+            "transaction_time": bought,
+        }
         return row | {"quantity": pick.randrange(1, 4)} | changes
 
     planted = {
@@ -114,5 +125,7 @@ def test_planted_anomalies_score_highest_each_for_its_own_reason(spark):
         "customer": ordinary(15) | {"user_id": 1},
     }
     rows = [*planted.values(), *(ordinary(n % 20) for n in range(4000))]
-    highest = anomaly_scores(silver_of(spark, rows)).orderBy("anomaly_score", ascending=False).limit(5)
+    highest = anomaly_scores(silver_of(spark, rows)).orderBy(
+        "anomaly_score", ascending=False
+    ).limit(5)
     assert rows_of(highest, "transaction_id", "main_reason") == list(enumerate(planted))

@@ -25,7 +25,7 @@ def assert_maps(spark, sql: str, cases: dict) -> None:
 
 def test_integers_take_whole_plain_numbers_in_range(spark):
     accepted = {"7": 7, " +007 ": 7, "7.00": 7, "-0": 0, "9223372036854775807.0": 2**63 - 1}
-    refused = ["", " ", "7.5", "7.", ".0", "1e3", "\t7", "7\n", "٧", "9223372036854775808"]
+    refused = ["", " ", "7.5", "7.", ".0", "1e3", "\t7", "7\n", "\u0667", "9223372036854775808"]
     assert_maps(spark, numbers.parse_number("x", LongType()), accepted | dict.fromkeys(refused))
     assert_maps(spark, numbers.parse_number("x", IntegerType()), {"2147483648": None})
 

@@ -1,4 +1,4 @@
-"""From the landing folder to Bronze. File contents, corrupted ones too, are made up for the tests."""
+"""From the landing folder to Bronze. All file contents, corrupted ones too, are made up."""
 
 import json
 from datetime import UTC, datetime
@@ -7,6 +7,8 @@ from functools import partial
 from pathlib import Path
 
 from tests.builders import NOW, configured, data_files, land, reopened, rows_of
+from tillhouse.jobs.intake import dry_run, recode_quarantined
+from tillhouse.operators import records
 from tillhouse.plans.recovery import interrupt_after_write
 from tillhouse.streaming.bronze import ingest_landing
 
@@ -14,12 +16,14 @@ HEADER = "transaction_id,price\n"
 
 
 def test_fields_follow_each_files_own_header(warehouse):
-    land(warehouse, "a b.csv", "﻿transaction_id,credit_card,price,\r\n1,007,2.5\r\n")
+    land(warehouse, "a b.csv", "\ufefftransaction_id,credit_card,price,\r\n1,007,2.5\r\n")
     land(warehouse, "c[1]%20+é.csv", "PRICE,,Transaction_ID,price\n3,x,2.0,99\n")
     ingest_landing(warehouse)
 
     bronze = warehouse.bronze.read()
-    assert rows_of(bronze, "transaction_id", "credit_card", "price", "file_name", "rescued_data") == [
+    assert rows_of(
+        bronze, "transaction_id", "credit_card", "price", "file_name", "rescued_data"
+    ) == [
         (1, "007", Decimal("2.5"), "a b.csv", None),
         (2, None, 3, "c[1]%20+é.csv", None),
     ]
@@ -33,8 +37,8 @@ def test_misfits_ragged_lines_and_keyless_records_are_rescued(warehouse):
     assert [json.loads(text) for _, text in rescued] == [
         {"price": "NaN"},
         {"transaction_id": "#REF!", "payment": "p", "price": "2"},
-        {"ragged_line": "3,p"},
-        {"ragged_line": "4,p,1,x"},
+        {"raw_line": "3,p"},
+        {"raw_line": "4,p,1,x"},
         {},
     ]
 
@@ -54,9 +58,9 @@ def test_each_file_loads_once_however_old_and_only_top_level_csv(warehouse):
 
 
 def test_a_file_cut_into_blocks_keeps_its_header_order_and_verdict(spark, warehouse):
-    records = "".join(f"{n},1\r\n" + "\n" * (n % 3) for n in range(1, 801))
-    land(warehouse, "large.csv", "\n" * 1500 + HEADER + records)
-    land(warehouse, "bad_tail.csv", (HEADER + records).encode() + b"\xff")
+    body = "".join(f"{n},1\r\n" + "\n" * (n % 3) for n in range(1, 801))
+    land(warehouse, "large.csv", "\n" * 1500 + HEADER + body)
+    land(warehouse, "bad_tail.csv", (HEADER + body).encode() + b"\xff")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         ingest_landing(warehouse)
 
@@ -67,7 +71,11 @@ def test_a_file_cut_into_blocks_keeps_its_header_order_and_verdict(spark, wareho
 
 
 def test_unreadable_files_are_set_aside_once_and_the_rest_loads(warehouse):
-    unreadable = {"empty.csv": b"", "blank.csv": b"\xef\xbb\xbf\r\n", "x y.csv": b"new\n\xed\xa0\x80"}
+    unreadable = {
+        "empty.csv": b"",
+        "blank.csv": b"\xef\xbb\xbf\r\n",
+        "x y.csv": b"new\n\xed\xa0\x80",
+    }
     for name, content in (unreadable | {"header.csv": HEADER, "good.csv": HEADER + "1,1"}).items():
         land(warehouse, name, content)
 
@@ -80,11 +88,16 @@ def test_unreadable_files_are_set_aside_once_and_the_rest_loads(warehouse):
     ]
     copies = Path(warehouse.path("quarantine/batch_no=1")).iterdir()
     assert {copy.name: copy.read_bytes() for copy in copies} == unreadable
-    assert rows_of(warehouse.manifest(), "file_name", "row_count") == [("good.csv", 1), ("header.csv", 0)]
+    assert rows_of(warehouse.manifest(), "file_name", "row_count") == [
+        ("good.csv", 1),
+        ("header.csv", 0),
+    ]
     assert "new" not in warehouse.bronze.schema().names
 
 
-def test_a_delivery_of_only_an_empty_file_is_noticed_also_when_the_log_is_compacted(spark, warehouse):
+def test_a_delivery_of_only_an_empty_file_is_noticed_also_when_the_log_is_compacted(
+    spark, warehouse
+):
     with configured(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
         for name in ("a.csv", "b.csv"):
             land(warehouse, name, "")
@@ -103,7 +116,11 @@ def test_new_columns_keep_their_first_spelling_and_type(warehouse):
         ingest_landing(reopened(warehouse))
 
     bronze = warehouse.bronze.read()
-    assert bronze.dtypes[-4:-1] == [("Shop", "bigint"), ("rate", "double"), ("source_file_name", "string")]
+    assert bronze.dtypes[-4:-1] == [
+        ("Shop", "bigint"),
+        ("rate", "double"),
+        ("source_file_name", "string"),
+    ]
     assert rows_of(bronze, "file_name", "Shop", "rate", "source_file_name", "rescued_data") == [
         ("0.csv", None, None, None, None),
         ("1.csv", 4, 0.5, "theirs", None),
@@ -111,6 +128,24 @@ def test_new_columns_keep_their_first_spelling_and_type(warehouse):
     ]
 
 
+def test_past_the_widest_bronze_further_columns_are_rescued(warehouse, monkeypatch):
+    monkeypatch.setattr(records, "MAX_SOURCE_COLUMNS", 11)
+    land(warehouse, "a.csv", "transaction_id,x\n1,a\n")
+    land(warehouse, "b.csv", "transaction_id,y,x\n2,b,c\n")
+    ingest_landing(warehouse)
+
+    stored = rows_of(warehouse.bronze.read(), "transaction_id", "x", "rescued_data")
+    assert stored == [(1, "a", None), (2, "c", '{"raw_line":"2,b,c"}')]
+
+
+def test_a_backlog_can_be_cut_into_batches_oldest_first(warehouse):
+    for year in (2003, 2001, 2002):
+        land(warehouse, f"{year}.csv", HEADER + f"{year},1\n", NOW.replace(year=year))
+    assert ingest_landing(reopened(warehouse, files_per_batch=2), 7).batches == [7, 8]
+    stored = rows_of(warehouse.bronze.read(), "transaction_id", "batch_no")
+    assert stored == [(2001, 7), (2002, 7), (2003, 8)]
+
+
 def test_a_restart_neither_rewrites_the_failed_batch_nor_mixes_in_later_files(warehouse):
     land(warehouse, "a.csv", HEADER + "1,1\n1,1\n")
     interrupt_after_write(partial(ingest_landing, warehouse, None))
@@ -120,7 +155,11 @@ def test_a_restart_neither_rewrites_the_failed_batch_nor_mixes_in_later_files(wa
     land(warehouse, "b.csv", HEADER + "2,2\n")
     assert ingest_landing(reopened(warehouse)).batches == [1, 2]
     assert written.items() <= data_files(warehouse.path("bronze/transactions")).items()
-    assert rows_of(warehouse.bronze.read(), "batch_no", "transaction_id") == [(1, 1), (1, 1), (2, 2)]
+    assert rows_of(warehouse.bronze.read(), "batch_no", "transaction_id") == [
+        (1, 1),
+        (1, 1),
+        (2, 2),
+    ]
     assert rows_of(warehouse.manifest(), "file_name", "batch_no") == [("a.csv", 1), ("b.csv", 2)]
 
 
@@ -131,3 +170,27 @@ def test_a_lost_checkpoint_loads_nothing_again(warehouse, monkeypatch):
 
     assert ingest_landing(warehouse).batches == []
     assert warehouse.bronze.read().count() == 1
+
+
+def test_a_dry_run_foretells_the_load_and_leaves_it_to_be_done(warehouse):
+    land(warehouse, "a.csv", HEADER + "1,2\n2,x\n3,4,5\n")
+    land(warehouse, "b.csv", b"\xff")
+    assert rows_of(dry_run(warehouse)) == [
+        ("a.csv", None, 3, 2, 2, 6),
+        ("b.csv", "invalid_utf8", 0, 0, 0, 0),
+    ]
+    assert data_files(warehouse.settings.base_path) == {}
+    assert ingest_landing(warehouse).loaded_files == 1
+
+
+def test_only_latin_1_text_is_recoded_and_it_loads_once(warehouse):
+    text = "transaction_id,payment\n1,caf\xe9\n"
+    land(warehouse, "latin.csv", text.encode("latin-1"))
+    land(warehouse, "damaged.csv", text.encode() + b"\xff")
+    land(warehouse, "junk.csv", b"\x89\xff\x00")
+    for _ in range(2):
+        ingest_landing(warehouse)
+        assert rows_of(recode_quarantined(warehouse)) == [("latin.csv", "latin.csv.utf8.csv")]
+
+    assert ingest_landing(warehouse).batches == []
+    assert rows_of(warehouse.bronze.read(), "payment") == [("caf\xe9",)]

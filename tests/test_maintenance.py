@@ -39,7 +39,10 @@ def test_a_purge_frees_what_only_expired_versions_need(warehouse):
 
     assert len(reclaimed.deleted) == 2 and not any(Path(f).exists() for f in reclaimed.deleted)
     silver = reopened(warehouse).silver
-    assert {v.number: amounts(silver.read(v.number)) for v in silver.versions()} == {1: {0: 1}, 2: {0: 2}}
+    assert {v.number: amounts(silver.read(v.number)) for v in silver.versions()} == {
+        1: {0: 1},
+        2: {0: 2},
+    }
 
 
 def test_a_purge_only_reports_the_folders_of_earlier_runs(warehouse):

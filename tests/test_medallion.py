@@ -39,8 +39,12 @@ def test_base_load_rerun_correction_and_foreign_layout(spark, warehouse, databas
     land(warehouse, "fix.csv", "transaction_id,price,amount\n4,5,1000\n")
     land(warehouse, "foreign.csv", "InvoiceNo,Quantity\n70,2\n")
     assert medallion.run_layers(later).merged_batches == [2]
-    assert rows_of(spark.table(f"{database}.gold_kpi_metrics")) == [(1, 4, later.clock(), 23.0, 5.75, 0)]
-    assert rows_of(spark.table(f"{database}.silver_transactions")) == rows_of(warehouse.silver.read())
+    assert rows_of(spark.table(f"{database}.gold_kpi_metrics")) == [
+        (1, 4, later.clock(), 23.0, 5.75, 0)
+    ]
+    assert rows_of(spark.table(f"{database}.silver_transactions")) == rows_of(
+        warehouse.silver.read()
+    )
     assert spark.table(f"{database}.bronze_transactions").where("InvoiceNo = 70").count() == 1
     assert [(w["anomaly_count"], w["top_ids"]) for w in warnings_in(caplog)] == [(1, "4")]
 
@@ -61,15 +65,25 @@ def test_a_failed_stage_stops_the_run_and_a_retry_resumes(spark, warehouse, monk
     assert warehouse.gold.latest() is None
 
     report = medallion.run_layers(warehouse)
-    assert (report.ingested.batches, report.merged_batches, report.gold_refreshed) == ([], [1], True)
+    assert (
+        report.ingested.batches, report.merged_batches, report.gold_refreshed
+    ) == ([], [1], True)
 
 
-def test_a_retried_alert_is_stored_once_and_a_new_threshold_refreshes_gold(spark, warehouse):
+def test_an_alert_survives_a_failure_after_gold_and_is_raised_once(
+    spark, warehouse, monkeypatch, caplog
+):
     warehouse.silver.replace(silver_of(spark, [{"amount": 25}]))
-    basis = {"silver_version": 0}
-    first, retried = (gold.raise_alert(warehouse, warehouse.silver.read(), basis) for _ in range(2))
-    assert first.inputFiles() == retried.inputFiles()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(warehouse.alerts, "add", lambda *_: 1 / 0)
+        gold.refresh_gold(warehouse)
+
+    assert [gold.refresh_gold(warehouse) for _ in range(2)] == [False, False]
+    assert [warning["anomaly_count"] for warning in warnings_in(caplog)] == [1]
 
+
+def test_a_new_threshold_refreshes_gold(spark, warehouse):
+    warehouse.silver.replace(silver_of(spark, [{"amount": 25}]))
     assert gold.refresh_gold(warehouse)
     assert gold.refresh_gold(reopened(warehouse, threshold=Decimal("25.5")))
     assert rows_of(warehouse.gold.read(), "anomalous_high_value_count") == [(0,)]
@@ -84,11 +98,18 @@ def test_status_takes_halves_to_even(spark, warehouse):
 def test_a_database_of_another_warehouse_is_not_taken_over(warehouse, database, tmp_path):
     set_up(reopened(warehouse, database=database))
     with pytest.raises(ValueError, match="does not belong"):
-        medallion.run_layers(reopened(warehouse, database=database, base_path=str(tmp_path / "other")))
+        medallion.run_layers(
+            reopened(warehouse, database=database, base_path=str(tmp_path / "other"))
+        )
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"base_path": "/"}, {"base_path": "/a/*"}, {"database": "a; b"}, {"target_file_bytes": 0}]
+    "wrong", [
+        {"base_path": "/"},
+        {"base_path": "/a/*"},
+        {"database": "a; b"},
+        {"target_file_bytes": 0},
+    ]
 )
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(ValueError):

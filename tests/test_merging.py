@@ -8,7 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import amounts, bronze_of, bronze_row, columns, reopened, rows_of, silver_of
+from tests.builders import (
+    amounts,
+    bronze_of,
+    bronze_row,
+    columns,
+    physical_plan,
+    reopened,
+    rows_of,
+    silver_of,
+)
 from tillhouse.jobs.medallion import merge_backlog
 from tillhouse.jobs.recovery import version_history
 from tillhouse.model import SILVER_SCHEMA
@@ -37,7 +46,9 @@ def test_the_last_valid_arrival_replaces_every_column_whatever_its_event_time(sp
 @settings(max_examples=4, deadline=None, database=None)
 @given(
     arrivals=st.lists(
-        st.tuples(st.integers(1, 4), st.none() | st.integers(0, 6), st.none() | st.integers(-1, 30)),
+        st.tuples(
+            st.integers(1, 4), st.none() | st.integers(0, 6), st.none() | st.integers(-1, 30)
+        ),
         min_size=15,
     ),
     cut=st.integers(0, 4),
@@ -66,7 +77,9 @@ def test_a_replayed_increment_is_counted_once(spark, warehouse):
     assert amounts(warehouse.silver.read()) == {0: 2, 1: 6}
 
 
-def test_narrowing_a_large_table_to_the_increments_ids_changes_nothing(spark, warehouse, monkeypatch):
+def test_narrowing_a_large_table_to_the_increments_ids_changes_nothing(
+    spark, warehouse, monkeypatch
+):
     monkeypatch.setattr(lookup, "NARROW_ABOVE_BYTES", 0)
     stored = {-5000: 1, 5: 1, 10**12: 1}
     warehouse.silver.replace(silver_of(spark, [{"transaction_id": k, "amount": 1} for k in stored]))
@@ -78,6 +91,18 @@ def test_narrowing_a_large_table_to_the_increments_ids_changes_nothing(spark, wa
     assert amounts(warehouse.silver.read()) == stored | {-5000: 2, 6: 3}
 
 
+def test_scattered_ids_are_all_found_through_ranges_that_reach_the_scan(
+    spark, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr(lookup, "NARROW_ABOVE_BYTES", 0)
+    ids = {-(2**63), 2**63 - 1, *((-3) ** n for n in range(39)), *(2**n for n in range(62))}
+    warehouse.silver.replace(silver_of(spark, [{"transaction_id": k, "amount": 1} for k in ids]))
+    found = lookup.read_for_lookup(warehouse.silver, columns(spark, transaction_id=[*ids, None]))
+
+    assert set(amounts(found)) == ids
+    assert "GreaterThanOrEqual(transaction_id" in physical_plan(found, capsys)
+
+
 @pytest.mark.parametrize("evolve", [False, True])
 def test_silver_gains_new_columns_only_when_asked(spark, warehouse, evolve):
     warehouse.silver.replace(silver_of(spark, [{"amount": 1}]))

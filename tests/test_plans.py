@@ -29,3 +29,8 @@ def test_bronze_ingest_matches_its_sql(spark, data_dir):
     bronze = ingestion.bronze_ingest(spark, data_dir)
     assert_matches_sql(bronze.drop("rescued_data"), ingestion_sql.BRONZE_RECORDS, data_dir)
     assert bronze.where("transaction_id IS NULL AND rescued_data IS NULL").isEmpty()
+
+
+def test_dry_run_matches_its_sql(spark, data_dir):
+    report = ingestion.landing_dry_run(spark, data_dir).drop("rescued_rows")
+    assert_matches_sql(report, ingestion_sql.DRY_RUN_COUNTS, data_dir)

@@ -1,4 +1,4 @@
-"""The paths that only large or lopsided data takes, forced on small data and checked by brute force."""
+"""The paths that only large or lopsided data takes, forced on small data and checked exactly."""
 
 import random
 import statistics
@@ -36,7 +36,10 @@ def test_blocked_running_sums_equal_plain_ones(spark, pick, block_bits):
 
 def test_group_totals_spread_a_hot_group_over_tasks(spark):
     rows = spark.range(3000).withColumn("k", F.when(F.col("id") > 0, F.col("id") > 10))
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with configured(spark, settings):
         totals = with_group_totals(rows, ["k"], "id", {"rows": (F.sum, F.lit(1))})
         per_task = rows_of(totals.groupBy("k", "rows", F.spark_partition_id()).count())
@@ -62,16 +65,26 @@ def test_recent_activity_is_the_same_for_busy_customers(spark, pick, busy_above)
     day, tick = timedelta(hours=24), timedelta(microseconds=1)
     instants = [NOW + day * n / 2 + tick * m for n in range(6) for m in (-1, 0, 1, 10**8)]
     rows = [
-        {"user_id": pick.choice([1, 1, 1, 2]), "amount": pick.randrange(-3, 30), "transaction_time": pick.choice(instants)}
+        {
+            "user_id": pick.choice([1, 1, 1, 2]),
+            "amount": pick.randrange(-3, 30),
+            "transaction_time": pick.choice(instants),
+        }
         for _ in range(160)
     ]
 
     def prior(row):
         start, end = row["transaction_time"] - day, row["transaction_time"]
-        found = [r["amount"] for r in rows if r["user_id"] == row["user_id"] and start <= r["transaction_time"] < end]
+        found = [
+            r["amount"]
+            for r in rows
+            if r["user_id"] == row["user_id"] and start <= r["transaction_time"] < end
+        ]
         return len(found), sum(found), sum(amount > 19 for amount in found)
 
-    result = with_recent_activity(silver_of(spark, rows), busy_above=busy_above).drop("user_id", "amount")
+    result = with_recent_activity(
+        silver_of(spark, rows), busy_above=busy_above
+    ).drop("user_id", "amount")
     assert rows_of(result) == [(n, *prior(row)) for n, row in enumerate(rows) if row["amount"] > 19]
 
 
@@ -79,7 +92,9 @@ def test_gaps_reach_across_words_and_to_the_ends_of_the_id_range(spark, pick):
     present = sorted({-(2**63), -1, 63, 64, 2**63 - 1, *pick.sample(range(-300, 300), 200)})
     rejected = {*pick.sample(range(-400, 400), 200), 2**40}
     ids = [*present, *rejected, None]
-    sightings = columns(spark, transaction_id=ids, accepted=[n < len(present) for n in range(len(ids))])
+    sightings = columns(
+        spark, transaction_id=ids, accepted=[n < len(present) for n in range(len(ids))]
+    )
     assert rows_of(id_gaps(sightings)) == [
         (low + 1, high - 1, high - low - 1, sum(low < n < high for n in rejected))
         for low, high in pairwise(present)
@@ -103,12 +118,19 @@ def test_clipping_is_exact_whatever_the_tail_size(spark, pick, tail_size):
     products = {
         "equal": [Decimal("0.1")] * 30,
         "extreme": [-largest, *[largest - 1] * 40, largest],
-        "heavy tail": [*(pick.randrange(-5, 20) for _ in range(200)), *(3**n for n in range(4, 12))],
+        "heavy tail": [
+            *(pick.randrange(-5, 20) for _ in range(200)),
+            *(3**n for n in range(4, 12)),
+        ],
         "on the limit": [0] * 17 + [-3, 3],
         "single": [5],
     }
-    silver = silver_of(spark, [{"product_id": p, "amount": a} for p in products for a in products[p]])
-    for product, _, mean, kept, outliers, passes in rows_of(clipped_limits(silver, "product_id", 3, tail_size)):
+    silver = silver_of(
+        spark, [{"product_id": p, "amount": a} for p in products for a in products[p]]
+    )
+    for product, _, mean, kept, outliers, passes in rows_of(
+        clipped_limits(silver, "product_id", 3, tail_size)
+    ):
         values = list(map(Fraction, products.pop(product)))
         left, expected_passes = clip_by_brute_force(values)
         assert (kept, outliers, passes) == (len(left), len(values) - len(left), expected_passes)

@@ -1,4 +1,4 @@
-"""Downstream streams: a failure after the write and before the checkpoint must not double anything."""
+"""Downstream streams: a failure between a write and its checkpoint must not double anything."""
 
 from functools import partial
 
@@ -34,11 +34,16 @@ def test_an_alert_is_sent_once_despite_a_restart_and_corrections(spark, warehous
     warehouse.bronze.append_all(bronze_of(spark, (1, 1, 20), (1, 1, 30), (1, 2, 19)))
     fail_once_after(monkeypatch, BatchTable, "append", run)
     warehouse.bronze.append_all(bronze_of(spark, (2, 1, 5), (2, 1, 40), (2, 2, 21)))
-    assert rows_of(run().read(), "transaction_id", "amount", "first_batch_no") == [(1, 20, 1), (2, 21, 2)]
+    assert rows_of(run().read(), "transaction_id", "amount", "first_batch_no") == [
+        (1, 20, 1),
+        (2, 21, 2),
+    ]
 
 
 @pytest.mark.parametrize("failing_write", ["apply", "replace"])
-def test_a_correction_is_taken_back_once_despite_a_restart(spark, warehouse, monkeypatch, failing_write):
+def test_a_correction_is_taken_back_once_despite_a_restart(
+    spark, warehouse, monkeypatch, failing_write
+):
     def run():
         return kpis.keep_corrected_tallies(reopened(warehouse), warehouse.bronze.stream())
 
@@ -51,10 +56,14 @@ def test_a_correction_is_taken_back_once_despite_a_restart(spark, warehouse, mon
 
 def test_a_very_late_row_updates_only_its_own_hour(spark, warehouse, monkeypatch):
     silver, long_ago = warehouse.batch_table("silver/appended"), NOW.replace(year=2001)
-    silver.append(silver_of(spark, [{"amount": 1, "transaction_time": t} for t in (long_ago, NOW, None)]))
+    silver.append(
+        silver_of(spark, [{"amount": 1, "transaction_time": t} for t in (long_ago, NOW, None)])
+    )
     run = partial(kpis.keep_hourly_kpis, warehouse, silver.stream())
     run()
-    silver.append(silver_of(spark, [{"amount": 21, "transaction_time": long_ago.replace(minute=59)}]))
+    silver.append(
+        silver_of(spark, [{"amount": 21, "transaction_time": long_ago.replace(minute=59)}])
+    )
     fail_once_after(monkeypatch, VersionedTable, "apply", run)
 
     hourly = run()

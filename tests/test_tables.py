@@ -59,7 +59,8 @@ def test_compaction_is_invisible_to_a_stream(spark, warehouse):
     catch_up()
 
     assert seen == [40, 30]
-    assert table.footprint().files == 2
+    writing_tasks = sorted(path.name[:10] for path in data_files(warehouse.path("t/compacted")))
+    assert writing_tasks == ["part-00000", "part-00001"]
     assert rows_of(table.read()) == [(n, 1 if n < 40 else 2) for n in range(70)]
 
 
@@ -96,7 +97,9 @@ def test_reading_corrected_rows_shuffles_nothing_and_pushes_filters_down(spark,
 
 def test_only_a_known_small_side_is_marked_for_broadcast(spark, capsys):
     large = spark.range(10**9)
-    for rows, is_broadcast in ((skew.MAX_BROADCAST_ROWS, True), (skew.MAX_BROADCAST_ROWS + 1, False)):
+    for rows, is_broadcast in (
+        (skew.MAX_BROADCAST_ROWS, True), (skew.MAX_BROADCAST_ROWS + 1, False)
+    ):
         joined = large.join(skew.broadcast_if_small(large, rows), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined, capsys)) == is_broadcast
 

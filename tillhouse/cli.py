@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from tillhouse.jobs import recovery
 from tillhouse.jobs.gold import refresh_gold
+from tillhouse.jobs.intake import dry_run, recode_quarantined
 from tillhouse.jobs.maintenance import run_maintenance
 from tillhouse.jobs.medallion import merge_backlog, run_layers
 from tillhouse.jobs.setup import set_up, sync_catalog
@@ -18,6 +19,8 @@ from tillhouse.warehouse import Settings, Warehouse
 
 Job = Callable[..., object]
 
+_SHOWN_FILES = 100
+
 
 def _writing(*jobs: Job) -> Job:
     """``jobs`` in turn, between set-up and a catalog refresh. The first one gets the arguments."""
@@ -44,6 +47,15 @@ def _show_history(warehouse: Warehouse) -> None:
     recovery.version_history(warehouse.silver).show(len(warehouse.silver.versions()), False)
 
 
+def _show_dry_run(warehouse: Warehouse) -> None:
+    worst_first = dry_run(warehouse).orderBy("reason", "rescued_rows", ascending=False)
+    worst_first.show(_SHOWN_FILES, truncate=False)
+
+
+def _recode(warehouse: Warehouse) -> None:
+    recode_quarantined(warehouse).show(_SHOWN_FILES, truncate=False)
+
+
 def _restore(warehouse: Warehouse, batch_no: int) -> None:
     recovery.restore(warehouse.silver, recovery.version_after_batch(warehouse.silver, batch_no))
 
@@ -61,6 +73,8 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
     "maintain": (run_maintenance, "compact, cluster, purge and refresh statistics"),
     "status": (_show_status, "show the size of each layer and the headline KPIs"),
     "history": (_show_history, "list the Silver versions that can be restored"),
+    "dry-run": (_show_dry_run, "show what the next run would make of each new file"),
+    "recode": (_recode, "land UTF-8 copies of quarantined Latin-1 files"),
 }
 _BATCH_COMMANDS: dict[str, tuple[Job, str]] = {
     "restore": (_writing(_restore, refresh_gold), "roll Silver back to how it stood after a batch"),
@@ -76,7 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--environment", default=defaults.environment)
     parser.add_argument("--threshold", type=Decimal, default=defaults.threshold)
     parser.add_argument("--evolve-silver", action="store_true", help="let Silver gain new columns")
-    parser.add_argument("--retention-hours", type=int, default=defaults.retention // timedelta(hours=1))
+    parser.add_argument("--files-per-batch", type=int, help="cut a large backlog into batches")
+    parser.add_argument(
+        "--retention-hours", type=int, default=defaults.retention // timedelta(hours=1)
+    )
     parser.add_argument("--target-file-mb", type=int, default=defaults.target_file_bytes >> 20)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, summary) in (_COMMANDS | _BATCH_COMMANDS).items():
@@ -96,6 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         environment=options.environment,
         threshold=options.threshold,
         evolve_silver=options.evolve_silver,
+        files_per_batch=options.files_per_batch,
         retention=timedelta(hours=options.retention_hours),
         target_file_bytes=options.target_file_mb << 20,
     )

@@ -23,7 +23,9 @@ def event_time(text: str) -> str:
 
 def event_time_form(text: str) -> str:
     """The form in which ``text`` is written: ``month_first``, ``iso`` or ``unreadable``."""
-    cases = (f"WHEN {_parse_form(text, form)} IS NOT NULL THEN '{form}'" for form in _EVENT_TIME_FORMS)
+    cases = (
+        f"WHEN {_parse_form(text, form)} IS NOT NULL THEN '{form}'" for form in _EVENT_TIME_FORMS
+    )
     return f"CASE {' '.join(cases)} ELSE 'unreadable' END"
 
 

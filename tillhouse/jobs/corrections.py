@@ -32,7 +32,7 @@ def merge_untyped_feed(silver: VersionedTable, records: DataFrame) -> Version:
 
 
 def replay_repaired_prices(silver: VersionedTable, merged_bronze: DataFrame) -> DataFrame:
-    """Upsert the rows whose rescued price can be repaired, and list each with the amount it replaced.
+    """Upsert the rows whose rescued price can be repaired; list each with the amount it replaced.
 
     ``merged_bronze`` must hold only batches that ``silver`` has merged; a later merge of an older
     row would undo the repair.

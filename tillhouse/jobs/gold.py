@@ -11,7 +11,7 @@ from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, MONEY_TOTAL, UPD
 from tillhouse.operators import kpis
 from tillhouse.operators.alerts import high_value_rows, high_value_warning
 from tillhouse.operators.sketches import batch_sketches
-from tillhouse.sources.storage import Note, Storage
+from tillhouse.sources.storage import Note
 from tillhouse.sources.versions import Commit
 from tillhouse.warehouse import Warehouse
 
@@ -26,46 +26,37 @@ def refresh_gold(warehouse: Warehouse) -> bool:
     """
     latest, threshold = warehouse.silver.latest(), warehouse.settings.threshold
     basis = {"silver_version": latest.number if latest else None, "threshold": str(threshold)}
-    if warehouse.gold.progress().get("basis") == basis:
-        return False
-
-    silver = warehouse.silver.read()
-    # Gold is written last: until it is, a retry finds the work undone and no alert is lost.
-    raise_alert(warehouse, silver, basis)
-    warehouse.gold.replace(kpis.gold_kpis(silver, threshold), Commit("refresh", progress={"basis": basis}))
-    events.emit("gold_refreshed", environment=warehouse.settings.environment, **basis)
-    return True
-
-
-def raise_alert(
-    warehouse: Warehouse, silver: DataFrame, basis: Note | None = None, list_all: bool = False
-) -> DataFrame:
-    """Store and log one warning about the high-value rows of ``silver``, if any, and return it.
-
-    The warning is a JSON record in ``gold/alerts/alert_no=N``.
-
-    Args:
-        basis: names the state of Silver; if the last warning had the same, no other is stored.
-        list_all: also store every such row, in ``gold/anomalies``.
+    silver, gold = warehouse.silver.read(), warehouse.gold
+    is_stale = gold.progress().get("basis") != basis
+    if is_stale:
+        gold.replace(
+            kpis.gold_kpis(silver, threshold), Commit("refresh", progress={"basis": basis})
+        )
+        events.emit("gold_refreshed", environment=warehouse.settings.environment, **basis)
+    # The alert keeps its own record, so a failure between the two neither loses nor repeats it.
+    if warehouse.alerts.last_note() != basis:
+        counts = gold.read().select("anomalous_high_value_count")
+        warning = high_value_warning(high_value_rows(silver, threshold), threshold, counts)
+        _raise(warehouse, warning, basis)
+    return is_stale
+
+
+def report_anomalies(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
+    """Store every high-value row of ``silver`` in ``gold/anomalies`` and raise one warning.
+
+    Returns the warning as stored; there is none without such rows.
     """
     threshold = warehouse.settings.threshold
-    anomalies = high_value_rows(silver, threshold)
-    if list_all:
-        table = warehouse.versioned_table("gold/anomalies")
-        table.replace(anomalies)
-        anomalies = table.read()
-    warning = high_value_warning(anomalies, threshold)
-
-    storage = Storage(warehouse.spark, warehouse.path("gold/alerts"))
-    last = max(storage.numbered(storage.root, "alert_no"), default=0)
-    folder = f"{storage.root}/alert_no={last}"
-    if not (basis and last and storage.read_note(folder) == basis):
-        folder = f"{storage.root}/alert_no={last + 1}"
-        storage.publish(storage.stage(warning, file_format="json"), folder, basis or {})
-
-    stored = warehouse.spark.read.schema(warning.schema).json(folder)
+    anomalies = warehouse.versioned_table("gold/anomalies")
+    anomalies.replace(high_value_rows(silver, threshold))
+    return _raise(warehouse, high_value_warning(anomalies.read(), threshold), {})
+
+
+def _raise(warehouse: Warehouse, warning: DataFrame, basis: Note) -> DataFrame:
+    stored = warehouse.alerts.add(warning, basis)
     if record := stored.first():
-        events.emit(severity=logging.WARNING, environment=warehouse.settings.environment, **record.asDict())
+        facts = {**record.asDict(), "environment": warehouse.settings.environment}
+        events.emit(severity=logging.WARNING, **facts)
     return stored
 
 

@@ -11,6 +11,7 @@ from tillhouse.jobs.maintenance import CLUSTER
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE
 from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import last_arrivals
+from tillhouse.operators.schema import union_by_name
 from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import VERSION, Commit, Version, VersionedTable
 from tillhouse.streaming.silver import MERGE, MERGED_THROUGH
@@ -88,11 +89,13 @@ def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
     affected = bad_rows.select(KEY).join(corrected_since, KEY, "left_anti")
 
     base = _clean_version_before(versions, bad.number, withdrawn)
-    base_rows = read_for_lookup(silver, bad_rows, base) if base >= 0 else silver.read().limit(0)
-    candidates = base_rows.withColumns({CHANGE_TYPE: F.lit(INSERT), VERSION: F.lit(base)}).unionByName(
-        changes_in_force(base, bad.number - 1), allowMissingColumns=True
+    history = [changes_in_force(base, bad.number - 1)]
+    if base >= 0:
+        as_inserted = {CHANGE_TYPE: F.lit(INSERT), VERSION: F.lit(base)}
+        history.append(read_for_lookup(silver, bad_rows, base).withColumns(as_inserted))
+    earlier = last_arrivals(
+        union_by_name(history).join(affected, KEY, "left_semi"), order=[VERSION]
     )
-    earlier = last_arrivals(candidates.join(affected, KEY, "left_semi"), order=[VERSION])
     survivors = earlier.where(F.col(CHANGE_TYPE) != DELETE).drop(CHANGE_TYPE, VERSION)
 
     now_withdrawn = sorted({*withdrawn, bad.number, versions[-1].number + 1})
@@ -112,7 +115,9 @@ def rebuild(bronze: DataFrame, target: VersionedTable, batch_no: int) -> Version
     if target.latest():
         raise FileExistsError(f"{target.storage.root} already holds a table")
     rows = silver_candidates(bronze.where(F.col(BATCH) <= batch_no), target.clock())
-    return target.replace(rows.drop(BATCH), Commit("rebuild", {BATCH: batch_no}, {MERGED_THROUGH: batch_no}))
+    return target.replace(
+        rows.drop(BATCH), Commit("rebuild", {BATCH: batch_no}, {MERGED_THROUGH: batch_no})
+    )
 
 
 def _withdrawn(version: Version) -> set[int]:
@@ -120,7 +125,10 @@ def _withdrawn(version: Version) -> set[int]:
 
 
 def _clean_version_before(versions: list[Version], number: int, withdrawn: set[int]) -> int:
-    """The last version before ``number`` that holds nothing withdrawn since; -1 is the empty table."""
+    """The last version before ``number`` that holds nothing withdrawn since.
+
+    The empty table before version 0 counts as version -1.
+    """
     for version in reversed(versions):
         held = {n for n in withdrawn if n <= version.number}
         if version.number < number and held == _withdrawn(version):

@@ -77,11 +77,9 @@ def _within_one_task(rows: DataFrame, threshold: Decimal, span: int) -> DataFram
 
 def _across_tasks(rows: DataFrame, threshold: Decimal, span: int) -> DataFrame:
     # A row starts to count just after its own instant and stops just after the span has passed.
-    steps = (
-        rows.selectExpr("user_id", "amount", f"stack(2, at, 1, at + {span}, -1) AS (at, sign)")
-        .groupBy("user_id", "at")
-        .agg(*(F.sum(value * F.col("sign")).alias(name) for name, value in _contributions(threshold).items()))
-    )
+    edges = rows.selectExpr("user_id", "amount", f"stack(2, at, 1, at + {span}, -1) AS (at, sign)")
+    signed = {name: value * F.col("sign") for name, value in _contributions(threshold).items()}
+    steps = edges.groupBy("user_id", "at").agg(*(F.sum(signed[n]).alias(n) for n in _MEASURES))
     levels = with_sums_before(steps, ["user_id"], "at", _MEASURES, _TIME_BLOCKS).selectExpr(
         "user_id", "at", *(f"{name}_before AS {name}" for name in _MEASURES)
     )

@@ -14,16 +14,24 @@ from tillhouse.operators.schema import union_by_name
 
 def high_value_rows(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every transaction whose amount is strictly above ``threshold``."""
-    return silver.where(is_high_value(threshold=threshold)).select(KEY, "user_id", "amount", "payment")
+    return silver.where(is_high_value(threshold=threshold)).select(
+        KEY, "user_id", "amount", "payment"
+    )
 
 
 def high_value_warning(
-    anomalies: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD, listed: int = 100
+    anomalies: DataFrame,
+    threshold: Decimal = HIGH_VALUE_THRESHOLD,
+    counts: DataFrame | None = None,
+    listed: int = 100,
 ) -> DataFrame:
-    """One row that counts all ``anomalies`` and names the ``listed`` largest; none without any."""
-    rank = F.struct((-F.col("amount")).alias("negated"), KEY)
-    largest = anomalies.orderBy(F.desc("amount"), KEY).limit(listed).select(rank.alias("rank"))
-    counted = anomalies.agg(F.count("*").alias("anomaly_count"))
+    """One row that counts all ``anomalies`` and names the ``listed`` largest; none without any.
+
+    If they have been counted already, ``counts`` is one column that adds up to their number.
+    """
+    rank = F.expr(f"struct(-amount, {KEY}) AS rank")
+    largest = anomalies.orderBy(F.desc("amount"), KEY).limit(listed).select(rank)
+    counted = (anomalies.groupBy().count() if counts is None else counts).toDF("anomaly_count")
     ids = F.sort_array(F.collect_list("rank"))[KEY].cast("array<string>")
     return (
         union_by_name([largest, counted])
@@ -31,7 +39,7 @@ def high_value_warning(
             F.lit("WARNING").alias("level"),
             F.lit("SECURITY_ALERT").alias("event_type"),
             F.lit(threshold).cast(MONEY).alias("threshold"),
-            F.max("anomaly_count").alias("anomaly_count"),
+            F.sum("anomaly_count").alias("anomaly_count"),
             F.array_join(ids, ",").alias("top_ids"),
         )
         .where("anomaly_count > 0")
@@ -72,7 +80,12 @@ def top_products_per_day(
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select(
-            "event_day", "place", "product_id", "transaction_count", "high_value_count", "high_value_amount"
+            "event_day",
+            "place",
+            "product_id",
+            "transaction_count",
+            "high_value_count",
+            "high_value_amount",
         )
     )
 
@@ -92,7 +105,9 @@ def alerts_per_threshold(silver: DataFrame, highest: int = 50) -> DataFrame:
         .groupBy(exceeded)
         .agg(F.count("*").alias("users"))
     )
-    every_threshold = silver.sparkSession.range(1, highest + 1, 1, 1).selectExpr("int(id) AS threshold")
+    every_threshold = silver.sparkSession.range(1, highest + 1, 1, 1).selectExpr(
+        "int(id) AS threshold"
+    )
     from_above = Window.orderBy(F.desc("threshold"))
     everything = from_above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     alerts = or_zero(F.sum("rows").over(from_above))

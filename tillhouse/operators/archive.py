@@ -48,7 +48,9 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def header_drift(files: DataFrame, expected: Sequence[str] = tuple(SOURCE_SCHEMA.names)) -> DataFrame:
+def header_drift(
+    files: DataFrame, expected: Sequence[str] = tuple(SOURCE_SCHEMA.names)
+) -> DataFrame:
     """Per distinct header, how it departs from the ``expected`` columns."""
     known = f"array({', '.join(map(literal, expected))})"
 

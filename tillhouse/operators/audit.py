@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_high_value, money_total, or_zero
 from tillhouse.functions.names import literal, quoted
-from tillhouse.model import BATCH, CHANGE_TYPE, HIGH_VALUE_THRESHOLD, INSERT, KEY, MONEY_TOTAL, RESCUED, UPDATE
+from tillhouse.model import (
+    BATCH,
+    CHANGE_TYPE,
+    HIGH_VALUE_THRESHOLD,
+    INSERT,
+    KEY,
+    MONEY_TOTAL,
+    RESCUED,
+    UPDATE,
+)
 from tillhouse.operators.changes import winning_values
 from tillhouse.operators.cleanse import is_valid, valid_rows
 from tillhouse.operators.merge import label_changes
@@ -29,7 +38,8 @@ def merge_figures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     The four add up to ``input_rows``. ``total_silver_rows`` is the rows merged, not the table size.
     """
     ids = valid_rows(bronze).select(KEY, BATCH).distinct()
-    merged = label_changes(ids, silver.select(KEY), step=BATCH).groupBy(BATCH).agg(
+    labelled = label_changes(ids, silver.select(KEY), step=BATCH)
+    merged = labelled.groupBy(BATCH).agg(
         F.count_if(F.col(CHANGE_TYPE) == UPDATE).alias("updates"),
         F.count_if(F.col(CHANGE_TYPE) == INSERT).alias("inserts"),
     )
@@ -89,7 +99,7 @@ def column_completeness(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def row_fates_by_file(bronze: DataFrame) -> DataFrame:
-    """Per file, the rows and money that were rejected, superseded by a later row, or are current."""
+    """Per file, the rows and money that were rejected, were superseded or are current."""
     delivered = bronze.groupBy("file_name").agg(
         F.count("*").alias("row_count"),
         F.count_if(~is_valid()).alias("rejected_rows"),

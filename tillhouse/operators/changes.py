@@ -48,7 +48,9 @@ def change_feed(bronze: DataFrame, silver: DataFrame, carry: Sequence[str] = ())
     )
 
 
-def column_diff(old: DataFrame, new: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
+def column_diff(
+    old: DataFrame, new: DataFrame, columns: Sequence[str], key: str = KEY
+) -> DataFrame:
     """Per column, how many keys found in both frames keep, change, lose or gain their value."""
     outcomes = ", ".join(
         f"""named_struct(

@@ -87,7 +87,8 @@ def to_silver(
     rows: DataFrame, now: datetime, keep: Sequence[str] = (), fall_back: bool = False
 ) -> DataFrame:
     """Typed or untyped source records in Silver's layout. No row is dropped."""
-    return conform(stamp_processed(map_columns(rows, fall_back=fall_back), now), SILVER_SCHEMA, keep)
+    renamed = map_columns(rows, fall_back=fall_back)
+    return conform(stamp_processed(renamed, now), SILVER_SCHEMA, keep)
 
 
 def drifted_columns(bronze: DataFrame) -> list[str]:

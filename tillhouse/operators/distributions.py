@@ -53,7 +53,9 @@ def amount_drift(
     def gap(in_batch: str, in_silver: str) -> Column:
         return F.expr(f"abs(({in_batch}) / valid_rows - try_divide({in_silver}, {stored_rows}))")
 
-    distance = F.greatest(gap("n_before", "stored_before"), gap("n_before + n", "stored_before + stored"))
+    distance = F.greatest(
+        gap("n_before", "stored_before"), gap("n_before + n", "stored_before + stored")
+    )
     return (
         with_sums_before(incoming, [BATCH], "units", ["n"], _AMOUNT_BLOCKS)
         .join(with_sums_before(stored, [], "units", ["stored"], _AMOUNT_BLOCKS), "units")
@@ -65,15 +67,18 @@ def amount_drift(
 
 
 def arrival_delays(
-    bronze: DataFrame, late_after_seconds: int = SECONDS_PER_DAY, percentiles: Sequence[int] = (50, 99)
+    bronze: DataFrame, late_after_seconds: int = SECONDS_PER_DAY, percentiles: Sequence[int] = (
+        50, 99
+    )
 ) -> DataFrame:
-    """Per batch, how many whole seconds rows took from the till to Bronze, with exact percentiles."""
-    delay = F.unix_seconds("ingestion_time") - F.unix_seconds(F.expr(event_time("transactional_date")))
+    """Per batch, the whole seconds rows took from the till to Bronze, with exact percentiles."""
+    at_the_till = F.expr(event_time("transactional_date"))
+    seconds = F.unix_seconds("ingestion_time") - F.unix_seconds(at_the_till)
     # Counting per text first means that each distinct text is parsed once.
     counts = materialize(
         bronze.groupBy(BATCH, "ingestion_time", "transactional_date")
         .agg(F.count("*").alias("n"))
-        .groupBy(BATCH, delay.alias("delay"))
+        .groupBy(BATCH, seconds.alias("delay"))
         .agg(F.sum("n").alias("n")),
         "delay-counts",
     )
@@ -85,12 +90,17 @@ def arrival_delays(
         _rows_where(delay > late_after_seconds).alias("late_rows"),
         F.max(delay).alias("max_delay"),
     )
+    hundred_ranks = (F.col("n_before") + F.col("n")) * 100
     cuts = {
-        f"p{percent}_delay": F.expr(f"min(delay) FILTER (WHERE (n_before + n) * 100 >= dated_rows * {percent})")
+        f"p{percent}_delay": F.when(hundred_ranks >= F.col("dated_rows") * percent, delay)
         for percent in percentiles
     }
-    ranked = with_sums_before(counts.where(delay.isNotNull()), [BATCH], "delay", ["n"], _DELAY_BLOCKS)
-    found = ranked.join(batches, BATCH).groupBy(BATCH).agg(*(cut.alias(name) for name, cut in cuts.items()))
+    found = (
+        with_sums_before(counts.where(delay.isNotNull()), [BATCH], "delay", ["n"], _DELAY_BLOCKS)
+        .join(batches, BATCH)
+        .groupBy(BATCH)
+        .agg(*(F.min(cut).alias(name) for name, cut in cuts.items()))
+    )
     return batches.join(found, BATCH, "left").select(
         BATCH, "undated_rows", "dated_rows", "future_rows", "late_rows", *cuts, "max_delay"
     )

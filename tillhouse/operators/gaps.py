@@ -28,25 +28,27 @@ def id_gaps(sightings: DataFrame) -> DataFrame:
     """
     words = (
         sightings.where(F.col(KEY).isNotNull())
-        .selectExpr(f"shiftright({KEY}, 6) AS word", f"shiftleft(1L, int({KEY} & 63)) AS bit", "accepted")
+        .selectExpr(
+            f"shiftright({KEY}, 6) AS word", f"shiftleft(1L, int({KEY} & 63)) AS bit", "accepted"
+        )
         .groupBy("word")
         .agg(F.expr("bit_or(if(accepted, bit, 0L)) AS present"), F.expr("bit_or(bit) AS seen"))
         .withColumn("last_present", _highest_id("present"))
     )
+    present_id = F.expr("CASE WHEN getbit(present, bit_no) = 1 THEN word * 64 + bit_no END")
+    below = F.coalesce(_highest_id("present & ~shiftleft(-1L, bit_no)"), "last_present_before")
     marks = (
         with_max_before(materialize(words, "id-words"), [], "word", "last_present", _WORD_BLOCKS)
         .withColumn("bit_no", F.expr("explode(sequence(0, 63))"))
         .where("getbit(seen & ~(present & shiftleft(present, 1)), bit_no) = 1")
-        .select(
-            F.expr("CASE WHEN getbit(present, bit_no) = 1 THEN word * 64 + bit_no END AS present_id"),
-            F.coalesce(
-                _highest_id("present & ~shiftleft(-1L, bit_no)"), "last_present_before"
-            ).alias("below"),
-        )
+        .select(present_id.alias("present_id"), below.alias("below"))
     )
     return (
         marks.groupBy("below")
-        .agg(F.max("present_id").alias("above"), F.expr("count_if(present_id IS NULL) AS rejected_ids"))
+        .agg(
+            F.max("present_id").alias("above"),
+            F.expr("count_if(present_id IS NULL) AS rejected_ids"),
+        )
         .where("try_add(below, 1) < above")
         .selectExpr(
             "below + 1 AS first_missing_id",

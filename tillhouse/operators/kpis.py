@@ -25,7 +25,7 @@ def _by_event_day(silver: DataFrame) -> DataFrame:
 
 
 def gold_kpis(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """Count, freshness, total, mean and high-value count per ``processed_flag``; batch or stream."""
+    """Count, freshness, total, mean and high-value count per flag; batch or stream."""
     return (
         silver.groupBy("processed_flag")
         .agg(*kpi_tallies(threshold), freshness())
@@ -88,7 +88,7 @@ def tally_moves(
         group,
         "records",
         F.expr("if(records > 0, amount, -amount)").cast(MONEY_TOTAL).alias("value"),
-        F.when(is_high_value(threshold=threshold), F.col("records")).otherwise(0).alias("high_values"),
+        (is_high_value(threshold=threshold).cast("int") * F.col("records")).alias("high_values"),
     )
 
 
@@ -99,15 +99,21 @@ def kpis_after_each_batch(
 
     No state is rebuilt: each batch's net moves are added up, starting from the stored totals.
     """
-    feed = change_feed(bronze, silver).selectExpr("*", f"{BATCH} AS new_{BATCH}", f"{BATCH} AS old_{BATCH}")
+    feed = change_feed(bronze, silver).selectExpr(
+        "*", f"{BATCH} AS new_{BATCH}", f"{BATCH} AS old_{BATCH}"
+    )
     stored_totals = silver.agg(*kpi_tallies(threshold))
-    moves = union_by_name([tally_moves(feed, BATCH, threshold), bronze.select(BATCH), stored_totals])
+    moves = union_by_name(
+        [tally_moves(feed, BATCH, threshold), bronze.select(BATCH), stored_totals]
+    )
     # One row per batch; the stored totals have no batch and so sort first.
     so_far = Window.orderBy(F.asc_nulls_first(BATCH))
     return (
         moves.groupBy(BATCH)
         .agg(*added_tallies())
-        .withColumns({name: F.sum(name).over(so_far) for name in ("records", "value", "high_values")})
+        .withColumns(
+            {name: F.sum(name).over(so_far) for name in ("records", "value", "high_values")}
+        )
         .where(F.col(BATCH).isNotNull())
         .select(BATCH, *published_kpis())
     )
@@ -125,7 +131,9 @@ def daily_totals(silver: DataFrame) -> DataFrame:
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days on which two sets of ``daily_totals`` differ; a missing day counts as zeros."""
     both = union_by_name(
-        totals.selectExpr("event_day", f"row_count AS {side}_count", f"total_amount AS {side}_amount")
+        totals.selectExpr(
+            "event_day", f"row_count AS {side}_count", f"total_amount AS {side}_amount"
+        )
         for side, totals in (("old", old), ("new", new))
     )
     return (

@@ -1,9 +1,10 @@
 """Amount limits that the outliers themselves do not inflate (one-sided sigma clipping).
 
 Clipping repeatedly removes what lies above the mean plus some standard deviations. It only ever
-removes from the top, so all it needs of a group is three sums and its largest distinct amounts.
-Spark computes those, and a small helper replays the clipping on them in exact integers. A group
-that is clipped beyond the amounts fetched goes through another pass with what remains.
+removes from the top, so all it needs of a group is its count, sum and sum of squares, and its
+largest distinct amounts. Spark computes those, and a small helper replays the clipping on them in
+exact integers. A group that is clipped beyond the amounts fetched goes through another pass with
+what remains of it.
 """
 
 import math
@@ -14,8 +15,10 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from tillhouse.model import MONEY
+from tillhouse.model import MONEY, layout
 from tillhouse.operators.schema import union_by_name
 from tillhouse.session import ship_with_tasks
 from tillhouse.sources.scratch import materialize
@@ -27,24 +30,19 @@ _UNITS_PER_AMOUNT = 10**MONEY.scale
 # Squares of 18-digit amounts would overflow a decimal sum, so amounts are split at this base.
 _SPLIT = 10**9
 
-_RESULT_DDL = (
-    "grp string, amount_limit double, mean_amount double, kept_rows long, all_rows long, "
-    "rounds int, resume_at_most long"
-)
-_RESULT_ARROW = pa.schema(
-    {
-        "grp": pa.string(),
-        "amount_limit": pa.float64(),
-        "mean_amount": pa.float64(),
-        "kept_rows": pa.int64(),
-        "all_rows": pa.int64(),
-        "rounds": pa.int32(),
-        "resume_at_most": pa.int64(),
-    }
+# Where a pass leaves a group. ``resume_at_most`` is null once the group has come to rest.
+_STATE_SCHEMA = layout(
+    grp=StringType(),
+    amount_limit=DoubleType(),
+    mean_amount=DoubleType(),
+    kept_rows=LongType(),
+    outlier_rows=LongType(),
+    rounds=IntegerType(),
+    resume_at_most=LongType(),
 )
 
 
-def clipped_limits(silver: DataFrame, by: str, sigmas: int = 3, tail_size: int = 256) -> DataFrame:
+def clipped_limits(silver: DataFrame, by: str, sigmas: int = 3, tail_size: int = 1000) -> DataFrame:
     """Per non-null value of text column ``by``: the limit and mean at which clipping comes to rest.
 
     ``tail_size`` is how many distinct amounts a pass fetches per group. It affects the number of
@@ -54,36 +52,26 @@ def clipped_limits(silver: DataFrame, by: str, sigmas: int = 3, tail_size: int =
         silver.where(F.col(by).isNotNull())
         .selectExpr(f"{by} AS grp", f"bigint(amount * {_UNITS_PER_AMOUNT}) AS units")
         .groupBy("grp", "units")
-        .agg(F.count("*").alias("n"), F.expr("bigint(NULL) AS all_rows"), F.expr("0 AS rounds"))
+        .agg(F.count("*").alias("n"), F.expr("0L AS outlier_rows"), F.expr("0 AS rounds"))
     )
+    clip = partial(_clip_groups, sigmas)
     settled = []
     while True:
-        summaries = _summarize(counts, tail_size)
-        state = materialize(summaries.mapInArrow(partial(_clip_groups, sigmas), _RESULT_DDL), "clipping")
+        state = materialize(_summarize(counts, tail_size).mapInArrow(clip, _STATE_SCHEMA), "limits")
         settled.append(state.where("resume_at_most IS NULL"))
         unsettled = state.where("resume_at_most IS NOT NULL")
         if unsettled.isEmpty():
-            break
-        remaining = counts.select("grp", "units", "n").join(unsettled, "grp")
-        counts = materialize(
-            remaining.where("units <= resume_at_most").select(*counts.columns), "clipped-amounts"
-        )
-    return union_by_name(settled).selectExpr(
-        f"grp AS {by}",
-        "amount_limit",
-        "mean_amount",
-        "kept_rows",
-        "all_rows - kept_rows AS outlier_rows",
-        "rounds",
-    )
+            return union_by_name(settled).drop("resume_at_most").withColumnRenamed("grp", by)
+        resumed = counts.select("grp", "units", "n").join(unsettled, "grp")
+        remaining = resumed.where("units <= resume_at_most").select(*counts.columns)
+        counts = materialize(remaining, "remaining-amounts")
 
 
 def _summarize(counts: DataFrame, tail_size: int) -> DataFrame:
     sums = (
-        counts.selectExpr(
-            "*", f"units DIV {_SPLIT} AS high", f"units % {_SPLIT} AS low", "CAST(n AS decimal(17)) AS weight"
-        )
-        .groupBy("grp", "all_rows", "rounds")
+        counts.selectExpr("*", f"units DIV {_SPLIT} AS high", f"units % {_SPLIT} AS low")
+        .withColumn("weight", F.col("n").cast("decimal(17)"))
+        .groupBy("grp", "outlier_rows", "rounds")
         .agg(
             F.expr("sum(n) AS kept_rows"),
             F.expr("sum(weight * units) AS total"),
@@ -92,7 +80,7 @@ def _summarize(counts: DataFrame, tail_size: int) -> DataFrame:
             F.expr("sum(weight * (low * low)) AS low_squares"),
         )
     )
-    # Spark applies this rank filter before the shuffle too, so no task gets a whole group.
+    # Spark applies a rank filter of up to 1,000 before the shuffle too, so no task gets a group.
     from_the_top = F.row_number().over(Window.partitionBy("grp").orderBy(F.desc("units")))
     tails = (
         counts.withColumn("place", from_the_top)
@@ -105,35 +93,35 @@ def _summarize(counts: DataFrame, tail_size: int) -> DataFrame:
 
 def _clip_groups(sigmas: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        clipped = [_clip(group, sigmas) for group in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(clipped, _RESULT_ARROW)
+        groups = zip(batch.drop_columns("tail").to_pylist(), batch["tail"], strict=True)
+        states = [_clip(group, tail.as_py(), sigmas) for group, tail in groups]
+        yield pa.RecordBatch.from_pylist(states, to_arrow_schema(_STATE_SCHEMA))
 
 
-def _clip(group: dict, sigmas: int) -> dict:
-    kept, total, tail = group["kept_rows"], int(group["total"]), group["tail"]
+def _clip(group: dict, tail: list[list[int]], sigmas: int) -> dict:
+    """Clip one group until it rests or its ascending ``tail`` of (amount, count) is used up."""
+    kept, total, cuts = group["kept_rows"], int(group["total"]), 0
     squares = (
         int(group["high_squares"]) * _SPLIT**2
         + int(group["cross_products"]) * 2 * _SPLIT
         + int(group["low_squares"])
     )
-    all_rows, rounds = group["all_rows"] or kept, group["rounds"]
-    while True:
-        # The limit is (total + sqrt(spread)) / kept; integer roots make the comparison exact.
+    while tail:
+        # The limit is (total + sqrt(spread)) / kept; an integer root makes the comparison exact.
         spread = Fraction(sigmas**2 * kept * (kept * squares - total**2), max(kept - 1, 1))
         at_most = (total + math.isqrt(int(spread))) // kept
         if tail[-1][0] <= at_most:
             break
-        rounds += 1
+        cuts += 1
         while tail and tail[-1][0] > at_most:
             units, n = tail.pop()
             kept, total, squares = kept - n, total - n * units, squares - n * units**2
-        if not tail:
-            return {"grp": group["grp"], "all_rows": all_rows, "rounds": rounds, "resume_at_most": at_most}
     return {
         "grp": group["grp"],
         "amount_limit": (total + math.sqrt(spread)) / (kept * _UNITS_PER_AMOUNT),
         "mean_amount": total / (kept * _UNITS_PER_AMOUNT),
         "kept_rows": kept,
-        "all_rows": all_rows,
-        "rounds": rounds,
+        "outlier_rows": group["outlier_rows"] + group["kept_rows"] - kept,
+        "rounds": group["rounds"] + cuts,
+        "resume_at_most": None if tail else at_most,
     }

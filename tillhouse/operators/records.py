@@ -31,8 +31,12 @@ from tillhouse.operators.inference import infer_types
 from tillhouse.operators.rescue import type_and_rescue
 from tillhouse.operators.skew import broadcast_if_small
 
-# The member of ``rescued_data`` that holds a line with too few or too many fields.
-RAGGED_LINE = "ragged_line"
+# The member of ``rescued_data`` that holds a line whose fields could not all be placed.
+RAW_LINE = "raw_line"
+
+# Files sent without a header would each add their first record as columns. Past this width Bronze
+# takes no more, and the lines of files with further names are rescued whole instead.
+MAX_SOURCE_COLUMNS = 1000
 
 # The metadata entry of an added column that says in which batch it first came.
 FIRST_BATCH = "first_batch_no"
@@ -41,7 +45,7 @@ FIRST_BATCH = "first_batch_no"
 _RESERVED_NAMES = {
     *LINEAGE_SCHEMA.names,
     *SILVER_SCHEMA.names,
-    RAGGED_LINE,
+    RAW_LINE,
     "change_type",
     "stored_as",
     "version_no",
@@ -90,7 +94,8 @@ def profile_blocks(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
     )
     from_start = "PARTITION BY landed_as ORDER BY block_start ROWS BETWEEN UNBOUNDED PRECEDING"
-    earlier, whole_file = f"({from_start} AND 1 PRECEDING)", f"({from_start} AND UNBOUNDED FOLLOWING)"
+    earlier = f"({from_start} AND 1 PRECEDING)"
+    whole_file = f"({from_start} AND UNBOUNDED FOLLOWING)"
     lineage = (*_BLOCK, "file_name", "file_arrival_time", "size_bytes", "first_line_id")
     return (
         files.join(blocks, "landed_as", "left")
@@ -128,7 +133,9 @@ def describe_delivery(blocks: DataFrame) -> Delivery:
         )
         .collect()
     )
-    readable = sorted((row for row in layouts if row.names is not None), key=lambda row: row.first_seen)
+    readable = sorted(
+        (row for row in layouts if row.names is not None), key=lambda row: row.first_seen
+    )
     return Delivery(
         blocks=sum(row.blocks for row in layouts),
         readable_files=sum(row.files for row in readable),
@@ -161,12 +168,14 @@ def bind_fields(
     """One row per record of the readable files, with the text of ``columns`` and its lineage.
 
     Fields are found through the file's own header, ignoring case; of a repeated name the first
-    counts. Empty and missing fields are null. ``ragged_line`` holds a short or long line whole.
+    counts. Empty and missing fields are null. ``raw_line`` holds a line that is short or long, or
+    whose header names more than ``columns``.
     """
     number_of = {header_name(column).lower(): i for i, column in enumerate(columns)}
     spellings = {name: number_of.get(name.lower()) for name in delivery.header_names}
     column_numbers = f"from_json({literal(json.dumps(spellings))}, 'map<string,int>')"
     numbered = f"transform(header_fields, name -> {column_numbers}[name])"
+    is_unplaced = f"NOT {is_nameless('name')} AND {column_numbers}[name] IS NULL"
     wanted = f"sequence(0, {len(columns) - 1})"
     layouts = blocks.where("reason IS NULL").selectExpr(
         *_BLOCK,
@@ -175,6 +184,7 @@ def bind_fields(
         "lines_before - first_line_id AS line_offset",
         f"{required_width('header_fields')} AS required",
         "size(header_fields) AS allowed",
+        f"exists(header_fields, name -> {is_unplaced}) AS has_unplaced",
         f"transform({wanted}, i -> int(array_position({numbered}, i)) - 1) AS positions",
     )
     texts = {c.name: empty_to_null(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
@@ -186,7 +196,7 @@ def bind_fields(
         .withColumn("fields", F.expr(split_fields("line")))
         .selectExpr(
             *(f"{text} AS {quoted(name)}" for name, text in texts.items()),
-            f"CASE WHEN {problem} IS NOT NULL THEN line END AS {RAGGED_LINE}",
+            f"CASE WHEN has_unplaced OR {problem} IS NOT NULL THEN line END AS {RAW_LINE}",
             "file_name",
             "file_arrival_time",
             "line_id + line_offset AS line_no",
@@ -195,11 +205,16 @@ def bind_fields(
 
 
 def evolved_columns(
-    lines: DataFrame, blocks: DataFrame, delivery: Delivery, stored: StructType, batch_no: int
+    lines: DataFrame,
+    blocks: DataFrame,
+    delivery: Delivery,
+    stored: StructType,
+    batch_no: int | None = None,
 ) -> list[StructField]:
     """The source columns of ``stored``, then the delivery's new ones, typed by all their values."""
     known = [column for column in stored if column.name not in LINEAGE_SCHEMA.names]
-    new = _unknown_columns(known, delivery.header_names)
+    room = max(0, MAX_SOURCE_COLUMNS - len(known))
+    new = _unknown_columns(known, delivery.header_names)[:room]
     if not new:
         return known
     headers = {header_name(column).lower() for column in new}
@@ -222,5 +237,5 @@ def bronze_rows(
 ) -> DataFrame:
     """Every record of the readable files, typed, with lineage and rescued values."""
     records = bind_fields(lines, blocks, delivery, columns)
-    typed = type_and_rescue(records, StructType(list(columns)), key=KEY, evidence=[RAGGED_LINE])
+    typed = type_and_rescue(records, StructType(list(columns)), key=KEY, evidence=[RAW_LINE])
     return typed.withColumn("ingestion_time", F.lit(now))

@@ -39,8 +39,12 @@ def type_and_rescue(
     cases = {f"coalesce({', '.join([*misfits.values(), 'NULL'])}) IS NOT NULL": misfits}
     if key:
         cases = {f"{typed[key]} IS NULL": _as_members([*schema.names, *evidence]), **cases}
-    rescued = " ".join(f"WHEN {case} THEN {json_object(members)}" for case, members in cases.items())
-    result = with_expressions(with_expressions(records, parsed), {**typed, RESCUED: f"CASE {rescued} END"})
+    rescued = " ".join(
+        f"WHEN {case} THEN {json_object(members)}" for case, members in cases.items()
+    )
+    result = with_expressions(
+        with_expressions(records, parsed), {**typed, RESCUED: f"CASE {rescued} END"}
+    )
     return result.drop(*parsed, *evidence)
 
 

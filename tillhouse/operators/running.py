@@ -51,8 +51,9 @@ def _scan(
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
     if not block_bits:
-        earlier = Window.partitionBy(*by).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns({f"{name}_before": aggregate(name).over(earlier) for name in columns})
+        in_order = Window.partitionBy(*by).orderBy(position)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({f"{n}_before": aggregate(n).over(earlier) for n in columns})
 
     block = f"{position}_block"
     rows = rows.withColumn(block, F.shiftright(position, block_bits[0]))

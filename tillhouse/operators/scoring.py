@@ -9,7 +9,7 @@ Five aspects of a transaction are each scored in standard deviations from what i
 ``customer``   the amount against that customer's other transactions
 
 The overall score is their Euclidean length. Values are compared on an ``asinh`` scale, which is
-logarithmic but takes zero and refunds, and spreads come from quartiles, which outliers cannot widen.
+logarithmic but takes zero and refunds. Spreads come from quartiles, which outliers cannot widen.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ def _deviation(name: str, quartiles: Column) -> Column:
 
 
 def _rarity(rows: Column, usual_rows: float) -> Column:
-    """How far out a normal distribution is as much rarer than its peak as ``rows`` is than usual."""
+    """The deviation at which a normal density falls to ``rows / usual_rows`` of its peak."""
     return F.sqrt(2 * F.greatest(F.log(usual_rows / rows), F.lit(0.0)))
 
 
@@ -89,18 +89,26 @@ def anomaly_scores(silver: DataFrame, unusual_above: float = 5.0) -> DataFrame:
         "customer_sum": (F.sum, F.col("size")),
         "customer_squares": (F.sum, F.col("size") ** 2),
     }
-    profiled = look_up(with_group_totals(features, ["user_id"], KEY, history), products, "product_id", KEY)
+    profiled = look_up(
+        with_group_totals(features, ["user_id"], KEY, history), products, "product_id", KEY
+    )
 
     is_established = F.col("product_rows") >= _MIN_PRODUCT_ROWS
     parts = {
-        "amount": _deviation("size", F.when(is_established, F.col("product_size")).otherwise(usual_size)),
+        "amount": _deviation(
+            "size", F.when(is_established, F.col("product_size")).otherwise(usual_size)
+        ),
         "quantity": _deviation("units", usual_units),
         "product": _rarity(F.col("product_rows"), usual_product_rows),
-        "time": F.greatest(_rarity(hour_rows, sum(hours.values()) / 24), _deviation("delay", usual_delay)),
+        "time": F.greatest(
+            _rarity(hour_rows, sum(hours.values()) / 24), _deviation("delay", usual_delay)
+        ),
         "customer": _customer_deviation(usual_size),
     }
     scored = profiled.select(
-        KEY, "user_id", "amount", *(or_zero(part).alias(f"{name}_score") for name, part in parts.items())
+        KEY, "user_id", "amount", *(
+            or_zero(part).alias(f"{name}_score") for name, part in parts.items()
+        )
     )
     length = " + ".join(f"pow({name}_score, 2)" for name in parts)
     weightiest = ", ".join(f"struct({name}_score AS score, '{name}' AS aspect)" for name in parts)

@@ -97,13 +97,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0025)
     """
     texts = rows.select(*(named(name).cast("string") for name in columns))
     candidates = texts.freqItems(list(columns), min_share / 2).first()
-    masked = texts.selectExpr(
-        *(
-            f"CASE WHEN {column} IN ({', '.join(['NULL', *(literal(v) for v in values if v is not None)])}) "
-            f"THEN {column} END AS {column}"
-            for column, values in zip(map(quoted, columns), candidates, strict=True)
-        )
-    )
+    masked = texts.selectExpr(*map(_null_unless_among, columns, candidates))
     all_rows = F.sum("approx_rows").over(Window.partitionBy("column_name"))
     return (
         masked.unpivot([], list(columns), "column_name", "key_value")
@@ -113,3 +107,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0025)
         .where("is_hot AND key_value IS NOT NULL")
         .drop("is_hot")
     )
+
+
+def _null_unless_among(name: str, values: Sequence[str | None]) -> str:
+    listed = ", ".join(literal(value) for value in values if value is not None) or "NULL"
+    return f"CASE WHEN {quoted(name)} IN ({listed}) THEN {quoted(name)} END AS {quoted(name)}"

@@ -11,10 +11,11 @@ Aggregate = Callable[[Column | str], Column]
 MAX_BROADCAST_ROWS = 4_000_000
 
 _SALT = "skew_salt"
-_KEY_BLOCK_BITS = 10
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, row_count: int, limit: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """``rows``, marked for broadcast only if their known ``row_count`` is within ``limit``."""
     return F.broadcast(rows) if row_count <= limit else rows
 
@@ -59,17 +60,3 @@ def look_up(
     salted = _salted(rows, spread_by)
     copies = salted.select(key, _SALT).distinct().join(table, key)
     return salted.join(copies, [key, _SALT], "left").drop(_SALT)
-
-
-def near_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """A superset of the ``stored`` rows whose integer ``key`` occurs in ``incoming``.
-
-    Ids rise with time, so an increment falls in few blocks of 1,024 ids even if its keys are too
-    many to broadcast. Filtering on the blocks keeps nearly all of a large table out of the shuffle
-    that follows. With too many blocks, all stored rows are returned.
-    """
-    block = F.shiftright(F.col(key), _KEY_BLOCK_BITS)
-    blocks = incoming.select(block.alias("key_block")).distinct()
-    if blocks.count() > MAX_BROADCAST_ROWS:
-        return stored
-    return stored.join(F.broadcast(blocks), block == F.col("key_block"), "left_semi")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.gold import raise_alert
+from tillhouse.jobs.gold import report_anomalies
 from tillhouse.operators import alerts
 from tillhouse.operators.activity import with_recent_activity
 from tillhouse.operators.changes import winning_values
@@ -21,7 +21,7 @@ def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored warning about high-value transactions; no row if there are none."""
-    return raise_alert(empty_warehouse(spark), read_table(spark, data_dir, SILVER), list_all=True)
+    return report_anomalies(empty_warehouse(spark), read_table(spark, data_dir, SILVER))
 
 
 def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def shared_card_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming transactions against the amount that a stored model of Silver expects for their cost."""
+    """Incoming transactions against the amount that a stored model expects for their cost."""
     bronze, silver = bronze_and_silver(spark, data_dir)
     model = empty_warehouse(spark).versioned_table("models/expected_amount")
     model.replace(fit_amount_model(silver))

@@ -9,7 +9,8 @@ SELECT transaction_id, user_id, amount, payment FROM silver_transactions WHERE a
 ANOMALY_ALERT = """
 SELECT 'WARNING' AS level, 'SECURITY_ALERT' AS event_type, 19::DECIMAL(18,4) AS threshold,
        count(*) AS anomaly_count,
-       array_to_string(list(transaction_id ORDER BY amount DESC, transaction_id)[:100], ',') AS top_ids
+       array_to_string(list(transaction_id ORDER BY amount DESC, transaction_id)[:100], ',')
+         AS top_ids
 FROM silver_transactions WHERE amount > 19 HAVING count(*) > 0
 """
 
@@ -22,7 +23,8 @@ FROM feed WHERE (new_amount > 19) <> coalesce(old_amount > 19, false)
 
 ALERT_CUSTOMER_CONTEXT = f"""
 SELECT a.transaction_id, a.user_id, a.amount, count(p.amount) AS prior_count,
-       {total("p.amount")} AS prior_amount, count(*) FILTER (p.amount > 19) AS prior_high_value_count
+       {total("p.amount")} AS prior_amount, count(*) FILTER (p.amount > 19)
+         AS prior_high_value_count
 FROM silver_transactions a LEFT JOIN silver_transactions p
   ON p.user_id = a.user_id AND p.transaction_time < a.transaction_time
  AND p.transaction_time >= a.transaction_time - INTERVAL 24 HOURS
@@ -60,7 +62,8 @@ WITH RECURSIVE clipping AS (
          count(*), all_rows, rounds + 1, max(amount) > next_limit AND min(amount) < max(amount)
   FROM clipping JOIN silver_transactions USING (product_id)
   WHERE goes_on AND amount <= amount_limit GROUP BY product_id, all_rows, rounds)
-SELECT product_id, amount_limit, mean_amount, kept_rows, all_rows - kept_rows AS outlier_rows, rounds
+SELECT product_id, amount_limit, mean_amount, kept_rows, all_rows - kept_rows
+  AS outlier_rows, rounds
 FROM clipping WHERE NOT goes_on
 """
 
@@ -78,7 +81,8 @@ reach AS (
   UNION SELECT other, origin FROM reach JOIN links USING (user_id) WHERE origin < other)
 SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
        (sum(high) OVER (PARTITION BY group_id))::BIGINT AS group_high_value_count
-FROM users JOIN (SELECT user_id, min(origin) AS group_id FROM reach GROUP BY user_id) USING (user_id)
+FROM users JOIN (SELECT user_id, min(origin) AS group_id FROM reach GROUP BY user_id)
+  USING (user_id)
 """
 
 EXPECTED_AMOUNT_MODEL = f"""

@@ -27,7 +27,10 @@ def stream_bronze_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         every_run.unionByName(receipts, allowMissingColumns=True)
         .groupBy("run_no")
-        .agg(or_zero(F.sum("rows_read")).alias("rows_read"), money_total("price_read").alias("price_read"))
+        .agg(
+            or_zero(F.sum("rows_read")).alias("rows_read"),
+            money_total("price_read").alias("price_read"),
+        )
         .withColumn("rows_to_date", F.sum("rows_read").over(Window.orderBy("run_no")))
     )
 

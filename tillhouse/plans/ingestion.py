@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.intake import dry_run, recode_quarantined
 from tillhouse.jobs.setup import adopt
 from tillhouse.model import BATCH, RESCUED, SOURCE_SCHEMA
 from tillhouse.operators import archive
@@ -20,14 +21,23 @@ def _ingest_deliveries(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _with_everything_landed(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = empty_warehouse(spark)
+    adopt(warehouse, processed_files=read_table(spark, data_dir, PROCESSED_FILES))
+    warehouse.landing.deliver(read_table(spark, data_dir, LANDING_FILES))
+    return warehouse
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after loading every archived delivery: typed records with lineage and rescued values."""
+    """Bronze after loading every delivery: typed records with lineage and rescued values."""
     bronze = _ingest_deliveries(spark, data_dir).bronze.read()
-    return bronze.select(*SOURCE_SCHEMA.names, RESCUED, "file_name", "file_arrival_time", "ingestion_time")
+    return bronze.select(
+        *SOURCE_SCHEMA.names, RESCUED, "file_name", "file_arrival_time", "ingestion_time"
+    )
 
 
 def schema_drift_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that the deliveries add to Bronze, with their types and stored and rescued values."""
+    """The columns that deliveries add to Bronze, with their types and stored and rescued values."""
     bronze = _ingest_deliveries(spark, data_dir).bronze
     return added_column_report(bronze.read(), bronze.schema())
 
@@ -39,19 +49,34 @@ def quarantine_poison_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.quarantined().select("file_name", BATCH, "size_bytes", "reason")
 
 
+def repair_quarantined_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined files that load once recoded from Latin-1, with their numbers of records."""
+    warehouse = _with_everything_landed(spark, data_dir)
+    ingest_landing(warehouse)
+    recoded = recode_quarantined(warehouse)
+    ingest_landing(warehouse)
+    loaded = warehouse.manifest().join(recoded, "file_name")
+    return loaded.select("quarantined_as", "file_name", "row_count")
+
+
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of processed files after loading those it lacked, with their numbers of records."""
-    warehouse = empty_warehouse(spark)
-    adopt(warehouse, processed_files=read_table(spark, data_dir, PROCESSED_FILES))
-    warehouse.landing.deliver(read_table(spark, data_dir, LANDING_FILES))
+    """The record of processed files after loading those it lacked, with their record counts."""
+    warehouse = _with_everything_landed(spark, data_dir)
     ingest_landing(warehouse)
     return warehouse.manifest().select("file_name", "processed_at", "row_count")
 
 
+def landing_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unprocessed file, what loading it would yield, without loading it."""
+    return dry_run(_with_everything_landed(spark, data_dir))
+
+
 def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files that the next run has to take."""
     files, manifest = (read_table(spark, data_dir, t) for t in (LANDING_FILES, PROCESSED_FILES))
-    return archive.new_files(files, manifest).select("file_name", BATCH, "file_arrival_time", "size_bytes")
+    return archive.new_files(files, manifest).select(
+        "file_name", BATCH, "file_arrival_time", "size_bytes"
+    )
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tillhouse.plans.shared_sql import (
     SOURCE_NAMES,
     is_bigint,
     is_number,
+    total,
     whole,
 )
 
@@ -58,6 +59,30 @@ SELECT file_name, {REPLAY_TIME}, count(*) - 1
 FROM split_lines ANTI JOIN processed_files USING (file_name) GROUP BY file_name
 """
 
+REPAIR_QUARANTINED_FILES = f"""
+WITH {LOAD_STEPS},
+undecodable AS (
+  SELECT file_name, regexp_replace(hex(content), '(..)', ' \\1', 'g') AS bytes
+  FROM candidates ANTI JOIN processed_files USING (file_name) WHERE text ISNULL)
+SELECT file_name AS quarantined_as, file_name || '.utf8.csv' AS file_name,
+       len(list_filter(split(bytes, ' 0A'), lambda line: line NOT IN ('', ' 0D'))) - 1 AS row_count
+FROM undecodable
+WHERE NOT regexp_matches(bytes, ' (0[0-8BCEF]|[189].|7F|(C[2-9A-F]|[DE].|F[0-4]) [AB].)')
+"""
+
+# All columns of ``landing_dry_run`` but ``rescued_rows``.
+DRY_RUN_COUNTS = f"""
+WITH {LOAD_STEPS},
+judged AS (SELECT *, transaction_id NOTNULL AND price NOTNULL AS is_valid FROM loaded)
+SELECT file_name,
+       CASE WHEN text ISNULL THEN 'invalid_utf8' WHEN header ISNULL THEN 'no_header' END AS reason,
+       count(line_no) AS row_count, count(*) FILTER (is_valid) AS valid_rows,
+       {total("price", "is_valid")} AS valid_amount
+FROM candidates ANTI JOIN processed_files USING (file_name)
+LEFT JOIN headers USING (file_name) LEFT JOIN judged USING (file_name)
+WHERE size_bytes > 0 GROUP BY file_name, reason
+"""
+
 DISCOVER_NEW_FILES = f"""
 WITH {LOAD_STEPS}
 SELECT file_name, batch_no, file_arrival_time, size_bytes
@@ -97,7 +122,8 @@ RESCUE_RAGGED_LINES = f"""
 WITH {LOAD_STEPS},
 measured AS (
   SELECT file_name, line, len(fields)::INT AS found_fields, len(names) AS header_fields,
-         list_max(list_transform(names, lambda name, i: if(name = '', 0, i)))::INT AS expected_fields
+         list_max(list_transform(names, lambda name, i: if(name = '', 0, i)))::INT
+           AS expected_fields
   FROM records)
 SELECT file_name, if(found_fields < expected_fields, 'short', 'long') AS problem, expected_fields,
        found_fields, line AS raw_line

@@ -31,7 +31,9 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as a running aggregate over Silver read as an append-only stream."""
     warehouse = empty_warehouse(spark)
-    keep_running_gold(stream_table(spark, data_dir, SILVER), warehouse.gold, warehouse.checkpoint("gold"))
+    keep_running_gold(
+        stream_table(spark, data_dir, SILVER), warehouse.gold, warehouse.checkpoint("gold")
+    )
     return warehouse.gold.read()
 
 
@@ -41,7 +43,7 @@ def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_corrected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs per payment method, kept from the Bronze stream over two runs, net of corrections."""
+    """The KPIs per payment method, net of corrections, after two runs over the Bronze stream."""
     warehouse = empty_warehouse(spark)
     for stream in bronze_in_two_increments(warehouse, data_dir):
         tallies = keep_corrected_tallies(warehouse, stream)

@@ -21,7 +21,8 @@ WITH {MERGE_STEPS},
 nights AS (SELECT DISTINCT batch_no AS night FROM bronze_transactions),
 states AS (
   SELECT night, amount FROM nights JOIN (
-    SELECT transaction_id, price AS amount, batch_no, file_arrival_time, file_name, line_no FROM valid
+    SELECT transaction_id, price AS amount, batch_no, file_arrival_time, file_name, line_no
+    FROM valid
     UNION ALL BY NAME SELECT transaction_id, amount FROM silver_transactions
   ) ON coalesce(batch_no <= night, true)
   QUALIFY row_number() OVER (PARTITION BY night, transaction_id ORDER BY {LAST_FIRST}) = 1)

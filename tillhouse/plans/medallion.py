@@ -33,7 +33,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after an existing warehouse has loaded its unseen files and merged its whole backlog."""
+    """Silver after an existing warehouse has loaded its unseen files and merged its backlog."""
     warehouse = empty_warehouse(spark)
     adopt(warehouse, *(read_table(spark, data_dir, t) for t in (SILVER, BRONZE, PROCESSED_FILES)))
     # Each delivery becomes a batch of its own, as that decides which correction is the later one.
@@ -94,7 +94,9 @@ def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed files, the size of each layer and the headline KPIs, in one row."""
-    return layer_status(*(read_table(spark, data_dir, t) for t in (PROCESSED_FILES, BRONZE, SILVER)))
+    return layer_status(
+        *(read_table(spark, data_dir, t) for t in (PROCESSED_FILES, BRONZE, SILVER))
+    )
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ landed AS (
   WHERE transaction_id NOTNULL AND price NOTNULL
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {LAST_FIRST}) = 1)
 SELECT * FROM landed
-UNION ALL SELECT transaction_id, amount, file_name FROM merged ANTI JOIN landed USING (transaction_id)
+UNION ALL SELECT transaction_id, amount, file_name FROM merged ANTI JOIN landed
+  USING (transaction_id)
 """
 
 MEDALLION_RERUN = f"""

@@ -44,7 +44,9 @@ def dedup_any_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-arrived valid row of each transaction, with how many rows it displaced."""
-    rows = valid_rows(read_table(spark, data_dir, BRONZE)).select(*SOURCE_SCHEMA.names, *ARRIVAL_ORDER)
+    rows = valid_rows(read_table(spark, data_dir, BRONZE)).select(
+        *SOURCE_SCHEMA.names, *ARRIVAL_ORDER
+    )
     return last_arrivals(rows, count_dropped_as="duplicates_dropped").drop("file_arrival_time")
 
 
@@ -72,7 +74,9 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_silver(spark, data_dir)
     silver = warehouse.silver
     before = silver.read()
-    merged = merge_stream(stream_table(spark, data_dir, BRONZE), silver, warehouse.checkpoint("silver"))
+    merged = merge_stream(
+        stream_table(spark, data_dir, BRONZE), silver, warehouse.checkpoint("silver")
+    )
     return changes.corrections_made(before, silver.changes(v.number for v in merged), VERSION)
 
 
@@ -80,7 +84,9 @@ def merge_second_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after upserting the untyped feed, whose rows have an amount, a price or both."""
     silver = warehouse_with_silver(spark, data_dir).silver
     merge_untyped_feed(silver, read_table(spark, data_dir, RAW_FEED))
-    return silver.read().select(KEY, "user_id", "amount", "payment", "credit_card", "quantity", "file_name")
+    return silver.read().select(
+        KEY, "user_id", "amount", "payment", "credit_card", "quantity", "file_name"
+    )
 
 
 def replay_rescued_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +117,6 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, what the backlog's corrections keep, change, wipe out or fill in."""
     bronze, silver = bronze_and_silver(spark, data_dir)
-    return changes.column_diff(silver, changes.winning_values(bronze, _BUSINESS_COLUMNS), _BUSINESS_COLUMNS)
+    return changes.column_diff(
+        silver, changes.winning_values(bronze, _BUSINESS_COLUMNS), _BUSINESS_COLUMNS
+    )

@@ -101,7 +101,8 @@ FROM feed
 
 SILVER_COLUMN_DIFF = f"WITH {MERGE_STEPS}" + " UNION ALL ".join(
     f"""
-SELECT '{name}' AS column_name, count(*) FILTER (s.{name} IS NOT DISTINCT FROM m.{name}) AS unchanged,
+SELECT '{name}' AS column_name, count(*) FILTER (s.{name} IS NOT DISTINCT FROM m.{name})
+  AS unchanged,
        count(*) FILTER (s.{name} <> m.{name}) AS changed,
        count(*) FILTER (s.{name} NOTNULL AND m.{name} ISNULL) AS cleared,
        count(*) FILTER (s.{name} ISNULL AND m.{name} NOTNULL) AS filled

@@ -31,7 +31,9 @@ def reconcile_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were loaded by several runs, appended twice, or never recorded."""
-    return audit.loading_violations(*(read_table(spark, data_dir, t) for t in (BRONZE, PROCESSED_FILES)))
+    return audit.loading_violations(
+        *(read_table(spark, data_dir, t) for t in (BRONZE, PROCESSED_FILES))
+    )
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

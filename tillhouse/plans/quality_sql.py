@@ -15,7 +15,8 @@ BATCH_AMOUNT_DRIFT = f"""
 WITH {MERGE_STEPS},
 samples AS (
   SELECT batch_no, price AS x, 1 AS incoming FROM valid
-  UNION ALL SELECT batch_no, amount, 0 FROM silver_transactions, (SELECT DISTINCT batch_no FROM valid)),
+  UNION ALL SELECT batch_no, amount, 0 FROM silver_transactions, (SELECT DISTINCT batch_no
+  FROM valid)),
 shares AS (
   SELECT *, sum(incoming) OVER up_to / sum(incoming) OVER batch
             - sum(1 - incoming) OVER up_to / nullif(sum(1 - incoming) OVER batch, 0) AS gap
@@ -29,7 +30,8 @@ FROM shares GROUP BY batch_no
 ARRIVAL_DELAY_BY_BATCH = f"""
 WITH delays AS (
   SELECT batch_no,
-         floor((epoch_us(ingestion_time) - epoch_us({event_time("transactional_date")})) / 1e6)::BIGINT
+         floor((epoch_us(ingestion_time)
+                - epoch_us({event_time("transactional_date")})) / 1e6)::BIGINT
            AS delay
   FROM bronze_transactions),
 ranked AS (

@@ -39,14 +39,15 @@ def interrupt_after_write(run: Callable[[Hook], object]) -> None:
 
 
 def bronze_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per file in Bronze, after the last run has failed past its write and been restarted."""
+    """Records per file in Bronze, after the last run failed past its write and was restarted."""
     warehouse = empty_warehouse(spark)
     last_batch = batch_numbers(read_table(spark, data_dir, LANDING_FILES))[-1:]
     for batch_no in deliveries(warehouse, data_dir):
         if batch_no in last_batch:
             interrupt_after_write(partial(ingest_landing, warehouse, batch_no))
         ingest_landing(warehouse, batch_no)
-    return warehouse.bronze.read().groupBy("file_name", "file_arrival_time").agg(F.count("*").alias("row_count"))
+    files = warehouse.bronze.read().groupBy("file_name", "file_arrival_time")
+    return files.agg(F.count("*").alias("row_count"))
 
 
 def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_restart(
     spark: SparkSession, data_dir: str, pause_at: datetime = datetime(2024, 2, 28, tzinfo=UTC)
 ) -> DataFrame:
-    """Running Gold after the rows processed before ``pause_at``, and after resuming with the rest."""
+    """Running Gold after the rows processed before ``pause_at``, and after resuming."""
     warehouse = empty_warehouse(spark)
     silver = read_table(spark, data_dir, SILVER)
     appended = warehouse.batch_table("silver/appended", SILVER_SCHEMA)
@@ -83,7 +84,7 @@ def _merged_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
 
 
 def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states of Silver that can be restored after merging the backlog, with what each changed."""
+    """The Silver versions that merging the backlog leaves to restore, with what each changed."""
     return recovery.version_history(_merged_silver(spark, data_dir))
 
 

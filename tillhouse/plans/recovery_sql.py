@@ -11,7 +11,8 @@ from tillhouse.plans.shared_sql import (
 )
 
 BRONZE_RESTART = f"""
-WITH {LOAD_STEPS} SELECT file_name, file_arrival_time, count(*) AS row_count FROM records GROUP BY ALL
+WITH {LOAD_STEPS} SELECT file_name, file_arrival_time, count(*) AS row_count FROM records
+GROUP BY ALL
 """
 
 SILVER_RESTART = f"""

@@ -25,7 +25,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def infer(name: str) -> DataFrame:
         feed = read_table(spark, data_dir, name).drop(*_POSITION)
-        return infer_types(feed, feed.columns, _TYPE_HINTS).select(F.lit(name).alias("table_name"), "*")
+        return infer_types(feed, feed.columns, _TYPE_HINTS).select(
+            F.lit(name).alias("table_name"), "*"
+        )
 
     return union_by_name(map(infer, _FEEDS))
 

@@ -13,8 +13,8 @@ def _cells(table: str) -> str:
 def _as_json(table: str) -> str:
     # Merging an object into an empty one leaves out its nulls.
     return f"""SELECT '{table}' AS table_name, file_name, line_no,
-      json_merge_patch('{{}}', to_json(struct_pack(*COLUMNS(* EXCLUDE (file_name, line_no)))))::VARCHAR
-        AS rescued_data FROM {table}"""
+      json_merge_patch('{{}}', to_json(struct_pack(*COLUMNS(* EXCLUDE (file_name, line_no)))))
+        ::VARCHAR AS rescued_data FROM {table}"""
 
 
 INFER_COLUMN_TYPES = f"""

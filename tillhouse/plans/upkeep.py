@@ -30,11 +30,12 @@ def cluster_silver_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver versions left, as read back, after nightly merges and a purge on the last night."""
+    """The Silver versions that still read back after nightly merges and a final purge."""
     warehouse = warehouse_with_silver(spark, data_dir)
     silver = warehouse.silver
     merge_batches(read_table(spark, data_dir, BRONZE), silver, backdate=True)
-    maintenance.purge_versions(silver, silver.latest().dated, warehouse.settings.retention, fold_oldest=True)
+    last_night = silver.latest().dated
+    maintenance.purge_versions(silver, last_night, warehouse.settings.retention, fold_oldest=True)
     return union_by_name(
         silver.read(version.number).agg(
             F.lit(version.number).alias("version_no"),
@@ -47,7 +48,9 @@ def purge_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored exact statistics for every Silver column."""
-    return maintenance.refresh_statistics(empty_warehouse(spark), read_table(spark, data_dir, SILVER))
+    return maintenance.refresh_statistics(
+        empty_warehouse(spark), read_table(spark, data_dir, SILVER)
+    )
 
 
 def approx_distinct_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +71,6 @@ def approx_counts_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction, customer and product ids that flood Bronze."""
-    return sketches.hot_keys(read_table(spark, data_dir, BRONZE), [KEY, "customer_id", "product_id"])
+    return sketches.hot_keys(
+        read_table(spark, data_dir, BRONZE), [KEY, "customer_id", "product_id"]
+    )

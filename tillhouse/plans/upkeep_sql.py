@@ -16,7 +16,8 @@ kept AS (
                    >= first(dated) OVER (ORDER BY version_no DESC) - INTERVAL 168 HOURS, true)),
 states AS (
   SELECT version_no, amount FROM kept JOIN (
-    SELECT transaction_id, price AS amount, batch_no, file_arrival_time, file_name, line_no FROM valid
+    SELECT transaction_id, price AS amount, batch_no, file_arrival_time, file_name, line_no
+    FROM valid
     UNION ALL BY NAME SELECT transaction_id, amount FROM silver_transactions
   ) ON batch_no ISNULL OR batch_no <= night
   QUALIFY row_number() OVER (PARTITION BY version_no, transaction_id ORDER BY {LAST_FIRST}) = 1)

@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.model import BATCH
 from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema, union_by_name
+from tillhouse.session import unless_configured
 from tillhouse.sources.storage import Footprint, Note, Storage
 
 # By default a file stream silently skips files a week older than the newest it has seen.
@@ -138,9 +139,16 @@ class BatchTable:
             if footprint.files_needed(target_bytes) < footprint.files:
                 files_wanted[batch_no] = footprint.files_needed(target_bytes)
 
+        tuning = {
+            # Splits are only ever joined, so they have to be well below the target.
+            "spark.sql.files.maxPartitionBytes": str(-(-target_bytes // 4)),
+            # Otherwise Spark gives all batches that shrink to one file to the same task.
+            "spark.sql.unionOutputPartitioning": "false",
+        }
         for group in batched(files_wanted, _BATCHES_PER_COMPACTION_JOB):
             packed = (self._scan(_APPENDED, [n], schema).coalesce(files_wanted[n]) for n in group)
-            staged = self.storage.stage(union_by_name(packed), BATCH)
+            with unless_configured(self.spark, tuning):
+                staged = self.storage.stage(union_by_name(packed), BATCH)
             for batch_no in group:
                 note = self.storage.read_note(self._folder(_APPENDED, batch_no))
                 self.storage.publish(

@@ -46,7 +46,7 @@ class Database:
         return {row.tableName for row in listed if not row.isTemporary}
 
     def register_batches(self, name: str, table: BatchTable, moved: Sequence[int] = ()) -> None:
-        """Register one partition per batch, repointing the batches that compaction has ``moved``."""
+        """Register one partition per batch, repointing those that compaction has ``moved``."""
         entry = self._ensure_table(name, table.storage, table.schema(), [BATCH])
         folders = {n: table.storage.qualified(folder) for n, folder in table.locations().items()}
         self._add_partitions(entry, {f"{BATCH}={n}": folder for n, folder in folders.items()})
@@ -60,7 +60,8 @@ class Database:
         """Register a table that is only ever replaced whole, at its current snapshot."""
         entry = self._ensure_table(name, table.storage, table.schema())
         for folder in table.parts().values():
-            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {literal(table.storage.qualified(folder))}")
+            location = literal(table.storage.qualified(folder))
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {location}")
 
     def register_current_rows(self, name: str, table: VersionedTable) -> None:
         """Register a keyed table: its folders as ``<name>_parts``, its current rows as ``name``."""

@@ -5,57 +5,43 @@ systems), or where Hadoop would hide or reject the name, a replayed file is land
 ``@<epoch microseconds>@<percent-encoded name>`` and is read back under its true name and time.
 """
 
-import os
 import re
-import uuid
-from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, unquote
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import ship_with_tasks
+from tillhouse.sources import file_tasks
 from tillhouse.sources.batches import ANY_FILE_AGE
 from tillhouse.sources.storage import Storage
 
-ship_with_tasks(__name__)
-
-_STAMPED_NAME = r"^@(-?[0-9]{1,18})@((?:[\w.~-]|%[0-9A-F]{2})++)$"
-_LISTABLE_NAME = r"[A-Za-z0-9][ -9;-~]*"
 _SCHEME_AND_AUTHORITY = r"^[^:/]+:(//[^/]*+)?+"
-_COPY_CHUNK_BYTES = 8 << 20
+
+_TEXT_OPTIONS = {
+    "lineSep": "\n",
+    "pathGlobFilter": "*.csv",
+    # Keeps a subfolder named like ``day=1`` from being taken for a partition.
+    "recursiveFileLookup": "true",
+}
 
 
 class LandingFolder:
-    """A folder into which CSV files are delivered. Only top-level ``*.csv`` files count."""
+    """A folder into which CSV files are delivered. Only top-level ``*.csv`` files count.
+
+    Senders should write under a name that starts with ``_`` or ``.``, and rename when done.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.storage = Storage(spark, path)
 
-    def stream_lines(self) -> DataFrame:
-        """The raw lines of each file, once, however old the file is."""
+    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
+        """The raw lines of each file, once, however old the file is; older files come first."""
         self.storage.make_folder(self.storage.root)
-        reader = self.spark.readStream.options(
-            lineSep="\n",
-            pathGlobFilter="*.csv",
-            maxFileAge=ANY_FILE_AGE,
-            # Keeps a subfolder named like ``day=1`` from being taken for a partition.
-            recursiveFileLookup=True,
-        )
-        return (
-            reader.text(self.storage.root)
-            .where(self._is_top_level("_metadata.file_path"))
-            .selectExpr(
-                "_metadata.file_name AS landed_as",
-                "_metadata.file_block_start AS block_start",
-                "_metadata.file_size AS size_bytes",
-                "value AS line",
-            )
-        )
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._lines(reader.text(self.storage.root))
 
     def files_taken(self, checkpoint: str, micro_batch: int) -> DataFrame:
         """The files that ``stream_lines`` took in a micro-batch, with name and arrival time.
@@ -65,33 +51,46 @@ class LandingFolder:
         """
         log = f"{checkpoint}/sources/0/{{{micro_batch},{micro_batch}.compact}}"
         entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log)
-        # The path is a URI, in which a plus sign stands for itself.
-        name = "url_decode(replace(landed_as, '+', '%2B'))"
-        stamp, stamped_name = (f"regexp_extract({name}, r'{_STAMPED_NAME}', {i})" for i in (1, 2))
-        return (
-            entries.where(f"batchId = {micro_batch} AND {self._is_top_level('path')}")
-            .selectExpr("substring_index(path, '/', -1) AS landed_as", "timestamp")
-            .selectExpr(
-                "landed_as",
-                f"if({stamp} = '', {name}, url_decode({stamped_name})) AS file_name",
-                f"timestamp_micros(if({stamp} = '', timestamp * 1000, bigint({stamp}))) "
-                "AS file_arrival_time",
-            )
-        )
+        taken = entries.where(f"batchId = {micro_batch} AND {self._is_top_level('path')}")
+        return _identified(taken, "substring_index(path, '/', -1)", "timestamp_millis(timestamp)")
+
+    def read_lines(self) -> DataFrame:
+        """The raw lines of the files that are there now."""
+        return self._lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.storage.root))
+
+    def files_present(self) -> DataFrame:
+        """The non-empty files that are there now, with name and arrival time."""
+        files = self.spark.read.load(self.storage.root, "binaryFile", **_TEXT_OPTIONS)
+        return _identified(files.where(self._is_top_level("_metadata.file_path")))
 
     def deliver(self, files: DataFrame) -> None:
-        """Land archived ``files`` (name, arrival time, content). Executors write them in parallel."""
-        land = partial(_land_files, self.storage.qualified(self.storage.root))
+        """Land archived ``files`` (name, arrival time, content), written by the executors."""
+        self.storage.make_folder(self.storage.root)
+        land = partial(file_tasks.land_files, self.storage.qualified(self.storage.root))
         archived = files.select("file_name", F.unix_micros("file_arrival_time"), "content")
         archived.mapInArrow(land, "file_name string").write.format("noop").mode("append").save()
 
     def set_aside(self, files: DataFrame, folder: str) -> DataFrame:
-        """``files``; computing the frame copies those with a ``reason`` to ``folder`` and sizes them.
+        """``files`` again; computing the frame copies those with a ``reason`` into ``folder``.
 
         The original stays where its sender put it; the stream does not take it again.
         """
         source, target = map(self.storage.qualified, (self.storage.root, folder))
-        return files.mapInArrow(partial(_copy_files, source, target), files.schema)
+        return files.mapInArrow(partial(file_tasks.copy_unreadable, source, target), files.schema)
+
+    def read_set_aside(self, folder: str) -> DataFrame:
+        """The non-empty files under ``folder``: name, arrival time, size and content."""
+        self.storage.make_folder(folder)
+        files = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        return _identified(files, keep=("length AS size_bytes", "content"))
+
+    def _lines(self, text: DataFrame) -> DataFrame:
+        return text.where(self._is_top_level("_metadata.file_path")).selectExpr(
+            "_metadata.file_name AS landed_as",
+            "_metadata.file_block_start AS block_start",
+            "_metadata.file_size AS size_bytes",
+            "value AS line",
+        )
 
     def _is_top_level(self, uri: str) -> str:
         folder = re.sub(_SCHEME_AND_AUTHORITY, "", self.storage.qualified(self.storage.root))
@@ -99,58 +98,19 @@ class LandingFolder:
         return f"{uri} RLIKE '{_SCHEME_AND_AUTHORITY}(/[^/]+){{{depth}}}$'"
 
 
-def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    uri = quote(re.sub(r"^s3a:", "s3:", folder), safe=":/@=")
-    return arrow_fs.FileSystem.from_uri(uri)
-
-
-def _land_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_folder(folder)
-    for batch in batches:
-        for name, micros, content in zip(*batch.columns):
-            _land_file(file_system, root, name.as_py(), micros.as_py(), content.as_buffer())
-        yield batch.select(["file_name"])
-
-
-def _land_file(
-    file_system: arrow_fs.FileSystem, root: str, name: str, micros: int, content: pa.Buffer
-) -> None:
-    subfolder, slash, leaf = name.rpartition("/")
-    # Flattening the subfolder keeps a name like ``../x`` inside the landing folder.
-    folder = f"{root}/{re.sub(r'\W', '_', subfolder) or '_'}" if slash else root
-    file_system.create_dir(folder)
-    unfinished = f"{folder}/_{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished) as target:
-        target.write(content)
-
-    keeps_time = False
-    if isinstance(file_system, arrow_fs.LocalFileSystem) and micros > 0 and micros % 1000 == 0:
-        os.utime(unfinished, ns=(micros * 1000, micros * 1000))
-        keeps_time = os.stat(unfinished).st_mtime_ns == micros * 1000
-    if not (keeps_time and re.fullmatch(_LISTABLE_NAME, leaf)):
-        leaf = f"@{micros}@{quote(leaf, safe='')}"
-    file_system.move(unfinished, f"{folder}/{leaf}")
-
-
-def _copy_files(
-    source: str, target: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    source_system, source_folder = _open_folder(source)
-    target_system, target_folder = _open_folder(target)
-
-    def copy(name: str) -> int:
-        with (
-            source_system.open_input_stream(f"{source_folder}/{name}") as original,
-            target_system.open_output_stream(f"{target_folder}/{name}") as duplicate,
-        ):
-            duplicate.upload(original, _COPY_CHUNK_BYTES)
-            return duplicate.tell()
-
-    for batch in batches:
-        target_system.create_dir(target_folder)
-        sizes = [
-            copy(unquote(file["landed_as"])) if file["reason"] else file["size_bytes"]
-            for file in batch.select(["landed_as", "reason", "size_bytes"]).to_pylist()
-        ]
-        at = batch.schema.get_field_index("size_bytes")
-        yield batch.set_column(at, "size_bytes", pa.array(sizes, pa.int64()))
+def _identified(
+    files: DataFrame,
+    landed_as: str = "_metadata.file_name",
+    modified: str = "_metadata.file_modification_time",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Each file's URI-encoded name in the folder, its true name and its arrival time."""
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    name = f"url_decode(replace({landed_as}, '+', '%2B'))"
+    stamp, stamped = (f"regexp_extract({name}, r'{file_tasks.STAMPED_NAME}', {i})" for i in (1, 2))
+    return files.selectExpr(
+        f"{landed_as} AS landed_as",
+        f"if({stamp} = '', {name}, url_decode({stamped})) AS file_name",
+        f"if({stamp} = '', {modified}, timestamp_micros(bigint({stamp}))) AS file_arrival_time",
+        *keep,
+    )

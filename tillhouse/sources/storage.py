@@ -45,7 +45,8 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
@@ -65,9 +66,11 @@ class Storage:
         """The numbers N of the subfolders ``column=N``, ascending."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        matches = (re.fullmatch(rf"{column}=(-?\d+)", name) for name in names)
-        return sorted(int(match[1]) for match in matches if match)
+        # Fetching the listing as one string takes the same few JVM calls for any number of entries.
+        listing = self._fs.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{column}=(-?\d+)[,}}]", text)))
 
     def footprint(self, folder: str) -> Footprint:
         """The data files directly in ``folder``."""

@@ -31,7 +31,7 @@ class Ingested:
 def ingest_landing(
     warehouse: Warehouse, batch_no: int | None = None, after_write: Hook | None = None
 ) -> Ingested:
-    """Append the files that are new in the landing folder to Bronze, as one batch.
+    """Append the files that are new in the landing folder to Bronze.
 
     Unreadable files are copied to the quarantine folder and do not hold up the others. A name that
     the ledger already lists is skipped, even if the checkpoint was lost.
@@ -63,7 +63,8 @@ def ingest_landing(
         result.loaded_files += delivery.readable_files
         result.quarantined_files += delivery.unreadable_files
 
-    drain(warehouse.landing.stream_lines(), checkpoint, load, tuning=_SPLITS)
+    stream = warehouse.landing.stream_lines(warehouse.settings.files_per_batch)
+    drain(stream, checkpoint, load, tuning=_SPLITS)
     events.emit("bronze_ingested", environment=warehouse.settings.environment, **vars(result))
     return result
 
@@ -103,7 +104,7 @@ def _record_files(
         "landed_as", "file_name", "file_arrival_time", "size_bytes", "row_count", "reason"
     )
     if delivery.unreadable_files:
-        folder = warehouse.path(f"quarantine/{BATCH}={number}")
+        folder = f"{warehouse.quarantine_folder()}/{BATCH}={number}"
         entries = warehouse.landing.set_aside(entries, folder)
     stamped = entries.drop("landed_as").withColumn("processed_at", F.lit(warehouse.clock()))
     warehouse.ledger.append(stamped, number)

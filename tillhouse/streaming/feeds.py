@@ -44,7 +44,11 @@ def feed_high_value_alerts(warehouse: Warehouse, bronze: DataFrame) -> BatchTabl
 
     def alerts(rows: DataFrame) -> DataFrame:
         return first_arrivals(rows).selectExpr(
-            KEY, "customer_id AS user_id", "price AS amount", "payment", f"{BATCH} AS first_batch_no"
+            KEY,
+            "customer_id AS user_id",
+            "price AS amount",
+            "payment",
+            f"{BATCH} AS first_batch_no",
         )
 
     high = valid_rows(bronze).where(is_high_value("price", warehouse.settings.threshold))

@@ -83,7 +83,9 @@ def keep_corrected_tallies(warehouse: Warehouse, bronze: DataFrame) -> Versioned
     tallies = warehouse.versioned_table("gold/payment_tallies", _TALLY_SCHEMA)
 
     def update(rows: DataFrame, _micro_batch: int) -> None:
-        latest = last_arrivals(rows).selectExpr(KEY, "payment AS new_payment", "price AS new_amount")
+        latest = last_arrivals(rows).selectExpr(
+            KEY, "payment AS new_payment", "price AS new_amount"
+        )
         before = read_for_lookup(counted, rows).selectExpr(
             KEY, "new_payment AS old_payment", "new_amount AS old_amount"
         )

@@ -20,6 +20,7 @@ from tillhouse.model import (
 )
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.outbox import Outbox
 from tillhouse.sources.versions import VersionedTable
 
 
@@ -33,6 +34,7 @@ class Settings:
         environment: a label such as ``dev`` or ``prod``, for log records and the catalog.
         threshold: amounts strictly above it are high-value.
         evolve_silver: whether Silver gains the columns that files add to Bronze.
+        files_per_batch: cuts a large backlog into batches, so that a failure loses less work.
         retention: how long replaced versions and files are kept for readers and for rollback.
         target_file_bytes: the file size that maintenance aims for.
     """
@@ -42,6 +44,7 @@ class Settings:
     environment: str = "dev"
     threshold: Decimal = HIGH_VALUE_THRESHOLD
     evolve_silver: bool = False
+    files_per_batch: int | None = None
     retention: timedelta = timedelta(hours=168)
     target_file_bytes: int = 256 << 20
 
@@ -50,8 +53,10 @@ class Settings:
             raise ValueError(f"base_path must name one folder, not {self.base_path!r}")
         if self.database is not None and not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"{self.database!r} is not a valid database name")
-        if self.retention < timedelta(0) or self.target_file_bytes <= 0:
-            raise ValueError("retention must not be negative and target_file_bytes must be positive")
+        if self.retention < timedelta(0):
+            raise ValueError("retention must not be negative")
+        if self.target_file_bytes <= 0:
+            raise ValueError("target_file_bytes must be positive")
 
 
 class Warehouse:
@@ -70,6 +75,10 @@ class Warehouse:
         """Where the stream called ``stream_name`` keeps its progress."""
         return self.path(f"checkpoints/{stream_name}")
 
+    def quarantine_folder(self) -> str:
+        """Where copies of unreadable files are kept, in one subfolder per batch."""
+        return self.path("quarantine")
+
     def batch_table(self, name: str, schema: StructType | None = None) -> BatchTable:
         """The append-only table in folder ``name``."""
         return BatchTable(self.spark, self.path(name), schema)
@@ -105,6 +114,11 @@ class Warehouse:
         """The headline KPIs."""
         return self.versioned_table("gold/kpi_metrics", GOLD_SCHEMA)
 
+    @cached_property
+    def alerts(self) -> Outbox:
+        """The high-value warnings, for a notification system to pick up."""
+        return Outbox(self.spark, self.path("gold/alerts"))
+
     def manifest(self) -> DataFrame:
         """The files whose records are in Bronze."""
         return self.ledger.read().where("reason IS NULL").drop("reason")
