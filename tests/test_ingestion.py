@@ -6,10 +6,11 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
-from tests.builders import NOW, configured, data_files, land, reopened, rows_of
+from tests.builders import NOW, data_files, land, reopened, rows_of
 from tillhouse.jobs.intake import dry_run, recode_quarantined
 from tillhouse.operators import records
 from tillhouse.plans.recovery import interrupt_after_write
+from tillhouse.session import configured
 from tillhouse.streaming.bronze import ingest_landing
 
 HEADER = "transaction_id,price\n"

@@ -10,7 +10,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOW, columns, configured, physical_plan, rows_of, silver_of
+from tests.builders import NOW, columns, physical_plan, rows_of, silver_of
 from tillhouse.operators.activity import with_recent_activity
 from tillhouse.operators.gaps import id_gaps
 from tillhouse.operators.linking import connected_components
@@ -18,6 +18,7 @@ from tillhouse.operators.outliers import clipped_limits
 from tillhouse.operators.running import with_sums_before
 from tillhouse.operators.skew import look_up, with_group_totals
 from tillhouse.plans import merging
+from tillhouse.session import configured
 
 
 @pytest.fixture

@@ -6,9 +6,11 @@ import pytest
 
 from tests.builders import NOW, bronze_of, bronze_row, reopened, rows_of, silver_of
 from tillhouse.plans.recovery import interrupt_after_write
+from tillhouse.session import configured
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.versions import VersionedTable
 from tillhouse.streaming import feeds, kpis
+from tillhouse.streaming.drain import drain
 
 
 def fail_once_after(monkeypatch, table_class, method: str, run) -> None:
@@ -69,3 +71,18 @@ def test_a_very_late_row_updates_only_its_own_hour(spark, warehouse, monkeypatch
     hourly = run()
     assert rows_of(hourly.read()) == [(long_ago, 2, 22.0, 11.0, 1), (NOW, 1, 1.0, 1.0, 0)]
     assert hourly.latest().changed == {"update": 1}
+
+
+def test_tuning_yields_to_the_user_and_ends_with_the_run(spark, warehouse):
+    theirs, ours = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    seen = {}
+
+    def look(rows, _micro_batch):
+        seen.update({name: rows.sparkSession.conf.get(name) for name in (theirs, ours)})
+
+    warehouse.bronze.append_all(bronze_of(spark, (1, 1, 1)))
+    with configured(spark, {theirs: "5m"}):
+        tuning = {theirs: "1m", ours: "1m"}
+        drain(warehouse.bronze.stream(), warehouse.checkpoint("look"), look, tuning=tuning)
+    assert seen == {theirs: "5m", ours: "1m"}
+    assert [spark.conf.get(name, None) for name in seen] == [None, None]

@@ -36,7 +36,7 @@ _STATE_SCHEMA = layout(
     amount_limit=DoubleType(),
     mean_amount=DoubleType(),
     kept_rows=LongType(),
-    outlier_rows=LongType(),
+    all_rows=LongType(),
     rounds=IntegerType(),
     resume_at_most=LongType(),
 )
@@ -52,7 +52,7 @@ def clipped_limits(silver: DataFrame, by: str, sigmas: int = 3, tail_size: int =
         silver.where(F.col(by).isNotNull())
         .selectExpr(f"{by} AS grp", f"bigint(amount * {_UNITS_PER_AMOUNT}) AS units")
         .groupBy("grp", "units")
-        .agg(F.count("*").alias("n"), F.expr("0L AS outlier_rows"), F.expr("0 AS rounds"))
+        .agg(F.count("*").alias("n"), F.expr("0L AS all_rows"), F.expr("0 AS rounds"))
     )
     clip = partial(_clip_groups, sigmas)
     settled = []
@@ -61,17 +61,25 @@ def clipped_limits(silver: DataFrame, by: str, sigmas: int = 3, tail_size: int =
         settled.append(state.where("resume_at_most IS NULL"))
         unsettled = state.where("resume_at_most IS NOT NULL")
         if unsettled.isEmpty():
-            return union_by_name(settled).drop("resume_at_most").withColumnRenamed("grp", by)
+            break
         resumed = counts.select("grp", "units", "n").join(unsettled, "grp")
         remaining = resumed.where("units <= resume_at_most").select(*counts.columns)
         counts = materialize(remaining, "remaining-amounts")
+    return union_by_name(settled).selectExpr(
+        f"grp AS {by}",
+        "amount_limit",
+        "mean_amount",
+        "kept_rows",
+        "all_rows - kept_rows AS outlier_rows",
+        "rounds",
+    )
 
 
 def _summarize(counts: DataFrame, tail_size: int) -> DataFrame:
     sums = (
         counts.selectExpr("*", f"units DIV {_SPLIT} AS high", f"units % {_SPLIT} AS low")
         .withColumn("weight", F.col("n").cast("decimal(17)"))
-        .groupBy("grp", "outlier_rows", "rounds")
+        .groupBy("grp", "all_rows", "rounds")
         .agg(
             F.expr("sum(n) AS kept_rows"),
             F.expr("sum(weight * units) AS total"),
@@ -121,7 +129,7 @@ def _clip(group: dict, tail: list[list[int]], sigmas: int) -> dict:
         "amount_limit": (total + math.sqrt(spread)) / (kept * _UNITS_PER_AMOUNT),
         "mean_amount": total / (kept * _UNITS_PER_AMOUNT),
         "kept_rows": kept,
-        "outlier_rows": group["outlier_rows"] + group["kept_rows"] - kept,
+        "all_rows": max(group["all_rows"], group["kept_rows"]),
         "rounds": group["rounds"] + cuts,
         "resume_at_most": None if tail else at_most,
     }

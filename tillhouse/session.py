@@ -35,16 +35,24 @@ def build_session(
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the user has left unset."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those ``settings`` for which the user has made no choice."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.model import BATCH
 from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema, union_by_name
-from tillhouse.session import unless_configured
+from tillhouse.session import configured
 from tillhouse.sources.storage import Footprint, Note, Storage
 
 # By default a file stream silently skips files a week older than the newest it has seen.
@@ -131,24 +131,26 @@ class BatchTable:
         return list(self.append_each(rows))
 
     def compact(self, target_bytes: int, now: datetime) -> list[int]:
-        """Rewrite the batches that would fit fewer files of ``target_bytes``, without a shuffle."""
-        schema = self.schema()
-        files_wanted = {}
-        for batch_no in sorted(set(self._on(_APPENDED)) - set(self._on(_COMPACTED))):
-            footprint = self.storage.footprint(self._folder(_APPENDED, batch_no))
-            if footprint.files_needed(target_bytes) < footprint.files:
-                files_wanted[batch_no] = footprint.files_needed(target_bytes)
-
-        tuning = {
-            # Splits are only ever joined, so they have to be well below the target.
-            "spark.sql.files.maxPartitionBytes": str(-(-target_bytes // 4)),
-            # Otherwise Spark gives all batches that shrink to one file to the same task.
-            "spark.sql.unionOutputPartitioning": "false",
+        """Pack the small files of each batch into files of up to ``target_bytes``.
+
+        Spark's scan does the packing, one output file per task, so nothing is shuffled. Returns the
+        batches that were rewritten.
+        """
+        packing = {
+            "spark.sql.files.maxPartitionBytes": str(target_bytes),
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.files.openCostInBytes": "1",
         }
-        for group in batched(files_wanted, _BATCHES_PER_COMPACTION_JOB):
-            packed = (self._scan(_APPENDED, [n], schema).coalesce(files_wanted[n]) for n in group)
-            with unless_configured(self.spark, tuning):
-                staged = self.storage.stage(union_by_name(packed), BATCH)
+        schema = self.schema()
+        due = [
+            batch_no
+            for batch_no in sorted(set(self._on(_APPENDED)) - set(self._on(_COMPACTED)))
+            if self.storage.footprint(self._folder(_APPENDED, batch_no)).is_fragmented(target_bytes)
+        ]
+        for group in batched(due, _BATCHES_PER_COMPACTION_JOB):
+            rows = union_by_name(self._scan(_APPENDED, [batch_no], schema) for batch_no in group)
+            with configured(self.spark, packing):
+                staged = self.storage.stage(rows, BATCH)
             for batch_no in group:
                 note = self.storage.read_note(self._folder(_APPENDED, batch_no))
                 self.storage.publish(
@@ -157,7 +159,7 @@ class BatchTable:
                     {**note, "compacted_at": now.isoformat()},
                 )
             self.storage.remove_if_own(staged)
-        return list(files_wanted)
+        return due
 
     def replaced(self) -> list[ReplacedBatch]:
         """The appended folders for which a compacted copy has taken over."""

@@ -35,6 +35,10 @@ class Footprint:
     def __add__(self, other: Footprint) -> Footprint:
         return Footprint(self.files + other.files, self.size_bytes + other.size_bytes)
 
+    def is_fragmented(self, target_bytes: int) -> bool:
+        """Whether there are several files, of which two average ones fit ``target_bytes``."""
+        return self.files > 1 and 2 * self.size_bytes <= self.files * target_bytes
+
     def files_needed(self, target_bytes: int) -> int:
         """The fewest files of at most ``target_bytes`` that can hold the same data."""
         return max(1, -(-self.size_bytes // target_bytes))
@@ -73,9 +77,12 @@ class Storage:
         return sorted(map(int, re.findall(rf"/{column}=(-?\d+)[,}}]", text)))
 
     def footprint(self, folder: str) -> Footprint:
-        """The data files directly in ``folder``."""
-        files = len(self._fs.globStatus(self._path(f"{folder}/part-*")))
-        return Footprint(files, self._fs.getContentSummary(self._path(folder)).getLength())
+        """The data files in ``folder``."""
+        everything = self._fs.getContentSummary(self._path(folder))
+        markers = [entry.getLen() for entry in self._fs.globStatus(self._path(f"{folder}/_*"))]
+        return Footprint(
+            everything.getFileCount() - len(markers), everything.getLength() - sum(markers)
+        )
 
     def read_note(self, folder: str) -> Note:
         """What was noted about ``folder`` when it was published."""

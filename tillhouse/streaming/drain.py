@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import COMPILABLE_CODE, unless_configured
+from tillhouse.session import COMPILABLE_CODE, configured, left_unset
 
 Hook = Callable[[], None]
 
@@ -25,7 +25,7 @@ def drain(
     # By default Spark spends one task on looking up each new file.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    with unless_configured(spark, {**COMPILABLE_CODE, **listing, **(tuning or {})}):
+    with configured(spark, left_unset(spark, {**COMPILABLE_CODE, **listing, **(tuning or {})})):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
