@@ -131,13 +131,14 @@ class BatchTable:
         return list(self.append_each(rows))
 
     def compact(self, target_bytes: int, now: datetime) -> list[int]:
-        """Pack the small files of each batch into files of up to ``target_bytes``.
+        """Pack the small files of each batch into files of about ``target_bytes``.
 
         Spark's scan does the packing, one output file per task, so nothing is shuffled. Returns the
         batches that were rewritten.
         """
         packing = {
-            "spark.sql.files.maxPartitionBytes": str(target_bytes),
+            # A task stops short of this limit, so it is set a little above the size aimed for.
+            "spark.sql.files.maxPartitionBytes": str(target_bytes + target_bytes // 8),
             "spark.sql.files.minPartitionNum": "1",
             "spark.sql.files.openCostInBytes": "1",
         }
