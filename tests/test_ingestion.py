@@ -6,6 +6,9 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.builders import NOW, data_files, land, reopened, rows_of
 from tillhouse.jobs.intake import dry_run, recode_quarantined
 from tillhouse.operators import records
@@ -164,6 +167,18 @@ def test_a_restart_neither_rewrites_the_failed_batch_nor_mixes_in_later_files(wa
     assert rows_of(warehouse.manifest(), "file_name", "batch_no") == [("a.csv", 1), ("b.csv", 2)]
 
 
+def test_a_file_taken_away_after_a_failure_does_not_block_the_retry(warehouse, monkeypatch):
+    for name in ("gone.csv", "kept.csv"):
+        land(warehouse, name, HEADER + "1,1\n")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(records, "describe_delivery", lambda _: 1 / 0)
+        ingest_landing(warehouse)
+    Path(warehouse.path("landing/gone.csv")).unlink()
+
+    assert ingest_landing(warehouse).loaded_files == 1
+    assert rows_of(warehouse.quarantined(), "file_name", "reason") == [("gone.csv", "vanished")]
+
+
 def test_a_lost_checkpoint_loads_nothing_again(warehouse, monkeypatch):
     land(warehouse, "a.csv", HEADER + "1,1\n")
     ingest_landing(warehouse)

@@ -1,11 +1,13 @@
 """Nightly upkeep."""
 
+import json
 import uuid
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 from tests.builders import NOW, amounts, bronze_of, bronze_row, data_files, reopened, rows_of
+from tillhouse.clock import utc_now
 from tillhouse.jobs.maintenance import purge_versions, run_maintenance
 from tillhouse.jobs.medallion import merge_backlog
 from tillhouse.jobs.setup import set_up
@@ -77,4 +79,27 @@ def test_upkeep_changes_no_row_and_waits_for_retention_and_the_merge(spark, ware
     assert rows_of(spark.table(f"{database}.silver_transactions")) == silver
     described = spark.sql(f"DESCRIBE EXTENDED {database}.silver_transactions_parts transaction_id")
     assert dict(described.collect())["max"] == "39"
-    assert warehouse.versioned_table("silver/column_statistics").read().count() == 15
+    statistics = warehouse.versioned_table("silver/column_statistics").read()
+    assert statistics.count() == 15
+    assert ("amount", 0, 40, "0.0000", "39.0000", None, None) in rows_of(statistics)
+
+
+def test_a_clustered_table_is_rewritten_only_once_enough_has_changed(spark, warehouse):
+    merge_batches(bronze_of(spark, *((1, n, n) for n in range(40))), warehouse.silver)
+    run_maintenance(warehouse)
+    merge_batches(bronze_of(spark, (2, 0, 1)), warehouse.silver)
+    for share, operation in ((0.9, "merge"), (0.02, "cluster")):
+        run_maintenance(reopened(warehouse, recluster_share=share))
+        assert warehouse.silver.latest().operation == operation
+
+
+def test_side_tables_and_failed_writes_are_released_too(spark, warehouse):
+    table = warehouse.versioned_table("gold/side")
+    for _ in range(2):
+        table.replace(spark.range(1))
+    abandoned = table.storage.stage(spark.range(1))
+
+    released = run_maintenance(reopened(warehouse, utc_now() + 2 * WEEK)).released
+    assert [Path(folder).name for folder in released] == ["version_no=0", Path(abandoned).name]
+    (listing,) = Path(warehouse.path("released")).glob("2*.json")
+    assert json.loads(listing.read_text()) == {"folders": released}

@@ -77,6 +77,12 @@ def test_a_replayed_increment_is_counted_once(spark, warehouse):
     assert amounts(warehouse.silver.read()) == {0: 2, 1: 6}
 
 
+def test_the_rest_of_a_merged_batch_is_refused_rather_than_skipped(spark, warehouse):
+    merge_batches(bronze_of(spark, (1, 1, 1), (1, 2, 2)), warehouse.silver)
+    with pytest.raises(ValueError, match="batch 1 was already merged"):
+        merge_batches(bronze_of(spark, (1, 3, 3)), warehouse.silver)
+
+
 def test_narrowing_a_large_table_to_the_increments_ids_changes_nothing(
     spark, warehouse, monkeypatch
 ):

@@ -56,6 +56,15 @@ def test_a_correction_is_taken_back_once_despite_a_restart(
     assert rows_of(run().read()) == [(None, 3, 26, 1)]
 
 
+def test_an_earlier_arrival_streamed_later_moves_no_tally(spark, warehouse):
+    folder = warehouse.path("unordered")
+    for row in ((2, 1, 5), (1, 1, 25)):
+        rows = bronze_of(spark, row)
+        rows.write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(rows.schema).parquet(folder)
+        assert rows_of(kpis.keep_corrected_tallies(warehouse, stream).read()) == [(None, 1, 5, 0)]
+
+
 def test_a_very_late_row_updates_only_its_own_hour(spark, warehouse, monkeypatch):
     silver, long_ago = warehouse.batch_table("silver/appended"), NOW.replace(year=2001)
     silver.append(

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import NOW, columns, data_files, physical_plan, rows_of
-from tillhouse.operators import skew
+from tillhouse.operators import merge, skew
 from tillhouse.sources import versions
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.storage import Storage
@@ -95,6 +95,36 @@ def test_reading_corrected_rows_shuffles_nothing_and_pushes_filters_down(spark,
     assert "EqualTo(v,c)" in plan
 
 
+def test_too_many_corrections_to_broadcast_shuffle_only_their_key_ranges(
+    spark, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 0)
+    table = warehouse.versioned_table("t", key="k")
+    table.replace(columns(spark, k=[1, 2, 3, 10**9, None], v="abcde"))
+    change(
+        table, (1, "f", "update"), (2, None, "delete"), (None, "g", "update"), (-5, "h", "insert")
+    )
+
+    assert rows_of(table.read()) == [(-5, "h"), (1, "f"), (3, "c"), (10**9, "d"), (None, "g")]
+    plan = physical_plan(table.read(), capsys)
+    assert "Broadcast" not in plan and "LessThanOrEqual(k,1023)" in plan
+
+
+def test_a_write_that_was_overtaken_does_not_undo_the_other(warehouse, monkeypatch):
+    table, rival = (warehouse.versioned_table("t", key="k") for _ in range(2))
+    change(table, (1, "a", "insert"))
+    stage = table.storage.stage
+
+    def stage_slowly(rows):
+        change(rival, (1, "b", "update"))
+        return stage(rows)
+
+    monkeypatch.setattr(table.storage, "stage", stage_slowly)
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.replace(table.read())
+    assert rows_of(table.read()) == [(1, "b")]
+
+
 def test_only_a_known_small_side_is_marked_for_broadcast(spark, capsys):
     large = spark.range(10**9)
     for rows, is_broadcast in (

@@ -64,6 +64,12 @@ def _undo(warehouse: Warehouse, batch_no: int) -> None:
     recovery.undo_batch(warehouse.silver, batch_no).groupBy("action").count().show()
 
 
+def _rebuild(warehouse: Warehouse, batch_no: int) -> None:
+    target = warehouse.versioned_table(f"silver/rebuilt_as_of_{batch_no}")
+    recovery.rebuild(warehouse.bronze.read(), target, batch_no)
+    print(f"rebuilt in {target.storage.root}")
+
+
 _COMMANDS: dict[str, tuple[Job, str]] = {
     "setup": (set_up, "create the landing folder, database and tables if absent"),
     "run": (run_layers, "take new files through Bronze, Silver and Gold"),
@@ -79,6 +85,7 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
 _BATCH_COMMANDS: dict[str, tuple[Job, str]] = {
     "restore": (_writing(_restore, refresh_gold), "roll Silver back to how it stood after a batch"),
     "undo": (_writing(_undo, refresh_gold), "take one batch out of Silver, keeping later ones"),
+    "rebuild": (_rebuild, "rebuild Silver up to a batch from Bronze alone, in a new folder"),
 }
 
 

@@ -1,8 +1,11 @@
 """Nightly upkeep. None of it changes a row."""
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -17,20 +20,44 @@ from tillhouse.warehouse import Warehouse
 CLUSTER = "cluster"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Reclaimed:
     """Folders that nothing needs any more.
 
     A job deletes only what its own run wrote. Older folders are ``released``: nothing reads them
-    again, and they are reported for the storage's lifecycle rules or an operator to delete.
+    again, and they are reported for an operator or a clean-up task to delete.
     """
 
     deleted: list[str] = field(default_factory=list)
     released: list[str] = field(default_factory=list)
 
-    def give_up(self, storage: Storage, folder: str) -> None:
-        """Delete or release ``folder``."""
-        (self.deleted if storage.remove_if_own(folder) else self.released).append(folder)
+    def __add__(self, other: Self) -> Self:
+        return type(self)(self.deleted + other.deleted, self.released + other.released)
+
+
+def run_maintenance(warehouse: Warehouse) -> Reclaimed:
+    """Compact Bronze, cluster Silver, purge what is past retention and refresh the statistics.
+
+    Released folders are listed in a JSON file under ``released/``. Maintenance must not overlap
+    with a run of the layers, as each table has one writer at a time.
+    """
+    settings, now = warehouse.settings, warehouse.clock()
+    set_up(warehouse)
+    warehouse.bronze.compact(settings.target_file_bytes, now)
+    if _is_worth_clustering(warehouse.silver, settings.recluster_share):
+        cluster_by_key(warehouse.silver, settings.target_file_bytes)
+    sync_catalog(warehouse, moved_batches=[batch.number for batch in warehouse.bronze.replaced()])
+
+    reclaimed = _purge_warehouse(warehouse, now)
+    if reclaimed.released:
+        listing = warehouse.path(f"released/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json")
+        warehouse.storage.write_json(listing, {"folders": reclaimed.released})
+
+    refresh_statistics(warehouse, warehouse.silver.read(), exact=False)
+    if database := database_of(warehouse):
+        database.analyze_current_rows(SILVER_TABLE)
+    events.emit("maintenance_done", environment=settings.environment, **vars(reclaimed))
+    return reclaimed
 
 
 def cluster_by_key(table: VersionedTable, target_bytes: int, min_files: int = 4) -> None:
@@ -38,22 +65,15 @@ def cluster_by_key(table: VersionedTable, target_bytes: int, min_files: int = 4)
 
     The ranges come from a sample of the keys, so files are even however the keys are spread, and
     Parquet's min/max statistics let a lookup skip all files but one. ``min_files`` keeps a small
-    table readable in parallel. A table that has not changed since it was clustered is left alone.
+    table readable in parallel.
     """
-    latest = table.latest()
-    if latest is None or latest.operation == CLUSTER:
-        return
     files = max(min_files, table.footprint().files_needed(target_bytes))
     ranges = table.read().repartitionByRange(files, table.key).sortWithinPartitions(table.key)
     table.replace(ranges, Commit(CLUSTER))
 
 
 def purge_versions(
-    table: VersionedTable,
-    now: datetime,
-    retention: timedelta,
-    fold_oldest: bool = False,
-    reclaimed: Reclaimed | None = None,
+    table: VersionedTable, now: datetime, retention: timedelta, fold_oldest: bool = False
 ) -> Reclaimed:
     """Expire the versions replaced more than ``retention`` ago and give up what only they need.
 
@@ -61,47 +81,48 @@ def purge_versions(
         fold_oldest: rewrite the oldest remaining version as a snapshot, so that all earlier folders
             can go. Without it, they go once a later snapshot takes their place.
     """
-    reclaimed = reclaimed or Reclaimed()
     versions = table.versions()
     table.expire([old.number for old, new in pairwise(versions) if now - new.dated > retention])
     if fold_oldest and versions:
         table.fold(table.versions()[0].number)
-    for folder in table.unneeded_folders():
-        reclaimed.give_up(table.storage, folder)
-    return reclaimed
+    return _give_up(table.storage, table.unneeded_folders())
 
 
-def refresh_statistics(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Store exact statistics for every column of ``silver``, and return them as stored."""
+def refresh_statistics(warehouse: Warehouse, silver: DataFrame, exact: bool = True) -> DataFrame:
+    """Store statistics for every column of ``silver``, and return them as stored."""
     table = warehouse.versioned_table("silver/column_statistics")
-    table.replace(column_statistics(silver))
+    table.replace(column_statistics(silver, exact), Commit("analyze", {"exact": exact}))
     return table.read()
 
 
-def run_maintenance(warehouse: Warehouse) -> Reclaimed:
-    """Compact Bronze, cluster Silver, purge what is past retention and refresh the statistics.
+def _is_worth_clustering(table: VersionedTable, change_share: float) -> bool:
+    """Clustering rewrites the whole table, so a clustered one waits until enough has changed."""
+    if table.latest() is None:
+        return False
+    snapshot = table.last_snapshot()
+    is_clustered = snapshot is not None and snapshot.operation == CLUSTER
+    return not is_clustered or table.change_share() > change_share
 
-    It must not overlap with a run of the layers, as each table has one writer at a time.
-    """
-    settings, now = warehouse.settings, warehouse.clock()
-    set_up(warehouse)
-    warehouse.bronze.compact(settings.target_file_bytes, now)
-    cluster_by_key(warehouse.silver, settings.target_file_bytes)
-    replaced = warehouse.bronze.replaced()
-    sync_catalog(warehouse, moved_batches=[batch.number for batch in replaced])
 
-    reclaimed = Reclaimed()
+def _purge_warehouse(warehouse: Warehouse, now: datetime) -> Reclaimed:
+    retention = warehouse.settings.retention
     merged_through = warehouse.silver.progress().get(MERGED_THROUGH)
-    for batch in replaced:
-        # The merge streams the appended copy, so that stays until it has been merged.
-        is_merged = merged_through is not None and batch.number <= merged_through
-        if is_merged and now - batch.replaced_at > settings.retention:
-            reclaimed.give_up(warehouse.bronze.storage, batch.folder)
-    for table in (warehouse.silver, warehouse.gold):
-        purge_versions(table, now, settings.retention, reclaimed=reclaimed)
-
-    refresh_statistics(warehouse, warehouse.silver.read())
-    if database := database_of(warehouse):
-        database.analyze_current_rows(SILVER_TABLE)
-    events.emit("maintenance_done", environment=settings.environment, **vars(reclaimed))
+    # The merge streams a batch's appended copy, so that copy stays until it has been merged.
+    replaced = (
+        batch.folder
+        for batch in warehouse.bronze.replaced()
+        if now - batch.replaced_at > retention
+        if merged_through is not None and batch.number <= merged_through
+    )
+    reclaimed = _give_up(warehouse.bronze.storage, replaced)
+    for table in warehouse.stored_versioned_tables():
+        reclaimed += purge_versions(table, now, retention)
+    failed_writes = warehouse.storage.staged_before(warehouse.path("*/*"), now - retention)
+    return reclaimed + _give_up(warehouse.storage, failed_writes)
+
+
+def _give_up(storage: Storage, folders: Iterable[str]) -> Reclaimed:
+    reclaimed = Reclaimed()
+    for folder in folders:
+        (reclaimed.deleted if storage.remove_if_own(folder) else reclaimed.released).append(folder)
     return reclaimed

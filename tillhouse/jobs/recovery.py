@@ -14,7 +14,7 @@ from tillhouse.operators.merge import last_arrivals
 from tillhouse.operators.schema import union_by_name
 from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import VERSION, Commit, Version, VersionedTable
-from tillhouse.streaming.silver import MERGE, MERGED_THROUGH
+from tillhouse.streaming.silver import MERGED_THROUGH, merges_by_batch
 
 # The versions whose changes no longer count: those taken out, and the recoveries that did so.
 _WITHDRAWN = "withdrawn"
@@ -43,11 +43,6 @@ def version_history(silver: VersionedTable) -> DataFrame:
     return silver.spark.createDataFrame(list(map(describe, silver.versions())), _HISTORY_DDL)
 
 
-def merges_by_batch(silver: VersionedTable) -> dict[int, Version]:
-    """The batches that can be undone, each with the version that merged it."""
-    return {v.facts[BATCH]: v for v in silver.versions() if v.operation == MERGE}
-
-
 def version_after_batch(silver: VersionedTable, batch_no: int) -> Version:
     """The last version that held before any batch after ``batch_no`` was merged."""
     earlier = [v for v in silver.versions() if v.progress.get(MERGED_THROUGH, batch_no) <= batch_no]

@@ -13,13 +13,9 @@ from tillhouse.functions.measures import is_high_value, or_zero
 from tillhouse.functions.times import SECONDS_PER_DAY, event_time
 from tillhouse.model import BATCH, HIGH_VALUE_THRESHOLD, MONEY
 from tillhouse.operators.cleanse import valid_rows
-from tillhouse.operators.running import with_sums_before
+from tillhouse.operators.running import blocks_to_fit, with_sums_before
 from tillhouse.sources.scratch import materialize
 
-# An amount in its smallest unit takes 61 bits, a delay in seconds 40.
-_AMOUNT_BLOCKS = (14, 23)
-_DELAY_BLOCKS = (16,)
-
 
 def _rows_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("n"))))
@@ -56,9 +52,10 @@ def amount_drift(
     distance = F.greatest(
         gap("n_before", "stored_before"), gap("n_before + n", "stored_before + stored")
     )
+    blocks = blocks_to_fit(counts, "units")
     return (
-        with_sums_before(incoming, [BATCH], "units", ["n"], _AMOUNT_BLOCKS)
-        .join(with_sums_before(stored, [], "units", ["stored"], _AMOUNT_BLOCKS), "units")
+        with_sums_before(incoming, [BATCH], "units", ["n"], blocks)
+        .join(with_sums_before(stored, [], "units", ["stored"], blocks), "units")
         .join(batches, BATCH)
         .groupBy(BATCH, "valid_rows", "high_value_share")
         .agg(F.max(distance).alias("distance"))
@@ -74,14 +71,8 @@ def arrival_delays(
     """Per batch, the whole seconds rows took from the till to Bronze, with exact percentiles."""
     at_the_till = F.expr(event_time("transactional_date"))
     seconds = F.unix_seconds("ingestion_time") - F.unix_seconds(at_the_till)
-    # Counting per text first means that each distinct text is parsed once.
-    counts = materialize(
-        bronze.groupBy(BATCH, "ingestion_time", "transactional_date")
-        .agg(F.count("*").alias("n"))
-        .groupBy(BATCH, seconds.alias("delay"))
-        .agg(F.sum("n").alias("n")),
-        "delay-counts",
-    )
+    per_delay = bronze.groupBy(BATCH, seconds.alias("delay")).agg(F.count("*").alias("n"))
+    counts = materialize(per_delay, "delay-counts")
     delay = F.col("delay")
     batches = counts.groupBy(BATCH).agg(
         _rows_where(delay.isNull()).alias("undated_rows"),
@@ -95,8 +86,9 @@ def arrival_delays(
         f"p{percent}_delay": F.when(hundred_ranks >= F.col("dated_rows") * percent, delay)
         for percent in percentiles
     }
+    blocks = blocks_to_fit(counts, "delay")
     found = (
-        with_sums_before(counts.where(delay.isNotNull()), [BATCH], "delay", ["n"], _DELAY_BLOCKS)
+        with_sums_before(counts.where(delay.isNotNull()), [BATCH], "delay", ["n"], blocks)
         .join(batches, BATCH)
         .groupBy(BATCH)
         .agg(*(F.min(cut).alias(name) for name, cut in cuts.items()))

@@ -4,18 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import KEY
-from tillhouse.operators.running import with_max_before
+from tillhouse.operators.running import blocks_to_fit, with_max_before
 from tillhouse.sources.scratch import materialize
 
-# A word's number takes 58 bits.
-_WORD_BLOCKS = (12, 23)
-
 
 def _highest_id(bits: str) -> Column:
     """The greatest id among ``bits`` of the current word, or null if none is set."""
     return F.expr(f"CASE WHEN ({bits}) != 0 THEN word * 64 + (length(bin({bits})) - 1) END")
 
 
+def _packed(sightings: DataFrame) -> DataFrame:
+    """One row per ``word`` of 64 ids, with a bit for each id ``seen`` and each id ``present``."""
+    return (
+        sightings.where(F.col(KEY).isNotNull())
+        .withColumn("bit", F.expr(f"shiftleft(1L, int({KEY} & 63))"))
+        .groupBy(F.shiftright(KEY, 6).alias("word"))
+        .agg(F.expr("bit_or(if(accepted, bit, 0L)) AS present"), F.expr("bit_or(bit) AS seen"))
+        .withColumn("last_present", _highest_id("present"))
+    )
+
+
 def id_gaps(sightings: DataFrame) -> DataFrame:
     """The maximal runs of absent ids between present ones, with how many of them were rejected.
 
@@ -26,19 +34,11 @@ def id_gaps(sightings: DataFrame) -> DataFrame:
     may end a gap, then looks up the last present id below it; those that find the same one belong
     to the same gap. A gap is never enumerated, so its length costs nothing.
     """
-    words = (
-        sightings.where(F.col(KEY).isNotNull())
-        .selectExpr(
-            f"shiftright({KEY}, 6) AS word", f"shiftleft(1L, int({KEY} & 63)) AS bit", "accepted"
-        )
-        .groupBy("word")
-        .agg(F.expr("bit_or(if(accepted, bit, 0L)) AS present"), F.expr("bit_or(bit) AS seen"))
-        .withColumn("last_present", _highest_id("present"))
-    )
+    words = materialize(_packed(sightings), "id-words")
     present_id = F.expr("CASE WHEN getbit(present, bit_no) = 1 THEN word * 64 + bit_no END")
     below = F.coalesce(_highest_id("present & ~shiftleft(-1L, bit_no)"), "last_present_before")
     marks = (
-        with_max_before(materialize(words, "id-words"), [], "word", "last_present", _WORD_BLOCKS)
+        with_max_before(words, [], "word", "last_present", blocks_to_fit(words, "word"))
         .withColumn("bit_no", F.expr("explode(sequence(0, 63))"))
         .where("getbit(seen & ~(present & shiftleft(present, 1)), bit_no) = 1")
         .select(present_id.alias("present_id"), below.alias("below"))

@@ -1,0 +1,63 @@
+"""Telling which rows of a large table a set of integer keys can match, without a shuffle.
+
+Ids rise with time, so an increment falls in a few stretches of the id space, and within them in few
+blocks of 1,024 ids, even when its ids are far too many to broadcast. The stretches are pushed into
+the scan, where they skip the files of a table clustered by id. The blocks are broadcast, and keep
+nearly all the remaining rows out of the shuffle that follows.
+"""
+
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.skew import MAX_BROADCAST_ROWS
+
+_BLOCK_BITS = 10
+_MAX_STRETCHES = 32
+
+
+class KeyRanges:
+    """Where the values of ``key`` in ``rows`` lie. Making one runs a job over that column."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._blocks = rows.select(self._block().alias("key_block")).dropna().distinct()
+        # Grouping on a logarithmic scale leaves at most 2,500 rows, whatever the keys are.
+        spans = (
+            self._blocks.groupBy(F.floor(F.asinh("key_block") * 32))
+            .agg(F.min("key_block"), F.max("key_block"), F.count("*"))
+            .collect()
+        )
+        self._block_count = sum(count for *_, count in spans)
+        self._stretches = _bridge_narrow_gaps(sorted((low, high) for _, low, high, _ in spans))
+
+    def may_match(self) -> Column:
+        """A condition, fit for pushdown, that holds for every one of the keys."""
+        bounds = (
+            f"{self._key} BETWEEN {low << _BLOCK_BITS} AND {((high + 1) << _BLOCK_BITS) - 1}"
+            for low, high in self._stretches
+        )
+        return F.expr(" OR ".join(bounds) or "false")
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Those ``stored`` rows that have one of the keys, and some of their neighbours."""
+        near = stored.where(self.may_match())
+        if self._block_count > MAX_BROADCAST_ROWS:
+            return near
+        in_block = self._block() == F.col("key_block")
+        return near.join(F.broadcast(self._blocks), in_block, "left_semi")
+
+    def _block(self) -> Column:
+        return F.shiftright(self._key, _BLOCK_BITS)
+
+
+def _bridge_narrow_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few stretches that cover all the sorted ``spans``, leaving out only the widest gaps."""
+    if not spans:
+        return []
+    gaps = [(high, next_low) for (_, high), (next_low, _) in pairwise(spans)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1])
+    lows = [spans[0][0], *(end for _, end in widest)]
+    highs = [*(start for start, _ in widest), spans[-1][1]]
+    return list(zip(lows, highs, strict=True))

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import named, quoted
 from tillhouse.model import ARRIVAL_ORDER, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE
-from tillhouse.operators.skew import Aggregate, broadcast_if_small
+from tillhouse.operators.key_ranges import KeyRanges
+from tillhouse.operators.skew import MAX_BROADCAST_ROWS, Aggregate
 
 
 def _one_per_key(
@@ -78,16 +80,23 @@ def surviving_rows(
 ) -> DataFrame:
     """Those ``rows`` that no update or delete of a later ``version`` in ``changes`` has replaced.
 
-    Only the keys of updates and deletes are joined, ``replacing_rows`` in all. They are a small
-    part of most increments, and while they can be broadcast, ``rows`` is not shuffled.
+    Only the keys of updates and deletes are joined, ``replacing_rows`` in all. While they can be
+    broadcast, no row is shuffled; beyond that, only the rows in their key ranges are.
     """
-    later = changes.where(F.col(CHANGE_TYPE) != INSERT).selectExpr(
+    present = rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
+    replacing = changes.where(f"{CHANGE_TYPE} != '{INSERT}'")
+    later = replacing.selectExpr(
         f"{key} AS later_key", f"{version} AS later_version"
-    )
-    replaced = F.expr(f"{key} <=> later.later_key AND {version} < later.later_version")
-    return rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'").join(
-        broadcast_if_small(later.alias("later"), replacing_rows), replaced, "left_anti"
-    )
+    ).alias("later")
+    is_replaced = F.expr(f"{key} <=> later.later_key AND {version} < later.later_version")
+    if replacing_rows <= MAX_BROADCAST_ROWS:
+        return present.join(F.broadcast(later), is_replaced, "left_anti")
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return present.join(later, is_replaced, "left_anti")
+
+    is_near = KeyRanges(replacing, key).may_match() | F.col(key).isNull()
+    checked = present.where(is_near).join(later.hint("merge"), is_replaced, "left_anti")
+    return checked.union(present.where(~is_near))
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A plain window sorts a whole group on one executor. Here the integer position is cut into blocks
 by its high bits. Each block is scanned on its own, and what came before it is the running
-aggregate of the block totals, found the same way. With ``block_bits=(20, 20)`` and 60-bit
-positions, no window ever holds more than 2**20 rows, however the positions are spread.
+aggregate of the block totals, found the same way. With ``block_bits=(18, 18)`` and 54-bit
+positions, no window ever holds more than 2**18 rows, however the positions are spread.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.skew import Aggregate
 
+_WINDOW_BITS = 18
+
+
+def blocks_to_fit(rows: DataFrame, position: str) -> tuple[int, ...]:
+    """The fewest ``block_bits`` that keep every window over ``rows`` to about 2**18 rows."""
+    low, high = rows.agg(F.min(position), F.max(position)).first()
+    bits = 0 if low is None else (high - low).bit_length()
+    levels = max(1, math.ceil(bits / _WINDOW_BITS))
+    return (math.ceil(bits / levels),) * (levels - 1)
+
 
 def with_sums_before(
     rows: DataFrame,

@@ -19,7 +19,8 @@ _RANK_ACCURACY = 10_000
 _EXACT_AS_DOUBLE = 10**11
 
 
-def _distinct_sketch(name: str) -> str:
+def distinct_sketch(name: str) -> str:
+    """SQL for a mergeable sketch of the distinct values in column ``name``."""
     # Hashing first admits every type, and the empty string, which the sketch would ignore.
     hashed = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
     return f"hll_sketch_agg({hashed}, {_HLL_REGISTER_BITS})"
@@ -31,7 +32,7 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
         f"""struct(
             {literal(name)} AS column_name,
             count({quoted(name)}) AS value_count,
-            hll_sketch_estimate({_distinct_sketch(name)}) AS approx_distinct)"""
+            hll_sketch_estimate({distinct_sketch(name)}) AS approx_distinct)"""
         for name in rows.columns
     )
     return rows.selectExpr(f"inline(array({estimates}))")
@@ -70,8 +71,8 @@ def batch_sketches(bronze: DataFrame) -> DataFrame:
         .groupBy(BATCH)
         .agg(
             F.count(KEY).alias("valid_rows"),
-            F.expr(_distinct_sketch(KEY)).alias("transactions"),
-            F.expr(_distinct_sketch("customer_id")).alias("customers"),
+            F.expr(distinct_sketch(KEY)).alias("transactions"),
+            F.expr(distinct_sketch("customer_id")).alias("customers"),
         )
     )
 

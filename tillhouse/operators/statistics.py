@@ -1,4 +1,4 @@
-"""Exact per-column statistics."""
+"""Per-column statistics."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tillhouse.functions.names import literal, quoted
 from tillhouse.functions.times import utc_text
+from tillhouse.operators.sketches import distinct_sketch
 
 
 def _exact_text(value: str, field: StructField) -> str:
@@ -14,12 +15,14 @@ def _exact_text(value: str, field: StructField) -> str:
     return f"string(unix_micros({value}))" if is_time else f"string({value})"
 
 
-def _summary(field: StructField) -> str:
+def _summary(field: StructField, estimate_distinct: bool) -> str:
     value = quoted(field.name)
+    distinct = f"hll_sketch_estimate({distinct_sketch(field.name)})" if estimate_distinct else "0L"
     length = f"length({value})" if isinstance(field.dataType, StringType) else "int(NULL)"
     return f"""struct(
         {literal(field.name)} AS column_name,
         count(*) - count({value}) AS null_count,
+        {distinct} AS distinct_count,
         {_exact_text(f"min({value})", field)} AS min_value,
         {_exact_text(f"max({value})", field)} AS max_value,
         avg({length}) AS avg_length,
@@ -32,29 +35,29 @@ def _readable(extreme: str) -> str:
     return f"if(is_time, {as_time}, {extreme}) AS {extreme}"
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
+def _exact_distinct_counts(rows: DataFrame) -> DataFrame:
+    # All columns share one shuffle of narrow (position, value) pairs.
+    values = ", ".join(_exact_text(quoted(field.name), field) for field in rows.schema)
+    pairs = rows.selectExpr(f"posexplode(array({values}))")
+    return pairs.groupBy("pos").agg(F.count_distinct("col").alias("exact_count"))
+
+
+def column_statistics(rows: DataFrame, exact: bool = True) -> DataFrame:
     """Per column: nulls, distinct values, the extremes as text, and the lengths of strings.
 
-    All distinct counts share one shuffle of narrow (column, value) pairs.
+    Unless ``exact``, distinct values are estimated, and one scan without a shuffle gives it all.
     """
-    fields = rows.schema.fields
-    summaries = rows.selectExpr(f"posexplode(array({', '.join(map(_summary, fields))}))")
-    values = ", ".join(_exact_text(quoted(field.name), field) for field in fields)
-    distinct_counts = (
-        rows.selectExpr(f"posexplode(array({values}))")
-        .groupBy("pos")
-        .agg(F.count_distinct("col").alias("distinct_count"))
-    )
-    return (
-        summaries.select("pos", "col.*")
-        .join(distinct_counts, "pos", "left")
-        .selectExpr(
-            "column_name",
-            "null_count",
-            "coalesce(distinct_count, 0) AS distinct_count",
-            _readable("min_value"),
-            _readable("max_value"),
-            "avg_length",
-            "max_length",
-        )
+    summaries = ", ".join(_summary(field, estimate_distinct=not exact) for field in rows.schema)
+    columns = rows.selectExpr(f"posexplode(array({summaries}))").select("pos", "col.*")
+    if exact:
+        columns = columns.join(_exact_distinct_counts(rows), "pos", "left")
+        columns = columns.withColumn("distinct_count", F.coalesce("exact_count", "distinct_count"))
+    return columns.selectExpr(
+        "column_name",
+        "null_count",
+        "distinct_count",
+        _readable("min_value"),
+        _readable("max_value"),
+        "avg_length",
+        "max_length",
     )

@@ -18,7 +18,7 @@ from tillhouse.sources.versions import VersionedTable
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.streaming.drain import Hook
 from tillhouse.streaming.kpis import keep_running_gold
-from tillhouse.streaming.silver import merge_batches
+from tillhouse.streaming.silver import merge_batches, merges_by_batch
 
 
 class DrillInterruption(Exception):
@@ -98,7 +98,7 @@ def silver_restore(spark: SparkSession, data_dir: str, last_good_batch: int = 6)
 def undo_bad_batch(spark: SparkSession, data_dir: str, bad_batch: int = 7) -> DataFrame:
     """The reverts and deletes that take ``bad_batch`` out of the fully merged Silver."""
     silver = _merged_silver(spark, data_dir)
-    if bad_batch not in recovery.merges_by_batch(silver):
+    if bad_batch not in merges_by_batch(silver):
         return spark.createDataFrame([], recovery.UNDO_REPORT_DDL)
     return recovery.undo_batch(silver, bad_batch)
 

@@ -33,6 +33,10 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri)
 
 
+def _exists(file_system: arrow_fs.FileSystem, path: str) -> bool:
+    return file_system.get_file_info(path).type != arrow_fs.FileType.NotFound
+
+
 def land_files(folder: str, batches: Batches) -> Batches:
     """Write rows of (name, arrival in epoch microseconds, content) as files; yield their names."""
     file_system, root = _open_folder(folder)
@@ -60,30 +64,32 @@ def _land_file(
     if not (keeps_time and re.fullmatch(_LISTABLE_NAME, leaf)):
         leaf = f"@{micros}@{quote(leaf, safe='')}"
     # A file that is already there, from its sender or from a lost task, is never replaced.
-    if file_system.get_file_info(f"{folder}/{leaf}").type == arrow_fs.FileType.NotFound:
-        file_system.move(unfinished, f"{folder}/{leaf}")
-    else:
+    if _exists(file_system, f"{folder}/{leaf}"):
         file_system.delete_file(unfinished)
+    else:
+        file_system.move(unfinished, f"{folder}/{leaf}")
 
 
 def copy_unreadable(source: str, target: str, batches: Batches) -> Batches:
-    """Copy the files that have a ``reason``, filling in their ``size_bytes``; yield all rows."""
+    """Copy the files that have a ``reason``, filling in their ``size_bytes``; yield all rows.
+
+    A file that was taken away between its listing and its load gets the reason ``vanished``.
+    """
     source_system, source_folder = _open_folder(source)
     target_system, target_folder = _open_folder(target)
 
-    def copy(name: str) -> int:
+    def set_aside(file: dict) -> dict:
+        name = unquote(file["landed_as"])
+        if not _exists(source_system, f"{source_folder}/{name}"):
+            return file | {"reason": "vanished"}
         with (
             source_system.open_input_stream(f"{source_folder}/{name}") as original,
             target_system.open_output_stream(f"{target_folder}/{name}") as duplicate,
         ):
             duplicate.upload(original, _COPY_CHUNK_BYTES)
-            return duplicate.tell()
+            return file | {"size_bytes": duplicate.tell()}
 
     for batch in batches:
         target_system.create_dir(target_folder)
-        sizes = [
-            copy(unquote(file["landed_as"])) if file["reason"] else file["size_bytes"]
-            for file in batch.select(["landed_as", "reason", "size_bytes"]).to_pylist()
-        ]
-        at = batch.schema.get_field_index("size_bytes")
-        yield batch.set_column(at, "size_bytes", pa.array(sizes, pa.int64()))
+        files = [set_aside(file) if file["reason"] else file for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(files, batch.schema)

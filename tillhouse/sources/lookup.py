@@ -1,27 +1,15 @@
-"""Reading only as much of a large stored table as an increment can match.
-
-Ids rise with time, so an increment falls in a few stretches of the id space, and within them in few
-blocks of 1,024 ids, even when its ids are far too many to broadcast. The stretches are pushed into
-the scan, where they skip the files of a table clustered by id. The blocks are broadcast, and keep
-nearly all the remaining rows out of the shuffle that follows.
-"""
-
-from itertools import pairwise
+"""Reading only as much of a large stored table as an increment can match."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.model import KEY
-from tillhouse.operators.skew import MAX_BROADCAST_ROWS
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.versions import VersionedTable
 
 # Below this size, reading the whole table costs less than the extra passes over the increment.
 NARROW_ABOVE_BYTES = 1 << 30
 
-_BLOCK_BITS = 10
-_MAX_STRETCHES = 32
-
 
 def read_for_lookup(
     table: BatchTable | VersionedTable, increment: DataFrame, version: int | None = None
@@ -30,33 +18,4 @@ def read_for_lookup(
     rows = table.read() if version is None else table.read(version)
     if table.footprint().size_bytes <= NARROW_ABOVE_BYTES:
         return rows
-
-    block = F.shiftright(KEY, _BLOCK_BITS)
-    blocks = increment.select(block.alias("id_block")).dropna().distinct()
-    # Grouping on a logarithmic scale leaves at most 2,500 rows, whatever the ids are.
-    spans = (
-        blocks.groupBy(F.floor(F.asinh("id_block") * 32))
-        .agg(
-            F.min("id_block").alias("low"), F.max("id_block").alias("high"), F.count("*").alias("n")
-        )
-        .collect()
-    )
-    stretches = (
-        f"{KEY} BETWEEN {low << _BLOCK_BITS} AND {(high + 1 << _BLOCK_BITS) - 1}"
-        for low, high in _bridge_narrow_gaps(sorted((span.low, span.high) for span in spans))
-    )
-    rows = rows.where(" OR ".join(stretches) or "false")
-    if sum(span.n for span in spans) > MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(blocks), block == F.col("id_block"), "left_semi")
-
-
-def _bridge_narrow_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """A few stretches that cover all the sorted ``spans``, leaving out only the widest gaps."""
-    if not spans:
-        return []
-    gaps = [(high, next_low) for (_, high), (next_low, _) in pairwise(spans)]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1])
-    lows = [spans[0][0], *(end for _, end in widest)]
-    highs = [*(start for start, _ in widest), spans[-1][1]]
-    return list(zip(lows, highs, strict=True))
+    return KeyRanges(increment, KEY).narrow(rows)

@@ -14,8 +14,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 Note = dict[str, Any]
@@ -76,10 +78,20 @@ class Storage:
         text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(map(int, re.findall(rf"/{column}=(-?\d+)[,}}]", text)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob ``pattern``, qualified and sorted."""
+        return sorted(entry.getPath().toString() for entry in self._glob(pattern))
+
+    def staged_before(self, tables: str, cutoff: datetime) -> list[str]:
+        """What failed writes left behind before ``cutoff``, in the tables matching a pattern."""
+        staged = self._glob(f"{tables}/{_STAGING}/*")
+        old = (entry for entry in staged if entry.getModificationTime() < cutoff.timestamp() * 1000)
+        return sorted(entry.getPath().toString() for entry in old)
+
     def footprint(self, folder: str) -> Footprint:
         """The data files in ``folder``."""
         everything = self._fs.getContentSummary(self._path(folder))
-        markers = [entry.getLen() for entry in self._fs.globStatus(self._path(f"{folder}/_*"))]
+        markers = [entry.getLen() for entry in self._glob(f"{folder}/_*")]
         return Footprint(
             everything.getFileCount() - len(markers), everything.getLength() - sum(markers)
         )
@@ -145,3 +157,6 @@ class Storage:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    def _glob(self, pattern: str) -> list[JavaObject]:
+        return list(self._fs.globStatus(self._path(pattern)) or ())

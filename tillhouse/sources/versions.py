@@ -10,7 +10,7 @@ means rewriting nearly all of it on every run. Here a merge writes only its own
 scans the last snapshot and the later change sets, and drops replaced rows with one anti join
 against the updated keys. Maintenance folds the change sets into a new snapshot.
 
-A table has one writer at a time.
+A table has one writer at a time. A write that finds itself overtaken fails instead of publishing.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ LAYOUT_SCHEMA = layout(change_type=StringType(), stored_as=StringType(), version
 _STEP = "commit_step"
 _EXPIRED = "_expired.json"
 
-# Keeps reads cheap on a table that no maintenance job looks after.
+# A table that no maintenance job clusters folds its own change sets once they pass both limits.
 _FOLD_AFTER_PARTS = 100
+_FOLD_AFTER_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,11 @@ class VersionedTable:
         folders = list(self._homes().values())
         return self._version(folders[-1]) if folders else None
 
+    def last_snapshot(self) -> Version | None:
+        """The newest version that is stored whole, if any."""
+        numbers = self._numbers(SNAPSHOT)
+        return self._version(self._folder(SNAPSHOT, numbers[-1])) if numbers else None
+
     def progress(self) -> Note:
         """The progress that writers have recorded so far."""
         latest = self.latest()
@@ -134,6 +140,13 @@ class VersionedTable:
         """The files that a reader of the current version opens."""
         return sum(map(self.storage.footprint, self.parts().values()), Footprint())
 
+    def change_share(self) -> float:
+        """How much of the current version, by size, lies in change sets."""
+        sizes = {SNAPSHOT: 0, CHANGES: 0}
+        for (kind, _), folder in self.parts().items():
+            sizes[kind] += self.storage.footprint(folder).size_bytes
+        return sizes[CHANGES] / max(1, sum(sizes.values()))
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current. Later writes do not alter the frame."""
         if number is not None:
@@ -158,9 +171,10 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> Version:
         """Make ``rows`` the whole table."""
+        previous = self.latest()
         schema = evolve_schema(self._initial_schema, rows.schema)
         staged = self.storage.stage(fit_schema(rows, schema))
-        return self._publish(staged, commit or Commit("replace"), schema, None)
+        return self._publish(staged, previous, commit or Commit("replace"), schema, None)
 
     def apply(self, changes: DataFrame, commit: Commit) -> Version:
         """Apply rows labelled with a ``change_type``, at most one per key, as one version.
@@ -175,6 +189,7 @@ class VersionedTable:
         self, changes: DataFrame, step: str, commits: Mapping[int, Commit]
     ) -> list[Version]:
         """Like ``apply``, with one version per value of column ``step``, written in one pass."""
+        previous = self.latest()
         schema = evolve_schema(self.schema(), changes.drop(step, CHANGE_TYPE).schema)
         staged = self.storage.stage(fit_schema(changes, schema, keep=[CHANGE_TYPE, step]), step)
 
@@ -183,12 +198,13 @@ class VersionedTable:
         for value, change_type, count in written.groupBy(step, CHANGE_TYPE).count().collect():
             changed[value][change_type] = count
 
-        versions = [
-            self._publish(f"{staged}/{step}={value}", commits[value], schema, changed[value])
-            for value in sorted(commits)
-        ]
+        versions = []
+        for value, commit in sorted(commits.items()):
+            folder = f"{staged}/{step}={value}"
+            previous = self._publish(folder, previous, commit, schema, changed[value])
+            versions.append(previous)
         self.storage.remove_if_own(staged)
-        if len(self.parts()) > _FOLD_AFTER_PARTS:
+        if len(self.parts()) > _FOLD_AFTER_PARTS and self.change_share() > _FOLD_AFTER_SHARE:
             self.fold(versions[-1].number)
         return versions
 
@@ -249,9 +265,15 @@ class VersionedTable:
         return reader.parquet(*folders)
 
     def _publish(
-        self, staged: str, commit: Commit, schema: StructType, changed: dict[str, int] | None
+        self,
+        staged: str,
+        previous: Version | None,
+        commit: Commit,
+        schema: StructType,
+        changed: dict[str, int] | None,
     ) -> Version:
-        previous = self.latest()
+        if max(self._homes(), default=None) != (previous and previous.number):
+            raise FileExistsError(f"another writer has changed {self.storage.root}; try again")
         version = Version(
             number=previous.number + 1 if previous else 0,
             operation=commit.operation,

@@ -1,5 +1,6 @@
 """KPI tables that streams keep up to date."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import LongType, StringType
 from tillhouse.functions.measures import added_tallies
 from tillhouse.model import (
     ARRIVAL_ORDER,
+    BRONZE_SCHEMA,
     CHANGE_TYPE,
     HIGH_VALUE_THRESHOLD,
     KEY,
@@ -20,16 +22,21 @@ from tillhouse.model import (
 from tillhouse.operators import kpis
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.merge import label_changes, last_arrivals
+from tillhouse.session import configured
 from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import Commit, VersionedTable
 from tillhouse.streaming.drain import drain
 from tillhouse.warehouse import Warehouse
 
-# What each transaction counts for, and what it counted for before its last correction.
+# Each state partition writes files on every trigger, and these aggregates have few groups.
+_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
+# What each transaction counts for since which arrival, and what it counted for before that.
 _COUNTED_SCHEMA = layout(
     transaction_id=LongType(),
     new_payment=StringType(),
     new_amount=MONEY,
+    arrival=layout(**{name: BRONZE_SCHEMA[name].dataType for name in ARRIVAL_ORDER}),
     old_payment=StringType(),
     old_amount=MONEY,
 )
@@ -38,6 +45,13 @@ _TALLY_SCHEMA = layout(
 )
 
 
+def _drain_aggregate(
+    totals: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str
+) -> None:
+    with configured(totals.sparkSession, _STATE_PARTITIONS):
+        drain(totals, checkpoint, handle, output_mode)
+
+
 def keep_running_gold(
     silver: DataFrame,
     gold: VersionedTable,
@@ -53,7 +67,7 @@ def keep_running_gold(
     def replace(totals: DataFrame, _micro_batch: int) -> None:
         gold.replace(totals)
 
-    drain(kpis.gold_kpis(silver, threshold), checkpoint, replace, output_mode="complete")
+    _drain_aggregate(kpis.gold_kpis(silver, threshold), checkpoint, replace, "complete")
 
 
 def keep_hourly_kpis(warehouse: Warehouse, silver: DataFrame) -> VersionedTable:
@@ -68,7 +82,7 @@ def keep_hourly_kpis(warehouse: Warehouse, silver: DataFrame) -> VersionedTable:
     def upsert(hours: DataFrame, _micro_batch: int) -> None:
         table.apply(hours.withColumn(CHANGE_TYPE, F.lit(UPDATE)), Commit("update hours"))
 
-    drain(hourly, warehouse.checkpoint("hourly_kpis"), upsert, output_mode="update")
+    _drain_aggregate(hourly, warehouse.checkpoint("hourly_kpis"), upsert, "update")
     return table
 
 
@@ -76,20 +90,19 @@ def keep_corrected_tallies(warehouse: Warehouse, bronze: DataFrame) -> Versioned
     """Keep KPI tallies per payment method from the ``bronze`` stream, each id counting once.
 
     A correction takes back what its transaction counted for before. That is remembered in a keyed
-    table, and the tallies move by that table's change sets, so no Bronze row is read again. A
-    replayed increment replaces each row by itself and so moves nothing.
+    table, and the tallies move by that table's change sets, so no Bronze row is read again. Only
+    a later arrival replaces what is remembered, so replays and rows out of order move nothing.
     """
     counted = warehouse.versioned_table("gold/counted_transactions", _COUNTED_SCHEMA, KEY)
     tallies = warehouse.versioned_table("gold/payment_tallies", _TALLY_SCHEMA)
 
     def update(rows: DataFrame, _micro_batch: int) -> None:
-        latest = last_arrivals(rows).selectExpr(
-            KEY, "payment AS new_payment", "price AS new_amount"
-        )
+        latest = last_arrivals(rows, order=["arrival"])
         before = read_for_lookup(counted, rows).selectExpr(
-            KEY, "new_payment AS old_payment", "new_amount AS old_amount"
+            KEY, "new_payment AS old_payment", "new_amount AS old_amount", "arrival AS old_arrival"
         )
-        version = counted.apply(label_changes(latest, before), Commit("count"))
+        newer = label_changes(latest, before).where("(arrival <= old_arrival) IS NOT TRUE")
+        version = counted.apply(newer.drop("old_arrival"), Commit("count"))
 
         pending = range(tallies.progress().get("counted_through", -1) + 1, version.number + 1)
         moves = kpis.tally_moves(counted.changes(pending), "payment", warehouse.settings.threshold)
@@ -97,6 +110,11 @@ def keep_corrected_tallies(warehouse: Warehouse, bronze: DataFrame) -> Versioned
         done = Commit("update tallies", progress={"counted_through": version.number})
         tallies.replace(moved.where("records > 0"), done)
 
-    narrow = valid_rows(bronze).select(KEY, "payment", "price", *ARRIVAL_ORDER)
+    narrow = valid_rows(bronze).selectExpr(
+        KEY,
+        "payment AS new_payment",
+        "price AS new_amount",
+        f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival",
+    )
     drain(narrow, warehouse.checkpoint("payment_tallies"), update)
     return tallies

@@ -29,6 +29,7 @@ def merge_stream(
     """Merge what the ``bronze`` stream has brought since the last run, then stop.
 
     There is no watermark: a later arrival replaces the stored row however old its event time is.
+    The stream must bring whole batches, none out of turn, as that of a ``BatchTable`` does.
 
     Args:
         evolve: let Silver gain the columns that files have added to Bronze.
@@ -57,10 +58,13 @@ def merge_batches(
     Args:
         backdate: date each version by when its batch was loaded, as if merged that night.
     """
+    intake = batch_intake(bronze).collect()
     merged_through = silver.progress().get(MERGED_THROUGH)
     if merged_through is not None:
+        _require_replay(silver, [batch for batch in intake if batch[BATCH] <= merged_through])
+        intake = [batch for batch in intake if batch[BATCH] > merged_through]
         bronze = bronze.where(f"{BATCH} > {merged_through}")
-    commits = {row[BATCH]: _commit(row, backdate) for row in batch_intake(bronze).collect()}
+    commits = {batch[BATCH]: _commit(batch, backdate) for batch in intake}
     if not commits:
         return []
 
@@ -73,6 +77,23 @@ def merge_batches(
     return versions
 
 
+def merges_by_batch(silver: VersionedTable) -> dict[int, Version]:
+    """The kept versions that merged a batch, by batch number."""
+    return {v.facts[BATCH]: v for v in silver.versions() if v.operation == MERGE}
+
+
+def _require_replay(silver: VersionedTable, skipped: list[Row]) -> None:
+    """Refuse to skip rows that, going by the kept versions, were never merged."""
+    merges = merges_by_batch(silver) if skipped else {}
+    merged_rows = {number: merge.facts["input_rows"] for number, merge in merges.items()}
+    for batch in skipped:
+        is_on_record = bool(merges) and batch[BATCH] >= min(merges)
+        if is_on_record and merged_rows.get(batch[BATCH]) != batch.input_rows:
+            raise ValueError(
+                f"batch {batch[BATCH]} was already merged or passed, without these rows"
+            )
+
+
 def _commit(intake: Row, backdate: bool) -> Commit:
     return Commit(
         MERGE,

@@ -21,7 +21,8 @@ from tillhouse.model import (
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.outbox import Outbox
-from tillhouse.sources.versions import VersionedTable
+from tillhouse.sources.storage import Storage
+from tillhouse.sources.versions import STORED_AS, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ class Settings:
         files_per_batch: cuts a large backlog into batches, so that a failure loses less work.
         retention: how long replaced versions and files are kept for readers and for rollback.
         target_file_bytes: the file size that maintenance aims for.
+        recluster_share: the share of Silver that must be new for maintenance to cluster it again.
     """
 
     base_path: str
@@ -47,6 +49,7 @@ class Settings:
     files_per_batch: int | None = None
     retention: timedelta = timedelta(hours=168)
     target_file_bytes: int = 256 << 20
+    recluster_share: float = 0.02
 
     def __post_init__(self) -> None:
         if not self.base_path.strip("/ ") or re.search(r"[*?\[\]{}\\]", self.base_path):
@@ -89,6 +92,18 @@ class Warehouse:
         """The versioned table in folder ``name``."""
         return VersionedTable(self.spark, self.path(name), schema, key, self.clock)
 
+    def stored_versioned_tables(self) -> list[VersionedTable]:
+        """Every versioned table that some job has written."""
+        folders = self.storage.matching(self.path(f"*/*/{STORED_AS}=*"))
+        names = sorted({"/".join(folder.split("/")[-3:-1]) for folder in folders})
+        layers = {table.storage.root: table for table in (self.silver, self.gold)}
+        return [layers.get(self.path(name)) or self.versioned_table(name) for name in names]
+
+    @cached_property
+    def storage(self) -> Storage:
+        """The file system under the base path."""
+        return Storage(self.spark, self.settings.base_path)
+
     @cached_property
     def landing(self) -> LandingFolder:
         """Where CSV files are delivered."""
