@@ -39,7 +39,7 @@ def test_a_purge_frees_what_only_expired_versions_need(warehouse):
     exactly_a_week_on = NOW + timedelta(days=2) + WEEK
     reclaimed = purge_versions(warehouse.silver, exactly_a_week_on, WEEK, fold_oldest=True)
 
-    assert len(reclaimed.deleted) == 2 and not any(Path(f).exists() for f in reclaimed.deleted)
+    assert len(reclaimed.deleted) == 2 and not any(map(warehouse.storage.exists, reclaimed.deleted))
     silver = reopened(warehouse).silver
     assert {v.number: amounts(silver.read(v.number)) for v in silver.versions()} == {
         1: {0: 1},

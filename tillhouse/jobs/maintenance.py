@@ -124,5 +124,6 @@ def _purge_warehouse(warehouse: Warehouse, now: datetime) -> Reclaimed:
 def _give_up(storage: Storage, folders: Iterable[str]) -> Reclaimed:
     reclaimed = Reclaimed()
     for folder in folders:
-        (reclaimed.deleted if storage.remove_if_own(folder) else reclaimed.released).append(folder)
+        fate = reclaimed.deleted if storage.remove_if_own(folder) else reclaimed.released
+        fate.append(storage.qualified(folder))
     return reclaimed

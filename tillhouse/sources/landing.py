@@ -49,7 +49,9 @@ class LandingFolder:
         They are read from the stream's checkpoint, because an empty file yields no line and would
         otherwise be swallowed without a trace.
         """
-        log = f"{checkpoint}/sources/0/{{{micro_batch},{micro_batch}.compact}}"
+        log = f"{checkpoint}/sources/0/{micro_batch}"
+        if not self.storage.exists(log):
+            log += ".compact"
         entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log)
         taken = entries.where(f"batchId = {micro_batch} AND {self._is_top_level('path')}")
         return _identified(taken, "substring_index(path, '/', -1)", "timestamp_millis(timestamp)")
