@@ -171,7 +171,7 @@ def test_a_file_taken_away_after_a_failure_does_not_block_the_retry(warehouse, m
     for name in ("gone.csv", "kept.csv"):
         land(warehouse, name, HEADER + "1,1\n")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(records, "describe_delivery", lambda _: 1 / 0)
+        patched.setattr(records, "describe_delivery", lambda *_: 1 / 0)
         ingest_landing(warehouse)
     Path(warehouse.path("landing/gone.csv")).unlink()
 

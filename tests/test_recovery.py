@@ -1,5 +1,6 @@
 """Rolling back, undoing a batch and rebuilding."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -61,6 +62,35 @@ def test_undoing_the_very_first_batch(spark, warehouse):
     assert amounts(warehouse.silver.read()) == {1: 21}
 
 
+def check_random_history(warehouse, seed: int, steps: int) -> None:
+    """Whatever is merged, undone and restored, Silver is the merge of the batches in force."""
+    pick, silver = random.Random(seed), warehouse.silver
+    rows_by_batch, in_force, in_force_at = {}, [], {}
+    for step in range(steps):
+        action = pick.choice(["merge", "undo", "restore", "cluster"]) if step > 2 else "merge"
+        if action == "merge":
+            rows_by_batch[step] = [(step, key, 10 * step + key) for key in pick.sample(range(6), 3)]
+            merge_batches(bronze_of(warehouse.spark, *rows_by_batch[step]), silver)
+            in_force = [*in_force, step]
+        elif action == "undo":
+            undone = pick.choice(list(rows_by_batch))
+            recovery.undo_batch(silver, undone)
+            in_force = [batch for batch in in_force if batch != undone]
+        elif action == "restore":
+            target = pick.choice(silver.versions())
+            recovery.restore(silver, target)
+            in_force = in_force_at[target.number]
+        else:
+            cluster_by_key(silver, 1 << 20)
+        in_force_at[silver.latest().number] = in_force
+        expected = {key: price for batch in in_force for _, key, price in rows_by_batch[batch]}
+        assert amounts(silver.read()) == expected, f"after {action} in step {step}"
+
+
+def test_any_mix_of_merges_and_recoveries_keeps_silver_right(warehouse):
+    check_random_history(warehouse, seed=1, steps=14)
+
+
 def test_what_is_past_retention_can_only_be_rebuilt(spark, warehouse, silver):
     purge_versions(silver, NOW + timedelta(days=8), timedelta(days=7))
     with pytest.raises(LookupError):

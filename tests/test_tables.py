@@ -6,10 +6,10 @@ import pytest
 
 from tests.builders import NOW, columns, data_files, physical_plan, rows_of
 from tillhouse.operators import merge, skew
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources import versions
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.storage import Storage
 from tillhouse.sources.versions import Commit
+from tillhouse.storage import Storage
 from tillhouse.streaming.drain import drain
 
 

@@ -6,8 +6,8 @@ from tillhouse.model import KEY
 from tillhouse.operators.cleanse import merge_input, nullify_empty_text, to_silver, valid_rows
 from tillhouse.operators.merge import label_changes, last_arrivals
 from tillhouse.operators.rescue import repaired_prices
+from tillhouse.scratch import materialize
 from tillhouse.sources.lookup import read_for_lookup
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versions import Commit, Version, VersionedTable
 
 _FEED_ORDER = ("file_name", "line_no")

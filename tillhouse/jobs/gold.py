@@ -11,8 +11,8 @@ from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, MONEY_TOTAL, UPD
 from tillhouse.operators import kpis
 from tillhouse.operators.alerts import high_value_rows, high_value_warning
 from tillhouse.operators.sketches import batch_sketches
-from tillhouse.sources.storage import Note
 from tillhouse.sources.versions import Commit
+from tillhouse.storage import Note
 from tillhouse.warehouse import Warehouse
 
 _DAILY_SCHEMA = layout(event_day=DateType(), row_count=LongType(), total_amount=MONEY_TOTAL)

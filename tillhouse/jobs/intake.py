@@ -7,7 +7,7 @@ from tillhouse.functions.measures import money_total
 from tillhouse.model import RESCUED
 from tillhouse.operators import records
 from tillhouse.operators.cleanse import is_valid
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 # Any bytes can be read as Latin-1, but text has no control characters besides tabs and line ends.
@@ -30,10 +30,10 @@ def dry_run(warehouse: Warehouse) -> DataFrame:
     unseen = landing.files_present().join(warehouse.ledger.read(), "file_name", "left_anti")
     lines = records.number_lines(landing.read_lines())
     blocks = materialize(records.profile_blocks(unseen, lines), "dry-run")
-    delivery = records.describe_delivery(blocks)
-    columns = records.evolved_columns(lines, blocks, delivery, warehouse.bronze.schema())
+    delivery = records.describe_delivery(lines, blocks)
+    columns = records.evolved_columns(delivery, warehouse.bronze.schema())
     figures = (
-        records.bronze_rows(lines, blocks, delivery, columns, warehouse.clock())
+        records.bronze_rows(delivery, columns, warehouse.clock())
         .groupBy("file_name")
         .agg(
             F.count_if(is_valid()).alias("valid_rows"),
@@ -41,7 +41,7 @@ def dry_run(warehouse: Warehouse) -> DataFrame:
             money_total(F.when(is_valid(), F.col("price"))).alias("valid_amount"),
         )
     )
-    files = records.file_verdicts(blocks).select("file_name", "reason", "row_count")
+    files = delivery.files().select("file_name", "reason", "row_count")
     return files.join(figures, "file_name", "left").fillna(0)
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.maintenance import CLUSTER
-from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE
+from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
 from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import last_arrivals
 from tillhouse.operators.schema import union_by_name
 from tillhouse.sources.lookup import read_for_lookup
-from tillhouse.sources.versions import VERSION, Commit, Version, VersionedTable
+from tillhouse.sources.versions import Commit, Version, VersionedTable
 from tillhouse.streaming.silver import MERGED_THROUGH, merges_by_batch
 
 # The versions whose changes no longer count: those taken out, and the recoveries that did so.

@@ -38,6 +38,9 @@ ALIASES = {
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+# The partition columns of a versioned table.
+STORED_AS, VERSION = "stored_as", "version_no"
+
 
 def layout(**columns: DataType) -> StructType:
     """A flat schema of nullable columns, in the order given."""
@@ -96,6 +99,9 @@ GOLD_SCHEMA = layout(
     anomalous_high_value_count=LongType(),
 )
 
+# What a versioned table adds to every row. Its readers do not see these.
+LAYOUT_SCHEMA = layout(change_type=StringType(), stored_as=StringType(), version_no=IntegerType())
+
 # One row per file ever taken from the landing folder; ``reason`` is set if it was quarantined.
 LEDGER_SCHEMA = layout(
     file_name=StringType(),

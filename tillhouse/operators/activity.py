@@ -16,7 +16,7 @@ from tillhouse.model import HIGH_VALUE_THRESHOLD, KEY, MONEY_TOTAL
 from tillhouse.operators.running import with_sums_before
 from tillhouse.operators.schema import union_by_name
 from tillhouse.operators.skew import broadcast_if_small
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 _MEASURES = ("prior_count", "prior_amount", "prior_high_value_count")
 

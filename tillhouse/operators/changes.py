@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.model import ARRIVAL_ORDER, BATCH, CHANGE_TYPE, KEY, UPDATE
+from tillhouse.model import ARRIVAL_ORDER, BATCH, CHANGE_TYPE, KEY, UPDATE, VERSION
 from tillhouse.operators.cleanse import map_columns, merge_input, valid_rows
 from tillhouse.operators.merge import label_changes, last_arrivals
 
@@ -64,16 +64,16 @@ def column_diff(
     return old.alias("old").join(new.alias("new"), key).selectExpr(f"inline(array({outcomes}))")
 
 
-def corrections_made(before: DataFrame, change_sets: DataFrame, version: str) -> DataFrame:
+def corrections_made(before: DataFrame, change_sets: DataFrame) -> DataFrame:
     """Each row of ``before`` that ``change_sets`` update, with its amount and time then and now.
 
     ``backdated`` marks a correction that won although its event time is the older one.
     """
     updates = change_sets.where(F.col(CHANGE_TYPE) == UPDATE).selectExpr(
-        KEY, "amount AS new_amount", "transaction_time AS new_time", "file_name", version
+        KEY, "amount AS new_amount", "transaction_time AS new_time", "file_name", VERSION
     )
     old = before.selectExpr(KEY, "amount AS old_amount", "transaction_time AS old_time")
-    return old.join(last_arrivals(updates, order=[version]), KEY).selectExpr(
+    return old.join(last_arrivals(updates, order=[VERSION]), KEY).selectExpr(
         KEY,
         "old_amount",
         "new_amount",

@@ -14,7 +14,7 @@ from tillhouse.functions.times import SECONDS_PER_DAY, event_time
 from tillhouse.model import BATCH, HIGH_VALUE_THRESHOLD, MONEY
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.running import blocks_to_fit, with_sums_before
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def _rows_where(condition: Column) -> Column:

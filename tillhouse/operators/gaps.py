@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import KEY
 from tillhouse.operators.running import blocks_to_fit, with_max_before
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def _highest_id(bits: str) -> Column:

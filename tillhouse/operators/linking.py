@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import is_high_value
 from tillhouse.model import HIGH_VALUE_THRESHOLD
 from tillhouse.operators.skew import with_group_totals
+from tillhouse.scratch import materialize
 from tillhouse.session import ship_with_tasks
-from tillhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import named, quoted
-from tillhouse.model import ARRIVAL_ORDER, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE
+from tillhouse.model import ARRIVAL_ORDER, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
 from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.operators.skew import MAX_BROADCAST_ROWS, Aggregate
 
@@ -75,20 +75,16 @@ def label_changes(
     )
 
 
-def surviving_rows(
-    rows: DataFrame, changes: DataFrame, replacing_rows: int, key: str, version: str
-) -> DataFrame:
-    """Those ``rows`` that no update or delete of a later ``version`` in ``changes`` has replaced.
+def surviving_rows(rows: DataFrame, changes: DataFrame, replacing_rows: int, key: str) -> DataFrame:
+    """Those ``rows`` that no update or delete of a later version in ``changes`` has replaced.
 
     Only the keys of updates and deletes are joined, ``replacing_rows`` in all. While they can be
     broadcast, no row is shuffled; beyond that, only the rows in their key ranges are.
     """
     present = rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
     replacing = changes.where(f"{CHANGE_TYPE} != '{INSERT}'")
-    later = replacing.selectExpr(
-        f"{key} AS later_key", f"{version} AS later_version"
-    ).alias("later")
-    is_replaced = F.expr(f"{key} <=> later.later_key AND {version} < later.later_version")
+    later = replacing.select(key, VERSION).toDF("later_key", "later_version").alias("later")
+    is_replaced = F.expr(f"{key} <=> later.later_key AND {VERSION} < later.later_version")
     if replacing_rows <= MAX_BROADCAST_ROWS:
         return present.join(F.broadcast(later), is_replaced, "left_anti")
     if not isinstance(rows.schema[key].dataType, IntegralType):

@@ -20,8 +20,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tillhouse.model import MONEY, layout
 from tillhouse.operators.schema import union_by_name
+from tillhouse.scratch import materialize
 from tillhouse.session import ship_with_tasks
-from tillhouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 

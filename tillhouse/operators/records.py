@@ -6,11 +6,9 @@ number at which each block starts. A second pass joins that to the lines and typ
 are never gathered by file, and while the blocks can be broadcast they are not shuffled at all.
 """
 
-from __future__ import annotations
-
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,7 +24,7 @@ from tillhouse.functions.csv_text import (
 )
 from tillhouse.functions.names import literal, quoted
 from tillhouse.functions.numbers import empty_to_null
-from tillhouse.model import KEY, LINEAGE_SCHEMA, SILVER_SCHEMA
+from tillhouse.model import KEY, LAYOUT_SCHEMA, LINEAGE_SCHEMA, SILVER_SCHEMA
 from tillhouse.operators.inference import infer_types
 from tillhouse.operators.rescue import type_and_rescue
 from tillhouse.operators.skew import broadcast_if_small
@@ -42,28 +40,28 @@ MAX_SOURCE_COLUMNS = 1000
 FIRST_BATCH = "first_batch_no"
 
 # A header that uses one of the warehouse's own column names is stored as ``source_<name>``.
-_RESERVED_NAMES = {
-    *LINEAGE_SCHEMA.names,
-    *SILVER_SCHEMA.names,
-    RAW_LINE,
-    "change_type",
-    "stored_as",
-    "version_no",
-}
+_RESERVED_NAMES = {*LINEAGE_SCHEMA.names, *SILVER_SCHEMA.names, *LAYOUT_SCHEMA.names, RAW_LINE}
+
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
-_MAX_BROADCAST_BLOCKS = 500_000
+_MAX_BROADCAST_BYTES = 256 << 20
 _BLOCK = ["landed_as", "block_start"]
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a set of files amounts to. ``header_names`` are in the order first seen."""
+    """A set of files after the first pass. ``header_names`` are in the order first seen."""
 
-    blocks: int
+    lines: DataFrame
+    blocks: DataFrame
+    block_count: int
     readable_files: int
     unreadable_files: int
     header_names: list[str]
 
+    def files(self) -> DataFrame:
+        """One row of ``profile_blocks`` per file."""
+        return self.blocks.where("lines_before = 0")
+
 
 def header_name(column: StructField) -> str:
     """The header under which a Bronze column first arrived."""
@@ -117,12 +115,7 @@ def profile_blocks(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(blocks: DataFrame) -> DataFrame:
-    """One row of ``profile_blocks`` per file."""
-    return blocks.where("lines_before = 0")
-
-
-def describe_delivery(blocks: DataFrame) -> Delivery:
+def describe_delivery(lines: DataFrame, blocks: DataFrame) -> Delivery:
     """Count the files and gather the distinct header names, which are to become the schema."""
     layouts = (
         blocks.groupBy(F.expr(f"filter(header_fields, name -> NOT {is_nameless('name')}) AS names"))
@@ -137,7 +130,9 @@ def describe_delivery(blocks: DataFrame) -> Delivery:
         (row for row in layouts if row.names is not None), key=lambda row: row.first_seen
     )
     return Delivery(
-        blocks=sum(row.blocks for row in layouts),
+        lines,
+        blocks,
+        block_count=sum(row.blocks for row in layouts),
         readable_files=sum(row.files for row in readable),
         unreadable_files=sum(row.files for row in layouts if row.names is None),
         header_names=list(dict.fromkeys(name for row in readable for name in row.names)),
@@ -162,22 +157,15 @@ def _unknown_columns(known: Sequence[StructField], names: Iterable[str]) -> list
     return columns
 
 
-def bind_fields(
-    lines: DataFrame, blocks: DataFrame, delivery: Delivery, columns: Sequence[StructField]
-) -> DataFrame:
-    """One row per record of the readable files, with the text of ``columns`` and its lineage.
-
-    Fields are found through the file's own header, ignoring case; of a repeated name the first
-    counts. Empty and missing fields are null. ``raw_line`` holds a line that is short or long, or
-    whose header names more than ``columns``.
-    """
+def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
+    """Per readable block, where its file has each of ``columns``; -1 for one that it lacks."""
     number_of = {header_name(column).lower(): i for i, column in enumerate(columns)}
     spellings = {name: number_of.get(name.lower()) for name in delivery.header_names}
     column_numbers = f"from_json({literal(json.dumps(spellings))}, 'map<string,int>')"
     numbered = f"transform(header_fields, name -> {column_numbers}[name])"
     is_unplaced = f"NOT {is_nameless('name')} AND {column_numbers}[name] IS NULL"
     wanted = f"sequence(0, {len(columns) - 1})"
-    layouts = blocks.where("reason IS NULL").selectExpr(
+    layouts = delivery.blocks.where("reason IS NULL").selectExpr(
         *_BLOCK,
         "file_name",
         "file_arrival_time",
@@ -187,10 +175,22 @@ def bind_fields(
         f"exists(header_fields, name -> {is_unplaced}) AS has_unplaced",
         f"transform({wanted}, i -> int(array_position({numbered}, i)) - 1) AS positions",
     )
+    # A row holds a file name twice, a few numbers, and one position per column.
+    fitting_rows = _MAX_BROADCAST_BYTES // (640 + 4 * len(columns))
+    return broadcast_if_small(layouts, delivery.block_count, fitting_rows)
+
+
+def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
+    """One row per record of the readable files, with the text of ``columns`` and its lineage.
+
+    Fields are found through the file's own header, ignoring case; of a repeated name the first
+    counts. Empty and missing fields are null. ``raw_line`` holds a line that is short or long, or
+    whose header names more than ``columns``.
+    """
     texts = {c.name: empty_to_null(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
     problem = raggedness("size(fields)", "required", "allowed")
     return (
-        lines.join(broadcast_if_small(layouts, delivery.blocks, _MAX_BROADCAST_BLOCKS), _BLOCK)
+        delivery.lines.join(_block_layouts(delivery, columns), _BLOCK)
         .where("line_id + line_offset > 0")
         .withColumn("line", F.expr(without_carriage_return("line")))
         .withColumn("fields", F.expr(split_fields("line")))
@@ -205,11 +205,7 @@ def bind_fields(
 
 
 def evolved_columns(
-    lines: DataFrame,
-    blocks: DataFrame,
-    delivery: Delivery,
-    stored: StructType,
-    batch_no: int | None = None,
+    delivery: Delivery, stored: StructType, batch_no: int | None = None
 ) -> list[StructField]:
     """The source columns of ``stored``, then the delivery's new ones, typed by all their values."""
     known = [column for column in stored if column.name not in LINEAGE_SCHEMA.names]
@@ -219,8 +215,9 @@ def evolved_columns(
         return known
     headers = {header_name(column).lower() for column in new}
     spellings = (literal(name) for name in delivery.header_names if name.lower() in headers)
-    bringing = blocks.where(f"arrays_overlap(header_fields, array({', '.join(spellings)}))")
-    inferred = infer_types(bind_fields(lines, bringing, delivery, new), [c.name for c in new])
+    brings_one = f"arrays_overlap(header_fields, array({', '.join(spellings)}))"
+    bringing = replace(delivery, blocks=delivery.blocks.where(brings_one))
+    inferred = infer_types(bind_fields(bringing, new), [column.name for column in new])
     types = {row.column_name: _INFERRED_TYPES[row.data_type] for row in inferred.collect()}
     return known + [
         StructField(c.name, types[c.name], metadata={**c.metadata, FIRST_BATCH: batch_no})
@@ -228,14 +225,8 @@ def evolved_columns(
     ]
 
 
-def bronze_rows(
-    lines: DataFrame,
-    blocks: DataFrame,
-    delivery: Delivery,
-    columns: Sequence[StructField],
-    now: datetime,
-) -> DataFrame:
+def bronze_rows(delivery: Delivery, columns: Sequence[StructField], now: datetime) -> DataFrame:
     """Every record of the readable files, typed, with lineage and rescued values."""
-    records = bind_fields(lines, blocks, delivery, columns)
+    records = bind_fields(delivery, columns)
     typed = type_and_rescue(records, StructType(list(columns)), key=KEY, evidence=[RAW_LINE])
     return typed.withColumn("ingestion_time", F.lit(now))

@@ -19,7 +19,7 @@ from tillhouse.functions.measures import or_zero
 from tillhouse.functions.times import utc_hour
 from tillhouse.model import KEY
 from tillhouse.operators.skew import look_up, with_group_totals
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349

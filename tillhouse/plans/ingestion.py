@@ -8,8 +8,8 @@ from tillhouse.model import BATCH, RESCUED, SOURCE_SCHEMA
 from tillhouse.operators import archive
 from tillhouse.operators.drift import added_column_report
 from tillhouse.plans.replay import deliveries, empty_warehouse
+from tillhouse.scratch import materialize
 from tillhouse.sources.export import LANDING_FILES, PROCESSED_FILES, read_table
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.warehouse import Warehouse
 

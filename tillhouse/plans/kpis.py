@@ -11,11 +11,7 @@ from tillhouse.operators.cleanse import conform
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.replay import bronze_in_two_increments, empty_warehouse, warehouse_with_silver
 from tillhouse.sources.export import BRONZE, SILVER, bronze_and_silver, read_table, stream_table
-from tillhouse.streaming.kpis import (
-    keep_corrected_tallies,
-    keep_hourly_kpis,
-    keep_running_gold,
-)
+from tillhouse.streaming.kpis import keep_corrected_tallies, keep_hourly_kpis, keep_running_gold
 from tillhouse.streaming.silver import merge_batches
 
 

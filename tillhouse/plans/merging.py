@@ -12,7 +12,6 @@ from tillhouse.operators.merge import last_arrivals
 from tillhouse.operators.schema import evolve_schema, fit_schema
 from tillhouse.plans.replay import bronze_in_two_increments, empty_warehouse, warehouse_with_silver
 from tillhouse.sources.export import BRONZE, RAW_FEED, bronze_and_silver, read_table, stream_table
-from tillhouse.sources.versions import VERSION
 from tillhouse.streaming.silver import merge_batches, merge_stream
 
 _BUSINESS_COLUMNS = (
@@ -77,7 +76,7 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_stream(
         stream_table(spark, data_dir, BRONZE), silver, warehouse.checkpoint("silver")
     )
-    return changes.corrections_made(before, silver.changes(v.number for v in merged), VERSION)
+    return changes.corrections_made(before, silver.changes(v.number for v in merged))
 
 
 def merge_second_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.clock import stopped_at
 from tillhouse.jobs.setup import adopt
 from tillhouse.model import BATCH
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.export import BRONZE, LANDING_FILES, SILVER, read_table
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.warehouse import Settings, Warehouse
 
 # A replay stamps this time on what it writes, so that the same export always gives the same result.

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.storage import Storage
+from tillhouse.storage import Storage
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -8,8 +8,6 @@
 Keeping the two apart is what lets compaction run without a stream seeing any row twice.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from itertools import batched
@@ -21,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillhouse.model import BATCH
 from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema, union_by_name
 from tillhouse.session import configured
-from tillhouse.sources.storage import Footprint, Note, Storage
+from tillhouse.storage import Footprint, Note, Storage
 
 # By default a file stream silently skips files a week older than the newest it has seen.
 ANY_FILE_AGE = "365000d"

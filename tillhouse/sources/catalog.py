@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.names import literal, quoted
-from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT
+from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, LAYOUT_SCHEMA, STORED_AS, VERSION
 from tillhouse.sources.batches import BatchTable
-from tillhouse.sources.storage import Storage
-from tillhouse.sources.versions import CHANGES, LAYOUT_SCHEMA, STORED_AS, VERSION, VersionedTable
+from tillhouse.sources.versions import CHANGES, VersionedTable
+from tillhouse.storage import Storage
 
 _ROOT_PROPERTY = "tillhouse.root"
 

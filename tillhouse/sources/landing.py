@@ -5,7 +5,6 @@ systems), or where Hadoop would hide or reject the name, a replayed file is land
 ``@<epoch microseconds>@<percent-encoded name>`` and is read back under its true name and time.
 """
 
-import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import file_tasks
 from tillhouse.sources.batches import ANY_FILE_AGE
-from tillhouse.sources.storage import Storage
-
-_SCHEME_AND_AUTHORITY = r"^[^:/]+:(//[^/]*+)?+"
+from tillhouse.storage import Storage
 
 _TEXT_OPTIONS = {
     "lineSep": "\n",
@@ -53,7 +50,8 @@ class LandingFolder:
         if not self.storage.exists(log):
             log += ".compact"
         entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log)
-        taken = entries.where(f"batchId = {micro_batch} AND {self._is_top_level('path')}")
+        is_top_level = self._is_top_level("replace(path, ':///', ':/')")
+        taken = entries.where(f"batchId = {micro_batch} AND {is_top_level}")
         return _identified(taken, "substring_index(path, '/', -1)", "timestamp_millis(timestamp)")
 
     def read_lines(self) -> DataFrame:
@@ -95,9 +93,9 @@ class LandingFolder:
         )
 
     def _is_top_level(self, uri: str) -> str:
-        folder = re.sub(_SCHEME_AND_AUTHORITY, "", self.storage.qualified(self.storage.root))
-        depth = folder.rstrip("/").count("/") + 1
-        return f"{uri} RLIKE '{_SCHEME_AND_AUTHORITY}(/[^/]+){{{depth}}}$'"
+        # This runs for every line, and counting slashes is much cheaper than matching a pattern.
+        slashes = self.storage.qualified(self.storage.root).count("/") + 1
+        return f"octet_length({uri}) - octet_length(replace({uri}, '/')) = {slashes}"
 
 
 def _identified(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.storage import Note, Storage
+from tillhouse.storage import Note, Storage
 
 _ENTRY = "entry_no"
 

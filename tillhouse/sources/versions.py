@@ -13,29 +13,23 @@ against the updated keys. Maintenance folds the change sets into a new snapshot.
 A table has one writer at a time. A write that finds itself overtaken fails instead of publishing.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.clock import Clock, utc_now
-from tillhouse.model import CHANGE_TYPE, DELETE, UPDATE, layout
+from tillhouse.model import CHANGE_TYPE, DELETE, LAYOUT_SCHEMA, STORED_AS, UPDATE, VERSION
 from tillhouse.operators.merge import surviving_rows
 from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema
-from tillhouse.sources.storage import Footprint, Note, Storage
+from tillhouse.storage import Footprint, Note, Storage
 
-STORED_AS, VERSION = "stored_as", "version_no"
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
-# Columns that serve the layout and are hidden from readers.
-LAYOUT_SCHEMA = layout(change_type=StringType(), stored_as=StringType(), version_no=IntegerType())
-
-_STEP = "commit_step"
 _EXPIRED = "_expired.json"
 
 # A table that no maintenance job clusters folds its own change sets once they pass both limits.
@@ -72,8 +66,13 @@ class Version:
     facts: Note
     progress: Note
 
+    @property
+    def replacing_rows(self) -> int:
+        """How many rows of its change set take the place of an earlier row."""
+        return sum(n for kind, n in (self.changed or {}).items() if kind in (UPDATE, DELETE))
+
     @classmethod
-    def from_note(cls, note: Note) -> Version:
+    def from_note(cls, note: Note) -> Self:
         """The inverse of ``to_note``."""
         dated, schema = datetime.fromisoformat(note["dated"]), StructType.fromJson(note["schema"])
         return cls(**{**note, "dated": dated, "schema": schema})
@@ -157,11 +156,11 @@ class VersionedTable:
 
         schema = self._version(list(parts.values())[-1]).schema
         rows = self._scan(parts.values(), schema)
-        counts = {f: self._version(f).changed for (kind, _), f in parts.items() if kind == CHANGES}
-        replacing = {f: n.get(UPDATE, 0) + n.get(DELETE, 0) for f, n in counts.items()}
-        if any(replacing.values()):
-            changes = self._scan([folder for folder, n in replacing.items() if n], schema)
-            rows = surviving_rows(rows, changes, sum(replacing.values()), self.key, VERSION)
+        change_sets = (folder for (kind, _), folder in parts.items() if kind == CHANGES)
+        replacing = {f: n for f in change_sets if (n := self._version(f).replacing_rows)}
+        if replacing:
+            changes = self._scan(replacing, schema)
+            rows = surviving_rows(rows, changes, sum(replacing.values()), self.key)
         return rows.drop(*LAYOUT_SCHEMA.names)
 
     def changes(self, numbers: Iterable[int]) -> DataFrame:
@@ -182,8 +181,8 @@ class VersionedTable:
         An update replaces every column and also adds a key that is absent. An insert is cheaper to
         read back, but its key must be absent. Columns that the table lacks are added to it.
         """
-        (version,) = self.apply_in_steps(changes.withColumn(_STEP, F.lit(0)), _STEP, {0: commit})
-        return version
+        one_step = changes.withColumn(VERSION, F.lit(0))
+        return self.apply_in_steps(one_step, VERSION, {0: commit})[0]
 
     def apply_in_steps(
         self, changes: DataFrame, step: str, commits: Mapping[int, Commit]
@@ -257,7 +256,7 @@ class VersionedTable:
         if home is None or self.storage.exists(f"{home}/{_EXPIRED}"):
             raise LookupError(f"{self.storage.root} has no readable version {number}")
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         stored = StructType(schema.fields + LAYOUT_SCHEMA.fields)
         if not folders:
             return empty_frame(self.spark, stored)

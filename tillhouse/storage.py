@@ -5,8 +5,6 @@ so readers see all of a write or none of it, and a failed attempt leaves the tab
 Like Spark's streaming checkpoints, this needs atomic renames (HDFS, ADLS Gen2, POSIX).
 """
 
-from __future__ import annotations
-
 import json
 import posixpath
 import re
@@ -15,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
+from typing import Any, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +32,8 @@ class Footprint:
     files: int = 0
     size_bytes: int = 0
 
-    def __add__(self, other: Footprint) -> Footprint:
-        return Footprint(self.files + other.files, self.size_bytes + other.size_bytes)
+    def __add__(self, other: Self) -> Self:
+        return type(self)(self.files + other.files, self.size_bytes + other.size_bytes)
 
     def is_fragmented(self, target_bytes: int) -> bool:
         """Whether there are several files, of which two average ones fit ``target_bytes``."""

@@ -48,17 +48,17 @@ def ingest_landing(
         unseen = files.join(warehouse.ledger.read(), "file_name", "left_anti")
         lines = records.number_lines(raw_lines)
         with warehouse.ledger.storage.holding(records.profile_blocks(unseen, lines)) as blocks:
-            delivery = records.describe_delivery(blocks)
-            if not delivery.blocks:
+            delivery = records.describe_delivery(lines, blocks)
+            if not delivery.block_count:
                 return
             token = attempt_token(raw_lines, micro_batch)
             number = _batch_written_by(warehouse, token)
             if number is None:
                 number = _next_batch_no(warehouse, batch_no)
-                _append_rows(warehouse, lines, blocks, delivery, number, token)
+                _append_rows(warehouse, delivery, number, token)
             if after_write:
                 after_write()
-            _record_files(warehouse, records.file_verdicts(blocks), delivery, number)
+            _record_files(warehouse, delivery, number)
         result.batches.append(number)
         result.loaded_files += delivery.readable_files
         result.quarantined_files += delivery.unreadable_files
@@ -80,27 +80,18 @@ def _next_batch_no(warehouse: Warehouse, wanted: int | None) -> int:
     return max(candidates if wanted is None else [*candidates, wanted], default=1)
 
 
-def _append_rows(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    blocks: DataFrame,
-    delivery: records.Delivery,
-    number: int,
-    token: str,
-) -> None:
+def _append_rows(warehouse: Warehouse, delivery: records.Delivery, number: int, token: str) -> None:
     stored = warehouse.bronze.schema()
-    columns = records.evolved_columns(lines, blocks, delivery, stored, number)
-    rows = records.bronze_rows(lines, blocks, delivery, columns, warehouse.clock())
+    columns = records.evolved_columns(delivery, stored, number)
+    rows = records.bronze_rows(delivery, columns, warehouse.clock())
     warehouse.bronze.append(rows, number, columns, {"token": token})
     added = {c.name: c.dataType.simpleString() for c in columns if c.name not in stored.names}
     if added:
         events.emit("bronze_columns_added", batch_no=number, columns=added)
 
 
-def _record_files(
-    warehouse: Warehouse, verdicts: DataFrame, delivery: records.Delivery, number: int
-) -> None:
-    entries = verdicts.selectExpr(
+def _record_files(warehouse: Warehouse, delivery: records.Delivery, number: int) -> None:
+    entries = delivery.files().selectExpr(
         "landed_as", "file_name", "file_arrival_time", "size_bytes", "row_count", "reason"
     )
     if delivery.unreadable_files:

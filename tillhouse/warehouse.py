@@ -17,12 +17,13 @@ from tillhouse.model import (
     KEY,
     LEDGER_SCHEMA,
     SILVER_SCHEMA,
+    STORED_AS,
 )
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.outbox import Outbox
-from tillhouse.sources.storage import Storage
-from tillhouse.sources.versions import STORED_AS, VersionedTable
+from tillhouse.sources.versions import VersionedTable
+from tillhouse.storage import Storage
 
 
 @dataclass(frozen=True)
