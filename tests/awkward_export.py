@@ -78,6 +78,8 @@ _FILES = [
     ("é:\U0001f600.csv", 11, 'transaction_id,price,payment\n5,1,"a, ""b"""\n6,"2",""\n7,3,a\rb'),
     ("new.csv", 11, "transaction_id,price,Shop,a.`b`,file_name,amount,void\n8,1,4,1.5,x,9,\n"),
     ("@1@x.csv", 11, "\n\r\nTRANSACTION_ID,,Unnamed: 2,PRICE,it's ${x}\n9,a,b,20,\\\n"),
+    ("accent.csv", 11, "transaction_id,Qualit\u00c9\n15,a\n"),
+    ("accent again.csv", 20, "QUALIT\u00e9,transaction_id\nb,16\n"),
     ("header.csv", 11, f"{_HEADER}\n"),
     ("blank.csv", 11, "\ufeff\r\n\n"),
     ("mark.csv", 11, "\ufeff"),

@@ -7,12 +7,17 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import NOW, bronze_of, rows_of, silver_of
+from tests.builders import NOW, bronze_of, physical_plan, rows_of, silver_of
 from tillhouse.jobs.gold import sketch_new_batches
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.pricing import fit_amount_model, flag_unexpected_amounts
 from tillhouse.operators.scoring import anomaly_scores
-from tillhouse.operators.sketches import amount_percentiles, counts_to_date
+from tillhouse.operators.sketches import (
+    amount_percentiles,
+    counts_to_date,
+    distinct_estimates,
+    hot_keys,
+)
 from tillhouse.plans import alerts, merging, upkeep
 from tillhouse.sources.export import BRONZE, SILVER, read_table
 
@@ -86,6 +91,24 @@ def test_hot_keys_are_all_found_and_counted_exactly(spark, data_dir):
     )
 
 
+def test_sketches_keep_their_guarantees_once_they_overflow(spark):
+    n = 400_000
+    # "spread" and "late" are each on exactly a quarter of a percent of the rows, "nearly" on less.
+    key = """CASE WHEN id % 400 = 0 THEN 'spread' WHEN id >= 398998 THEN 'late'
+                  WHEN id % 401 = 1 THEN 'nearly' ELSE string(id) END"""
+    rows = spark.range(n).selectExpr(f"{key} AS k", "CAST(id AS decimal(18,4)) AS amount", "1 AS g")
+
+    assert rows_of(hot_keys(rows, ["k"])) == [("k", "late", 1000), ("k", "spread", 1000)]
+    assert rows_of(distinct_estimates(rows))[0] == ("amount", n, pytest.approx(n, rel=0.05))
+    for _, percentile, _, amount in rows_of(amount_percentiles(rows, "g")):
+        assert abs(amount - n * percentile // 100) <= n // 1000
+
+
+def test_a_sketch_reads_only_its_own_columns(spark, sample_dir, capsys):
+    plan = physical_plan(upkeep.approx_amount_quantiles(spark, sample_dir), capsys)
+    assert "ReadSchema: struct<amount:decimal(18,4),payment:string>" in plan
+
+
 def test_one_cost_determines_no_model(spark):
     silver = silver_of(spark, [{"amount": 1, "cost": 2}, {"amount": 5, "cost": 2}, {"amount": 3}])
     assert flag_unexpected_amounts(silver, fit_amount_model(silver)).isEmpty()

@@ -4,6 +4,8 @@ Spark's CSV reader binds fields to one schema by position, so a file with swappe
 swapped and raises no error. Splitting into an array lets one scan serve any mix of headers.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 # A field runs to the next comma outside double quotes. The quantifiers are possessive, so that
 # matching takes linear time and no stack on very long lines.
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"|")*+)'
@@ -35,6 +37,18 @@ def is_nameless(header_field: str) -> str:
     return f"({header_field} = '' OR startswith({header_field}, 'Unnamed'))"
 
 
+def fold_case(name: str) -> str:
+    """``name`` in lower case, the form in which header names are compared."""
+    # The first use of ``lower`` spends seconds on Unicode tables, which ASCII names do not need.
+    in_ascii = f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if(length({name}) = octet_length({name}), {in_ascii}, lower({name}))"
+
+
+def folded_names(names: str) -> str:
+    """Each element of the array ``names`` in lower case."""
+    return f"transform({names}, spelled -> {fold_case('spelled')})"
+
+
 def required_width(header_fields: str) -> str:
     """How many fields a record must have: those of the header, less its trailing empty ones."""
     return f"array_max(transform({header_fields}, (field, i) -> if(field = '', 0, i + 1)))"

@@ -1,5 +1,7 @@
 """Safe use in SQL of names and texts that come from files or settings."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def named(name: str) -> Column:
 def literal(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def literal_array(texts: Iterable[str]) -> str:
+    """``texts`` as a SQL array of strings."""
+    return f"array({', '.join(map(literal, texts))})"

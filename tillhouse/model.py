@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(18, 4)
 MONEY_TOTAL = DecimalType(28, 4)
+UNITS_PER_AMOUNT = 10**MONEY.scale
 
 KEY = "transaction_id"
 BATCH = "batch_no"

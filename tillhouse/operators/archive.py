@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import (
     field_count,
+    fold_case,
+    folded_names,
     is_nameless,
     raggedness,
     required_width,
     split_fields,
     without_carriage_return,
 )
-from tillhouse.functions.names import literal
+from tillhouse.functions.names import literal_array
 from tillhouse.model import BATCH, SOURCE_SCHEMA
 from tillhouse.operators.skew import with_group_totals
 
@@ -52,10 +54,10 @@ def header_drift(
     files: DataFrame, expected: Sequence[str] = tuple(SOURCE_SCHEMA.names)
 ) -> DataFrame:
     """Per distinct header, how it departs from the ``expected`` columns."""
-    known = f"array({', '.join(map(literal, expected))})"
+    known = literal_array(expected)
 
     def place_in(names: str) -> str:
-        return f"int(array_position(transform({names}, other -> lower(other)), lower(name)))"
+        return f"int(array_position({folded_names(names)}, {fold_case('name')}))"
 
     headers = (
         _with_header(files)

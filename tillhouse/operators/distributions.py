@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_high_value, or_zero
 from tillhouse.functions.times import SECONDS_PER_DAY, event_time
-from tillhouse.model import BATCH, HIGH_VALUE_THRESHOLD, MONEY
+from tillhouse.model import BATCH, HIGH_VALUE_THRESHOLD, UNITS_PER_AMOUNT
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.running import blocks_to_fit, with_sums_before
 from tillhouse.scratch import materialize
@@ -34,7 +34,7 @@ def amount_drift(
         amounts.unionByName(silver.select("amount"), allowMissingColumns=True)
         .groupBy(BATCH, "amount")
         .agg(F.count("*").alias("n"))
-        .withColumn("units", (F.col("amount") * 10**MONEY.scale).cast("long")),
+        .withColumn("units", (F.col("amount") * UNITS_PER_AMOUNT).cast("long")),
         "amount-counts",
     )
     is_stored = F.col(BATCH).isNull()

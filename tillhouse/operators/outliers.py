@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from tillhouse.model import MONEY, layout
+from tillhouse.model import UNITS_PER_AMOUNT, layout
 from tillhouse.operators.schema import union_by_name
 from tillhouse.scratch import materialize
 from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_UNITS_PER_AMOUNT = 10**MONEY.scale
-
 # Squares of 18-digit amounts would overflow a decimal sum, so amounts are split at this base.
 _SPLIT = 10**9
 
@@ -50,7 +48,7 @@ def clipped_limits(silver: DataFrame, by: str, sigmas: int = 3, tail_size: int =
     """
     counts = (
         silver.where(F.col(by).isNotNull())
-        .selectExpr(f"{by} AS grp", f"bigint(amount * {_UNITS_PER_AMOUNT}) AS units")
+        .selectExpr(f"{by} AS grp", f"bigint(amount * {UNITS_PER_AMOUNT}) AS units")
         .groupBy("grp", "units")
         .agg(F.count("*").alias("n"), F.expr("0L AS all_rows"), F.expr("0 AS rounds"))
     )
@@ -126,8 +124,8 @@ def _clip(group: dict, tail: list[list[int]], sigmas: int) -> dict:
             kept, total, squares = kept - n, total - n * units, squares - n * units**2
     return {
         "grp": group["grp"],
-        "amount_limit": (total + math.sqrt(spread)) / (kept * _UNITS_PER_AMOUNT),
-        "mean_amount": total / (kept * _UNITS_PER_AMOUNT),
+        "amount_limit": (total + math.sqrt(spread)) / (kept * UNITS_PER_AMOUNT),
+        "mean_amount": total / (kept * UNITS_PER_AMOUNT),
         "kept_rows": kept,
         "all_rows": max(group["all_rows"], group["kept_rows"]),
         "rounds": group["rounds"] + cuts,

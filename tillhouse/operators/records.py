@@ -6,7 +6,6 @@ number at which each block starts. A second pass joins that to the lines and typ
 are never gathered by file, and while the blocks can be broadcast they are not shuffled at all.
 """
 
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -16,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tillhouse.functions.csv_text import (
+    fold_case,
+    folded_names,
     is_nameless,
     raggedness,
     required_width,
     split_fields,
     without_carriage_return,
 )
-from tillhouse.functions.names import literal, quoted
+from tillhouse.functions.names import literal_array, quoted
 from tillhouse.functions.numbers import empty_to_null
 from tillhouse.model import KEY, LAYOUT_SCHEMA, LINEAGE_SCHEMA, SILVER_SCHEMA
 from tillhouse.operators.inference import infer_types
@@ -49,14 +50,13 @@ _BLOCK = ["landed_as", "block_start"]
 
 @dataclass(frozen=True)
 class Delivery:
-    """A set of files after the first pass. ``header_names`` are in the order first seen."""
+    """A set of files after the first pass."""
 
     lines: DataFrame
     blocks: DataFrame
     block_count: int
     readable_files: int
     unreadable_files: int
-    header_names: list[str]
 
     def files(self) -> DataFrame:
         """One row of ``profile_blocks`` per file."""
@@ -116,42 +116,43 @@ def profile_blocks(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def describe_delivery(lines: DataFrame, blocks: DataFrame) -> Delivery:
-    """Count the files and gather the distinct header names, which are to become the schema."""
-    layouts = (
-        blocks.groupBy(F.expr(f"filter(header_fields, name -> NOT {is_nameless('name')}) AS names"))
-        .agg(
-            F.expr("count(*) AS blocks"),
-            F.expr("count_if(lines_before = 0) AS files"),
-            F.expr("min(struct(unix_micros(file_arrival_time), file_name)) AS first_seen"),
-        )
-        .collect()
-    )
-    readable = sorted(
-        (row for row in layouts if row.names is not None), key=lambda row: row.first_seen
-    )
-    return Delivery(
-        lines,
-        blocks,
-        block_count=sum(row.blocks for row in layouts),
-        readable_files=sum(row.files for row in readable),
-        unreadable_files=sum(row.files for row in layouts if row.names is None),
-        header_names=list(dict.fromkeys(name for row in readable for name in row.names)),
+    """Count the blocks and files that the first pass has found."""
+    counts = blocks.selectExpr(
+        "count(*) AS block_count",
+        "count_if(lines_before = 0 AND reason IS NULL) AS readable_files",
+        "count_if(lines_before = 0 AND reason IS NOT NULL) AS unreadable_files",
     )
+    return Delivery(lines, blocks, **counts.first().asDict())
+
 
+def _folded_headers(columns: Iterable[StructField]) -> str:
+    return folded_names(literal_array(map(header_name, columns)))
 
-def _unknown_columns(known: Sequence[StructField], names: Iterable[str]) -> list[StructField]:
-    """A text column for each header name that matches no known column, ignoring case."""
-    headers = {header_name(column).lower() for column in known}
+
+def _is_unknown(name: str, columns: Iterable[StructField]) -> str:
+    """Whether header field ``name`` names something other than ``columns``, ignoring case."""
+    is_known = f"array_contains({_folded_headers(columns)}, {fold_case(name)})"
+    return f"NOT ({is_nameless(name)} OR {is_known})"
+
+
+def _new_columns(delivery: Delivery, known: Sequence[StructField]) -> list[StructField]:
+    """While there is room, a text column per unknown header name, as it was first seen."""
+    first_seen = (
+        delivery.files()
+        .selectExpr("file_arrival_time", "file_name", "posexplode(header_fields) AS (place, name)")
+        .where(_is_unknown("name", known))
+        .groupBy(F.expr(fold_case("name")))
+        .agg(F.expr("min(struct(file_arrival_time, file_name, place, name)) AS first"))
+        .orderBy("first")
+        .limit(max(0, MAX_SOURCE_COLUMNS - len(known)))
+    )
     taken = {column.name.lower() for column in known} | _RESERVED_NAMES
     columns = []
-    for name in names:
-        if name.lower() in headers:
-            continue
+    for (name,) in first_seen.select("first.name").collect():
         # Spark would expand "${...}" wherever the name appears in SQL text.
         stored_name = name.replace("${", "$_{")
         while stored_name.lower() in taken:
             stored_name = f"source_{stored_name}"
-        headers.add(name.lower())
         taken.add(stored_name.lower())
         columns.append(StructField(stored_name, StringType(), metadata={"header": name}))
     return columns
@@ -159,12 +160,7 @@ def _unknown_columns(known: Sequence[StructField], names: Iterable[str]) -> list
 
 def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
     """Per readable block, where its file has each of ``columns``; -1 for one that it lacks."""
-    number_of = {header_name(column).lower(): i for i, column in enumerate(columns)}
-    spellings = {name: number_of.get(name.lower()) for name in delivery.header_names}
-    column_numbers = f"from_json({literal(json.dumps(spellings))}, 'map<string,int>')"
-    numbered = f"transform(header_fields, name -> {column_numbers}[name])"
-    is_unplaced = f"NOT {is_nameless('name')} AND {column_numbers}[name] IS NULL"
-    wanted = f"sequence(0, {len(columns) - 1})"
+    position = f"int(array_position({folded_names('header_fields')}, wanted)) - 1"
     layouts = delivery.blocks.where("reason IS NULL").selectExpr(
         *_BLOCK,
         "file_name",
@@ -172,8 +168,8 @@ def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFr
         "lines_before - first_line_id AS line_offset",
         f"{required_width('header_fields')} AS required",
         "size(header_fields) AS allowed",
-        f"exists(header_fields, name -> {is_unplaced}) AS has_unplaced",
-        f"transform({wanted}, i -> int(array_position({numbered}, i)) - 1) AS positions",
+        f"exists(header_fields, name -> {_is_unknown('name', columns)}) AS has_unplaced",
+        f"transform({_folded_headers(columns)}, wanted -> {position}) AS positions",
     )
     # A row holds a file name twice, a few numbers, and one position per column.
     fitting_rows = _MAX_BROADCAST_BYTES // (640 + 4 * len(columns))
@@ -209,13 +205,10 @@ def evolved_columns(
 ) -> list[StructField]:
     """The source columns of ``stored``, then the delivery's new ones, typed by all their values."""
     known = [column for column in stored if column.name not in LINEAGE_SCHEMA.names]
-    room = max(0, MAX_SOURCE_COLUMNS - len(known))
-    new = _unknown_columns(known, delivery.header_names)[:room]
+    new = _new_columns(delivery, known)
     if not new:
         return known
-    headers = {header_name(column).lower() for column in new}
-    spellings = (literal(name) for name in delivery.header_names if name.lower() in headers)
-    brings_one = f"arrays_overlap(header_fields, array({', '.join(spellings)}))"
+    brings_one = f"arrays_overlap({folded_names('header_fields')}, {_folded_headers(new)})"
     bringing = replace(delivery, blocks=delivery.blocks.where(brings_one))
     inferred = infer_types(bind_fields(bringing, new), [column.name for column in new])
     types = {row.column_name: _INFERRED_TYPES[row.data_type] for row in inferred.collect()}

@@ -1,80 +1,100 @@
 """Estimates from fixed-size sketches, for figures whose exact value would need a full shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import literal, named, quoted
-from tillhouse.model import BATCH, KEY, MONEY
+from tillhouse.model import BATCH, KEY, MONEY, UNITS_PER_AMOUNT
 from tillhouse.operators.cleanse import is_valid
+from tillhouse.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8% in about 8 kB.
 _HLL_REGISTER_BITS = 14
 
-# The rank of an estimated percentile is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# The rank of an estimated percentile is off by about 0.02% of the rows at most.
+_KLL_SIZE = 16_384
 
-# Amounts below this have at most 15 digits and so survive the trip through a double.
-_EXACT_AS_DOUBLE = 10**11
+_MERGE_LANES = 1024
 
 
-def distinct_sketch(name: str) -> str:
-    """SQL for a mergeable sketch of the distinct values in column ``name``."""
+class Mergeable(NamedTuple):
+    """SQL for an aggregate, and for combining several of its results, which stand in as ``{}``."""
+
+    build: str
+    merge: str
+
+
+def distinct_sketch(value: str) -> Mergeable:
+    """A sketch of the distinct non-null values of SQL ``value``."""
     # Hashing first admits every type, and the empty string, which the sketch would ignore.
-    hashed = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
-    return f"hll_sketch_agg({hashed}, {_HLL_REGISTER_BITS})"
+    hashed = f"CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END"
+    return Mergeable(f"hll_sketch_agg({hashed}, {_HLL_REGISTER_BITS})", "hll_union_agg({})")
+
+
+def count_of(value: str) -> Mergeable:
+    """The number of non-null values of SQL ``value``."""
+    return Mergeable(f"count({value})", "coalesce(sum({}), 0)")
+
+
+def aggregate_in_lanes(
+    rows: DataFrame, by: Sequence[str], measures: Mapping[str, Mergeable]
+) -> DataFrame:
+    """Like ``groupBy(*by).agg``, but merging the tasks' partial results in two steps.
+
+    Each scan task emits a sketch per group. With a million tasks, that is a hundred gigabytes for
+    the one task that finishes a group; in two steps, no task merges more than about a thousand.
+    """
+    lanes = rows.withColumn("merge_lane", F.spark_partition_id() % _MERGE_LANES)
+    built = (F.expr(f"{m.build} AS {name}") for name, m in measures.items())
+    merged = (F.expr(f"{m.merge.format(name)} AS {name}") for name, m in measures.items())
+    return lanes.groupBy(*by, "merge_lane").agg(*built).groupBy(*by).agg(*merged)
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column, its number of values and an estimate of how many are distinct, in one scan."""
-    estimates = ", ".join(
-        f"""struct(
-            {literal(name)} AS column_name,
-            count({quoted(name)}) AS value_count,
-            hll_sketch_estimate({distinct_sketch(name)}) AS approx_distinct)"""
-        for name in rows.columns
+    measures, estimates = {}, []
+    for i, name in enumerate(rows.columns):
+        measures[f"values_{i}"] = count_of(quoted(name))
+        measures[f"sketch_{i}"] = distinct_sketch(quoted(name))
+        estimates.append(f"{literal(name)}, values_{i}, hll_sketch_estimate(sketch_{i})")
+    stacked = f"stack({len(estimates)}, {', '.join(estimates)})"
+    return aggregate_in_lanes(rows, [], measures).selectExpr(
+        f"{stacked} AS (column_name, value_count, approx_distinct)"
     )
-    return rows.selectExpr(f"inline(array({estimates}))")
 
 
 def amount_percentiles(
     silver: DataFrame, by: str, percentiles: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Per group and percentile, an amount of the group whose rank is close to that percentile."""
-    as_double = F.col("amount").cast("double")
-    sketch = F.percentile_approx(as_double, [p / 100 for p in percentiles], _RANK_ACCURACY)
-    estimates = (
-        silver.groupBy(by)
-        .agg(F.count("*").alias("row_count"), sketch.alias("estimate"))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select(by, "row_count", F.inline(F.arrays_zip("percentile", "estimate")))
+    # In its smallest unit an amount fits a bigint, so the sketch returns it without loss.
+    units = Mergeable(
+        f"kll_sketch_agg_bigint(bigint(amount * {UNITS_PER_AMOUNT}), {_KLL_SIZE})",
+        f"kll_merge_agg_bigint({{}}, {_KLL_SIZE})",
     )
-    # The sketch holds doubles, so a huge estimate is traced back to an amount that really occurs.
-    # Parquet statistics make this scan all but free when there are no such amounts.
-    huge = (
-        silver.where(f"amount >= {_EXACT_AS_DOUBLE}BD OR amount <= -{_EXACT_AS_DOUBLE}BD")
-        .groupBy(F.col(by).alias("huge_group"), as_double.alias("huge_estimate"))
-        .agg(F.min("amount").alias("huge_amount"))
+    picks = ", ".join(
+        f"{p}, kll_sketch_get_quantile_bigint(units, {p / 100}D)" for p in percentiles
     )
-    matches = F.expr(f"{by} <=> huge_group AND estimate = huge_estimate")
-    amount = F.coalesce("huge_amount", F.col("estimate").try_cast(MONEY))
-    return estimates.join(huge, matches, "left").select(
-        by, "percentile", "row_count", amount.alias("approx_amount")
+    amount = F.col("estimate").cast("decimal(18)") / UNITS_PER_AMOUNT
+    return (
+        aggregate_in_lanes(silver, [by], {"row_count": count_of("amount"), "units": units})
+        .selectExpr("*", f"stack({len(percentiles)}, {picks}) AS (percentile, estimate)")
+        .select(by, "percentile", "row_count", amount.cast(MONEY).alias("approx_amount"))
     )
 
 
 def batch_sketches(bronze: DataFrame) -> DataFrame:
     """Per batch, its number of valid rows and mergeable sketches of their ids and customers."""
-    return (
-        bronze.withColumns({name: F.when(is_valid(), F.col(name)) for name in (KEY, "customer_id")})
-        .groupBy(BATCH)
-        .agg(
-            F.count(KEY).alias("valid_rows"),
-            F.expr(distinct_sketch(KEY)).alias("transactions"),
-            F.expr(distinct_sketch("customer_id")).alias("customers"),
-        )
-    )
+    if_valid = {name: F.when(is_valid(), F.col(name)) for name in (KEY, "customer_id")}
+    measures = {
+        "valid_rows": count_of(KEY),
+        "transactions": distinct_sketch(KEY),
+        "customers": distinct_sketch("customer_id"),
+    }
+    return aggregate_in_lanes(bronze.withColumns(if_valid), [BATCH], measures)
 
 
 def counts_to_date(sketches: DataFrame) -> DataFrame:
@@ -97,19 +117,24 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0025)
     value. A second scan counts only those, so the long tail of rare values is never shuffled.
     """
     texts = rows.select(*(named(name).cast("string") for name in columns))
-    candidates = texts.freqItems(list(columns), min_share / 2).first()
-    masked = texts.selectExpr(*map(_null_unless_among, columns, candidates))
+    values = texts.unpivot([], list(map(named, columns)), "column_name", "key_value")
+
+    # Tracking this many keeps every count in the sketch within a third of a hot value's rows.
+    tracked, named_at_most = round(8 / min_share), round(2 / min_share)
+    frequent = Mergeable(
+        f"approx_top_k_accumulate(key_value, {tracked})", f"approx_top_k_combine({{}}, {tracked})"
+    )
+    candidates = aggregate_in_lanes(values, ["column_name"], {"frequent": frequent}).selectExpr(
+        "column_name",
+        f"explode(approx_top_k_estimate(frequent, {named_at_most}).item) AS key_value",
+        "true AS is_candidate",
+    )
     all_rows = F.sum("approx_rows").over(Window.partitionBy("column_name"))
     return (
-        masked.unpivot([], list(columns), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
+        values.join(F.broadcast(materialize(candidates, "hot-keys")), values.columns, "left")
+        .groupBy("column_name", F.expr("CASE WHEN is_candidate THEN key_value END AS key_value"))
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("is_hot", F.col("approx_rows") >= all_rows * min_share)
         .where("is_hot AND key_value IS NOT NULL")
         .drop("is_hot")
     )
-
-
-def _null_unless_among(name: str, values: Sequence[str | None]) -> str:
-    listed = ", ".join(literal(value) for value in values if value is not None) or "NULL"
-    return f"CASE WHEN {quoted(name)} IN ({listed}) THEN {quoted(name)} END AS {quoted(name)}"

@@ -6,58 +6,63 @@ from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tillhouse.functions.names import literal, quoted
 from tillhouse.functions.times import utc_text
-from tillhouse.operators.sketches import distinct_sketch
+from tillhouse.operators.sketches import Mergeable, aggregate_in_lanes, count_of, distinct_sketch
 
 
-def _exact_text(value: str, field: StructField) -> str:
-    """SQL for a text that differs whenever ``value`` does; timestamps become epoch microseconds."""
-    is_time = isinstance(field.dataType, TimestampType)
-    return f"string(unix_micros({value}))" if is_time else f"string({value})"
+def column_statistics(rows: DataFrame, exact: bool = True) -> DataFrame:
+    """Per column: nulls, distinct values, the extremes as text, and the lengths of strings.
+
+    Unless ``exact``, distinct values are estimated, and no row of the table is shuffled.
+    """
+    fields = list(enumerate(rows.schema))
+    measures = {"all_rows": count_of("*")}
+    for i, field in fields:
+        measures |= _measures(i, field, exact)
+    summaries = ", ".join(_summary(i, field, exact) for i, field in fields)
+    columns = aggregate_in_lanes(rows, [], measures).selectExpr(f"posexplode(array({summaries}))")
+    if exact:
+        counted = F.col("col").withField("distinct_count", F.coalesce("exact_count", F.lit(0)))
+        columns = columns.join(_distinct_counts(rows), "pos", "left").withColumn("col", counted)
+    return columns.select("col.*")
 
 
-def _summary(field: StructField, estimate_distinct: bool) -> str:
+def _measures(i: int, field: StructField, exact: bool) -> dict[str, Mergeable]:
     value = quoted(field.name)
-    distinct = f"hll_sketch_estimate({distinct_sketch(field.name)})" if estimate_distinct else "0L"
-    length = f"length({value})" if isinstance(field.dataType, StringType) else "int(NULL)"
-    return f"""struct(
-        {literal(field.name)} AS column_name,
-        count(*) - count({value}) AS null_count,
-        {distinct} AS distinct_count,
-        {_exact_text(f"min({value})", field)} AS min_value,
-        {_exact_text(f"max({value})", field)} AS max_value,
-        avg({length}) AS avg_length,
-        max({length}) AS max_length,
-        {isinstance(field.dataType, TimestampType)} AS is_time)"""
+    measures = {
+        f"values_{i}": count_of(value),
+        f"min_{i}": Mergeable(f"min({value})", "min({})"),
+        f"max_{i}": Mergeable(f"max({value})", "max({})"),
+    }
+    if isinstance(field.dataType, StringType):
+        measures[f"length_{i}"] = Mergeable(f"sum(length({value}))", "sum({})")
+        measures[f"longest_{i}"] = Mergeable(f"max(length({value}))", "max({})")
+    if not exact:
+        measures[f"sketch_{i}"] = distinct_sketch(value)
+    return measures
 
 
-def _readable(extreme: str) -> str:
-    as_time = utc_text(f"timestamp_micros(try_cast({extreme} AS bigint))")
-    return f"if(is_time, {as_time}, {extreme}) AS {extreme}"
+def _summary(i: int, field: StructField, exact: bool) -> str:
+    def as_text(value: str) -> str:
+        return utc_text(value) if isinstance(field.dataType, TimestampType) else f"string({value})"
 
+    is_text = isinstance(field.dataType, StringType)
+    return f"""struct(
+        {literal(field.name)} AS column_name,
+        all_rows - values_{i} AS null_count,
+        bigint({"NULL" if exact else f"hll_sketch_estimate(sketch_{i})"}) AS distinct_count,
+        {as_text(f"min_{i}")} AS min_value,
+        {as_text(f"max_{i}")} AS max_value,
+        double({f"try_divide(length_{i}, values_{i})" if is_text else "NULL"}) AS avg_length,
+        int({f"longest_{i}" if is_text else "NULL"}) AS max_length)"""
 
-def _exact_distinct_counts(rows: DataFrame) -> DataFrame:
-    # All columns share one shuffle of narrow (position, value) pairs.
-    values = ", ".join(_exact_text(quoted(field.name), field) for field in rows.schema)
-    pairs = rows.selectExpr(f"posexplode(array({values}))")
-    return pairs.groupBy("pos").agg(F.count_distinct("col").alias("exact_count"))
 
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    """All columns share one shuffle of narrow (position, text) pairs."""
 
-def column_statistics(rows: DataFrame, exact: bool = True) -> DataFrame:
-    """Per column: nulls, distinct values, the extremes as text, and the lengths of strings.
+    def as_text(field: StructField) -> str:
+        # As local time, two instants can read alike when the clocks go back.
+        is_time = isinstance(field.dataType, TimestampType)
+        return f"string({f'unix_micros({quoted(field.name)})' if is_time else quoted(field.name)})"
 
-    Unless ``exact``, distinct values are estimated, and one scan without a shuffle gives it all.
-    """
-    summaries = ", ".join(_summary(field, estimate_distinct=not exact) for field in rows.schema)
-    columns = rows.selectExpr(f"posexplode(array({summaries}))").select("pos", "col.*")
-    if exact:
-        columns = columns.join(_exact_distinct_counts(rows), "pos", "left")
-        columns = columns.withColumn("distinct_count", F.coalesce("exact_count", "distinct_count"))
-    return columns.selectExpr(
-        "column_name",
-        "null_count",
-        "distinct_count",
-        _readable("min_value"),
-        _readable("max_value"),
-        "avg_length",
-        "max_length",
-    )
+    pairs = rows.selectExpr(f"posexplode(array({', '.join(map(as_text, rows.schema))}))")
+    return pairs.groupBy("pos").agg(F.count_distinct("col").alias("exact_count"))
