@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -13,13 +14,18 @@ from tillhouse import Settings, Warehouse
 from tillhouse.clock import stopped_at
 from tillhouse.session import build_session
 
+# Thousands of tiny jobs run faster without the optimizing compiler, and with a cheaper way to start
+# the ``chmod`` that Hadoop calls for every local file.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # Thousands of tiny plans run faster without the JVM's optimizing compiler.
-    os.environ.setdefault(
-        "SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    )
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", " ".join(_JVM_OPTIONS))
     session = build_session(
         "tillhouse-tests",
         {

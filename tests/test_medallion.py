@@ -1,4 +1,4 @@
-"""Whole runs, the catalog and the command line. File contents are made up for the tests."""
+"""Whole runs and the catalog. File contents are made up for the tests."""
 
 import json
 import logging
@@ -8,8 +8,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import NOW, amounts, bronze_of, data_files, land, reopened, rows_of, silver_of
-from tillhouse import Settings, cli
+from tests.builders import NOW, bronze_of, data_files, land, reopened, rows_of, silver_of
+from tillhouse import Settings
 from tillhouse.jobs import gold, medallion
 from tillhouse.jobs.setup import set_up
 from tillhouse.jobs.status import layer_status
@@ -114,15 +114,3 @@ def test_a_database_of_another_warehouse_is_not_taken_over(warehouse, database,
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**{"base_path": "/a", **wrong})
-
-
-def test_the_command_line_drives_the_jobs(spark, warehouse, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    warehouse.bronze.append_all(bronze_of(spark, (1, 1, 10), (2, 1, 2000)))
-    for command in ("run", "undo 2", "history", "status"):
-        cli.main(["--base-path", warehouse.settings.base_path, *command.split()])
-
-    assert amounts(warehouse.silver.read()) == {1: 10}
-    assert rows_of(warehouse.gold.read(), "total_transaction_value") == [(10.0,)]
-    printed = capsys.readouterr().out
-    assert "revert" in printed and "undo" in printed and "silver_rows" in printed

@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL beside it, on the sample export and on an awkward one."""
 
 from importlib import import_module
+from pathlib import Path
 from pkgutil import iter_modules
 
 import pytest
@@ -34,3 +35,8 @@ def test_bronze_ingest_matches_its_sql(spark, data_dir):
 def test_dry_run_matches_its_sql(spark, data_dir):
     report = ingestion.landing_dry_run(spark, data_dir).drop("rescued_rows")
     assert_matches_sql(report, ingestion_sql.DRY_RUN_COUNTS, data_dir)
+
+
+def test_the_documentation_lists_every_query_that_has_sql():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [case.id for case in _queries_with_sql() if f"`{case.id}`" not in listed] == []

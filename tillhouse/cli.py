@@ -1,129 +1,151 @@
 """The command line: one subcommand per job, for a scheduler or an operator to call."""
 
-import argparse
 import logging
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
 
 from tillhouse.jobs import recovery
 from tillhouse.jobs.gold import refresh_gold
-from tillhouse.jobs.intake import dry_run, recode_quarantined
+from tillhouse.jobs.intake import recode_quarantined
 from tillhouse.jobs.maintenance import run_maintenance
-from tillhouse.jobs.medallion import merge_backlog, run_layers
+from tillhouse.jobs.medallion import merge_backlog, run_feeds, run_layers
+from tillhouse.jobs.reports import REPORTS
 from tillhouse.jobs.setup import set_up, sync_catalog
 from tillhouse.jobs.status import layer_status, preview
 from tillhouse.session import build_session
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.warehouse import Settings, Warehouse
 
-Job = Callable[..., object]
+Command = Callable[[Warehouse, Namespace], None]
 
-_SHOWN_FILES = 100
+_STAGES = {"bronze": ingest_landing, "silver": merge_backlog, "gold": refresh_gold}
+_SHOWN_ROWS = 200
 
 
-def _writing(*jobs: Job) -> Job:
-    """``jobs`` in turn, between set-up and a catalog refresh. The first one gets the arguments."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. A failure raises, so that a scheduler sees it and can safely retry."""
+    options = _parser().parse_args(argv)
+    settings = Settings(
+        base_path=options.base_path,
+        database=options.database,
+        environment=options.environment,
+        threshold=options.threshold,
+        evolve_silver=options.evolve_silver,
+        files_per_batch=options.files_per_batch,
+        retention=timedelta(hours=options.retention_hours),
+        target_file_bytes=options.target_file_mb << 20,
+    )
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    options.command(Warehouse(build_session(), settings), options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
+    option = parser.add_argument
+    option("--base-path", required=True, help="the folder that holds the warehouse")
+    option("--database", help="catalog database in which to register the layers")
+    option("--environment", default=Settings.environment, help="a label for logs and the catalog")
+    option("--threshold", type=Decimal, default=Settings.threshold, help="the high-value threshold")
+    option("--evolve-silver", action="store_true", help="let Silver gain new columns")
+    option("--files-per-batch", type=int, help="cut a large backlog into batches")
+    option("--retention-hours", type=int, default=Settings.retention // timedelta(hours=1))
+    option("--target-file-mb", type=int, default=Settings.target_file_bytes >> 20)
+
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command) -> ArgumentParser:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add("setup", _setup)
+    add("run", _run).add_argument("--only", choices=_STAGES, help="run a single stage")
+    add("feeds", _feeds)
+    add("maintain", _maintain)
+    add("status", _status)
+    report = add("report", _report)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    report.add_argument("--output", help="a new folder in which to store all rows as Parquet")
+    add("recode", _recode)
+    for name, command in (("undo", _undo), ("restore", _restore), ("rebuild", _rebuild)):
+        add(name, command).add_argument("batch_no", type=int)
+    return parser
 
-    def run(warehouse: Warehouse, *arguments: int) -> None:
-        first, *others = jobs
-        set_up(warehouse)
-        first(warehouse, *arguments)
-        for job in others:
-            job(warehouse)
-        sync_catalog(warehouse)
 
-    return run
+@contextmanager
+def _catalog_kept_current(warehouse: Warehouse) -> Iterator[None]:
+    set_up(warehouse)
+    yield
+    sync_catalog(warehouse)
 
 
-def _show_status(warehouse: Warehouse) -> None:
-    silver, threshold = warehouse.silver.read(), warehouse.settings.threshold
-    status = layer_status(warehouse.manifest(), warehouse.bronze.read(), silver, threshold)
-    status.show(truncate=False, vertical=True)
-    preview(silver).show(truncate=False)
+def _setup(warehouse: Warehouse, _options: Namespace) -> None:
+    """Create the landing folder, the database and the tables if absent."""
+    set_up(warehouse)
 
 
-def _show_history(warehouse: Warehouse) -> None:
-    recovery.version_history(warehouse.silver).show(len(warehouse.silver.versions()), False)
+def _run(warehouse: Warehouse, options: Namespace) -> None:
+    """Take new files through Bronze, Silver and Gold."""
+    if options.only:
+        with _catalog_kept_current(warehouse):
+            _STAGES[options.only](warehouse)
+    else:
+        run_layers(warehouse)
 
 
-def _show_dry_run(warehouse: Warehouse) -> None:
-    worst_first = dry_run(warehouse).orderBy("reason", "rescued_rows", ascending=False)
-    worst_first.show(_SHOWN_FILES, truncate=False)
+def _feeds(warehouse: Warehouse, _options: Namespace) -> None:
+    """Pass new Bronze rows on to the downstream feeds."""
+    run_feeds(warehouse)
 
 
-def _recode(warehouse: Warehouse) -> None:
-    recode_quarantined(warehouse).show(_SHOWN_FILES, truncate=False)
+def _maintain(warehouse: Warehouse, _options: Namespace) -> None:
+    """Compact, cluster, purge and refresh statistics."""
+    run_maintenance(warehouse)
 
 
-def _restore(warehouse: Warehouse, batch_no: int) -> None:
-    recovery.restore(warehouse.silver, recovery.version_after_batch(warehouse.silver, batch_no))
+def _status(warehouse: Warehouse, _options: Namespace) -> None:
+    """Show the size of each layer and the headline KPIs."""
+    silver, threshold = warehouse.silver.read(), warehouse.settings.threshold
+    status = layer_status(warehouse.manifest(), warehouse.bronze.read(), silver, threshold)
+    status.show(truncate=False, vertical=True)
+    preview(silver).show(truncate=False)
 
 
-def _undo(warehouse: Warehouse, batch_no: int) -> None:
-    recovery.undo_batch(warehouse.silver, batch_no).groupBy("action").count().show()
+def _report(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the first rows of a report, or store all of it."""
+    rows = REPORTS[options.name](warehouse)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.orderBy(rows.columns[0]).show(_SHOWN_ROWS, truncate=False)
 
 
-def _rebuild(warehouse: Warehouse, batch_no: int) -> None:
-    target = warehouse.versioned_table(f"silver/rebuilt_as_of_{batch_no}")
-    recovery.rebuild(warehouse.bronze.read(), target, batch_no)
-    print(f"rebuilt in {target.storage.root}")
+def _recode(warehouse: Warehouse, _options: Namespace) -> None:
+    """Land UTF-8 copies of the quarantined files that are Latin-1 text."""
+    recode_quarantined(warehouse).show(_SHOWN_ROWS, truncate=False)
 
 
-_COMMANDS: dict[str, tuple[Job, str]] = {
-    "setup": (set_up, "create the landing folder, database and tables if absent"),
-    "run": (run_layers, "take new files through Bronze, Silver and Gold"),
-    "bronze": (_writing(ingest_landing), "only load new files into Bronze"),
-    "silver": (_writing(merge_backlog), "only merge new Bronze batches into Silver"),
-    "gold": (_writing(refresh_gold), "only refresh Gold and raise the alert"),
-    "maintain": (run_maintenance, "compact, cluster, purge and refresh statistics"),
-    "status": (_show_status, "show the size of each layer and the headline KPIs"),
-    "history": (_show_history, "list the Silver versions that can be restored"),
-    "dry-run": (_show_dry_run, "show what the next run would make of each new file"),
-    "recode": (_recode, "land UTF-8 copies of quarantined Latin-1 files"),
-}
-_BATCH_COMMANDS: dict[str, tuple[Job, str]] = {
-    "restore": (_writing(_restore, refresh_gold), "roll Silver back to how it stood after a batch"),
-    "undo": (_writing(_undo, refresh_gold), "take one batch out of Silver, keeping later ones"),
-    "rebuild": (_rebuild, "rebuild Silver up to a batch from Bronze alone, in a new folder"),
-}
-
-
-def _parser() -> argparse.ArgumentParser:
-    defaults = Settings(base_path=".")
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    parser.add_argument("--base-path", required=True, help="the folder that holds the warehouse")
-    parser.add_argument("--database", help="catalog database in which to register the layers")
-    parser.add_argument("--environment", default=defaults.environment)
-    parser.add_argument("--threshold", type=Decimal, default=defaults.threshold)
-    parser.add_argument("--evolve-silver", action="store_true", help="let Silver gain new columns")
-    parser.add_argument("--files-per-batch", type=int, help="cut a large backlog into batches")
-    parser.add_argument(
-        "--retention-hours", type=int, default=defaults.retention // timedelta(hours=1)
-    )
-    parser.add_argument("--target-file-mb", type=int, default=defaults.target_file_bytes >> 20)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (job, summary) in (_COMMANDS | _BATCH_COMMANDS).items():
-        command = commands.add_parser(name, help=summary)
-        command.set_defaults(job=job, arguments=[])
-        if name in _BATCH_COMMANDS:
-            command.add_argument("arguments", metavar="batch_no", type=int, nargs=1)
-    return parser
+def _undo(warehouse: Warehouse, options: Namespace) -> None:
+    """Take one batch out of Silver, keeping later ones."""
+    with _catalog_kept_current(warehouse):
+        recovery.undo_batch(warehouse.silver, options.batch_no).groupBy("action").count().show()
+        refresh_gold(warehouse)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A failure raises, so that a scheduler sees it and can safely retry."""
-    options = _parser().parse_args(argv)
-    settings = Settings(
-        base_path=options.base_path,
-        database=options.database,
-        environment=options.environment,
-        threshold=options.threshold,
-        evolve_silver=options.evolve_silver,
-        files_per_batch=options.files_per_batch,
-        retention=timedelta(hours=options.retention_hours),
-        target_file_bytes=options.target_file_mb << 20,
-    )
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options.job(Warehouse(build_session(), settings), *options.arguments)
+def _restore(warehouse: Warehouse, options: Namespace) -> None:
+    """Roll Silver back to how it stood after a batch."""
+    silver = warehouse.silver
+    with _catalog_kept_current(warehouse):
+        recovery.restore(silver, recovery.version_after_batch(silver, options.batch_no))
+        refresh_gold(warehouse)
+
+
+def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild Silver up to a batch from Bronze alone, in a new folder."""
+    target = warehouse.versioned_table(f"silver/rebuilt_as_of_{options.batch_no}")
+    recovery.rebuild(warehouse.bronze.read(), target, options.batch_no)
+    print(f"rebuilt in {target.storage.root}")

@@ -8,6 +8,8 @@ from tillhouse.model import BATCH
 from tillhouse.sources.versions import Version
 from tillhouse.streaming.bronze import Ingested, ingest_landing
 from tillhouse.streaming.drain import Hook
+from tillhouse.streaming.feeds import feed_distinct_versions, feed_high_value_alerts
+from tillhouse.streaming.kpis import keep_corrected_tallies
 from tillhouse.streaming.silver import merge_stream
 from tillhouse.warehouse import Warehouse
 
@@ -48,3 +50,9 @@ def run_layers(warehouse: Warehouse, batch_no: int | None = None) -> RunReport:
     refreshed = refresh_gold(warehouse)
     sync_catalog(warehouse)
     return RunReport(ingested, [version.facts[BATCH] for version in merged], refreshed)
+
+
+def run_feeds(warehouse: Warehouse) -> None:
+    """Let the consumers that follow Bronze, each at its own pace, catch up with it."""
+    for consume in (feed_high_value_alerts, feed_distinct_versions, keep_corrected_tallies):
+        consume(warehouse, warehouse.bronze.stream())

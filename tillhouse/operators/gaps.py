@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import KEY
+from tillhouse.operators.cleanse import is_valid
 from tillhouse.operators.running import blocks_to_fit, with_max_before
 from tillhouse.scratch import materialize
 
@@ -57,3 +58,9 @@ def id_gaps(sightings: DataFrame) -> DataFrame:
             "rejected_ids",
         )
     )
+
+
+def missing_transactions(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The ``id_gaps`` that remain once every valid row of ``bronze`` is in ``silver``."""
+    arrived = bronze.select(KEY, is_valid().alias("accepted"))
+    return id_gaps(arrived.union(silver.selectExpr(KEY, "true AS accepted")))

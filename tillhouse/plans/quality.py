@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import KEY
 from tillhouse.operators import audit, distributions
-from tillhouse.operators.cleanse import is_valid
-from tillhouse.operators.gaps import id_gaps
+from tillhouse.operators.gaps import missing_transactions
 from tillhouse.sources.export import BRONZE, PROCESSED_FILES, bronze_and_silver, read_table
 
 
@@ -38,6 +36,4 @@ def check_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ids that never reach Silver, and how many of them arrived but were rejected."""
-    bronze, silver = bronze_and_silver(spark, data_dir)
-    arrived = bronze.select(KEY, is_valid().alias("accepted"))
-    return id_gaps(arrived.union(silver.selectExpr(KEY, "true AS accepted")))
+    return missing_transactions(*bronze_and_silver(spark, data_dir))
