@@ -31,6 +31,9 @@ def test_recovering_from_a_corrupt_batch(spark, warehouse, tillhouse):
     assert "silver_rows" in tillhouse("status")
     assert "rebuilt_as_of_1" in tillhouse("rebuild", "1")
 
+    tillhouse("rebuild", "3", "--make-current")
+    assert rows_of(warehouse.gold.read(), "total_transaction_value") == [(2005.0,)]
+
 
 def test_the_feeds_follow_bronze(spark, warehouse, tillhouse):
     warehouse.bronze.append_all(bronze_of(spark, (1, 1, 10), (1, 1, 10), (1, 2, 6)))

@@ -11,7 +11,7 @@ from tests.builders import NOW, bronze_of, physical_plan, rows_of, silver_of
 from tillhouse.jobs.gold import sketch_new_batches
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.pricing import fit_amount_model, flag_unexpected_amounts
-from tillhouse.operators.scoring import anomaly_scores
+from tillhouse.operators.scoring import anomaly_scores, learn_norms
 from tillhouse.operators.sketches import (
     amount_percentiles,
     counts_to_date,
@@ -152,3 +152,15 @@ def test_planted_anomalies_score_highest_each_for_its_own_reason(spark):
         "anomaly_score", ascending=False
     ).limit(5)
     assert rows_of(highest, "transaction_id", "main_reason") == list(enumerate(planted))
+
+
+def test_norms_from_half_the_sample_catch_inflated_amounts_in_the_other(spark, sample_dir):
+    learned_on, held_out = read_table(spark, sample_dir, SILVER).randomSplit([1.0, 1.0], seed=3)
+    norms = learn_norms(learned_on)
+    inflated = held_out.where("amount > 0").withColumn("amount", held_out.amount * 100)
+
+    def flagged_share(rows):
+        return anomaly_scores(rows, norms).selectExpr("avg(int(is_unusual))").first()[0]
+
+    assert flagged_share(held_out) < 0.05
+    assert flagged_share(inflated) > 0.8

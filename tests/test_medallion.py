@@ -104,12 +104,8 @@ def test_a_database_of_another_warehouse_is_not_taken_over(warehouse, database,
 
 
 @pytest.mark.parametrize(
-    "wrong", [
-        {"base_path": "/"},
-        {"base_path": "/a/*"},
-        {"database": "a; b"},
-        {"target_file_bytes": 0},
-    ]
+    "wrong",
+    [{"base_path": "/"}, {"base_path": "/a/*"}, {"database": "a; b"}, {"target_file_bytes": 0}],
 )
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(ValueError):

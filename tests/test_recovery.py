@@ -36,6 +36,13 @@ def test_restoring_across_a_full_replacement(spark, silver):
     assert amounts(silver.read()) == {0: 20, 1: 21, 2: 22}
 
 
+def test_undo_refuses_to_reach_across_a_full_replacement(spark, silver):
+    silver.replace(silver_of(spark, [{"amount": 9}]))
+    with pytest.raises(ValueError, match="replaced whole"):
+        recovery.undo_batch(silver, 2)
+    assert amounts(silver.read()) == {0: 9}
+
+
 def test_undo_keeps_what_later_batches_brought(silver):
     undone = recovery.undo_batch(silver, 2)
     assert rows_of(undone) == [(0, "revert", 20, 10, "1.csv"), (2, "delete", 22, None, None)]

@@ -15,7 +15,9 @@ from tillhouse.jobs.medallion import merge_backlog, run_feeds, run_layers
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.jobs.setup import set_up, sync_catalog
 from tillhouse.jobs.status import layer_status, preview
+from tillhouse.model import BATCH
 from tillhouse.session import build_session
+from tillhouse.sources.versions import Commit
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.warehouse import Settings, Warehouse
 
@@ -71,8 +73,11 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--output", help="a new folder in which to store all rows as Parquet")
     add("recode", _recode)
-    for name, command in (("undo", _undo), ("restore", _restore), ("rebuild", _rebuild)):
-        add(name, command).add_argument("batch_no", type=int)
+    add("undo", _undo).add_argument("batch_no", type=int)
+    add("restore", _restore).add_argument("batch_no", type=int)
+    rebuild = add("rebuild", _rebuild)
+    rebuild.add_argument("batch_no", type=int)
+    rebuild.add_argument("--make-current", action="store_true", help="then replace Silver with it")
     return parser
 
 
@@ -147,5 +152,10 @@ def _restore(warehouse: Warehouse, options: Namespace) -> None:
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild Silver up to a batch from Bronze alone, in a new folder."""
     target = warehouse.versioned_table(f"silver/rebuilt_as_of_{options.batch_no}")
-    recovery.rebuild(warehouse.bronze.read(), target, options.batch_no)
+    if target.latest() is None:
+        recovery.rebuild(warehouse.bronze.read(), target, options.batch_no)
     print(f"rebuilt in {target.storage.root}")
+    if options.make_current:
+        with _catalog_kept_current(warehouse):
+            warehouse.silver.replace(target.read(), Commit("rebuild", {BATCH: options.batch_no}))
+            refresh_gold(warehouse)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.maintenance import CLUSTER
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
 from tillhouse.operators.cleanse import silver_candidates
-from tillhouse.operators.merge import last_arrivals
-from tillhouse.operators.schema import union_by_name
+from tillhouse.operators.merge import last_arrivals, upsert
 from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import Commit, Version, VersionedTable
 from tillhouse.streaming.silver import MERGED_THROUGH, merges_by_batch
@@ -57,8 +56,7 @@ def restore(silver: VersionedTable, target: Version) -> Version:
     since = range(target.number + 1, latest.number + 1)
     withdrawn = [*_withdrawn(target), *since, latest.number + 1]
     commit = Commit("restore", {"restored_version": target.number}, {_WITHDRAWN: sorted(withdrawn)})
-    later = (version for version in silver.versions() if version.number in since)
-    if any(version.changed is None and version.operation != CLUSTER for version in later):
+    if _replacements(silver.versions()) & set(since):
         return silver.replace(silver.read(target.number), commit)
     touched = silver.changes(since).select(KEY).distinct()
     return silver.apply(_put_back(touched, read_for_lookup(silver, touched, target.number)), commit)
@@ -70,32 +68,24 @@ def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
     An id whose current row is from that batch goes back to its row before, or is deleted if it had
     none. Returns those ids with the ``action``, the bad amount and what was restored.
     """
-    versions = silver.versions()
     bad = merges_by_batch(silver).get(batch_no)
     if bad is None:
         raise LookupError(f"no kept version merged batch {batch_no}")
-    withdrawn = _withdrawn(versions[-1])
-
-    def changes_in_force(after: int, up_to: int) -> DataFrame:
-        return silver.changes(set(range(after + 1, up_to + 1)) - withdrawn)
+    versions, latest = silver.versions(), silver.latest()
+    withdrawn = _withdrawn(latest)
+    base = _clean_version_before(versions, bad.number, withdrawn)
+    in_force = set(range(base + 1, latest.number + 1)) - withdrawn
+    if _replacements(versions) & in_force:
+        raise ValueError(f"Silver was replaced whole near batch {batch_no}; restore it instead")
 
-    bad_rows = changes_in_force(bad.number - 1, bad.number)
-    corrected_since = changes_in_force(bad.number, versions[-1].number)
+    bad_rows = silver.changes(in_force & {bad.number})
+    corrected_since = silver.changes(n for n in in_force if n > bad.number)
     affected = bad_rows.select(KEY).join(corrected_since, KEY, "left_anti")
+    before = _rows_after(silver, base, {n for n in in_force if n < bad.number}, bad_rows)
 
-    base = _clean_version_before(versions, bad.number, withdrawn)
-    history = [changes_in_force(base, bad.number - 1)]
-    if base >= 0:
-        as_inserted = {CHANGE_TYPE: F.lit(INSERT), VERSION: F.lit(base)}
-        history.append(read_for_lookup(silver, bad_rows, base).withColumns(as_inserted))
-    earlier = last_arrivals(
-        union_by_name(history).join(affected, KEY, "left_semi"), order=[VERSION]
-    )
-    survivors = earlier.where(F.col(CHANGE_TYPE) != DELETE).drop(CHANGE_TYPE, VERSION)
-
-    now_withdrawn = sorted({*withdrawn, bad.number, versions[-1].number + 1})
+    now_withdrawn = sorted({*withdrawn, bad.number, latest.number + 1})
     commit = Commit("undo", {BATCH: batch_no}, {_WITHDRAWN: now_withdrawn})
-    undone = silver.changes([silver.apply(_put_back(affected, survivors), commit).number])
+    undone = silver.changes([silver.apply(_put_back(affected, before), commit).number])
     return undone.join(bad_rows.selectExpr(KEY, "amount AS bad_amount"), KEY).selectExpr(
         KEY,
         f"if({CHANGE_TYPE} = '{DELETE}', 'delete', 'revert') AS action",
@@ -110,15 +100,28 @@ def rebuild(bronze: DataFrame, target: VersionedTable, batch_no: int) -> Version
     if target.latest():
         raise FileExistsError(f"{target.storage.root} already holds a table")
     rows = silver_candidates(bronze.where(F.col(BATCH) <= batch_no), target.clock())
-    return target.replace(
-        rows.drop(BATCH), Commit("rebuild", {BATCH: batch_no}, {MERGED_THROUGH: batch_no})
-    )
+    commit = Commit("rebuild", {BATCH: batch_no}, {MERGED_THROUGH: batch_no})
+    return target.replace(rows.drop(BATCH), commit)
 
 
 def _withdrawn(version: Version) -> set[int]:
     return set(version.progress.get(_WITHDRAWN, ()))
 
 
+def _replacements(versions: list[Version]) -> set[int]:
+    """The versions that changed rows without leaving a change set."""
+    return {v.number for v in versions if v.changed is None and v.operation != CLUSTER}
+
+
+def _rows_after(silver: VersionedTable, base: int, applied: set[int], ids: DataFrame) -> DataFrame:
+    """Version ``base`` with only the ``applied`` versions' changes on top, at least for ``ids``."""
+    rows = read_for_lookup(silver, ids, base) if base >= 0 else silver.read().limit(0)
+    if not applied:
+        return rows
+    changed = upsert(rows, last_arrivals(silver.changes(applied), order=[VERSION]), evolve=True)
+    return changed.where(~F.col(CHANGE_TYPE).eqNullSafe(DELETE)).drop(CHANGE_TYPE, VERSION)
+
+
 def _clean_version_before(versions: list[Version], number: int, withdrawn: set[int]) -> int:
     """The last version before ``number`` that holds nothing withdrawn since.
 

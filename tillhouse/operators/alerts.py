@@ -105,9 +105,9 @@ def alerts_per_threshold(silver: DataFrame, highest: int = 50) -> DataFrame:
         .groupBy(exceeded)
         .agg(F.count("*").alias("users"))
     )
-    every_threshold = silver.sparkSession.range(1, highest + 1, 1, 1).selectExpr(
-        "int(id) AS threshold"
-    )
+    numbers = silver.sparkSession.range(1, highest + 1, numPartitions=1)
+    every_threshold = numbers.selectExpr("int(id) AS threshold")
+    # At most three rows per threshold reach this window.
     from_above = Window.orderBy(F.desc("threshold"))
     everything = from_above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     alerts = or_zero(F.sum("rows").over(from_above))

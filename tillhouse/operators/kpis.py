@@ -76,7 +76,7 @@ def kpis_per_customer(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHO
 def tally_moves(
     changes: DataFrame, group: str, threshold: Decimal = HIGH_VALUE_THRESHOLD
 ) -> DataFrame:
-    """Tallies that add each ``new_amount`` to its group and take each ``old_amount`` from its.
+    """Tallies that add each ``new_amount`` to a group and take each ``old_amount`` from one.
 
     The groups are in the columns ``new_<group>`` and ``old_<group>``.
     """

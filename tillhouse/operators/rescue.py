@@ -36,16 +36,13 @@ def type_and_rescue(
         for name, value in typed.items()
     } | _as_members(evidence)
 
-    cases = {f"coalesce({', '.join([*misfits.values(), 'NULL'])}) IS NOT NULL": misfits}
+    has_misfit = " OR ".join(f"{text} IS NOT NULL" for text in misfits.values()) or "false"
+    rescued = f"CASE WHEN {has_misfit} THEN {json_object(misfits)} END"
     if key:
-        cases = {f"{typed[key]} IS NULL": _as_members([*schema.names, *evidence]), **cases}
-    rescued = " ".join(
-        f"WHEN {case} THEN {json_object(members)}" for case, members in cases.items()
-    )
-    result = with_expressions(
-        with_expressions(records, parsed), {**typed, RESCUED: f"CASE {rescued} END"}
-    )
-    return result.drop(*parsed, *evidence)
+        whole_record = json_object(_as_members([*schema.names, *evidence]))
+        rescued = f"if({typed[key]} IS NULL, {whole_record}, {rescued})"
+    side_by_side = with_expressions(records, parsed)
+    return with_expressions(side_by_side, {**typed, RESCUED: rescued}).drop(*parsed, *evidence)
 
 
 def _as_members(columns: Sequence[str]) -> dict[str, str]:

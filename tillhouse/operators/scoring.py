@@ -12,6 +12,8 @@ The overall score is their Euclidean length. Values are compared on an ``asinh``
 logarithmic but takes zero and refunds. Spreads come from quartiles, which outliers cannot widen.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,102 @@ _MIN_PRODUCT_ROWS = 8
 _PRIOR_ROWS = 5
 
 
-def _quartiles(name: str) -> Column:
-    return F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
+@dataclass(frozen=True)
+class Norms:
+    """What is usual. ``quartiles`` are per feature; ``products`` has each one's rows and sizes."""
+
+    quartiles: dict[str, list[float]]
+    rows_per_hour: list[int]
+    products: DataFrame
+    rows_per_product: float
+
+
+def learn_norms(silver: DataFrame) -> Norms:
+    """Learn the norms in one scan.
+
+    Features are counted in steps of 0.01, which leaves a few thousand distinct values at most. So
+    quartiles need no sketch, and come out the same however the table is partitioned.
+    """
+    observations = _features(silver).selectExpr(
+        """stack(4, 'size', product_id, size, 'units', NULL, units, 'delay', NULL, delay,
+                 'hour', NULL, double(hour)) AS (feature, product_id, value)"""
+    )
+    steps = observations.where("value IS NOT NULL").withColumn("value", F.round("value", 2))
+    counts = materialize(steps.groupBy("feature", "product_id", "value").count(), "feature-counts")
+
+    quartiles = F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+    hours = dict(counts.where("feature = 'hour'").select("value", "count").collect())
+    products = (
+        counts.where("product_id IS NOT NULL")
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("product_rows"), quartiles.alias("product_size"))
+    )
+    return Norms(
+        quartiles=dict(counts.groupBy("feature").agg(quartiles).collect()),
+        rows_per_hour=[hours.get(hour, 1) for hour in range(24)],
+        products=products,
+        rows_per_product=products.agg(F.avg("product_rows")).first()[0] or 1.0,
+    )
+
+
+def anomaly_scores(
+    silver: DataFrame, norms: Norms | None = None, unusual_above: float = 5.0
+) -> DataFrame:
+    """Every transaction with its score, the five parts of it, and the part that weighs most.
+
+    Without ``norms``, they are learned from ``silver`` itself.
+    """
+    norms = norms or learn_norms(silver)
+    history = {
+        "customer_rows": (F.sum, F.lit(1)),
+        "customer_sum": (F.sum, F.col("size")),
+        "customer_squares": (F.sum, F.col("size") ** 2),
+    }
+    with_history = with_group_totals(_features(silver), ["user_id"], KEY, history)
+    profiled = look_up(with_history, norms.products, "product_id", KEY)
+
+    parts = _aspect_scores(norms)
+    part_columns = (or_zero(part).alias(f"{name}_score") for name, part in parts.items())
+    length = f"sqrt({' + '.join(f'pow({name}_score, 2)' for name in parts)})"
+    ranked = ", ".join(f"struct({name}_score AS score, '{name}' AS aspect)" for name in parts)
+    return profiled.select(KEY, "user_id", "amount", *part_columns).selectExpr(
+        "*",
+        f"{length} AS anomaly_score",
+        f"greatest({ranked}).aspect AS main_reason",
+        f"{length} > {unusual_above} AS is_unusual",
+    )
+
+
+def _features(silver: DataFrame) -> DataFrame:
+    return silver.selectExpr(
+        KEY,
+        "user_id",
+        "product_id",
+        "amount",
+        "asinh(amount) AS size",
+        "asinh(quantity) AS units",
+        "asinh((unix_seconds(ingestion_time) - unix_seconds(transaction_time)) / 3600) AS delay",
+        f"{utc_hour('transaction_time')} AS hour",
+    )
+
+
+def _aspect_scores(norms: Norms) -> dict[str, Column]:
+    usual_size, usual_units, usual_delay = (
+        F.lit(norms.quartiles.get(name)).cast("array<double>") for name in (
+            "size", "units", "delay"
+        )
+    )
+    is_established = F.col("product_rows") >= _MIN_PRODUCT_ROWS
+    expected_size = F.when(is_established, F.col("product_size")).otherwise(usual_size)
+    times_sold = F.when(F.col("product_id").isNotNull(), F.coalesce("product_rows", F.lit(1)))
+    quiet_hour = _rarity(F.get(F.lit(norms.rows_per_hour), "hour"), sum(norms.rows_per_hour) / 24)
+    return {
+        "amount": _deviation("size", expected_size),
+        "quantity": _deviation("units", usual_units),
+        "product": _rarity(times_sold, norms.rows_per_product),
+        "time": F.greatest(quiet_hour, _deviation("delay", usual_delay)),
+        "customer": _customer_deviation(usual_size),
+    }
 
 
 def _spread(quartiles: Column) -> Column:
@@ -57,64 +153,3 @@ def _customer_deviation(everyone: Column) -> Column:
     mean = (F.col("customer_sum") - size + _PRIOR_ROWS * everyone[1]) / rows
     variance = (F.col("customer_squares") - size**2 + _PRIOR_ROWS * prior_squares) / rows - mean**2
     return F.abs(size - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
-
-
-def anomaly_scores(silver: DataFrame, unusual_above: float = 5.0) -> DataFrame:
-    """Every transaction with its score, the five parts of it, and the part that weighs most."""
-    delay_hours = (F.unix_seconds("ingestion_time") - F.unix_seconds("transaction_time")) / 3600
-    features = silver.select(
-        KEY,
-        "user_id",
-        "product_id",
-        "amount",
-        F.asinh("amount").alias("size"),
-        F.asinh("quantity").alias("units"),
-        F.asinh(delay_hours).alias("delay"),
-        F.expr(utc_hour("transaction_time")).alias("hour"),
-    )
-    overall = features.agg(*(_quartiles(name) for name in ("size", "units", "delay"))).first()
-    usual_size, usual_units, usual_delay = (F.lit(found).cast("array<double>") for found in overall)
-    hours = dict(features.where("hour IS NOT NULL").groupBy("hour").count().collect())
-    hour_rows = F.get(F.lit([hours.get(hour, 1) for hour in range(24)]), "hour")
-
-    products = materialize(
-        features.where("product_id IS NOT NULL")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("product_rows"), _quartiles("size").alias("product_size")),
-        "product-profiles",
-    )
-    (usual_product_rows,) = products.agg(or_zero(F.avg("product_rows"))).first()
-    history = {
-        "customer_rows": (F.sum, F.lit(1)),
-        "customer_sum": (F.sum, F.col("size")),
-        "customer_squares": (F.sum, F.col("size") ** 2),
-    }
-    profiled = look_up(
-        with_group_totals(features, ["user_id"], KEY, history), products, "product_id", KEY
-    )
-
-    is_established = F.col("product_rows") >= _MIN_PRODUCT_ROWS
-    parts = {
-        "amount": _deviation(
-            "size", F.when(is_established, F.col("product_size")).otherwise(usual_size)
-        ),
-        "quantity": _deviation("units", usual_units),
-        "product": _rarity(F.col("product_rows"), usual_product_rows),
-        "time": F.greatest(
-            _rarity(hour_rows, sum(hours.values()) / 24), _deviation("delay", usual_delay)
-        ),
-        "customer": _customer_deviation(usual_size),
-    }
-    scored = profiled.select(
-        KEY, "user_id", "amount", *(
-            or_zero(part).alias(f"{name}_score") for name, part in parts.items()
-        )
-    )
-    length = " + ".join(f"pow({name}_score, 2)" for name in parts)
-    weightiest = ", ".join(f"struct({name}_score AS score, '{name}' AS aspect)" for name in parts)
-    return scored.selectExpr(
-        "*",
-        f"sqrt({length}) AS anomaly_score",
-        f"greatest({weightiest}).aspect AS main_reason",
-        f"sqrt({length}) > {unusual_above} AS is_unusual",
-    )

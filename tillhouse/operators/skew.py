@@ -11,6 +11,7 @@ Aggregate = Callable[[Column | str], Column]
 MAX_BROADCAST_ROWS = 4_000_000
 
 _SALT = "skew_salt"
+_MIN_SALTS = 32
 
 
 def broadcast_if_small(
@@ -22,8 +23,8 @@ def broadcast_if_small(
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     # A hash, unlike a random number, sends a row the same way when a lost task is run again.
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), 4 * salts))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), max(_MIN_SALTS, partitions)))
 
 
 def with_group_totals(
@@ -50,7 +51,7 @@ def with_group_totals(
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, limit: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Left-join ``rows`` to a stored ``table`` that has one row per ``key``.
+    """Left-join ``rows`` to a ``table`` that has one row per ``key`` and is cheap to count.
 
     A table of up to ``limit`` rows is broadcast. A larger one is joined on a salted key, each of
     its rows being copied only to the salts that ask for it.

@@ -45,15 +45,19 @@ def _summary(i: int, field: StructField, exact: bool) -> str:
     def as_text(value: str) -> str:
         return utc_text(value) if isinstance(field.dataType, TimestampType) else f"string({value})"
 
-    is_text = isinstance(field.dataType, StringType)
+    distinct = "NULL" if exact else f"hll_sketch_estimate(sketch_{i})"
+    least, greatest = as_text(f"min_{i}"), as_text(f"max_{i}")
+    mean_length = longest = "NULL"
+    if isinstance(field.dataType, StringType):
+        mean_length, longest = f"try_divide(length_{i}, values_{i})", f"longest_{i}"
     return f"""struct(
         {literal(field.name)} AS column_name,
         all_rows - values_{i} AS null_count,
-        bigint({"NULL" if exact else f"hll_sketch_estimate(sketch_{i})"}) AS distinct_count,
-        {as_text(f"min_{i}")} AS min_value,
-        {as_text(f"max_{i}")} AS max_value,
-        double({f"try_divide(length_{i}, values_{i})" if is_text else "NULL"}) AS avg_length,
-        int({f"longest_{i}" if is_text else "NULL"}) AS max_length)"""
+        bigint({distinct}) AS distinct_count,
+        {least} AS min_value,
+        {greatest} AS max_value,
+        double({mean_length}) AS avg_length,
+        int({longest}) AS max_length)"""
 
 
 def _distinct_counts(rows: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class BatchTable:
 
     def last_note(self) -> Note:
         """What was noted with the newest batch, its number included; empty without one."""
-        folders = list(self.locations().values())
+        folders = self.folders()
         return self.storage.read_note(folders[-1]) if folders else {}
 
     def schema(self) -> StructType:
@@ -64,9 +64,13 @@ class BatchTable:
         known = StructType.fromJson(note["schema"]) if note else self._initial_schema
         return _batch_last(known)
 
+    def folders(self) -> list[str]:
+        """The folders that a batch reader opens."""
+        return list(self.locations().values())
+
     def footprint(self) -> Footprint:
-        """The files that a batch reader opens."""
-        return sum(map(self.storage.footprint, self.locations().values()), Footprint())
+        """The files in ``folders``."""
+        return sum(map(self.storage.footprint, self.folders()), Footprint())
 
     def read(self) -> DataFrame:
         """All rows. Batches read null in columns they lack; an absent table is just empty."""

@@ -4,7 +4,8 @@ The folders are the truth; entries are external and are brought up to date after
 Registering again changes nothing, and no statement here deletes data.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,10 +19,6 @@ from tillhouse.storage import Storage
 _ROOT_PROPERTY = "tillhouse.root"
 
 
-def _column_list(fields: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
-
-
 class Database:
     """A catalog database whose entries point at the warehouse's tables."""
 
@@ -48,36 +45,29 @@ class Database:
     def register_batches(self, name: str, table: BatchTable, moved: Sequence[int] = ()) -> None:
         """Register one partition per batch, repointing those that compaction has ``moved``."""
         entry = self._ensure_table(name, table.storage, table.schema(), [BATCH])
-        folders = {n: table.storage.qualified(folder) for n, folder in table.locations().items()}
-        self._add_partitions(entry, {f"{BATCH}={n}": folder for n, folder in folders.items()})
-        for number in moved:
-            self.spark.sql(
-                f"ALTER TABLE {entry} PARTITION ({BATCH}={number}) "
-                f"SET LOCATION {literal(folders[number])}"
-            )
+        folders = {f"{BATCH}={number}": folder for number, folder in table.locations().items()}
+        self._add_partitions(entry, table.storage, folders)
+        for path in (f"{BATCH}={number}" for number in moved):
+            location = _location(table.storage, folders[path])
+            self.spark.sql(f"ALTER TABLE {entry} {_partition(path)} SET {location}")
 
     def register_snapshot(self, name: str, table: VersionedTable) -> None:
         """Register a table that is only ever replaced whole, at its current snapshot."""
         entry = self._ensure_table(name, table.storage, table.schema())
-        for folder in table.parts().values():
-            location = literal(table.storage.qualified(folder))
-            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {location}")
+        for folder in table.folders():
+            self.spark.sql(f"ALTER TABLE {entry} SET {_location(table.storage, folder)}")
 
     def register_current_rows(self, name: str, table: VersionedTable) -> None:
         """Register a keyed table: its folders as ``<name>_parts``, its current rows as ``name``."""
         stored = StructType(table.schema().fields + LAYOUT_SCHEMA.fields)
         entry = self._ensure_table(f"{name}_parts", table.storage, stored, [STORED_AS, VERSION])
         parts = table.parts()
-        folders = {
-            f"{STORED_AS}={kind}/{VERSION}={number}": table.storage.qualified(folder)
-            for (kind, number), folder in parts.items()
-        }
-        stale = self._add_partitions(entry, folders) - set(folders)
+        folders = {f"{STORED_AS}={kind}/{VERSION}={n}": parts[kind, n] for kind, n in parts}
+        stale = self._add_partitions(entry, table.storage, folders) - set(folders)
         # Naming its parts lets the view switch from one version to the next in a single step.
-        is_part = " OR ".join(f"{STORED_AS} = '{kind}' AND {VERSION} = {n}" for kind, n in parts)
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {self.qualified(name)} AS
-            WITH parts AS (SELECT * FROM {entry} WHERE {is_part or "false"})
+            WITH parts AS (SELECT * FROM {entry} WHERE {_is_one_of(parts)})
             SELECT {", ".join(map(quoted, table.schema().names))}
             FROM parts AS stored LEFT ANTI JOIN parts AS later
               ON stored.{table.key} <=> later.{table.key} AND stored.{VERSION} < later.{VERSION}
@@ -98,11 +88,13 @@ class Database:
         """Create the entry, or add the columns it lacks, and return its identifier."""
         entry, root = self.qualified(name), storage.qualified(storage.root)
         if not self.spark.catalog.tableExists(entry):
-            storage.make_folder(f"{root}/empty")
+            # The data is attached afterwards, as partitions or as a new location.
+            placeholder = f"{root}/empty"
+            storage.make_folder(placeholder)
             partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {entry} ({_column_list(schema)}) USING parquet "
-                f"{partitioning} LOCATION {literal(f'{root}/empty')} "
+                f"{partitioning} {_location(storage, placeholder)} "
                 f"TBLPROPERTIES ('{_ROOT_PROPERTY}' = {literal(root)})"
             )
             return entry
@@ -116,11 +108,11 @@ class Database:
             self.spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({_column_list(added)})")
         return entry
 
-    def _add_partitions(self, entry: str, folders: Mapping[str, str]) -> set[str]:
+    def _add_partitions(self, entry: str, storage: Storage, folders: Mapping[str, str]) -> set[str]:
         """Add the partitions that are missing, and return those that were there before."""
         present = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
         missing = [
-            f"{_partition(path)} LOCATION {literal(folder)}"
+            f"{_partition(path)} {_location(storage, folder)}"
             for path, folder in folders.items()
             if path not in present
         ]
@@ -133,3 +125,19 @@ def _partition(path: str) -> str:
     """``a=1/b=x`` as ``PARTITION (a='1', b='x')``."""
     pairs = (part.split("=") for part in path.split("/"))
     return f"PARTITION ({', '.join(f'{column}={literal(value)}' for column, value in pairs)})"
+
+
+def _location(storage: Storage, folder: str) -> str:
+    return f"LOCATION {literal(storage.qualified(folder))}"
+
+
+def _column_list(fields: StructType) -> str:
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
+def _is_one_of(parts: Iterable[tuple[str, int]]) -> str:
+    cases = (
+        f"{STORED_AS} = '{kind}' AND {VERSION} IN ({', '.join(str(n) for _, n in of_kind)})"
+        for kind, of_kind in groupby(parts, key=lambda part: part[0])
+    )
+    return " OR ".join(cases) or "false"

@@ -1,5 +1,7 @@
 """Reading only as much of a large stored table as an increment can match."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
 from tillhouse.model import KEY
@@ -16,6 +18,6 @@ def read_for_lookup(
 ) -> DataFrame:
     """Rows of ``table``, or of one ``version`` of it, that include every id in ``increment``."""
     rows = table.read() if version is None else table.read(version)
-    if table.footprint().size_bytes <= NARROW_ABOVE_BYTES:
-        return rows
-    return KeyRanges(increment, KEY).narrow(rows)
+    sizes = (table.storage.footprint(folder).size_bytes for folder in table.folders())
+    is_large = any(so_far > NARROW_ABOVE_BYTES for so_far in accumulate(sizes))
+    return KeyRanges(increment, KEY).narrow(rows) if is_large else rows

@@ -135,9 +135,13 @@ class VersionedTable:
         parts += [(CHANGES, n) for n in change_sets if not snapshots or n > snapshots[-1]]
         return {part: self._folder(*part) for part in parts}
 
+    def folders(self) -> list[str]:
+        """The folders that a reader of the current version opens, the snapshot first."""
+        return list(self.parts().values())
+
     def footprint(self) -> Footprint:
-        """The files that a reader of the current version opens."""
-        return sum(map(self.storage.footprint, self.parts().values()), Footprint())
+        """The files in ``folders``."""
+        return sum(map(self.storage.footprint, self.folders()), Footprint())
 
     def change_share(self) -> float:
         """How much of the current version, by size, lies in change sets."""

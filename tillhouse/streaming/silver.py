@@ -69,7 +69,7 @@ def merge_batches(
         return []
 
     # A single batch is grouped by id alone, so that the join below reuses the same shuffle.
-    incoming = silver_candidates(bronze, silver.clock(), len(commits) > 1, evolve)
+    incoming = silver_candidates(bronze, silver.clock(), per_batch=len(commits) > 1, evolve=evolve)
     changes = label_changes(incoming, read_for_lookup(silver, bronze).select(KEY), step=BATCH)
     versions = silver.apply_in_steps(changes, BATCH, commits)
     for version in versions:
