@@ -1,0 +1,67 @@
+"""Gold and the alert of a large Silver follow its change sets, and equal a full recomputation."""
+
+from datetime import timedelta
+from decimal import Decimal
+
+import pytest
+
+from tests.builders import NOW, bronze_of, reopened, rows_of, silver_of
+from tillhouse.jobs import recovery
+from tillhouse.jobs.gold import refresh_gold
+from tillhouse.jobs.maintenance import cluster_by_key, purge_versions
+from tillhouse.operators.alerts import high_value_rows, high_value_warning
+from tillhouse.operators.kpis import gold_kpis
+from tillhouse.sources import lookup
+from tillhouse.streaming.silver import merge_batches
+
+MOVED, COMPUTED = ["move", "move"], ["compute", "compute"]
+
+
+@pytest.fixture
+def large(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(lookup, "NARROW_ABOVE_BYTES", 0)
+    rows = [{"amount": 2000 - n // 2, "processed_flag": 1 + (n == 0)} for n in range(1200)]
+    warehouse.silver.replace(silver_of(spark, rows))
+    assert refreshed(warehouse) == COMPUTED
+    return reopened(warehouse, NOW + timedelta(days=1))
+
+
+def refreshed(warehouse) -> list[str]:
+    """Refresh, compare with a full recomputation, and say how each digest was made."""
+    assert refresh_gold(warehouse)
+    silver, threshold = warehouse.silver.read(), warehouse.settings.threshold
+    assert rows_of(warehouse.gold.read()) == rows_of(gold_kpis(silver, threshold))
+
+    expected = high_value_warning(high_value_rows(silver, threshold), threshold)
+    raised = warehouse.spark.read.schema(expected.schema).json(warehouse.path("gold/alerts"))
+    assert [rows_of(raised, "entry_no", *expected.columns)[-1][1:]] == rows_of(expected)
+    digests = map(warehouse.versioned_table, ("gold/tallies", "gold/largest_anomalies"))
+    return [digest.latest().operation for digest in digests]
+
+
+def test_merges_clustering_and_recoveries_move_the_digests(spark, large):
+    corrections = [(1, 0, 5), (1, 5000, 3000), (1, 5001, 20), (2, 5000, 2500), (2, 1199, 9000)]
+    merge_batches(bronze_of(spark, *corrections), large.silver)
+    assert refreshed(large) == MOVED
+
+    cluster_by_key(large.silver, 1 << 20)
+    recovery.restore(large.silver, large.silver.versions()[0])
+    assert refreshed(large) == MOVED
+    assert rows_of(large.gold.read(), "latest_data_freshness") == [(NOW,), (NOW,)]
+
+
+def test_a_list_worn_down_by_corrections_is_ranked_afresh(spark, large):
+    merge_batches(bronze_of(spark, *((1, n, 20) for n in range(950))), large.silver)
+    assert refreshed(large) == ["move", "compute"]
+
+
+def test_silver_is_scanned_again_when_change_sets_do_not_tell_enough(spark, large):
+    higher = reopened(large, threshold=Decimal(1500))
+    assert refreshed(higher) == COMPUTED
+
+    merge_batches(bronze_of(spark, (1, 0, 5)), higher.silver)
+    purge_versions(higher.silver, NOW + timedelta(days=9), timedelta(days=7))
+    assert refreshed(higher) == COMPUTED
+
+    higher.silver.replace(silver_of(spark, [{"amount": 1600}]))
+    assert refreshed(higher) == COMPUTED

@@ -1,0 +1,111 @@
+"""Two small digests of Silver from which Gold and the alert follow.
+
+Scanning a large Silver on every run would cost far more than merging the increment did. So its
+digests are stored, and each run moves them by Silver's change sets. Silver is scanned only the
+first time, after the threshold has changed, or when the change sets are no longer at hand.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.measures import added_tallies, kpi_tallies
+from tillhouse.model import CHANGE_TYPE, DELETE, INSERT, KEY, VERSION
+from tillhouse.operators.alerts import LISTED_ANOMALIES, high_value_rows, largest_rows
+from tillhouse.operators.merge import last_arrivals
+from tillhouse.operators.schema import union_by_name
+from tillhouse.sources.lookup import read_for_lookup
+from tillhouse.sources.versions import Commit, VersionedTable
+from tillhouse.storage import Note
+from tillhouse.warehouse import Warehouse
+
+# Tallying per merge time lets freshness fall back when the newest rows are taken out again.
+_TALLY_GROUP = ("processed_flag", "processed_time")
+
+# Corrections wear the stored list down; this many leaves room before Silver must be scanned again.
+_KEPT_ANOMALIES = 10 * LISTED_ANOMALIES
+
+
+class _Difference(NamedTuple):
+    """The rows that Silver has gained and lost since a version. A corrected row is in both."""
+
+    gained: DataFrame
+    lost: DataFrame
+
+
+def basis_of(warehouse: Warehouse) -> Note:
+    """Everything that Gold, the alert and the digests depend on."""
+    latest = warehouse.silver.latest()
+    return {
+        "silver_version": latest.number if latest else None,
+        "threshold": str(warehouse.settings.threshold),
+    }
+
+
+def current_tallies(warehouse: Warehouse) -> DataFrame:
+    """The exact KPI tallies of current Silver, per flag and merge time."""
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_TALLY_GROUP).agg(*kpi_tallies(warehouse.settings.threshold))
+
+    def move(stored: DataFrame, difference: _Difference) -> DataFrame:
+        taken_back = tally(difference.lost).selectExpr(
+            *_TALLY_GROUP, "-records AS records", "-value AS value", "-high_values AS high_values"
+        )
+        parts = union_by_name([stored, tally(difference.gained), taken_back])
+        return parts.groupBy(*_TALLY_GROUP).agg(*added_tallies()).where("records > 0")
+
+    return _brought_up_to_date(warehouse, "gold/tallies", tally, move)
+
+
+def largest_anomalies(warehouse: Warehouse) -> DataFrame:
+    """The largest high-value rows of current Silver: all that a warning lists, and maybe more."""
+
+    def rank(rows: DataFrame, how_many: int = _KEPT_ANOMALIES) -> DataFrame:
+        return largest_rows(high_value_rows(rows, warehouse.settings.threshold), how_many)
+
+    def move(stored: DataFrame, difference: _Difference) -> DataFrame | None:
+        # The stored rows that are left outrank every unlisted row, so that many places are certain.
+        left = stored.join(difference.lost, KEY, "left_anti")
+        certain = left.count()
+        if certain < LISTED_ANOMALIES:
+            return None
+        return rank(left.unionByName(difference.gained.select(*left.columns)), certain)
+
+    return _brought_up_to_date(warehouse, "gold/largest_anomalies", rank, move)
+
+
+def _brought_up_to_date(
+    warehouse: Warehouse,
+    name: str,
+    compute: Callable[[DataFrame], DataFrame],
+    move: Callable[[DataFrame, _Difference], DataFrame | None],
+) -> DataFrame:
+    table, basis = warehouse.versioned_table(name), basis_of(warehouse)
+    stored_basis = table.progress()
+    if stored_basis == basis:
+        return table.read()
+
+    difference = None
+    if stored_basis.get("threshold") == basis["threshold"]:
+        difference = _difference_since(warehouse.silver, stored_basis["silver_version"])
+    moved = move(table.read(), difference) if difference else None
+    if moved is None:
+        table.replace(compute(warehouse.silver.read()), Commit("compute", progress=basis))
+    else:
+        table.replace(moved, Commit("move", progress=basis))
+    return table.read()
+
+
+def _difference_since(silver: VersionedTable, version: int) -> _Difference | None:
+    changes = silver.changes_since(version)
+    if changes is None:
+        return None
+    needed = changes.select(
+        KEY, "user_id", "amount", "payment", *_TALLY_GROUP, CHANGE_TYPE, VERSION
+    )
+    gained = last_arrivals(needed, order=[VERSION]).where(f"{CHANGE_TYPE} != '{DELETE}'")
+    replacing = changes.where(f"{CHANGE_TYPE} != '{INSERT}'")
+    lost = read_for_lookup(silver, replacing, version).join(replacing, KEY, "left_semi")
+    return _Difference(gained, lost)

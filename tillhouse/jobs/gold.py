@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tillhouse import events
+from tillhouse.jobs import digests
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, MONEY_TOTAL, UPDATE, layout
 from tillhouse.operators import kpis
 from tillhouse.operators.alerts import high_value_rows, high_value_warning
 from tillhouse.operators.sketches import batch_sketches
+from tillhouse.sources.lookup import is_large
 from tillhouse.sources.versions import Commit
 from tillhouse.storage import Note
 from tillhouse.warehouse import Warehouse
@@ -19,28 +21,36 @@ _DAILY_SCHEMA = layout(event_day=DateType(), row_count=LongType(), total_amount=
 
 
 def refresh_gold(warehouse: Warehouse) -> bool:
-    """Recompute Gold and raise the alert, unless Gold already reflects Silver; say if it did.
+    """Replace Gold and raise the alert, unless Gold already reflects Silver; say if it did.
 
-    Gold is recomputed, not streamed, so that a corrected transaction counts once. An empty or
-    missing Silver gives an empty Gold, never a stale one.
+    Every transaction counts once, at its current amount. A small Silver is simply scanned, and a
+    large one is followed through its ``digests``. An empty or missing Silver gives an empty Gold,
+    never a stale one.
     """
-    latest, threshold = warehouse.silver.latest(), warehouse.settings.threshold
-    basis = {"silver_version": latest.number if latest else None, "threshold": str(threshold)}
-    silver, gold = warehouse.silver.read(), warehouse.gold
-    is_stale = gold.progress().get("basis") != basis
+    basis = digests.basis_of(warehouse)
+    is_stale = warehouse.gold.progress() != basis
     if is_stale:
-        gold.replace(
-            kpis.gold_kpis(silver, threshold), Commit("refresh", progress={"basis": basis})
-        )
+        warehouse.gold.replace(_current_gold(warehouse), Commit("refresh", progress=basis))
         events.emit("gold_refreshed", environment=warehouse.settings.environment, **basis)
     # The alert keeps its own record, so a failure between the two neither loses nor repeats it.
     if warehouse.alerts.last_note() != basis:
-        counts = gold.read().select("anomalous_high_value_count")
-        warning = high_value_warning(high_value_rows(silver, threshold), threshold, counts)
-        _raise(warehouse, warning, basis)
+        _raise(warehouse, _current_warning(warehouse), basis)
     return is_stale
 
 
+def _current_gold(warehouse: Warehouse) -> DataFrame:
+    if is_large(warehouse.silver):
+        return kpis.gold_from_tallies(digests.current_tallies(warehouse))
+    return kpis.gold_kpis(warehouse.silver.read(), warehouse.settings.threshold)
+
+
+def _current_warning(warehouse: Warehouse) -> DataFrame:
+    silver, threshold = warehouse.silver, warehouse.settings.threshold
+    rows = digests.largest_anomalies(warehouse) if is_large(silver) else silver.read()
+    counts = warehouse.gold.read().select("anomalous_high_value_count")
+    return high_value_warning(high_value_rows(rows, threshold), threshold, counts)
+
+
 def report_anomalies(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Store every high-value row of ``silver`` in ``gold/anomalies`` and raise one warning.
 

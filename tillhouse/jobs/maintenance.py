@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from tillhouse import events
 from tillhouse.jobs.setup import SILVER_TABLE, database_of, set_up, sync_catalog
 from tillhouse.operators.statistics import column_statistics
-from tillhouse.sources.versions import Commit, VersionedTable
+from tillhouse.sources.versions import CLUSTER, Commit, VersionedTable
 from tillhouse.storage import Storage
 from tillhouse.streaming.silver import MERGED_THROUGH
 from tillhouse.warehouse import Warehouse
 
-CLUSTER = "cluster"
-
 
 @dataclass(frozen=True)
 class Reclaimed:

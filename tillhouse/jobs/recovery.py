@@ -7,7 +7,6 @@ batches it takes out stay out: the merge's progress is not rewound.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.maintenance import CLUSTER
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
 from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import last_arrivals, upsert
@@ -56,9 +55,10 @@ def restore(silver: VersionedTable, target: Version) -> Version:
     since = range(target.number + 1, latest.number + 1)
     withdrawn = [*_withdrawn(target), *since, latest.number + 1]
     commit = Commit("restore", {"restored_version": target.number}, {_WITHDRAWN: sorted(withdrawn)})
-    if _replacements(silver.versions()) & set(since):
+    changes = silver.changes_since(target.number)
+    if changes is None:
         return silver.replace(silver.read(target.number), commit)
-    touched = silver.changes(since).select(KEY).distinct()
+    touched = changes.select(KEY).distinct()
     return silver.apply(_put_back(touched, read_for_lookup(silver, touched, target.number)), commit)
 
 
@@ -75,7 +75,7 @@ def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
     withdrawn = _withdrawn(latest)
     base = _clean_version_before(versions, bad.number, withdrawn)
     in_force = set(range(base + 1, latest.number + 1)) - withdrawn
-    if _replacements(versions) & in_force:
+    if any(version.is_replacement for version in versions if version.number in in_force):
         raise ValueError(f"Silver was replaced whole near batch {batch_no}; restore it instead")
 
     bad_rows = silver.changes(in_force & {bad.number})
@@ -108,11 +108,6 @@ def _withdrawn(version: Version) -> set[int]:
     return set(version.progress.get(_WITHDRAWN, ()))
 
 
-def _replacements(versions: list[Version]) -> set[int]:
-    """The versions that changed rows without leaving a change set."""
-    return {v.number for v in versions if v.changed is None and v.operation != CLUSTER}
-
-
 def _rows_after(silver: VersionedTable, base: int, applied: set[int], ids: DataFrame) -> DataFrame:
     """Version ``base`` with only the ``applied`` versions' changes on top, at least for ``ids``."""
     rows = read_for_lookup(silver, ids, base) if base >= 0 else silver.read().limit(0)

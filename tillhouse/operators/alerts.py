@@ -11,6 +11,9 @@ from tillhouse.model import BATCH, HIGH_VALUE_THRESHOLD, KEY, MONEY, MONEY_TOTAL
 from tillhouse.operators.changes import change_feed
 from tillhouse.operators.schema import union_by_name
 
+# How many transactions a warning names.
+LISTED_ANOMALIES = 100
+
 
 def high_value_rows(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every transaction whose amount is strictly above ``threshold``."""
@@ -19,18 +22,23 @@ def high_value_rows(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD
     )
 
 
+def largest_rows(rows: DataFrame, how_many: int) -> DataFrame:
+    """The rows with the greatest amounts; of equal ones, those with the lowest ids."""
+    return rows.orderBy(F.desc("amount"), KEY).limit(how_many)
+
+
 def high_value_warning(
     anomalies: DataFrame,
     threshold: Decimal = HIGH_VALUE_THRESHOLD,
     counts: DataFrame | None = None,
-    listed: int = 100,
+    listed: int = LISTED_ANOMALIES,
 ) -> DataFrame:
     """One row that counts all ``anomalies`` and names the ``listed`` largest; none without any.
 
     If they have been counted already, ``counts`` is one column that adds up to their number.
     """
     rank = F.expr(f"struct(-amount, {KEY}) AS rank")
-    largest = anomalies.orderBy(F.desc("amount"), KEY).limit(listed).select(rank)
+    largest = largest_rows(anomalies, listed).select(rank)
     counted = (anomalies.groupBy().count() if counts is None else counts).toDF("anomaly_count")
     ids = F.sort_array(F.collect_list("rank"))[KEY].cast("array<string>")
     return (

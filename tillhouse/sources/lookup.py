@@ -13,11 +13,15 @@ from tillhouse.sources.versions import VersionedTable
 NARROW_ABOVE_BYTES = 1 << 30
 
 
+def is_large(table: BatchTable | VersionedTable) -> bool:
+    """Whether it pays to take extra steps in order not to read all of ``table``."""
+    sizes = (table.storage.footprint(folder).size_bytes for folder in table.folders())
+    return any(so_far > NARROW_ABOVE_BYTES for so_far in accumulate(sizes))
+
+
 def read_for_lookup(
     table: BatchTable | VersionedTable, increment: DataFrame, version: int | None = None
 ) -> DataFrame:
     """Rows of ``table``, or of one ``version`` of it, that include every id in ``increment``."""
     rows = table.read() if version is None else table.read(version)
-    sizes = (table.storage.footprint(folder).size_bytes for folder in table.folders())
-    is_large = any(so_far > NARROW_ABOVE_BYTES for so_far in accumulate(sizes))
-    return KeyRanges(increment, KEY).narrow(rows) if is_large else rows
+    return KeyRanges(increment, KEY).narrow(rows) if is_large(table) else rows

@@ -30,6 +30,9 @@ from tillhouse.storage import Footprint, Note, Storage
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
+# The operation of a snapshot that holds the very rows of the version before it.
+CLUSTER = "cluster"
+
 _EXPIRED = "_expired.json"
 
 # A table that no maintenance job clusters folds its own change sets once they pass both limits.
@@ -71,6 +74,11 @@ class Version:
         """How many rows of its change set take the place of an earlier row."""
         return sum(n for kind, n in (self.changed or {}).items() if kind in (UPDATE, DELETE))
 
+    @property
+    def is_replacement(self) -> bool:
+        """Whether it may have changed rows without leaving a change set."""
+        return self.changed is None and self.operation != CLUSTER
+
     @classmethod
     def from_note(cls, note: Note) -> Self:
         """The inverse of ``to_note``."""
@@ -100,9 +108,9 @@ class VersionedTable:
         self._initial_schema = schema or StructType()
         self._notes: dict[str, Version] = {}
 
-    def versions(self) -> list[Version]:
-        """The versions that can still be read, oldest first."""
-        folders = self._homes().values()
+    def versions(self, first: int = 0) -> list[Version]:
+        """The versions from number ``first`` on that can still be read, oldest first."""
+        folders = (folder for number, folder in self._homes().items() if number >= first)
         return [self._version(f) for f in folders if not self.storage.exists(f"{f}/{_EXPIRED}")]
 
     def latest(self) -> Version | None:
@@ -172,6 +180,13 @@ class VersionedTable:
         stored = sorted(set(numbers) & set(self._numbers(CHANGES)))
         return self._scan([self._folder(CHANGES, n) for n in stored], self.schema()).drop(STORED_AS)
 
+    def changes_since(self, number: int) -> DataFrame | None:
+        """All change sets after a version; None if it has expired or the table was replaced."""
+        versions = {version.number: version for version in self.versions(first=number)}
+        if not versions.pop(number, None) or any(v.is_replacement for v in versions.values()):
+            return None
+        return self.changes(range(number + 1, max(versions, default=number) + 1))
+
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> Version:
         """Make ``rows`` the whole table."""
         previous = self.latest()
