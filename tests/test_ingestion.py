@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOW, data_files, land, reopened, rows_of
 from tillhouse.jobs.intake import dry_run, recode_quarantined
-from tillhouse.operators import records
+from tillhouse.operators import headers, records
 from tillhouse.plans.recovery import interrupt_after_write
 from tillhouse.session import configured
 from tillhouse.streaming.bronze import ingest_landing
@@ -133,7 +133,7 @@ def test_new_columns_keep_their_first_spelling_and_type(warehouse):
 
 
 def test_past_the_widest_bronze_further_columns_are_rescued(warehouse, monkeypatch):
-    monkeypatch.setattr(records, "MAX_SOURCE_COLUMNS", 11)
+    monkeypatch.setattr(headers, "MAX_SOURCE_COLUMNS", 11)
     land(warehouse, "a.csv", "transaction_id,x\n1,a\n")
     land(warehouse, "b.csv", "transaction_id,y,x\n2,b,c\n")
     ingest_landing(warehouse)
@@ -142,6 +142,13 @@ def test_past_the_widest_bronze_further_columns_are_rescued(warehouse, monkeypat
     assert stored == [(1, "a", None), (2, "c", '{"raw_line":"2,b,c"}')]
 
 
+def test_an_endless_header_name_does_not_become_a_column(warehouse):
+    land(warehouse, "a.csv", "transaction_id," + "x" * 1_000_000 + "\n1,a\n")
+    ingest_landing(warehouse)
+    stored = rows_of(warehouse.bronze.read(), "transaction_id", "rescued_data")
+    assert stored == [(1, '{"raw_line":"1,a"}')]
+
+
 def test_a_backlog_can_be_cut_into_batches_oldest_first(warehouse):
     for year in (2003, 2001, 2002):
         land(warehouse, f"{year}.csv", HEADER + f"{year},1\n", NOW.replace(year=year))

@@ -49,6 +49,20 @@ def test_base_load_rerun_correction_and_foreign_layout(spark, warehouse, databas
     assert [(w["anomaly_count"], w["top_ids"]) for w in warnings_in(caplog)] == [(1, "4")]
 
 
+def test_no_header_name_can_stop_a_run(spark, warehouse, database):
+    names = ["*", " ", "line", "_picked_row", "_metadata", "I", "\u0131", "\u0130", "/*", "later"]
+    values = range(len(names))
+    land(
+        warehouse,
+        "a.csv",
+        f"transaction_id,price,{','.join(names)}\n1,2,{','.join(map(str, values))}",
+    )
+    medallion.run_layers(reopened(warehouse, database=database, evolve_silver=True))
+
+    (row,) = rows_of(spark.table(f"{database}.silver_transactions"))
+    assert row[15:] == tuple(values)
+
+
 def test_an_empty_landing_folder_gives_empty_typed_tables(spark, warehouse, database):
     medallion.run_layers(reopened(warehouse, database=database))
     for table in ("bronze_transactions", "silver_transactions", "gold_kpi_metrics"):

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total
-from tillhouse.model import RESCUED
+from tillhouse.model import BRONZE_SCHEMA, RESCUED
 from tillhouse.operators import records
 from tillhouse.operators.cleanse import is_valid
+from tillhouse.operators.schema import fit_schema
 from tillhouse.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
@@ -31,9 +32,10 @@ def dry_run(warehouse: Warehouse) -> DataFrame:
     lines = records.number_lines(landing.read_lines())
     blocks = materialize(records.profile_blocks(unseen, lines), "dry-run")
     delivery = records.describe_delivery(lines, blocks)
-    columns = records.evolved_columns(delivery, warehouse.bronze.schema())
+    columns = records.delivered_columns(delivery, warehouse.bronze.schema())
+    rows = records.bronze_rows(delivery, columns, warehouse.clock())
     figures = (
-        records.bronze_rows(delivery, columns, warehouse.clock())
+        fit_schema(rows, BRONZE_SCHEMA)
         .groupBy("file_name")
         .agg(
             F.count_if(is_valid()).alias("valid_rows"),

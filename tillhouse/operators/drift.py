@@ -6,7 +6,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tillhouse.functions.json_text import text_members
 from tillhouse.functions.names import literal, quoted
 from tillhouse.model import RESCUED, layout
-from tillhouse.operators.records import FIRST_BATCH, header_name
+from tillhouse.operators.headers import header_name
+from tillhouse.operators.records import FIRST_BATCH
 from tillhouse.operators.schema import empty_frame, with_expressions
 
 _REPORT_SCHEMA = layout(

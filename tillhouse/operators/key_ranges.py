@@ -22,11 +22,11 @@ class KeyRanges:
 
     def __init__(self, rows: DataFrame, key: str):
         self._key = key
-        self._blocks = rows.select(self._block().alias("key_block")).dropna().distinct()
+        self._blocks = rows.select(self._block().alias("_key_block")).dropna().distinct()
         # Grouping on a logarithmic scale leaves at most 2,500 rows, whatever the keys are.
         spans = (
-            self._blocks.groupBy(F.floor(F.asinh("key_block") * 32))
-            .agg(F.min("key_block"), F.max("key_block"), F.count("*"))
+            self._blocks.groupBy(F.floor(F.asinh("_key_block") * 32))
+            .agg(F.min("_key_block"), F.max("_key_block"), F.count("*"))
             .collect()
         )
         self._block_count = sum(count for *_, count in spans)
@@ -45,7 +45,7 @@ class KeyRanges:
         near = stored.where(self.may_match())
         if self._block_count > MAX_BROADCAST_ROWS:
             return near
-        in_block = self._block() == F.col("key_block")
+        in_block = self._block() == F.col("_key_block")
         return near.join(F.broadcast(self._blocks), in_block, "left_semi")
 
     def _block(self) -> Column:

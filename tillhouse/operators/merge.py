@@ -19,9 +19,9 @@ def _one_per_key(
     # that floods the input sends one row per task. The trailing columns make ties deterministic.
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     candidate = F.struct(*(quoted(name) for name in (*order, *rest) if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(candidate).alias("picked_row"), *also)
+    picked = rows.groupBy(*keys).agg(pick(candidate).alias("_picked_row"), *also)
     return picked.selectExpr(
-        *(quoted(name) if name in keys else f"picked_row.{quoted(name)}" for name in rows.columns),
+        *(quoted(name) if name in keys else f"_picked_row.{quoted(name)}" for name in rows.columns),
         *picked.columns[len(keys) + 1 :],
     )
 
@@ -63,15 +63,15 @@ def label_changes(
     Other columns of ``stored`` come along. With ``step``, rows are merged in the order of that
     column, one per key and step, so a key seen in an earlier step is an update too.
     """
-    exists = F.col("key_is_stored").isNotNull()
+    exists = F.col("_key_is_stored").isNotNull()
     if step:
         exists |= F.col(step) > F.min(step).over(Window.partitionBy(key))
     # Compressed keys look small enough to broadcast, but the stored side grows without bound.
-    marked = stored.selectExpr("*", "true AS key_is_stored").hint("merge")
+    marked = stored.selectExpr("*", "true AS _key_is_stored").hint("merge")
     return (
         incoming.join(marked, key, "left")
         .withColumn(CHANGE_TYPE, F.when(exists, UPDATE).otherwise(INSERT))
-        .drop("key_is_stored")
+        .drop("_key_is_stored")
     )
 
 
@@ -83,8 +83,8 @@ def surviving_rows(rows: DataFrame, changes: DataFrame, replacing_rows: int, key
     """
     present = rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
     replacing = changes.where(f"{CHANGE_TYPE} != '{INSERT}'")
-    later = replacing.select(key, VERSION).toDF("later_key", "later_version").alias("later")
-    is_replaced = F.expr(f"{key} <=> later.later_key AND {VERSION} < later.later_version")
+    later = replacing.select(key, VERSION).toDF("_later_key", "_later_version").alias("later")
+    is_replaced = F.expr(f"{key} <=> later._later_key AND {VERSION} < later._later_version")
     if replacing_rows <= MAX_BROADCAST_ROWS:
         return present.join(F.broadcast(later), is_replaced, "left_anti")
     if not isinstance(rows.schema[key].dataType, IntegralType):

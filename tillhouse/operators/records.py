@@ -6,7 +6,7 @@ number at which each block starts. A second pass joins that to the lines and typ
 are never gathered by file, and while the blocks can be broadcast they are not shuffled at all.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -23,26 +23,17 @@ from tillhouse.functions.csv_text import (
     split_fields,
     without_carriage_return,
 )
-from tillhouse.functions.names import literal_array, quoted
+from tillhouse.functions.names import quoted
 from tillhouse.functions.numbers import empty_to_null
-from tillhouse.model import KEY, LAYOUT_SCHEMA, LINEAGE_SCHEMA, SILVER_SCHEMA
+from tillhouse.model import KEY, LINEAGE_SCHEMA, RAW_LINE
+from tillhouse.operators.headers import folded_headers, match_headers
 from tillhouse.operators.inference import infer_types
 from tillhouse.operators.rescue import type_and_rescue
 from tillhouse.operators.skew import broadcast_if_small
 
-# The member of ``rescued_data`` that holds a line whose fields could not all be placed.
-RAW_LINE = "raw_line"
-
-# Files sent without a header would each add their first record as columns. Past this width Bronze
-# takes no more, and the lines of files with further names are rescued whole instead.
-MAX_SOURCE_COLUMNS = 1000
-
 # The metadata entry of an added column that says in which batch it first came.
 FIRST_BATCH = "first_batch_no"
 
-# A header that uses one of the warehouse's own column names is stored as ``source_<name>``.
-_RESERVED_NAMES = {*LINEAGE_SCHEMA.names, *SILVER_SCHEMA.names, *LAYOUT_SCHEMA.names, RAW_LINE}
-
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 _MAX_BROADCAST_BYTES = 256 << 20
 _BLOCK = ["landed_as", "block_start"]
@@ -63,11 +54,6 @@ class Delivery:
         return self.blocks.where("lines_before = 0")
 
 
-def header_name(column: StructField) -> str:
-    """The header under which a Bronze column first arrived."""
-    return column.metadata.get("header", column.name)
-
-
 def number_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines, with a ``line_id`` that rises by one within a block.
 
@@ -125,42 +111,11 @@ def describe_delivery(lines: DataFrame, blocks: DataFrame) -> Delivery:
     return Delivery(lines, blocks, **counts.first().asDict())
 
 
-def _folded_headers(columns: Iterable[StructField]) -> str:
-    return folded_names(literal_array(map(header_name, columns)))
-
-
-def _is_unknown(name: str, columns: Iterable[StructField]) -> str:
-    """Whether header field ``name`` names something other than ``columns``, ignoring case."""
-    is_known = f"array_contains({_folded_headers(columns)}, {fold_case(name)})"
-    return f"NOT ({is_nameless(name)} OR {is_known})"
-
-
-def _new_columns(delivery: Delivery, known: Sequence[StructField]) -> list[StructField]:
-    """While there is room, a text column per unknown header name, as it was first seen."""
-    first_seen = (
-        delivery.files()
-        .selectExpr("file_arrival_time", "file_name", "posexplode(header_fields) AS (place, name)")
-        .where(_is_unknown("name", known))
-        .groupBy(F.expr(fold_case("name")))
-        .agg(F.expr("min(struct(file_arrival_time, file_name, place, name)) AS first"))
-        .orderBy("first")
-        .limit(max(0, MAX_SOURCE_COLUMNS - len(known)))
-    )
-    taken = {column.name.lower() for column in known} | _RESERVED_NAMES
-    columns = []
-    for (name,) in first_seen.select("first.name").collect():
-        # Spark would expand "${...}" wherever the name appears in SQL text.
-        stored_name = name.replace("${", "$_{")
-        while stored_name.lower() in taken:
-            stored_name = f"source_{stored_name}"
-        taken.add(stored_name.lower())
-        columns.append(StructField(stored_name, StringType(), metadata={"header": name}))
-    return columns
-
-
 def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
     """Per readable block, where its file has each of ``columns``; -1 for one that it lacks."""
     position = f"int(array_position({folded_names('header_fields')}, wanted)) - 1"
+    is_placed = f"array_contains({folded_headers(columns)}, {fold_case('name')})"
+    is_unplaced = f"NOT ({is_nameless('name')} OR {is_placed})"
     layouts = delivery.blocks.where("reason IS NULL").selectExpr(
         *_BLOCK,
         "file_name",
@@ -168,8 +123,8 @@ def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFr
         "lines_before - first_line_id AS line_offset",
         f"{required_width('header_fields')} AS required",
         "size(header_fields) AS allowed",
-        f"exists(header_fields, name -> {_is_unknown('name', columns)}) AS has_unplaced",
-        f"transform({_folded_headers(columns)}, wanted -> {position}) AS positions",
+        f"exists(header_fields, name -> {is_unplaced}) AS has_unplaced",
+        f"transform({folded_headers(columns)}, wanted -> {position}) AS positions",
     )
     # A row holds a file name twice, a few numbers, and one position per column.
     fitting_rows = _MAX_BROADCAST_BYTES // (640 + 4 * len(columns))
@@ -200,19 +155,23 @@ def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame
     )
 
 
-def evolved_columns(
+def delivered_columns(
     delivery: Delivery, stored: StructType, batch_no: int | None = None
 ) -> list[StructField]:
-    """The source columns of ``stored``, then the delivery's new ones, typed by all their values."""
+    """The delivery's columns: ``stored`` ones, then new ones typed by all their values.
+
+    The key is always among them, so that a record without it is noticed.
+    """
     known = [column for column in stored if column.name not in LINEAGE_SCHEMA.names]
-    new = _new_columns(delivery, known)
+    named, new = match_headers(delivery.files(), known)
+    filled = [column for column in known if column in named or column.name == KEY]
     if not new:
-        return known
-    brings_one = f"arrays_overlap({folded_names('header_fields')}, {_folded_headers(new)})"
+        return filled
+    brings_one = f"arrays_overlap({folded_names('header_fields')}, {folded_headers(new)})"
     bringing = replace(delivery, blocks=delivery.blocks.where(brings_one))
     inferred = infer_types(bind_fields(bringing, new), [column.name for column in new])
     types = {row.column_name: _INFERRED_TYPES[row.data_type] for row in inferred.collect()}
-    return known + [
+    return filled + [
         StructField(c.name, types[c.name], metadata={**c.metadata, FIRST_BATCH: batch_no})
         for c in new
     ]

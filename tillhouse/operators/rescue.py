@@ -28,8 +28,7 @@ def type_and_rescue(
     """
     numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
     # Parsing in a projection of its own runs each parser once, though its result is used thrice.
-    # No header holds a line break, so these names cannot clash with a column.
-    parsed = {f"{f.name}\ntyped": parse_number(quoted(f.name), f.dataType) for f in numeric}
+    parsed = {f"_typed_{f.name}": parse_number(quoted(f.name), f.dataType) for f in numeric}
     typed = {field.name: quoted(name) for field, name in zip(numeric, parsed, strict=True)}
     misfits = {
         name: f"CASE WHEN {value} IS NULL AND {quoted(name)} != '' THEN {quoted(name)} END"

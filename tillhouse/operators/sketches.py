@@ -47,10 +47,10 @@ def aggregate_in_lanes(
     Each scan task emits a sketch per group. With a million tasks, that is a hundred gigabytes for
     the one task that finishes a group; in two steps, no task merges more than about a thousand.
     """
-    lanes = rows.withColumn("merge_lane", F.spark_partition_id() % _MERGE_LANES)
+    lanes = rows.withColumn("_merge_lane", F.spark_partition_id() % _MERGE_LANES)
     built = (F.expr(f"{m.build} AS {name}") for name, m in measures.items())
     merged = (F.expr(f"{m.merge.format(name)} AS {name}") for name, m in measures.items())
-    return lanes.groupBy(*by, "merge_lane").agg(*built).groupBy(*by).agg(*merged)
+    return lanes.groupBy(*by, "_merge_lane").agg(*built).groupBy(*by).agg(*merged)
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ Aggregate = Callable[[Column | str], Column]
 # For rows of a few numbers, this is a hash table of some hundred megabytes.
 MAX_BROADCAST_ROWS = 4_000_000
 
-_SALT = "skew_salt"
+_SALT = "_salt"
 _MIN_SALTS = 32
 
 

@@ -82,7 +82,7 @@ def _next_batch_no(warehouse: Warehouse, wanted: int | None) -> int:
 
 def _append_rows(warehouse: Warehouse, delivery: records.Delivery, number: int, token: str) -> None:
     stored = warehouse.bronze.schema()
-    columns = records.evolved_columns(delivery, stored, number)
+    columns = records.delivered_columns(delivery, stored, number)
     rows = records.bronze_rows(delivery, columns, warehouse.clock())
     warehouse.bronze.append(rows, number, columns, {"token": token})
     added = {c.name: c.dataType.simpleString() for c in columns if c.name not in stored.names}
