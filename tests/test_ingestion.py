@@ -33,6 +33,14 @@ def test_fields_follow_each_files_own_header(warehouse):
     ]
 
 
+def test_a_time_of_day_in_a_file_name_does_not_stop_the_load(warehouse):
+    land(warehouse, "sales 10:30.csv", HEADER + "1,1\n")
+    land(warehouse, "latin 10:31.csv", b"caf\xe9")
+    ingest_landing(warehouse)
+    assert rows_of(warehouse.bronze.read(), "file_name") == [("sales 10:30.csv",)]
+    assert rows_of(recode_quarantined(warehouse), "quarantined_as") == [("latin 10:31.csv",)]
+
+
 def test_misfits_ragged_lines_and_keyless_records_are_rescued(warehouse):
     land(warehouse, "a.csv", "transaction_id,payment,price\n1,p,NaN\n#REF!,p,2\n3,p\n4,p,1,x\n,,\n")
     ingest_landing(warehouse)

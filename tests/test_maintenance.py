@@ -1,6 +1,7 @@
 """Nightly upkeep."""
 
 import json
+import shutil
 import uuid
 from collections import Counter
 from datetime import timedelta
@@ -9,7 +10,7 @@ from pathlib import Path
 from tests.builders import NOW, amounts, bronze_of, bronze_row, data_files, reopened, rows_of
 from tillhouse.clock import utc_now
 from tillhouse.jobs.maintenance import purge_versions, run_maintenance
-from tillhouse.jobs.medallion import merge_backlog
+from tillhouse.jobs.medallion import merge_backlog, run_layers
 from tillhouse.jobs.setup import set_up
 from tillhouse.plans.upkeep import cluster_silver_by_key
 from tillhouse.sources.export import SILVER, read_table
@@ -84,6 +85,24 @@ def test_upkeep_changes_no_row_and_waits_for_retention_and_the_merge(spark, ware
     assert ("amount", 0, 40, "0.0000", "39.0000", None, None) in rows_of(statistics)
 
 
+def test_a_warehouse_carries_on_without_its_released_folders(spark, warehouse, tmp_path):
+    warehouse.bronze.append_all(bronze_of(spark, *((1, n, 1) for n in range(9))).repartition(3))
+    run_layers(warehouse)
+    run_maintenance(reopened(warehouse))
+    released = run_maintenance(reopened(warehouse, NOW + 2 * WEEK)).released
+    assert any("appended" in folder for folder in released)
+    for folder in (Path(folder.removeprefix("file:")) for folder in released):
+        assert folder.is_relative_to(tmp_path)
+        shutil.rmtree(folder)
+
+    later = reopened(warehouse, NOW + 3 * WEEK)
+    assert run_layers(later).merged_batches == []
+    later.bronze.append_all(bronze_of(spark, (2, 0, 5)))
+    assert run_layers(later).merged_batches == [2]
+    assert later.bronze.read().count() == 10
+    assert rows_of(later.gold.read(), "total_transaction_value") == [(13.0,)]
+
+
 def test_a_clustered_table_is_rewritten_only_once_enough_has_changed(spark, warehouse):
     merge_batches(bronze_of(spark, *((1, n, n) for n in range(40))), warehouse.silver)
     run_maintenance(warehouse)

@@ -2,5 +2,5 @@
 
 An export is a folder of Parquet tables (see ``tillhouse.sources.export``). It is only ever read:
 a query that has to store something does so in a fresh folder under ``spark.checkpoint.dir``.
-Beside each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
+Beside each module, a ``*_sql`` module states its exact results in DuckDB SQL for the tests.
 """

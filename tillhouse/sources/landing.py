@@ -14,7 +14,15 @@ from tillhouse.sources import file_tasks
 from tillhouse.sources.batches import ANY_FILE_AGE
 from tillhouse.storage import Storage
 
+# On a local or mounted folder, Hadoop looks for a checksum file beside each file, and fails if the
+# name has a colon. Delivered files have no such checksums, so they are read without that layer.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _TEXT_OPTIONS = {
+    **_WITHOUT_CHECKSUM_FILES,
     "lineSep": "\n",
     "pathGlobFilter": "*.csv",
     # Keeps a subfolder named like ``day=1`` from being taken for a partition.
@@ -81,7 +89,8 @@ class LandingFolder:
     def read_set_aside(self, folder: str) -> DataFrame:
         """The non-empty files under ``folder``: name, arrival time, size and content."""
         self.storage.make_folder(folder)
-        files = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        reader = self.spark.read.options(**_WITHOUT_CHECKSUM_FILES, recursiveFileLookup=True)
+        files = reader.load(folder, "binaryFile")
         return _identified(files, keep=("length AS size_bytes", "content"))
 
     def _lines(self, text: DataFrame) -> DataFrame:
