@@ -91,18 +91,23 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return tangled.where("is_tangled").isEmpty()
 
 
+def united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``root``, the least member of each element's set, after uniting the sets of each pair."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = left[apart], right[apart], root.copy()
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by no more edges, which link each of their ids straight to its local root."""
     for chunk in batched(batches, _ARROW_BATCHES_PER_COLLAPSE):
         columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
         ids, ends = np.unique(np.concatenate(columns), return_inverse=True)
-        left, right = ends.reshape(2, -1)
         own = np.arange(len(ids))
-        root = own.copy()
-        while (root[left] != root[right]).any():
-            lesser, greater = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, greater, lesser)
-            while (root[root] != root).any():
-                root = root[root]
+        root = united(own, *ends.reshape(2, -1))
         linked = root != own
         yield pa.record_batch({"node": ids[linked], "parent": ids[root[linked]]})

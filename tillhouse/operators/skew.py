@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 Aggregate = Callable[[Column | str], Column]
 
 # For rows of a few numbers, this is a hash table of some hundred megabytes.
@@ -23,8 +25,8 @@ def broadcast_if_small(
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     # A hash, unlike a random number, sends a row the same way when a lost task is run again.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), max(_MIN_SALTS, partitions)))
+    salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
 
 
 def with_group_totals(
@@ -48,16 +50,23 @@ def with_group_totals(
     return salted.join(slices.withColumns(whole), [*keys, _SALT], "left").drop(_SALT)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``rows`` to ``table``, spreading the rows of one ``key`` over many tasks.
+
+    Each row of the table is copied only to the salts that ask for it.
+    """
+    salted = _salted(rows, spread_by)
+    copies = salted.select(key, _SALT).distinct().join(table, key)
+    return salted.join(copies, [key, _SALT], "left").drop(_SALT)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, limit: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has one row per ``key`` and is cheap to count.
 
-    A table of up to ``limit`` rows is broadcast. A larger one is joined on a salted key, each of
-    its rows being copied only to the salts that ask for it.
+    A table of up to ``limit`` rows is broadcast, and a larger one joined on a salted key.
     """
     if table.count() <= limit:
         return rows.join(F.broadcast(table), key, "left")
-    salted = _salted(rows, spread_by)
-    copies = salted.select(key, _SALT).distinct().join(table, key)
-    return salted.join(copies, [key, _SALT], "left").drop(_SALT)
+    return join_salted(rows, table, key, spread_by)

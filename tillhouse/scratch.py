@@ -1,21 +1,17 @@
 """Working space on the cluster's shared storage, which outlives any executor."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage import Storage
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    # Where no checkpoint folder is named, the SQL warehouse is the one folder known to be shared.
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/tillhouse-scratch"
+    )
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

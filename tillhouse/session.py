@@ -57,6 +57,11 @@ def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
