@@ -28,8 +28,9 @@ _COPY_CHUNK_BYTES = 8 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
-def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    uri = quote(re.sub(r"^s3a:", "s3:", folder), safe=":/@=")
+def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system of a qualified Hadoop ``path``, and the path within it."""
+    uri = quote(re.sub(r"^s3a:", "s3:", path), safe=":/@=")
     return arrow_fs.FileSystem.from_uri(uri)
 
 
@@ -39,7 +40,7 @@ def _exists(file_system: arrow_fs.FileSystem, path: str) -> bool:
 
 def land_files(folder: str, batches: Batches) -> Batches:
     """Write rows of (name, arrival in epoch microseconds, content) as files; yield their names."""
-    file_system, root = _open_folder(folder)
+    file_system, root = locate(folder)
     for batch in batches:
         for name, micros, content in zip(*batch.columns):
             _land_file(file_system, root, name.as_py(), micros.as_py(), content.as_buffer())
@@ -75,8 +76,8 @@ def copy_unreadable(source: str, target: str, batches: Batches) -> Batches:
 
     A file that was taken away between its listing and its load gets the reason ``vanished``.
     """
-    source_system, source_folder = _open_folder(source)
-    target_system, target_folder = _open_folder(target)
+    source_system, source_folder = locate(source)
+    target_system, target_folder = locate(target)
 
     def set_aside(file: dict) -> dict:
         name = unquote(file["landed_as"])
