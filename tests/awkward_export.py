@@ -193,7 +193,11 @@ def write_awkward_export(folder: Path, seed: int = 7, empty: tuple[str, ...] = (
         "raw_transactions": _untyped(pick, _RAW_COLUMNS),
         "invoice_rows": _untyped(pick, _INVOICE_COLUMNS),
     }
+    return write_export(folder, tables | dict.fromkeys(empty, []))
+
+
+def write_export(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write the rows of each table into ``folder``; absent columns are null."""
     for name, rows in tables.items():
-        table = pa.Table.from_pylist([] if name in empty else rows, _SCHEMAS[name])
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, _SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)

@@ -1,6 +1,6 @@
 """Small tables and files for tests. All values are made up."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -75,8 +75,12 @@ def reopened(warehouse: Warehouse, now: datetime = NOW, **settings) -> Warehouse
 def rows_of(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples with nulls last and timestamps zone-aware."""
     table = (rows.select(*names) if names else rows).toArrow()
-    tuples = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
+    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """``rows`` sorted, with nulls last."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def amounts(silver: DataFrame) -> dict[int, Decimal]:
@@ -95,3 +99,17 @@ def physical_plan(rows: DataFrame, capsys) -> str:
     """The text of the plan that Spark would run."""
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def shuffled_folders(rows: DataFrame) -> set[str]:
+    """The folders whose rows pass through an exchange in the plan of ``rows``."""
+
+    def below(node, is_moved: bool) -> Iterator[str]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan(), is_moved)
+        elif is_moved and node.nodeName().startswith("Scan parquet"):
+            yield from (file.rpartition("/")[0] for file in node.relation().inputFiles())
+        for child in map(node.children().apply, range(node.children().size())):
+            yield from below(child, is_moved or node.nodeName().endswith("Exchange"))
+
+    return set(below(rows._jdf.queryExecution().executedPlan(), False))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_export import write_awkward_export
 from tests.builders import NOW
+from tests.worked_export import write_worked_export
 from tillhouse import Settings, Warehouse
 from tillhouse.clock import stopped_at
 from tillhouse.session import build_session
@@ -49,6 +50,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,6 +60,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_export(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_worked_export(tmp_path_factory.mktemp("worked"))
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
@@ -64,4 +72,4 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, Settings(str(tmp_path / "ware house")), stopped_at(NOW))
+    return Warehouse(spark, Settings(str(tmp_path / "ware house"), buckets=3), stopped_at(NOW))

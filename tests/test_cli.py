@@ -35,6 +35,23 @@ def test_recovering_from_a_corrupt_batch(spark, warehouse, tillhouse):
     assert rows_of(warehouse.gold.read(), "total_transaction_value") == [(2005.0,)]
 
 
+def test_a_repeated_rebuild_sees_current_bronze_and_added_columns(spark, warehouse, tillhouse):
+    warehouse.bronze.append_all(bronze_of(spark, (1, 1, 10)))
+    tillhouse("rebuild", "2")
+    warehouse.bronze.append_all(bronze_of(spark, (2, 2, 5)).selectExpr("*", "'web' AS channel"))
+    tillhouse("--evolve-silver", "run", "--only", "silver")
+    tillhouse("rebuild", "2", "--make-current")
+    assert rows_of(warehouse.silver.read(), "amount", "channel") == [(5, "web"), (10, None)]
+
+
+def test_recoding_can_list_all_its_files(spark, warehouse, tillhouse, tmp_path):
+    for n in range(210):
+        land(warehouse, f"{n}.csv", b"caf\xe9")
+    tillhouse("run", "--only", "bronze")
+    tillhouse("recode", "--output", str(tmp_path / "recoded"))
+    assert spark.read.parquet(str(tmp_path / "recoded")).count() == 210
+
+
 def test_the_feeds_follow_bronze(spark, warehouse, tillhouse):
     warehouse.bronze.append_all(bronze_of(spark, (1, 1, 10), (1, 1, 10), (1, 2, 6)))
     tillhouse("--threshold", "9.5", "feeds")

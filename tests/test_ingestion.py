@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOW, data_files, land, reopened, rows_of
+from tests.builders import NOW, columns, data_files, land, reopened, rows_of
 from tillhouse.jobs.intake import dry_run, recode_quarantined
-from tillhouse.operators import headers, records
+from tillhouse.operators import records
+from tillhouse.operators.drift import added_column_report
 from tillhouse.plans.recovery import interrupt_after_write
 from tillhouse.session import configured
+from tillhouse.sources import file_tasks
 from tillhouse.streaming.bronze import ingest_landing
 
 HEADER = "transaction_id,price\n"
@@ -140,21 +142,47 @@ def test_new_columns_keep_their_first_spelling_and_type(warehouse):
     ]
 
 
-def test_past_the_widest_bronze_further_columns_are_rescued(warehouse, monkeypatch):
-    monkeypatch.setattr(headers, "MAX_SOURCE_COLUMNS", 11)
-    land(warehouse, "a.csv", "transaction_id,x\n1,a\n")
-    land(warehouse, "b.csv", "transaction_id,y,x\n2,b,c\n")
+def test_any_number_of_columns_with_names_of_any_length_is_stored_typed_and_reported(warehouse):
+    names = [*(f"c{n}" for n in range(400)), "x" * 300]
+    land(warehouse, "wide.csv", f"transaction_id,{','.join(names)}\n1,{'a,' * 400}7\n")
     ingest_landing(warehouse)
+    land(warehouse, "later.csv", "transaction_id,channel\n2,0.5\n")
+    ingest_landing(warehouse)
+
+    report = added_column_report(warehouse.bronze.read(), warehouse.bronze.schema())
+    texts = [(name, 1, "string", 1, 0) for name in names[:-1]]
+    numbers = [(names[-1], 1, "bigint", 1, 0), ("channel", 2, "double", 1, 0)]
+    assert rows_of(report) == sorted(texts + numbers)
+
 
-    stored = rows_of(warehouse.bronze.read(), "transaction_id", "x", "rescued_data")
-    assert stored == [(1, "a", None), (2, "c", '{"raw_line":"2,b,c"}')]
+def test_silvers_names_are_accepted_only_when_asked(warehouse):
+    renamed = "transaction_id,User_ID,price,amount,transaction_time\n1,7,2,,3/1/2024 0:00\n"
+    land(warehouse, "a.csv", renamed)
+    ingest_landing(warehouse)
+    land(warehouse, "b.csv", renamed + "1,8,2,0.00005,\n")
+    land(warehouse, "c.csv", "transaction_id,customer_id,price\n1,9,4\n")
+    ingest_landing(reopened(warehouse, silver_names=True))
+
+    shown = ("file_name", "customer_id", "price", "transactional_date", "superseded_price")
+    assert rows_of(warehouse.bronze.read(), *shown) == [
+        ("a.csv", None, 2, None, None),
+        ("b.csv", 7, None, "3/1/2024 0:00", 2),
+        ("b.csv", 8, Decimal("0.0001"), None, 2),
+        ("c.csv", 9, 4, None, None),
+    ]
 
 
-def test_an_endless_header_name_does_not_become_a_column(warehouse):
-    land(warehouse, "a.csv", "transaction_id," + "x" * 1_000_000 + "\n1,a\n")
+def test_the_longest_names_are_landed_loaded_and_recoded(spark, warehouse):
+    names = ["a" * 251 + ".csv", "売上" * 41 + ".csv"]
+    content = [b"transaction_id,payment\n1,caf\xe9", b"transaction_id\n2"]
+    files = columns(spark, file_name=names, file_arrival_time=[NOW] * 2, content=content)
+    warehouse.landing.deliver(files)
+    ingest_landing(warehouse)
+    recode_quarantined(warehouse)
     ingest_landing(warehouse)
-    stored = rows_of(warehouse.bronze.read(), "transaction_id", "rescued_data")
-    assert stored == [(1, '{"raw_line":"1,a"}')]
+
+    stored = rows_of(warehouse.bronze.read(), "transaction_id", "file_name", "file_arrival_time")
+    assert stored == [(1, names[0] + ".utf8.csv", NOW), (2, names[1], NOW)]
 
 
 def test_a_backlog_can_be_cut_into_batches_oldest_first(warehouse):
@@ -186,7 +214,7 @@ def test_a_file_taken_away_after_a_failure_does_not_block_the_retry(warehouse, m
     for name in ("gone.csv", "kept.csv"):
         land(warehouse, name, HEADER + "1,1\n")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(records, "describe_delivery", lambda *_: 1 / 0)
+        patched.setattr(records, "delivered_columns", lambda *_: 1 / 0)
         ingest_landing(warehouse)
     Path(warehouse.path("landing/gone.csv")).unlink()
 
@@ -206,15 +234,32 @@ def test_a_lost_checkpoint_loads_nothing_again(warehouse, monkeypatch):
 def test_a_dry_run_foretells_the_load_and_leaves_it_to_be_done(warehouse):
     land(warehouse, "a.csv", HEADER + "1,2\n2,x\n3,4,5\n")
     land(warehouse, "b.csv", b"\xff")
+    land(warehouse, "c.csv", b"")
     assert rows_of(dry_run(warehouse)) == [
         ("a.csv", None, 3, 2, 2, 6),
         ("b.csv", "invalid_utf8", 0, 0, 0, 0),
+        ("c.csv", "no_header", 0, 0, 0, 0),
     ]
     assert data_files(warehouse.settings.base_path) == {}
     assert ingest_landing(warehouse).loaded_files == 1
 
 
-def test_only_latin_1_text_is_recoded_and_it_loads_once(warehouse):
+def test_a_dry_run_keeps_its_counts_when_the_cluster_shrinks(spark, warehouse, monkeypatch):
+    parallelism, second_pass = "spark.sql.leafNodeDefaultParallelism", records.bronze_rows
+
+    def shrink_first(*passed):
+        spark.conf.set(parallelism, "2")
+        return second_pass(*passed)
+
+    for n in range(12):
+        land(warehouse, f"{n}.csv", HEADER + "1,1\n" * 5)
+    monkeypatch.setattr(records, "bronze_rows", shrink_first)
+    with configured(spark, {parallelism: "12"}):
+        assert rows_of(dry_run(warehouse), "valid_rows") == [(5,)] * 12
+
+
+def test_only_latin_1_text_is_recoded_in_chunks_and_it_loads_once(warehouse, monkeypatch):
+    monkeypatch.setattr(file_tasks, "_COPY_CHUNK_BYTES", 1)
     text = "transaction_id,payment\n1,caf\xe9\n"
     land(warehouse, "latin.csv", text.encode("latin-1"))
     land(warehouse, "damaged.csv", text.encode() + b"\xff")

@@ -7,13 +7,16 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
-from tests.builders import NOW, amounts, bronze_of, bronze_row, data_files, reopened, rows_of
+from tests.builders import NOW, amounts, bronze_of, bronze_row, data_files, land, reopened, rows_of
 from tillhouse.clock import utc_now
+from tillhouse.jobs.clustering import cluster_by_key
 from tillhouse.jobs.maintenance import purge_versions, run_maintenance
-from tillhouse.jobs.medallion import merge_backlog, run_layers
+from tillhouse.jobs.medallion import merge_backlog, run_feeds, run_layers
+from tillhouse.jobs.recovery import undo_batch
 from tillhouse.jobs.setup import set_up
 from tillhouse.plans.upkeep import cluster_silver_by_key
 from tillhouse.sources.export import SILVER, read_table
+from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.streaming.silver import merge_batches
 
 WEEK = timedelta(hours=168)
@@ -57,7 +60,7 @@ def test_a_purge_only_reports_the_folders_of_earlier_runs(warehouse):
     assert before.items() <= data_files(warehouse.path("silver")).items()
 
 
-def test_upkeep_changes_no_row_and_waits_for_retention_and_the_merge(spark, warehouse):
+def test_upkeep_changes_no_row_and_waits_for_retention(spark, warehouse):
     database = f"test_{uuid.uuid4().hex}"
     warehouse = reopened(warehouse, database=database)
     warehouse.bronze.append_all(bronze_of(spark, *((1, n, n) for n in range(40))).repartition(3))
@@ -71,7 +74,8 @@ def test_upkeep_changes_no_row_and_waits_for_retention_and_the_merge(spark, ware
     a_week_on = run_maintenance(reopened(warehouse, NOW + WEEK + timedelta(seconds=1)))
     assert [folder.split("/transactions/")[1] for folder in a_week_on.released] == [
         "appended/batch_no=1",
-        "stored_as=changes/version_no=0",
+        "appended/batch_no=2",
+        "changes/version_no=0",
     ]
 
     registered = spark.table(f"{database}.bronze_transactions")
@@ -88,6 +92,7 @@ def test_upkeep_changes_no_row_and_waits_for_retention_and_the_merge(spark, ware
 def test_a_warehouse_carries_on_without_its_released_folders(spark, warehouse, tmp_path):
     warehouse.bronze.append_all(bronze_of(spark, *((1, n, 1) for n in range(9))).repartition(3))
     run_layers(warehouse)
+    warehouse.bronze.append_all(bronze_of(spark, (2, 0, 5)))
     run_maintenance(reopened(warehouse))
     released = run_maintenance(reopened(warehouse, NOW + 2 * WEEK)).released
     assert any("appended" in folder for folder in released)
@@ -96,20 +101,51 @@ def test_a_warehouse_carries_on_without_its_released_folders(spark, warehouse, t
         shutil.rmtree(folder)
 
     later = reopened(warehouse, NOW + 3 * WEEK)
-    assert run_layers(later).merged_batches == []
-    later.bronze.append_all(bronze_of(spark, (2, 0, 5)))
     assert run_layers(later).merged_batches == [2]
+    assert run_layers(later).merged_batches == []
     assert later.bronze.read().count() == 10
     assert rows_of(later.gold.read(), "total_transaction_value") == [(13.0,)]
 
 
-def test_a_clustered_table_is_rewritten_only_once_enough_has_changed(spark, warehouse):
-    merge_batches(bronze_of(spark, *((1, n, n) for n in range(40))), warehouse.silver)
+def test_clustering_leaves_the_id_ranges_without_changes_alone(spark, warehouse):
+    silver, expected = warehouse.silver, {n: n for n in range(3000)}
+    merge_batches(bronze_of(spark, *((1, n, n) for n in expected)), silver)
+    cluster_by_key(silver, silver.footprint().size_bytes // (4 * silver.buckets.count) + 1)
+    before = list(silver.key_ranges().values())
+    assert [spark.read.parquet(folder).count() // 100 for folder in before] == [7] * 4
+
+    merge_batches(bronze_of(spark, (2, 5, -1), (2, 10**15, -2)), silver)
+    cluster_by_key(silver, 1 << 20)
+    assert silver.folders()[1:3] == before[1:3] and len(silver.folders()) == 4
+    purge_versions(silver, NOW + 2 * WEEK, WEEK)
+    assert [Path(folder).exists() for folder in before] == [False, True, True, False]
+    assert amounts(reopened(warehouse).silver.read()) == expected | {5: -1, 10**15: -2}
+
+
+def test_the_smallest_correction_is_folded_and_leaves_the_statistics(spark, warehouse):
+    warehouse = reopened(warehouse, database=f"test_{uuid.uuid4().hex}")
+    arrivals = bronze_of(spark, *((1, n, n) for n in range(400)), (2, 0, 99_999))
+    merge_batches(arrivals, warehouse.silver)
+    cluster_by_key(warehouse.silver, 1 << 20)
+    undo_batch(warehouse.silver, 2)
     run_maintenance(warehouse)
-    merge_batches(bronze_of(spark, (2, 0, 1)), warehouse.silver)
-    for share, operation in ((0.9, "merge"), (0.02, "cluster")):
-        run_maintenance(reopened(warehouse, recluster_share=share))
-        assert warehouse.silver.latest().operation == operation
+
+    assert warehouse.silver.pending_changes() == []
+    entry = f"{warehouse.settings.database}.silver_transactions_parts"
+    assert dict(spark.sql(f"DESCRIBE EXTENDED {entry} amount").collect())["max"] == "399.0000"
+
+
+def test_the_ledger_the_feeds_and_keyed_side_tables_are_kept_up_too(warehouse):
+    for n in (1, 2):
+        land(warehouse, f"{n}.csv", f"transaction_id,price\n0,{n}0\n{n},30\n")
+        ingest_landing(warehouse)
+        run_feeds(warehouse)
+    tables = [*warehouse.stored_batch_tables(), *warehouse.stored_versioned_tables()]
+    before = [rows_of(table.read()) for table in tables]
+
+    run_maintenance(reopened(warehouse))
+    assert [len(table.folders()) for table in tables] == [1] * 6
+    assert [rows_of(table.read()) for table in tables] == before
 
 
 def test_side_tables_and_failed_writes_are_released_too(spark, warehouse):

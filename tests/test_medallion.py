@@ -10,9 +10,11 @@ import pytest
 
 from tests.builders import NOW, bronze_of, data_files, land, reopened, rows_of, silver_of
 from tillhouse import Settings
-from tillhouse.jobs import gold, medallion
+from tillhouse.jobs import gold, medallion, recovery
+from tillhouse.jobs.clustering import cluster_by_key
 from tillhouse.jobs.setup import set_up
-from tillhouse.jobs.status import layer_status
+from tillhouse.jobs.status import layer_status, stored_gold
+from tillhouse.streaming.silver import merge_batches
 
 
 @pytest.fixture
@@ -96,6 +98,60 @@ def test_an_alert_survives_a_failure_after_gold_and_is_raised_once(
     assert [warning["anomaly_count"] for warning in warnings_in(caplog)] == [1]
 
 
+def test_gold_and_the_alert_follow_merges_and_restores(spark, warehouse):
+    stored = [{"amount": 20 + n, "user_id": 7, "payment": "visa"} for n in range(150)]
+    warehouse.silver.replace(silver_of(spark, stored))
+    gold.refresh_gold(warehouse)
+    later = reopened(warehouse, NOW + timedelta(days=1))
+    merge_batches(bronze_of(spark, (1, 0, 19), (1, 500, 1000)), later.silver)
+    gold.refresh_gold(later)
+    shown = ("latest_data_freshness", "total_transaction_value")
+    assert rows_of(later.gold.read(), *shown) == [(later.clock(), 15_174)]
+
+    cluster_by_key(later.silver, 1 << 20)
+    assert not gold.refresh_gold(later)
+    recovery.restore(later.silver, later.silver.versions()[0])
+    gold.refresh_gold(later)
+    assert rows_of(later.gold.read(), *shown) == [(NOW, 14_175)]
+
+    listed = [(n, 7, 20 + n, "visa") for n in range(150)]
+    corrected = [*listed[1:], (500, None, 1000, None)]
+    assert [rows_of(later.alerts.rows(n)) for n in (1, 2, 3)] == [listed, corrected, listed]
+    assert later.alerts.message(2).first().top_ids.startswith("500,149,148,")
+
+
+def test_a_numbered_run_alerts_once_even_if_it_brings_nothing(spark, warehouse, caplog):
+    warehouse.silver.replace(silver_of(spark, [{"amount": 25}]))
+    for run_no in (1, 1, None, 2):
+        gold.refresh_gold(warehouse, run_no)
+    assert len(warnings_in(caplog)) == 2
+
+
+def test_status_shows_stored_gold_and_says_when_it_is_stale(spark, warehouse):
+    def status():
+        shown = ("total_transaction_value", "avg_transaction_value", "silver_rows", "gold_stale")
+        return rows_of(stored_gold(warehouse), *shown)
+
+    assert status() == []
+    warehouse.silver.replace(silver_of(spark, [{"amount": "0.125"}] * 3))
+    gold.refresh_gold(warehouse)
+    merge_batches(bronze_of(spark, (1, None, 5)), warehouse.silver)
+    assert status() == [(0.38, 0.12, 3, False)]
+    merge_batches(bronze_of(spark, (2, 9, 5)), warehouse.silver)
+    assert status() == [(0.38, 0.12, 4, True)]
+
+
+def test_restating_writes_only_the_days_that_changed(spark, warehouse):
+    days = [{"amount": 1, "transaction_time": NOW + timedelta(days=n)} for n in range(3)]
+    gold.restate_days(warehouse, silver_of(spark, days))
+    files = data_files(warehouse.path("gold"))
+    gold.restate_days(warehouse, silver_of(spark, [days[0] | {"amount": 4}, *days[1:]]))
+
+    written = warehouse.versioned_table("gold/daily_totals").changes([1])
+    assert rows_of(written, "event_day", "total_amount") == [(NOW.date(), 4)]
+    assert files.items() <= data_files(warehouse.path("gold")).items()
+
+
 def test_a_new_threshold_refreshes_gold(spark, warehouse):
     warehouse.silver.replace(silver_of(spark, [{"amount": 25}]))
     assert gold.refresh_gold(warehouse)

@@ -1,5 +1,6 @@
 """From Bronze to Silver."""
 
+import uuid
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,20 +14,22 @@ from tests.builders import (
     bronze_of,
     bronze_row,
     columns,
-    physical_plan,
     reopened,
     rows_of,
+    shuffled_folders,
     silver_of,
 )
 from tillhouse.jobs.medallion import merge_backlog
 from tillhouse.jobs.recovery import version_history
+from tillhouse.jobs.setup import set_up
 from tillhouse.model import SILVER_SCHEMA
 from tillhouse.operators.cleanse import map_columns
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.recovery import interrupt_after_write
 from tillhouse.plans.replay import empty_warehouse
-from tillhouse.sources import lookup
-from tillhouse.streaming.silver import merge_batches
+from tillhouse.session import configured
+from tillhouse.sources.export import bronze_and_silver
+from tillhouse.streaming.silver import merge_batches, merge_changes
 
 
 def test_the_last_valid_arrival_replaces_every_column_whatever_its_event_time(spark, warehouse):
@@ -83,30 +86,30 @@ def test_the_rest_of_a_merged_batch_is_refused_rather_than_skipped(spark, wareho
         merge_batches(bronze_of(spark, (1, 3, 3)), warehouse.silver)
 
 
-def test_narrowing_a_large_table_to_the_increments_ids_changes_nothing(
-    spark, warehouse, monkeypatch
-):
-    monkeypatch.setattr(lookup, "NARROW_ABOVE_BYTES", 0)
-    stored = {-5000: 1, 5: 1, 10**12: 1}
-    warehouse.silver.replace(silver_of(spark, [{"transaction_id": k, "amount": 1} for k in stored]))
-    increment = bronze_of(spark, (1, -5000, 2), (1, 6, 3))
-    assert amounts(lookup.read_for_lookup(warehouse.silver, increment)) == {-5000: 1, 5: 1}
+def test_without_any_broadcast_no_stored_row_is_shuffled(spark, warehouse, sample_dir):
+    warehouse = reopened(warehouse, database=f"test_{uuid.uuid4().hex}")
+    bronze, stored = bronze_and_silver(spark, sample_dir)
+    warehouse.silver.replace(stored)
+    merges = merge_batches(bronze.where("batch_no <= 5"), warehouse.silver)
+    assert all(merge.changed["update"] for merge in merges)
+    set_up(warehouse)
 
-    (version,) = merge_batches(increment, warehouse.silver)
-    assert version.changed == {"update": 1, "insert": 1}
-    assert amounts(warehouse.silver.read()) == stored | {-5000: 2, 6: 3}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_name = spark.table(f"{warehouse.settings.database}.silver_transactions")
+        assert shuffled_folders(by_name) == shuffled_folders(warehouse.silver.read()) == set()
+        moved = shuffled_folders(merge_changes(bronze.where("batch_no > 5"), warehouse.silver))
+        assert moved and all(sample_dir in folder for folder in moved)
+        assert rows_of(by_name) == rows_of(warehouse.silver.read())
 
 
-def test_scattered_ids_are_all_found_through_ranges_that_reach_the_scan(
-    spark, warehouse, monkeypatch, capsys
-):
-    monkeypatch.setattr(lookup, "NARROW_ABOVE_BYTES", 0)
+def test_scattered_ids_are_all_found_in_their_buckets(spark, warehouse):
     ids = {-(2**63), 2**63 - 1, *((-3) ** n for n in range(39)), *(2**n for n in range(62))}
     warehouse.silver.replace(silver_of(spark, [{"transaction_id": k, "amount": 1} for k in ids]))
-    found = lookup.read_for_lookup(warehouse.silver, columns(spark, transaction_id=[*ids, None]))
+    increment = bronze_of(spark, *((1, key, 2) for key in (*ids, 6)))
 
-    assert set(amounts(found)) == ids
-    assert "GreaterThanOrEqual(transaction_id" in physical_plan(found, capsys)
+    (version,) = merge_batches(increment, reopened(warehouse, buckets=5).silver)
+    assert version.changed == {"update": len(ids), "insert": 1}
+    assert amounts(warehouse.silver.read()) == dict.fromkeys((*ids, 6), 2)
 
 
 @pytest.mark.parametrize("evolve", [False, True])

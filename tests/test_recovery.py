@@ -7,7 +7,8 @@ import pytest
 
 from tests.builders import NOW, amounts, bronze_of, rows_of, silver_of
 from tillhouse.jobs import recovery
-from tillhouse.jobs.maintenance import cluster_by_key, purge_versions
+from tillhouse.jobs.clustering import cluster_by_key
+from tillhouse.jobs.maintenance import purge_versions
 from tillhouse.streaming.silver import merge_batches
 
 # (batch, id, price): an amount's first digit is the batch that set it.
@@ -30,6 +31,13 @@ def test_restored_batches_stay_out_while_later_ones_merge(spark, silver):
     assert amounts(silver.read()) == {0: 10, 1: 11, 2: 42}
 
 
+def test_a_restore_can_be_followed_by_one_to_a_later_state(silver):
+    recovery.restore(silver, recovery.version_after_batch(silver, 1))
+    assert list(recovery.restorable_states(silver)) == [None, 1, 2, 3]
+    recovery.restore(silver, recovery.version_after_batch(silver, 3))
+    assert amounts(silver.read()) == {0: 20, 1: 31, 2: 22, 3: 33}
+
+
 def test_restoring_across_a_full_replacement(spark, silver):
     silver.replace(silver_of(spark, [{"transaction_id": 9, "amount": 9}]))
     recovery.restore(silver, recovery.version_after_batch(silver, 2))

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.builders import NOW, bronze_of, bronze_row, reopened, rows_of, silver_of
+from tests.builders import NOW, bronze_of, bronze_row, data_files, reopened, rows_of, silver_of
 from tillhouse.plans.recovery import interrupt_after_write
 from tillhouse.session import configured
 from tillhouse.sources.batches import BatchTable
@@ -31,7 +31,7 @@ def fail_once_after(monkeypatch, table_class, method: str, run) -> None:
 
 def test_an_alert_is_sent_once_despite_a_restart_and_corrections(spark, warehouse, monkeypatch):
     def run():
-        return feeds.feed_high_value_alerts(reopened(warehouse), warehouse.bronze.stream())
+        return feeds.feed_high_value_alerts(reopened(warehouse))
 
     warehouse.bronze.append_all(bronze_of(spark, (1, 1, 20), (1, 1, 30), (1, 2, 19)))
     fail_once_after(monkeypatch, BatchTable, "append", run)
@@ -47,7 +47,7 @@ def test_a_correction_is_taken_back_once_despite_a_restart(
     spark, warehouse, monkeypatch, failing_write
 ):
     def run():
-        return kpis.keep_corrected_tallies(reopened(warehouse), warehouse.bronze.stream())
+        return kpis.keep_corrected_tallies(reopened(warehouse))
 
     warehouse.bronze.append_all(bronze_of(spark, bronze_row(1, 1, 25, payment="a"), (1, 2, 1)))
     run()
@@ -57,12 +57,19 @@ def test_a_correction_is_taken_back_once_despite_a_restart(
 
 
 def test_an_earlier_arrival_streamed_later_moves_no_tally(spark, warehouse):
-    folder = warehouse.path("unordered")
     for row in ((2, 1, 5), (1, 1, 25)):
-        rows = bronze_of(spark, row)
-        rows.write.mode("append").parquet(folder)
-        stream = spark.readStream.schema(rows.schema).parquet(folder)
-        assert rows_of(kpis.keep_corrected_tallies(warehouse, stream).read()) == [(None, 1, 5, 0)]
+        kpis.move_tallies(warehouse, bronze_of(spark, row))
+        assert rows_of(kpis.keep_corrected_tallies(warehouse).read()) == [(None, 1, 5, 0)]
+
+
+def test_resumed_gold_reads_only_the_added_rows(spark, warehouse):
+    silver = warehouse.batch_table("silver/appended")
+    for amount in (10, 20):
+        silver.append(silver_of(spark, [{"amount": amount}]))
+        kpis.keep_running_gold(silver.stream(), warehouse.gold, warehouse.checkpoint("gold"))
+        for path in data_files(warehouse.path("silver/appended")):
+            path.write_text("spoilt for the test, so that reading it again would fail")
+    assert rows_of(warehouse.gold.read()) == [(1, 2, NOW, 30.0, 15.0, 1)]
 
 
 def test_a_very_late_row_updates_only_its_own_hour(spark, warehouse, monkeypatch):

@@ -1,16 +1,16 @@
 """The append-only and versioned tables, and the folders beneath them."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.builders import NOW, columns, data_files, physical_plan, rows_of
+from tests.builders import NOW, columns, data_files, physical_plan, rows_of, shuffled_folders
+from tillhouse.jobs.maintenance import purge_replaced
 from tillhouse.operators import merge, skew
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources import versions
-from tillhouse.sources.versions import Commit
+from tillhouse.sources.versions import Commit, VersionedTable
 from tillhouse.storage import Storage
-from tillhouse.streaming.drain import drain
 
 
 def change(table, *rows):
@@ -49,7 +49,7 @@ def test_compaction_is_invisible_to_a_stream(spark, warehouse):
     table, seen = warehouse.batch_table("t"), []
 
     def catch_up():
-        drain(table.stream(), warehouse.checkpoint("t"), lambda rows, _: seen.append(rows.count()))
+        table.follow(warehouse.checkpoint("t"), lambda rows, _: seen.append(rows.count()))
 
     table.append(spark.range(0, 40, 1, 4))
     catch_up()
@@ -59,9 +59,24 @@ def test_compaction_is_invisible_to_a_stream(spark, warehouse):
     catch_up()
 
     assert seen == [40, 30]
-    writing_tasks = sorted(path.name[:10] for path in data_files(warehouse.path("t/compacted")))
-    assert writing_tasks == ["part-00000", "part-00001"]
     assert rows_of(table.read()) == [(n, 1 if n < 40 else 2) for n in range(70)]
+    with pytest.raises(ValueError, match="could miss batches"):
+        table.stream()
+
+
+def test_one_file_batches_become_one_file_and_a_late_follower_still_gets_them(spark, warehouse):
+    table, day, seen = warehouse.batch_table("t"), timedelta(days=1), []
+    table.append_all(spark.range(0, 50, 1, 1).selectExpr("id", "int(id) AS batch_no"))
+    table.compact(1 << 20, NOW)
+    table.append(spark.range(50, 51, 1, 1))
+    table.compact(1 << 20, NOW + day)
+
+    assert len(purge_replaced(table, NOW + 2 * day, day).deleted) == 50
+    assert len(purge_replaced(table, NOW + 3 * day, day).deleted) == 2
+    assert len(data_files(warehouse.path("t"))) == 1
+    table.follow(warehouse.checkpoint("late"), lambda rows, _: seen.extend(rows_of(rows)))
+    assert seen == [(n, n) for n in range(51)]
+    assert not table.append(spark.range(1), 7)
 
 
 def test_compaction_honours_the_target_size(spark, warehouse):
@@ -95,19 +110,19 @@ def test_reading_corrected_rows_shuffles_nothing_and_pushes_filters_down(spark,
     assert "EqualTo(v,c)" in plan
 
 
-def test_too_many_corrections_to_broadcast_shuffle_only_their_key_ranges(
-    spark, warehouse, monkeypatch, capsys
+@pytest.mark.parametrize(("limit", "join"), [(10, "ShuffledHashJoin"), (-1, "SortMergeJoin")])
+def test_any_number_of_corrections_is_applied_bucket_by_bucket(
+    spark, warehouse, monkeypatch, capsys, limit, join
 ):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", 0)
-    table = warehouse.versioned_table("t", key="k")
-    table.replace(columns(spark, k=[1, 2, 3, 10**9, None], v="abcde"))
-    change(
-        table, (1, "f", "update"), (2, None, "delete"), (None, "g", "update"), (-5, "h", "insert")
-    )
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", limit)
+    table = VersionedTable(spark, warehouse.path("t"), key="k", buckets=2)
+    table.replace(columns(spark, k=[1, 2, 3, 10**9], v="abcd"))
+    change(table, (1, "f", "update"), (2, None, "delete"), (-5, "h", "insert"))
 
-    assert rows_of(table.read()) == [(-5, "h"), (1, "f"), (3, "c"), (10**9, "d"), (None, "g")]
-    plan = physical_plan(table.read(), capsys)
-    assert "Broadcast" not in plan and "LessThanOrEqual(k,1023)" in plan
+    rows = warehouse.versioned_table("t").read()
+    assert not shuffled_folders(rows) and join in physical_plan(rows, capsys)
+    assert rows_of(rows) == [(-5, "h"), (1, "f"), (3, "c"), (10**9, "d")]
+    assert spark.catalog.listTables() == []
 
 
 def test_a_write_that_was_overtaken_does_not_undo_the_other(warehouse, monkeypatch):
@@ -134,15 +149,6 @@ def test_only_a_known_small_side_is_marked_for_broadcast(spark, capsys):
         assert ("BroadcastHashJoin" in physical_plan(joined, capsys)) == is_broadcast
 
 
-def test_a_long_run_of_change_sets_is_folded(warehouse, monkeypatch):
-    monkeypatch.setattr(versions, "_FOLD_AFTER_PARTS", 2)
-    table = warehouse.versioned_table("t", key="k")
-    for value in "abcd":
-        change(table, (1, value, "update"))
-    assert list(table.parts()) == [("snapshot", 2), ("changes", 3)]
-    assert [rows_of(table.read(n)) for n in (1, 2, 3)] == [[(1, "b")], [(1, "c")], [(1, "d")]]
-
-
 def test_storage_never_replaces_or_removes_what_it_did_not_make(spark, tmp_path):
     theirs = tmp_path / "theirs"
     theirs.mkdir()

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+
 from tillhouse.jobs import recovery
 from tillhouse.jobs.gold import refresh_gold
 from tillhouse.jobs.intake import recode_quarantined
@@ -14,17 +16,14 @@ from tillhouse.jobs.maintenance import run_maintenance
 from tillhouse.jobs.medallion import merge_backlog, run_feeds, run_layers
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.jobs.setup import set_up, sync_catalog
-from tillhouse.jobs.status import layer_status, preview
-from tillhouse.model import BATCH
+from tillhouse.jobs.status import intake_status, preview, stored_gold
 from tillhouse.session import build_session
-from tillhouse.sources.versions import Commit
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.warehouse import Settings, Warehouse
 
 Command = Callable[[Warehouse, Namespace], None]
 
 _STAGES = {"bronze": ingest_landing, "silver": merge_backlog, "gold": refresh_gold}
-_SHOWN_ROWS = 200
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,9 +35,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         environment=options.environment,
         threshold=options.threshold,
         evolve_silver=options.evolve_silver,
+        silver_names=options.silver_names,
         files_per_batch=options.files_per_batch,
         retention=timedelta(hours=options.retention_hours),
         target_file_bytes=options.target_file_mb << 20,
+        buckets=options.buckets,
     )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -53,9 +54,11 @@ def _parser() -> ArgumentParser:
     option("--environment", default=Settings.environment, help="a label for logs and the catalog")
     option("--threshold", type=Decimal, default=Settings.threshold, help="the high-value threshold")
     option("--evolve-silver", action="store_true", help="let Silver gain new columns")
+    option("--silver-names", action="store_true", help="let files say amount for price, and so on")
     option("--files-per-batch", type=int, help="cut a large backlog into batches")
     option("--retention-hours", type=int, default=Settings.retention // timedelta(hours=1))
     option("--target-file-mb", type=int, default=Settings.target_file_bytes >> 20)
+    option("--buckets", type=int, help="for a new Silver; about one per 20 GB that it will reach")
 
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
@@ -71,8 +74,9 @@ def _parser() -> ArgumentParser:
     add("status", _status)
     report = add("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    report.add_argument("--output", help="a new folder in which to store all rows as Parquet")
-    add("recode", _recode)
+    for listing in (report, add("recode", _recode)):
+        listing.add_argument("--output", help="a new folder in which to store all rows as Parquet")
+        listing.add_argument("--rows", type=int, default=200, help="otherwise, how many to show")
     add("undo", _undo).add_argument("batch_no", type=int)
     add("restore", _restore).add_argument("batch_no", type=int)
     rebuild = add("rebuild", _rebuild)
@@ -113,25 +117,27 @@ def _maintain(warehouse: Warehouse, _options: Namespace) -> None:
 
 
 def _status(warehouse: Warehouse, _options: Namespace) -> None:
-    """Show the size of each layer and the headline KPIs."""
-    silver, threshold = warehouse.silver.read(), warehouse.settings.threshold
-    status = layer_status(warehouse.manifest(), warehouse.bronze.read(), silver, threshold)
-    status.show(truncate=False, vertical=True)
-    preview(silver).show(truncate=False)
+    """Show the size of each layer, and Gold as it is stored."""
+    intake_status(warehouse).show(truncate=False, vertical=True)
+    stored_gold(warehouse).show(truncate=False, vertical=True)
+    preview(warehouse.silver.read()).show(truncate=False)
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Show the first rows of a report, or store all of it."""
-    rows = REPORTS[options.name](warehouse)
+    _list(REPORTS[options.name](warehouse), options)
+
+
+def _recode(warehouse: Warehouse, options: Namespace) -> None:
+    """Land UTF-8 copies of the quarantined files that are Latin-1 text, and list them."""
+    _list(recode_quarantined(warehouse), options)
+
+
+def _list(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.orderBy(rows.columns[0]).show(_SHOWN_ROWS, truncate=False)
-
-
-def _recode(warehouse: Warehouse, _options: Namespace) -> None:
-    """Land UTF-8 copies of the quarantined files that are Latin-1 text."""
-    recode_quarantined(warehouse).show(_SHOWN_ROWS, truncate=False)
+        rows.orderBy(rows.columns[0]).show(options.rows, truncate=False)
 
 
 def _undo(warehouse: Warehouse, options: Namespace) -> None:
@@ -151,11 +157,8 @@ def _restore(warehouse: Warehouse, options: Namespace) -> None:
 
 def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild Silver up to a batch from Bronze alone, in a new folder."""
-    target = warehouse.versioned_table(f"silver/rebuilt_as_of_{options.batch_no}")
-    if target.latest() is None:
-        recovery.rebuild(warehouse.bronze.read(), target, options.batch_no)
-    print(f"rebuilt in {target.storage.root}")
-    if options.make_current:
-        with _catalog_kept_current(warehouse):
-            warehouse.silver.replace(target.read(), Commit("rebuild", {BATCH: options.batch_no}))
+    with _catalog_kept_current(warehouse):
+        rebuilt = recovery.rebuild_silver(warehouse, options.batch_no, options.make_current)
+        print(f"rebuilt in {rebuilt.storage.root}")
+        if options.make_current:
             refresh_gold(warehouse)

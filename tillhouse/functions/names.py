@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -16,6 +17,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def column_list(schema: StructType) -> str:
+    """The names and types of ``schema`` as ``CREATE TABLE`` takes them."""
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
 def literal(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -7,7 +7,6 @@ from tillhouse.operators.cleanse import merge_input, nullify_empty_text, to_silv
 from tillhouse.operators.merge import label_changes, last_arrivals
 from tillhouse.operators.rescue import repaired_prices
 from tillhouse.scratch import materialize
-from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import Commit, Version, VersionedTable
 
 _FEED_ORDER = ("file_name", "line_no")
@@ -15,8 +14,8 @@ _FEED_ORDER = ("file_name", "line_no")
 
 def upsert_rows(silver: VersionedTable, rows: DataFrame, operation: str) -> Version:
     """Upsert ``rows``, one per id, as a new version of ``silver``."""
-    stored_ids = read_for_lookup(silver, rows).select(KEY)
-    return silver.apply(label_changes(rows, stored_ids), Commit(operation))
+    changes = label_changes(silver.aligned(rows), silver.read().select(KEY))
+    return silver.apply(changes, Commit(operation))
 
 
 def merge_untyped_feed(silver: VersionedTable, records: DataFrame) -> Version:
@@ -38,8 +37,8 @@ def replay_repaired_prices(silver: VersionedTable, merged_bronze: DataFrame) ->
     row would undo the repair.
     """
     repaired = materialize(repaired_prices(merged_bronze), "repaired-prices")
-    previous = read_for_lookup(silver, repaired).selectExpr(KEY, "amount AS previous_amount")
+    previous = silver.read().selectExpr(KEY, "amount AS previous_amount")
     upsert_rows(silver, to_silver(merge_input(repaired), silver.clock()), "repair prices")
-    return repaired.join(previous, KEY, "left").selectExpr(
+    return silver.aligned(repaired).join(previous, KEY, "left").selectExpr(
         KEY, "file_name", "raw_price", "price AS repaired_amount", "previous_amount"
     )

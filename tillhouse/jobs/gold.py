@@ -1,18 +1,17 @@
 """Refreshing the Gold tables from current Silver."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tillhouse import events
-from tillhouse.jobs import digests
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, MONEY_TOTAL, UPDATE, layout
 from tillhouse.operators import kpis
 from tillhouse.operators.alerts import high_value_rows, high_value_warning
 from tillhouse.operators.sketches import batch_sketches
-from tillhouse.sources.lookup import is_large
 from tillhouse.sources.versions import Commit
 from tillhouse.storage import Note
 from tillhouse.warehouse import Warehouse
@@ -20,54 +19,52 @@ from tillhouse.warehouse import Warehouse
 _DAILY_SCHEMA = layout(event_day=DateType(), row_count=LongType(), total_amount=MONEY_TOTAL)
 
 
-def refresh_gold(warehouse: Warehouse) -> bool:
+def refresh_gold(warehouse: Warehouse, run_no: int | None = None) -> bool:
     """Replace Gold and raise the alert, unless Gold already reflects Silver; say if it did.
 
-    Every transaction counts once, at its current amount. A small Silver is simply scanned, and a
-    large one is followed through its ``digests``. An empty or missing Silver gives an empty Gold,
-    never a stale one.
+    Every transaction counts once, at its current amount: Gold is one scan of a few Silver columns,
+    without a shuffle. An empty or missing Silver gives an empty Gold, never a stale one. A new
+    ``run_no`` raises the alert even if nothing has changed.
     """
-    basis = digests.basis_of(warehouse)
-    is_stale = warehouse.gold.progress() != basis
+    basis, is_stale = _basis(warehouse), is_gold_stale(warehouse)
     if is_stale:
-        warehouse.gold.replace(_current_gold(warehouse), Commit("refresh", progress=basis))
+        gold = kpis.gold_kpis(warehouse.silver.read(), warehouse.settings.threshold)
+        warehouse.gold.replace(gold, Commit("refresh", progress=basis))
         events.emit("gold_refreshed", environment=warehouse.settings.environment, **basis)
     # The alert keeps its own record, so a failure between the two neither loses nor repeats it.
-    if warehouse.alerts.last_note() != basis:
-        _raise(warehouse, _current_warning(warehouse), basis)
+    occasion = basis if run_no is None else basis | {"run_no": run_no}
+    if not occasion.items() <= warehouse.alerts.last_note().items():
+        raise_alert(warehouse, warehouse.silver.read(), occasion)
     return is_stale
 
 
-def _current_gold(warehouse: Warehouse) -> DataFrame:
-    if is_large(warehouse.silver):
-        return kpis.gold_from_tallies(digests.current_tallies(warehouse))
-    return kpis.gold_kpis(warehouse.silver.read(), warehouse.settings.threshold)
+def is_gold_stale(warehouse: Warehouse) -> bool:
+    """Whether Gold is missing, or a Silver row or the threshold has changed since its refresh."""
+    return warehouse.gold.progress() != _basis(warehouse)
 
 
-def _current_warning(warehouse: Warehouse) -> DataFrame:
-    silver, threshold = warehouse.silver, warehouse.settings.threshold
-    rows = digests.largest_anomalies(warehouse) if is_large(silver) else silver.read()
-    counts = warehouse.gold.read().select("anomalous_high_value_count")
-    return high_value_warning(high_value_rows(rows, threshold), threshold, counts)
-
-
-def report_anomalies(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
-    """Store every high-value row of ``silver`` in ``gold/anomalies`` and raise one warning.
+def raise_alert(warehouse: Warehouse, silver: DataFrame, note: Note | None = None) -> DataFrame:
+    """Store every high-value row of ``silver`` with one warning, and log that warning.
 
     Returns the warning as stored; there is none without such rows.
     """
-    threshold = warehouse.settings.threshold
-    anomalies = warehouse.versioned_table("gold/anomalies")
-    anomalies.replace(high_value_rows(silver, threshold))
-    return _raise(warehouse, high_value_warning(anomalies.read(), threshold), {})
-
-
-def _raise(warehouse: Warehouse, warning: DataFrame, basis: Note) -> DataFrame:
-    stored = warehouse.alerts.add(warning, basis)
-    if record := stored.first():
-        facts = {**record.asDict(), "environment": warehouse.settings.environment}
-        events.emit(severity=logging.WARNING, **facts)
-    return stored
+    alerts, settings = warehouse.alerts, warehouse.settings
+    warn = partial(high_value_warning, threshold=settings.threshold)
+    number = alerts.add(high_value_rows(silver, settings.threshold), warn, note or {})
+    warning = alerts.message(number)
+    if record := warning.first():
+        facts = {"environment": settings.environment, "all_rows": alerts.rows_folder(number)}
+        events.emit(severity=logging.WARNING, **record.asDict(), **facts)
+    return warning
+
+
+def _basis(warehouse: Warehouse) -> Note:
+    """Everything that Gold and the alert depend on."""
+    latest = warehouse.silver.latest()
+    return {
+        "silver_version": latest.rows_as_of if latest else None,
+        "threshold": str(warehouse.settings.threshold),
+    }
 
 
 def restate_days(warehouse: Warehouse, silver: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Around ingestion: trying a delivery out before it is loaded, and reviving quarantined files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +11,28 @@ from tillhouse.operators import records
 from tillhouse.operators.cleanse import is_valid
 from tillhouse.operators.schema import fit_schema
 from tillhouse.scratch import materialize
+from tillhouse.session import configured, left_unset
+from tillhouse.streaming.bronze import profile_new_files
 from tillhouse.warehouse import Warehouse
 
-# Any bytes can be read as Latin-1, but text has no control characters besides tabs and line ends.
-_CONTROL_CHARACTER = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]"
-
-# A UTF-8 character read as Latin-1. A file that has one is damaged UTF-8, not another encoding.
-_UTF8_SEQUENCE = r"[\xc2-\xf4][\xa0-\xbf]"
-
-# A file is recoded as one value, and Spark's values end at 2 GB.
-_MAX_RECODED_BYTES = 512 << 20
-
 
 def dry_run(warehouse: Warehouse) -> DataFrame:
     """What the next run would make of each new landing file. No table or checkpoint is touched.
 
-    One row per non-empty file: the ``reason`` it would be quarantined, or its records, how many
-    of them are valid and how many have rescued values, and the valid ones' total.
+    One row per file: the ``reason`` it would be quarantined, or its records, how many of them are
+    valid and how many have rescued values, and the valid ones' total.
     """
-    landing = warehouse.landing
-    unseen = landing.files_present().join(warehouse.ledger.read(), "file_name", "left_anti")
-    lines = records.number_lines(landing.read_lines())
-    blocks = materialize(records.profile_blocks(unseen, lines), "dry-run")
-    delivery = records.describe_delivery(lines, blocks)
+    # Spark cuts files by the cluster's current size, but all passes must see the same splits.
+    spark = warehouse.spark
+    splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with configured(spark, left_unset(spark, splits)):
+        return materialize(_foretold(warehouse), "dry-run")
+
+
+def _foretold(warehouse: Warehouse) -> DataFrame:
+    lines = records.number_lines(warehouse.landing.read_lines())
+    store = partial(materialize, label="dry-run-blocks")
+    delivery = records.describe_delivery(lines, profile_new_files(warehouse, lines), store)
     columns = records.delivered_columns(delivery, warehouse.bronze.schema())
     rows = records.bronze_rows(delivery, columns, warehouse.clock())
     figures = (
@@ -50,21 +51,9 @@ def dry_run(warehouse: Warehouse) -> DataFrame:
 def recode_quarantined(warehouse: Warehouse) -> DataFrame:
     """Land a UTF-8 copy of each quarantined file that is plain Latin-1 text; list both names.
 
-    The next run loads the copies like any late delivery. Binary junk, damaged UTF-8 and files over
-    512 MB stay in quarantine. Calling this again lands nothing twice.
+    The next run loads the copies like any late delivery. Files may have any size. Binary junk and
+    damaged UTF-8 stay in quarantine. Calling this again lands nothing twice.
     """
-    text = F.decode("content", "ISO-8859-1")
-    recoded = (
-        warehouse.landing.read_set_aside(warehouse.quarantine_folder())
-        .where(F.col("size_bytes") <= _MAX_RECODED_BYTES)
-        .where(~F.is_valid_utf8(F.col("content").cast("string")))
-        .where(~text.rlike(f"{_CONTROL_CHARACTER}|{_UTF8_SEQUENCE}"))
-        .select(
-            F.col("file_name").alias("quarantined_as"),
-            F.concat("file_name", F.lit(".utf8.csv")).alias("file_name"),
-            "file_arrival_time",
-            F.encode(text, "UTF-8").alias("content"),
-        )
-    )
-    warehouse.landing.deliver(recoded)
-    return recoded.select("quarantined_as", "file_name")
+    undecodable = warehouse.quarantined().where("reason = 'invalid_utf8'")
+    recoded = warehouse.landing.land_recoded(warehouse.quarantine_folder(), undecodable)
+    return materialize(recoded, "recoded-files")

@@ -10,11 +10,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tillhouse import events
+from tillhouse.jobs.clustering import cluster_by_key
 from tillhouse.jobs.setup import SILVER_TABLE, database_of, set_up, sync_catalog
 from tillhouse.operators.statistics import column_statistics
-from tillhouse.sources.versions import CLUSTER, Commit, VersionedTable
+from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.versions import Commit, VersionedTable
 from tillhouse.storage import Storage
-from tillhouse.streaming.silver import MERGED_THROUGH
 from tillhouse.warehouse import Warehouse
 
 
@@ -36,15 +37,18 @@ class Reclaimed:
 def run_maintenance(warehouse: Warehouse) -> Reclaimed:
     """Compact Bronze, cluster Silver, purge what is past retention and refresh the statistics.
 
+    The ledger and the feeds are compacted too, and every keyed table has its changes folded in.
     Released folders are listed in a JSON file under ``released/``. Maintenance must not overlap
     with a run of the layers, as each table has one writer at a time.
     """
     settings, now = warehouse.settings, warehouse.clock()
     set_up(warehouse)
-    warehouse.bronze.compact(settings.target_file_bytes, now)
-    if _is_worth_clustering(warehouse.silver, settings.recluster_share):
-        cluster_by_key(warehouse.silver, settings.target_file_bytes)
-    sync_catalog(warehouse, moved_batches=[batch.number for batch in warehouse.bronze.replaced()])
+    for batches in warehouse.stored_batch_tables():
+        batches.compact(settings.target_file_bytes, now)
+    for table in warehouse.stored_versioned_tables():
+        if table.pending_changes():
+            cluster_by_key(table, settings.target_file_bytes)
+    sync_catalog(warehouse)
 
     reclaimed = _purge_warehouse(warehouse, now)
     if reclaimed.released:
@@ -53,21 +57,15 @@ def run_maintenance(warehouse: Warehouse) -> Reclaimed:
 
     refresh_statistics(warehouse, warehouse.silver.read(), exact=False)
     if database := database_of(warehouse):
-        database.analyze_current_rows(SILVER_TABLE)
+        database.analyze(SILVER_TABLE)
     events.emit("maintenance_done", environment=settings.environment, **vars(reclaimed))
     return reclaimed
 
 
-def cluster_by_key(table: VersionedTable, target_bytes: int, min_files: int = 4) -> None:
-    """Rewrite ``table`` as one snapshot whose files each hold one sorted range of keys.
-
-    The ranges come from a sample of the keys, so files are even however the keys are spread, and
-    Parquet's min/max statistics let a lookup skip all files but one. ``min_files`` keeps a small
-    table readable in parallel.
-    """
-    files = max(min_files, table.footprint().files_needed(target_bytes))
-    ranges = table.read().repartitionByRange(files, table.key).sortWithinPartitions(table.key)
-    table.replace(ranges, Commit(CLUSTER))
+def purge_replaced(table: BatchTable, now: datetime, retention: timedelta) -> Reclaimed:
+    """Give up the folders that compaction replaced more than ``retention`` ago."""
+    expired = (old.folder for old in table.replaced() if now - old.replaced_at > retention)
+    return _give_up(table.storage, expired)
 
 
 def purge_versions(
@@ -93,26 +91,11 @@ def refresh_statistics(warehouse: Warehouse, silver: DataFrame, exact: bool = Tr
     return table.read()
 
 
-def _is_worth_clustering(table: VersionedTable, change_share: float) -> bool:
-    """Clustering rewrites the whole table, so a clustered one waits until enough has changed."""
-    if table.latest() is None:
-        return False
-    snapshot = table.last_snapshot()
-    is_clustered = snapshot is not None and snapshot.operation == CLUSTER
-    return not is_clustered or table.change_share() > change_share
-
-
 def _purge_warehouse(warehouse: Warehouse, now: datetime) -> Reclaimed:
     retention = warehouse.settings.retention
-    merged_through = warehouse.silver.progress().get(MERGED_THROUGH)
-    # The merge streams a batch's appended copy, so that copy stays until it has been merged.
-    replaced = (
-        batch.folder
-        for batch in warehouse.bronze.replaced()
-        if now - batch.replaced_at > retention
-        if merged_through is not None and batch.number <= merged_through
-    )
-    reclaimed = _give_up(warehouse.bronze.storage, replaced)
+    reclaimed = Reclaimed()
+    for batches in warehouse.stored_batch_tables():
+        reclaimed += purge_replaced(batches, now, retention)
     for table in warehouse.stored_versioned_tables():
         reclaimed += purge_versions(table, now, retention)
     failed_writes = warehouse.storage.staged_before(warehouse.path("*/*"), now - retention)

@@ -26,7 +26,7 @@ class RunReport:
 def merge_backlog(warehouse: Warehouse, after_write: Hook | None = None) -> list[Version]:
     """Merge the Bronze batches that Silver has not seen."""
     return merge_stream(
-        warehouse.bronze.stream(),
+        warehouse.bronze,
         warehouse.silver,
         warehouse.checkpoint("silver"),
         evolve=warehouse.settings.evolve_silver,
@@ -42,12 +42,13 @@ def run_layers(warehouse: Warehouse, batch_no: int | None = None) -> RunReport:
     resumes, and a run with nothing to do changes nothing.
 
     Args:
-        batch_no: the number to give this run's Bronze batch; by default the next.
+        batch_no: the number to give this run's Bronze batch; by default the next. A run with a
+            number of its own raises the alert even if it brings nothing.
     """
     set_up(warehouse)
     ingested = ingest_landing(warehouse, batch_no)
     merged = merge_backlog(warehouse)
-    refreshed = refresh_gold(warehouse)
+    refreshed = refresh_gold(warehouse, batch_no)
     sync_catalog(warehouse)
     return RunReport(ingested, [version.facts[BATCH] for version in merged], refreshed)
 
@@ -55,4 +56,4 @@ def run_layers(warehouse: Warehouse, batch_no: int | None = None) -> RunReport:
 def run_feeds(warehouse: Warehouse) -> None:
     """Let the consumers that follow Bronze, each at its own pace, catch up with it."""
     for consume in (feed_high_value_alerts, feed_distinct_versions, keep_corrected_tallies):
-        consume(warehouse, warehouse.bronze.stream())
+        consume(warehouse)

@@ -4,15 +4,17 @@ A recovery is itself a new version, so it can be inspected and rolled back like
 batches it takes out stay out: the merge's progress is not rewound.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
+from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, SILVER_SCHEMA, UPDATE, VERSION
 from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import last_arrivals, upsert
-from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import Commit, Version, VersionedTable
-from tillhouse.streaming.silver import MERGED_THROUGH, merges_by_batch
+from tillhouse.streaming.silver import MERGED_THROUGH, STATE_AFTER, merges_by_batch
+from tillhouse.warehouse import Warehouse
 
 # The versions whose changes no longer count: those taken out, and the recoveries that did so.
 _WITHDRAWN = "withdrawn"
@@ -41,25 +43,34 @@ def version_history(silver: VersionedTable) -> DataFrame:
     return silver.spark.createDataFrame(list(map(describe, silver.versions())), _HISTORY_DDL)
 
 
+def restorable_states(silver: VersionedTable) -> dict[int | None, Version]:
+    """By batch, the last version before a recovery or the next merge; None is before any batch."""
+    versions = (v for v in silver.versions() if v.progress.get(STATE_AFTER, 0) is not None)
+    return {version.progress.get(STATE_AFTER): version for version in versions}
+
+
 def version_after_batch(silver: VersionedTable, batch_no: int) -> Version:
-    """The last version that held before any batch after ``batch_no`` was merged."""
-    earlier = [v for v in silver.versions() if v.progress.get(MERGED_THROUGH, batch_no) <= batch_no]
+    """The state that held once all batches up to ``batch_no`` were merged."""
+    states = restorable_states(silver)
+    earlier = [version for batch, version in states.items() if batch is None or batch <= batch_no]
     if not earlier:
         raise LookupError(f"no version as of batch {batch_no} is kept; rebuild from Bronze")
     return earlier[-1]
 
 
 def restore(silver: VersionedTable, target: Version) -> Version:
-    """Make the rows of version ``target`` current again, writing only the ids changed since."""
-    latest = silver.latest()
+    """Make the rows of version ``target`` current again, writing only the ids changed since.
+
+    The states after it can still be restored in their turn.
+    """
+    latest, rows = silver.latest(), silver.read(target.number)
     since = range(target.number + 1, latest.number + 1)
-    withdrawn = [*_withdrawn(target), *since, latest.number + 1]
-    commit = Commit("restore", {"restored_version": target.number}, {_WITHDRAWN: sorted(withdrawn)})
-    changes = silver.changes_since(target.number)
-    if changes is None:
-        return silver.replace(silver.read(target.number), commit)
-    touched = changes.select(KEY).distinct()
-    return silver.apply(_put_back(touched, read_for_lookup(silver, touched, target.number)), commit)
+    withdrawn = {*_withdrawn(target), *since, latest.number + 1}
+    commit = _recovery("restore", {"restored_version": target.number}, withdrawn)
+    if any(version.is_replacement for version in silver.versions(first=since.start)):
+        return silver.replace(rows, commit)
+    touched = silver.aligned(silver.changes(since).select(KEY).distinct())
+    return silver.apply(_put_back(touched, rows), commit)
 
 
 def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
@@ -81,10 +92,9 @@ def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
     bad_rows = silver.changes(in_force & {bad.number})
     corrected_since = silver.changes(n for n in in_force if n > bad.number)
     affected = bad_rows.select(KEY).join(corrected_since, KEY, "left_anti")
-    before = _rows_after(silver, base, {n for n in in_force if n < bad.number}, bad_rows)
+    before = _rows_after(silver, base, {n for n in in_force if n < bad.number}, affected)
 
-    now_withdrawn = sorted({*withdrawn, bad.number, latest.number + 1})
-    commit = Commit("undo", {BATCH: batch_no}, {_WITHDRAWN: now_withdrawn})
+    commit = _recovery("undo", {BATCH: batch_no}, {*withdrawn, bad.number, latest.number + 1})
     undone = silver.changes([silver.apply(_put_back(affected, before), commit).number])
     return undone.join(bad_rows.selectExpr(KEY, "amount AS bad_amount"), KEY).selectExpr(
         KEY,
@@ -95,26 +105,47 @@ def undo_batch(silver: VersionedTable, batch_no: int) -> DataFrame:
     )
 
 
-def rebuild(bronze: DataFrame, target: VersionedTable, batch_no: int) -> Version:
+def rebuild(
+    bronze: DataFrame, target: VersionedTable, batch_no: int, evolve: bool = False
+) -> Version:
     """Fill the new table ``target`` from Bronze alone, as Silver stood after ``batch_no``."""
     if target.latest():
         raise FileExistsError(f"{target.storage.root} already holds a table")
-    rows = silver_candidates(bronze.where(F.col(BATCH) <= batch_no), target.clock())
-    commit = Commit("rebuild", {BATCH: batch_no}, {MERGED_THROUGH: batch_no})
+    rows = silver_candidates(bronze.where(F.col(BATCH) <= batch_no), target.clock(), evolve=evolve)
+    commit = Commit("rebuild", {BATCH: batch_no}, {MERGED_THROUGH: batch_no, STATE_AFTER: batch_no})
     return target.replace(rows.drop(BATCH), commit)
 
 
+def rebuild_silver(warehouse: Warehouse, batch_no: int, make_current: bool) -> VersionedTable:
+    """``rebuild`` from Bronze as it is now, always in a new folder, and return that table.
+
+    It has the columns that files have added if Silver is set to gain them, or already has any.
+    """
+    silver = warehouse.silver
+    evolve = warehouse.settings.evolve_silver or len(silver.schema()) > len(SILVER_SCHEMA)
+    target = warehouse.transaction_table(f"silver/rebuilt_as_of_{batch_no}_{uuid.uuid4().hex}")
+    rebuild(warehouse.bronze.read(), target, batch_no, evolve)
+    if make_current:
+        silver.replace(target.read(), Commit("rebuild", {BATCH: batch_no}, {STATE_AFTER: None}))
+    return target
+
+
+def _recovery(operation: str, facts: dict[str, int], withdrawn: set[int]) -> Commit:
+    return Commit(operation, facts, {_WITHDRAWN: sorted(withdrawn), STATE_AFTER: None})
+
+
 def _withdrawn(version: Version) -> set[int]:
     return set(version.progress.get(_WITHDRAWN, ()))
 
 
 def _rows_after(silver: VersionedTable, base: int, applied: set[int], ids: DataFrame) -> DataFrame:
-    """Version ``base`` with only the ``applied`` versions' changes on top, at least for ``ids``."""
-    rows = read_for_lookup(silver, ids, base) if base >= 0 else silver.read().limit(0)
+    """The rows of ``ids`` in version ``base``, with only the ``applied`` change sets on top."""
+    rows = (silver.read(base) if base >= 0 else silver.read().limit(0)).join(ids, KEY, "left_semi")
     if not applied:
         return rows
-    changed = upsert(rows, last_arrivals(silver.changes(applied), order=[VERSION]), evolve=True)
-    return changed.where(~F.col(CHANGE_TYPE).eqNullSafe(DELETE)).drop(CHANGE_TYPE, VERSION)
+    latest = last_arrivals(silver.changes(applied).join(ids, KEY, "left_semi"), order=[VERSION])
+    changed = upsert(rows, latest, evolve=True).where(~F.col(CHANGE_TYPE).eqNullSafe(DELETE))
+    return silver.aligned(changed.drop(CHANGE_TYPE, VERSION))
 
 
 def _clean_version_before(versions: list[Version], number: int, withdrawn: set[int]) -> int:

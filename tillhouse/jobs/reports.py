@@ -52,6 +52,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "kpi-breakdown": lambda w: kpis.day_and_payment_kpis(w.silver.read(), w.settings.threshold),
     "customers": lambda w: kpis.kpis_per_customer(w.silver.read(), w.settings.threshold),
     # Alerts
+    "last-alert": lambda w: w.alerts.rows(w.alerts.last_number()),
     "high-values": lambda w: with_recent_activity(w.silver.read(), w.settings.threshold),
     "alert-products": lambda w: alerts.top_products_per_day(w.silver.read(), w.settings.threshold),
     "card-groups": lambda w: card_sharing_groups(w.silver.read(), w.settings.threshold),

@@ -1,7 +1,5 @@
 """Creating a warehouse, keeping its catalog entries current, and taking over existing tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.catalog import Database
@@ -26,16 +24,16 @@ def set_up(warehouse: Warehouse) -> None:
     if database := database_of(warehouse):
         location = storage.qualified(warehouse.path("database"))
         database.create(location, f"Card transactions ({warehouse.settings.environment})")
-        if not {BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE} <= database.table_names():
+        if not all(map(database.has, (BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE))):
             sync_catalog(warehouse)
 
 
-def sync_catalog(warehouse: Warehouse, moved_batches: Sequence[int] = ()) -> None:
+def sync_catalog(warehouse: Warehouse) -> None:
     """Point the catalog entries at the layers as they stand now."""
     if database := database_of(warehouse):
-        database.register_batches(BRONZE_TABLE, warehouse.bronze, moved_batches)
+        database.register_batches(BRONZE_TABLE, warehouse.bronze)
         database.register_current_rows(SILVER_TABLE, warehouse.silver)
-        database.register_snapshot(GOLD_TABLE, warehouse.gold)
+        database.register_current_rows(GOLD_TABLE, warehouse.gold)
 
 
 def adopt(

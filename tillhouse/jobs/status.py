@@ -6,8 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import freshness, kpi_tallies
+from tillhouse.jobs.gold import is_gold_stale
 from tillhouse.model import HIGH_VALUE_THRESHOLD, KEY
-from tillhouse.operators.schema import union_by_name
+from tillhouse.operators.schema import union_by_name, with_expressions
+from tillhouse.warehouse import Warehouse
+
+
+def stored_gold(warehouse: Warehouse) -> DataFrame:
+    """Gold as it is stored, beside Silver's size and whether Silver has changed since.
+
+    Amounts are shown to the cent, halves to even. A missing or empty Gold gives no rows.
+    """
+    amounts = ("total_transaction_value", "avg_transaction_value")
+    # A double only approximates a half cent, so the exact total is recovered before it is divided.
+    total = "CAST(total_transaction_value AS decimal(28, 4))"
+    shown = (total, f"{total} / total_records_processed")
+    return with_expressions(
+        warehouse.gold.read(),
+        {
+            **{name: f"double(bround({exact}, 2))" for name, exact in zip(amounts, shown)},
+            "silver_rows": f"{warehouse.silver.read().count()}L",
+            "gold_stale": str(is_gold_stale(warehouse)),
+        },
+    )
+
+
+def intake_status(warehouse: Warehouse) -> DataFrame:
+    """One row with the files loaded and quarantined so far, and the size of Bronze."""
+    return warehouse.ledger.read().selectExpr(
+        "count_if(reason IS NULL) AS processed_file_count",
+        "count(reason) AS quarantined_file_count",
+        "max(processed_at) AS last_file_processed_at",
+        f"{warehouse.bronze.read().count()}L AS bronze_rows",
+    )
 
 
 def layer_status(

@@ -42,8 +42,8 @@ ALIASES = {
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-# The partition columns of a versioned table.
-STORED_AS, VERSION = "stored_as", "version_no"
+# The version that wrote a changed row, a snapshot's key range, and a catalog partition's folder.
+VERSION, FROM_KEY, STORED_AS = "version_no", "from_key", "stored_as"
 
 
 def layout(**columns: DataType) -> StructType:
@@ -103,8 +103,18 @@ GOLD_SCHEMA = layout(
     anomalous_high_value_count=LongType(),
 )
 
-# What a versioned table adds to every row. Its readers do not see these.
-LAYOUT_SCHEMA = layout(change_type=StringType(), stored_as=StringType(), version_no=IntegerType())
+# A high-value alert, and each of the transactions that it lists.
+WARNING_SCHEMA = layout(
+    level=StringType(),
+    event_type=StringType(),
+    threshold=MONEY,
+    anomaly_count=LongType(),
+    top_ids=StringType(),
+)
+ANOMALY_SCHEMA = StructType([SILVER_SCHEMA[name] for name in (KEY, "user_id", "amount", "payment")])
+
+# What a change set adds to every row. Readers of its table do not see these.
+LAYOUT_SCHEMA = layout(change_type=StringType(), version_no=IntegerType())
 
 # One row per file ever taken from the landing folder; ``reason`` is set if it was quarantined.
 LEDGER_SCHEMA = layout(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_high_value, or_zero
 from tillhouse.functions.times import utc_date
-from tillhouse.model import BATCH, HIGH_VALUE_THRESHOLD, KEY, MONEY, MONEY_TOTAL
+from tillhouse.model import ANOMALY_SCHEMA, BATCH, HIGH_VALUE_THRESHOLD, KEY, MONEY, MONEY_TOTAL
 from tillhouse.operators.changes import change_feed
 from tillhouse.operators.schema import union_by_name
 
@@ -17,29 +17,16 @@ LISTED_ANOMALIES = 100
 
 def high_value_rows(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every transaction whose amount is strictly above ``threshold``."""
-    return silver.where(is_high_value(threshold=threshold)).select(
-        KEY, "user_id", "amount", "payment"
-    )
-
-
-def largest_rows(rows: DataFrame, how_many: int) -> DataFrame:
-    """The rows with the greatest amounts; of equal ones, those with the lowest ids."""
-    return rows.orderBy(F.desc("amount"), KEY).limit(how_many)
+    return silver.where(is_high_value(threshold=threshold)).select(*ANOMALY_SCHEMA.names)
 
 
 def high_value_warning(
-    anomalies: DataFrame,
-    threshold: Decimal = HIGH_VALUE_THRESHOLD,
-    counts: DataFrame | None = None,
-    listed: int = LISTED_ANOMALIES,
+    anomalies: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD, listed: int = LISTED_ANOMALIES
 ) -> DataFrame:
-    """One row that counts all ``anomalies`` and names the ``listed`` largest; none without any.
-
-    If they have been counted already, ``counts`` is one column that adds up to their number.
-    """
+    """One row that counts all ``anomalies`` and names the ``listed`` largest; none without any."""
     rank = F.expr(f"struct(-amount, {KEY}) AS rank")
-    largest = largest_rows(anomalies, listed).select(rank)
-    counted = (anomalies.groupBy().count() if counts is None else counts).toDF("anomaly_count")
+    largest = anomalies.orderBy(F.desc("amount"), KEY).limit(listed).select(rank)
+    counted = anomalies.selectExpr("count(*) AS anomaly_count")
     ids = F.sort_array(F.collect_list("rank"))[KEY].cast("array<string>")
     return (
         union_by_name([largest, counted])

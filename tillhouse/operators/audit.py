@@ -20,7 +20,7 @@ from tillhouse.model import (
 )
 from tillhouse.operators.changes import winning_values
 from tillhouse.operators.cleanse import is_valid, valid_rows
-from tillhouse.operators.merge import label_changes
+from tillhouse.operators.merge import label_changes, matching_rows
 
 
 def batch_intake(bronze: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def merge_figures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     The four add up to ``input_rows``. ``total_silver_rows`` is the rows merged, not the table size.
     """
     ids = valid_rows(bronze).select(KEY, BATCH).distinct()
-    labelled = label_changes(ids, silver.select(KEY), step=BATCH)
+    labelled = label_changes(ids, matching_rows(silver.select(KEY), bronze), step=BATCH)
     merged = labelled.groupBy(BATCH).agg(
         F.count_if(F.col(CHANGE_TYPE) == UPDATE).alias("updates"),
         F.count_if(F.col(CHANGE_TYPE) == INSERT).alias("inserts"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import ARRIVAL_ORDER, BATCH, CHANGE_TYPE, KEY, UPDATE, VERSION
 from tillhouse.operators.cleanse import map_columns, merge_input, valid_rows
-from tillhouse.operators.merge import label_changes, last_arrivals
+from tillhouse.operators.merge import label_changes, last_arrivals, matching_rows
 
 
 def winning_values(
@@ -18,14 +18,16 @@ def winning_values(
     return last_arrivals(renamed.select(KEY, *columns, *ARRIVAL_ORDER), keys)
 
 
-def _with_old_amount(winners: DataFrame, silver: DataFrame, step: str | None = None) -> DataFrame:
-    stored = silver.selectExpr(KEY, "amount AS old_amount")
+def _with_old_amount(
+    winners: DataFrame, bronze: DataFrame, silver: DataFrame, step: str | None = None
+) -> DataFrame:
+    stored = matching_rows(silver.selectExpr(KEY, "amount AS old_amount"), bronze)
     return label_changes(winners.withColumnRenamed("amount", "new_amount"), stored, step=step)
 
 
 def merge_preview(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Each incoming transaction as an insert or an update, with its amount before and after."""
-    labelled = _with_old_amount(winning_values(bronze, ["amount"]), silver)
+    labelled = _with_old_amount(winning_values(bronze, ["amount"]), bronze, silver)
     return labelled.select(KEY, CHANGE_TYPE, "old_amount", "new_amount")
 
 
@@ -36,7 +38,7 @@ def change_feed(bronze: DataFrame, silver: DataFrame, carry: Sequence[str] = ())
     """
     winners = winning_values(bronze, ["amount", *carry], [KEY, BATCH])
     history = Window.partitionBy(KEY).orderBy(BATCH)
-    return _with_old_amount(winners, silver, step=BATCH).select(
+    return _with_old_amount(winners, bronze, silver, BATCH).select(
         KEY,
         BATCH,
         CHANGE_TYPE,

@@ -8,14 +8,39 @@ from pyspark.sql.types import StringType, StructField
 
 from tillhouse.functions.csv_text import fold_case, folded_names, is_nameless
 from tillhouse.functions.names import literal_array
-from tillhouse.model import LAYOUT_SCHEMA, LINEAGE_SCHEMA, RAW_LINE, SILVER_SCHEMA
-
-# A file sent without a header would add its first record as columns, however long that is. Past
-# these limits Bronze takes no more, and the lines of such a file are rescued whole instead.
-MAX_SOURCE_COLUMNS = 300
-MAX_NAME_LENGTH = 255
-
-_RESERVED_NAMES = {*LINEAGE_SCHEMA.names, *SILVER_SCHEMA.names, *LAYOUT_SCHEMA.names, RAW_LINE}
+from tillhouse.model import (
+    ALIASES,
+    FROM_KEY,
+    LAYOUT_SCHEMA,
+    LINEAGE_SCHEMA,
+    RAW_LINE,
+    SILVER_SCHEMA,
+    STORED_AS,
+)
+
+_RESERVED_NAMES = {
+    *LINEAGE_SCHEMA.names,
+    *SILVER_SCHEMA.names,
+    *LAYOUT_SCHEMA.names,
+    FROM_KEY,
+    STORED_AS,
+    RAW_LINE,
+}
+
+
+def in_source_names(header_fields: str) -> str:
+    """SQL for ``header_fields`` with Silver's names turned into the source's own.
+
+    In a header that has both ``amount`` and ``price``, the latter becomes ``superseded_price``.
+    """
+    cases = " ".join(
+        f"""WHEN '{silver_name}' THEN '{source_name}'
+            WHEN '{source_name}' THEN if(
+              array_contains({folded_names(header_fields)}, '{silver_name}'),
+              'superseded_{source_name}', field)"""
+        for source_name, silver_name in ALIASES.items()
+    )
+    return f"transform({header_fields}, field -> CASE {fold_case('field')} {cases} ELSE field END)"
 
 
 def header_name(column: StructField) -> str:
@@ -37,18 +62,15 @@ def match_headers(
     """
     names = (
         files.selectExpr("*", "posexplode(header_fields) AS (place, name)")
-        .where(f"NOT {is_nameless('name')} AND length(name) <= {MAX_NAME_LENGTH}")
+        .where(f"NOT {is_nameless('name')}")
         .groupBy(F.expr(f"{fold_case('name')} AS folded"))
-        .agg(F.expr("min(struct(file_arrival_time, file_name, place, name)) AS first"))
+        .agg(F.expr("min(struct(unix_micros(file_arrival_time), file_name, place, name)) AS first"))
         .withColumn("known_no", F.expr(f"array_position({folded_headers(known)}, folded)"))
-        .orderBy(F.expr("known_no = 0"), "known_no", "first")
-        .limit(max(MAX_SOURCE_COLUMNS, len(known)))
-        .select("known_no", "first.name")
+        .select("first.*", "known_no")
         .collect()
     )
-    named = [known[known_no - 1] for known_no, _ in names if known_no]
-    room = max(0, MAX_SOURCE_COLUMNS - len(known))
-    return named, _new_columns([name for known_no, name in names if not known_no][:room], known)
+    named = [known[row.known_no - 1] for row in names if row.known_no]
+    return named, _new_columns([row.name for row in sorted(names) if not row.known_no], known)
 
 
 def _new_columns(headers: Iterable[str], known: Sequence[StructField]) -> list[StructField]:

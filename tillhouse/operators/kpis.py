@@ -26,15 +26,7 @@ def _by_event_day(silver: DataFrame) -> DataFrame:
 
 def gold_kpis(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Count, freshness, total, mean and high-value count per flag; batch or stream."""
-    return _as_gold(silver.groupBy("processed_flag").agg(*kpi_tallies(threshold), freshness()))
-
-
-def gold_from_tallies(tallies: DataFrame) -> DataFrame:
-    """``gold_kpis`` from tallies per ``processed_flag`` and ``processed_time``."""
-    return _as_gold(tallies.groupBy("processed_flag").agg(*added_tallies(), freshness()))
-
-
-def _as_gold(per_flag: DataFrame) -> DataFrame:
+    per_flag = silver.groupBy("processed_flag").agg(*kpi_tallies(threshold), freshness())
     published = per_flag.select("processed_flag", "latest_data_freshness", *published_kpis())
     return published.select(*GOLD_SCHEMA.names)
 

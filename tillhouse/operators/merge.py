@@ -4,11 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import named, quoted
 from tillhouse.model import ARRIVAL_ORDER, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
-from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.operators.skew import MAX_BROADCAST_ROWS, Aggregate
 
 
@@ -75,24 +73,34 @@ def label_changes(
     )
 
 
-def surviving_rows(rows: DataFrame, changes: DataFrame, replacing_rows: int, key: str) -> DataFrame:
+def matching_rows(stored: DataFrame, increment: DataFrame, key: str = KEY) -> DataFrame:
+    """Of a table without buckets, at least those rows whose key is in ``increment``.
+
+    While the increment's keys can be broadcast, no other row reaches the join that follows.
+    """
+    if increment.count() > MAX_BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(increment.select(key)), key, "left_semi")
+
+
+def surviving_rows(
+    rows: DataFrame, changes: DataFrame, key: str, replacing_per_bucket: int | None = None
+) -> DataFrame:
     """Those ``rows`` that no update or delete of a later version in ``changes`` has replaced.
 
-    Only the keys of updates and deletes are joined, ``replacing_rows`` in all. While they can be
-    broadcast, no row is shuffled; beyond that, only the rows in their key ranges are.
+    ``replacing_per_bucket`` is given if both are bucketed. While a bucket's corrected keys fit in
+    memory, its rows are streamed past them; beyond that, both are sorted.
     """
-    present = rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
     replacing = changes.where(f"{CHANGE_TYPE} != '{INSERT}'")
-    later = replacing.select(key, VERSION).toDF("_later_key", "_later_version").alias("later")
-    is_replaced = F.expr(f"{key} <=> later._later_key AND {VERSION} < later._later_version")
-    if replacing_rows <= MAX_BROADCAST_ROWS:
-        return present.join(F.broadcast(later), is_replaced, "left_anti")
-    if not isinstance(rows.schema[key].dataType, IntegralType):
-        return present.join(later, is_replaced, "left_anti")
-
-    is_near = KeyRanges(replacing, key).may_match() | F.col(key).isNull()
-    checked = present.where(is_near).join(later.hint("merge"), is_replaced, "left_anti")
-    return checked.union(present.where(~is_near))
+    later = replacing.select(key, VERSION).toDF("_later_key", "_later_version")
+    # Bucketed keys are never null, and a null-safe comparison would not use the buckets.
+    equals = "<=>" if replacing_per_bucket is None else "="
+    if replacing_per_bucket is not None:
+        fits = replacing_per_bucket <= MAX_BROADCAST_ROWS
+        later = later.hint("shuffle_hash" if fits else "merge")
+    is_replaced = f"{key} {equals} _later_key AND coalesce({VERSION}, -1) < _later_version"
+    present = rows.where(f"{CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'")
+    return present.join(later, F.expr(is_replaced), "left_anti")
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:

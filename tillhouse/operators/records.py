@@ -6,18 +6,16 @@ number at which each block starts. A second pass joins that to the lines and typ
 are never gathered by file, and while the blocks can be broadcast they are not shuffled at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tillhouse.functions.csv_text import (
-    fold_case,
     folded_names,
-    is_nameless,
     raggedness,
     required_width,
     split_fields,
@@ -26,7 +24,7 @@ from tillhouse.functions.csv_text import (
 from tillhouse.functions.names import quoted
 from tillhouse.functions.numbers import empty_to_null
 from tillhouse.model import KEY, LINEAGE_SCHEMA, RAW_LINE
-from tillhouse.operators.headers import folded_headers, match_headers
+from tillhouse.operators.headers import folded_headers, in_source_names, match_headers
 from tillhouse.operators.inference import infer_types
 from tillhouse.operators.rescue import type_and_rescue
 from tillhouse.operators.skew import broadcast_if_small
@@ -57,65 +55,70 @@ class Delivery:
 def number_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines, with a ``line_id`` that rises by one within a block.
 
-    ``lines`` must come straight from a file scan: its tasks always see the same lines in the same
-    order, so both passes, and any retry, assign the same ids.
+    ``lines`` must come straight from a file scan whose splits are fixed: its tasks then always see
+    the same lines in the same order, so both passes, and any retry, assign the same ids.
     """
     non_empty = lines.where(r"line NOT IN ('', '\r')")
     return non_empty.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def profile_blocks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per block of ``files``, or one for a file without lines.
-
-    Every row repeats its file's ``header_fields``, ``row_count`` and, if it is unreadable, the
-    ``reason``. ``lines_before`` is 0 in exactly one row per file.
-    """
-    blocks = lines.groupBy(*_BLOCK).agg(
+def summarize_blocks(lines: DataFrame) -> DataFrame:
+    """The first pass: one row for each block that has a line."""
+    return lines.groupBy(*_BLOCK).agg(
+        F.expr("max(modified) AS modified"),
         F.expr("max(size_bytes) AS size_bytes"),
         F.expr("count(*) AS line_count"),
         F.expr("min(line_id) AS first_line_id"),
         F.expr("min_by(line, line_id) AS first_line"),
         F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
     )
+
+
+def profile_blocks(blocks: DataFrame, silver_names: bool = False) -> DataFrame:
+    """Summarized ``blocks``, or one row for a file without lines, with what holds for their file.
+
+    Every row repeats its file's ``header_fields``, ``row_count`` and, if it is unreadable, the
+    ``reason``. ``lines_before`` is 0 in exactly one row per file. With ``silver_names``, headers
+    may use Silver's names for the source's.
+    """
     from_start = "PARTITION BY landed_as ORDER BY block_start ROWS BETWEEN UNBOUNDED PRECEDING"
     earlier = f"({from_start} AND 1 PRECEDING)"
     whole_file = f"({from_start} AND UNBOUNDED FOLLOWING)"
     lineage = (*_BLOCK, "file_name", "file_arrival_time", "size_bytes", "first_line_id")
-    return (
-        files.join(blocks, "landed_as", "left")
-        .selectExpr(
-            *lineage,
-            f"coalesce(sum(line_count) OVER {earlier}, 0) AS lines_before",
-            f"sum(line_count) OVER {whole_file} AS file_lines",
-            f"first({without_carriage_return('first_line')}) OVER {whole_file} AS header",
-            f"""CASE WHEN NOT bool_and(is_utf8) OVER {whole_file} THEN 'invalid_utf8'
-                     WHEN line_count IS NULL THEN 'no_header' END AS reason""",
-        )
-        .selectExpr(
-            *lineage,
-            "lines_before",
-            "reason",
-            "CASE WHEN reason IS NULL THEN file_lines - 1 END AS row_count",
-            f"CASE WHEN reason IS NULL THEN {split_fields('header')} END AS header_fields",
-        )
+    fields = in_source_names(split_fields("header")) if silver_names else split_fields("header")
+    return blocks.selectExpr(
+        *lineage,
+        f"coalesce(sum(line_count) OVER {earlier}, 0) AS lines_before",
+        f"sum(line_count) OVER {whole_file} AS file_lines",
+        f"first({without_carriage_return('first_line')}) OVER {whole_file} AS header",
+        f"""CASE WHEN NOT bool_and(is_utf8) OVER {whole_file} THEN 'invalid_utf8'
+                 WHEN line_count IS NULL THEN 'no_header' END AS reason""",
+    ).selectExpr(
+        *lineage,
+        "lines_before",
+        "reason",
+        "CASE WHEN reason IS NULL THEN file_lines - 1 END AS row_count",
+        f"CASE WHEN reason IS NULL THEN {fields} END AS header_fields",
     )
 
 
-def describe_delivery(lines: DataFrame, blocks: DataFrame) -> Delivery:
-    """Count the blocks and files that the first pass has found."""
-    counts = blocks.selectExpr(
+def describe_delivery(
+    lines: DataFrame, profile: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> Delivery:
+    """Run the first pass by letting ``store`` keep its ``profile``, which is counted on the way."""
+    found = Observation()
+    counts = (
         "count(*) AS block_count",
         "count_if(lines_before = 0 AND reason IS NULL) AS readable_files",
         "count_if(lines_before = 0 AND reason IS NOT NULL) AS unreadable_files",
     )
-    return Delivery(lines, blocks, **counts.first().asDict())
+    blocks = store(profile.observe(found, *map(F.expr, counts)))
+    return Delivery(lines, blocks, **found.get)
 
 
 def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
     """Per readable block, where its file has each of ``columns``; -1 for one that it lacks."""
     position = f"int(array_position({folded_names('header_fields')}, wanted)) - 1"
-    is_placed = f"array_contains({folded_headers(columns)}, {fold_case('name')})"
-    is_unplaced = f"NOT ({is_nameless('name')} OR {is_placed})"
     layouts = delivery.blocks.where("reason IS NULL").selectExpr(
         *_BLOCK,
         "file_name",
@@ -123,7 +126,6 @@ def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFr
         "lines_before - first_line_id AS line_offset",
         f"{required_width('header_fields')} AS required",
         "size(header_fields) AS allowed",
-        f"exists(header_fields, name -> {is_unplaced}) AS has_unplaced",
         f"transform({folded_headers(columns)}, wanted -> {position}) AS positions",
     )
     # A row holds a file name twice, a few numbers, and one position per column.
@@ -135,8 +137,7 @@ def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame
     """One row per record of the readable files, with the text of ``columns`` and its lineage.
 
     Fields are found through the file's own header, ignoring case; of a repeated name the first
-    counts. Empty and missing fields are null. ``raw_line`` holds a line that is short or long, or
-    whose header names more than ``columns``.
+    counts. Empty and missing fields are null. ``raw_line`` holds a line that is short or long.
     """
     texts = {c.name: empty_to_null(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
     problem = raggedness("size(fields)", "required", "allowed")
@@ -147,7 +148,7 @@ def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame
         .withColumn("fields", F.expr(split_fields("line")))
         .selectExpr(
             *(f"{text} AS {quoted(name)}" for name, text in texts.items()),
-            f"CASE WHEN has_unplaced OR {problem} IS NOT NULL THEN line END AS {RAW_LINE}",
+            f"CASE WHEN {problem} IS NOT NULL THEN line END AS {RAW_LINE}",
             "file_name",
             "file_arrival_time",
             "line_id + line_offset AS line_no",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.gold import report_anomalies
+from tillhouse.jobs.gold import raise_alert
 from tillhouse.operators import alerts
 from tillhouse.operators.activity import with_recent_activity
 from tillhouse.operators.changes import winning_values
@@ -21,7 +21,7 @@ def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored warning about high-value transactions; no row if there are none."""
-    return report_anomalies(empty_warehouse(spark), read_table(spark, data_dir, SILVER))
+    return raise_alert(empty_warehouse(spark), read_table(spark, data_dir, SILVER))
 
 
 def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:

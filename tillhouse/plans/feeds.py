@@ -1,10 +1,14 @@
 """What downstream consumers receive from the Bronze stream."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, or_zero
+from tillhouse.jobs.maintenance import purge_replaced
 from tillhouse.model import BATCH
+from tillhouse.operators.schema import union_by_name
 from tillhouse.plans.replay import bronze_in_two_increments, empty_warehouse
 from tillhouse.sources.export import BRONZE, read_table
 from tillhouse.streaming.feeds import (
@@ -35,17 +39,48 @@ def stream_bronze_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_after_bronze_purge(
+    spark: SparkSession, data_dir: str, lagging_at: int = 3, compacted_at: int = 8
+) -> DataFrame:
+    """The batches that a current, a lagging and a new reader get before and after a purge."""
+    warehouse = empty_warehouse(spark)
+    table, settings, batch = warehouse.bronze, warehouse.settings, F.col(BATCH)
+    rows = read_table(spark, data_dir, BRONZE)
+    table.append_all(rows.where(batch <= lagging_at))
+    read_with_receipts(warehouse, "lagging", run_no=1)
+    table.append_all(rows.where(batch.between(lagging_at + 1, compacted_at)))
+    read_with_receipts(warehouse, "current", run_no=1)
+
+    table.compact(settings.target_file_bytes, warehouse.clock())
+    past_retention = warehouse.clock() + settings.retention + timedelta(hours=1)
+    purge_replaced(table, past_retention, settings.retention)
+    table.append_all(rows.where(batch > compacted_at))
+    return union_by_name(
+        read_with_receipts(warehouse, reader, run_no=2)
+        .read()
+        .selectExpr(
+            f"'{reader}' AS reader",
+            "if(run_no = 1, 'before', 'after') AS phase",
+            f"received_batch_no AS {BATCH}",
+            "rows_read",
+            "keyed_rows",
+            "price_read",
+        )
+        for reader in ("lagging", "current", "new")
+    )
+
+
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after two runs: one alert per transaction despite resends and corrections."""
     warehouse = empty_warehouse(spark)
-    for stream in bronze_in_two_increments(warehouse, data_dir):
-        feed = feed_high_value_alerts(warehouse, stream)
+    for _ in bronze_in_two_increments(warehouse, data_dir):
+        feed = feed_high_value_alerts(warehouse)
     return feed.read().drop(BATCH).withColumnRenamed("first_batch_no", BATCH)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct version of a transaction, passed on once over two runs."""
     warehouse = empty_warehouse(spark)
-    for stream in bronze_in_two_increments(warehouse, data_dir):
-        feed = feed_distinct_versions(warehouse, stream)
+    for _ in bronze_in_two_increments(warehouse, data_dir):
+        feed = feed_distinct_versions(warehouse)
     return feed.read().drop(BATCH)

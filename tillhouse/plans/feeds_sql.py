@@ -12,6 +12,14 @@ SELECT (row_number() OVER in_order)::INT AS run_no, rows_read, price_read,
 FROM runs WINDOW in_order AS (ORDER BY batch_no NULLS LAST)
 """
 
+FEED_AFTER_BRONZE_PURGE = f"""
+SELECT reader, if(batch_no <= read_before, 'before', 'after') AS phase, batch_no,
+       count(*) AS rows_read, count(transaction_id) AS keyed_rows, {total("price")} AS price_read
+FROM bronze_transactions,
+     (VALUES ('lagging', 3), ('current', 8), ('new', NULL)) AS readers(reader, read_before)
+GROUP BY reader, phase, batch_no
+"""
+
 STREAM_HIGH_VALUE_ALERTS = f"""
 WITH {MERGE_STEPS}
 SELECT transaction_id, customer_id AS user_id, price AS amount, payment, batch_no

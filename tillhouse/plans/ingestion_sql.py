@@ -80,7 +80,7 @@ SELECT file_name,
        {total("price", "is_valid")} AS valid_amount
 FROM candidates ANTI JOIN processed_files USING (file_name)
 LEFT JOIN headers USING (file_name) LEFT JOIN judged USING (file_name)
-WHERE size_bytes > 0 GROUP BY file_name, reason
+GROUP BY file_name, reason
 """
 
 DISCOVER_NEW_FILES = f"""

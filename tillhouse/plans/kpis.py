@@ -41,8 +41,8 @@ def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corrected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per payment method, net of corrections, after two runs over the Bronze stream."""
     warehouse = empty_warehouse(spark)
-    for stream in bronze_in_two_increments(warehouse, data_dir):
-        tallies = keep_corrected_tallies(warehouse, stream)
+    for _ in bronze_in_two_increments(warehouse, data_dir):
+        tallies = keep_corrected_tallies(warehouse)
     return tallies.read().select("payment", *published_kpis())
 
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tillhouse.functions.measures import money_total
+from tillhouse.jobs.gold import refresh_gold
 from tillhouse.jobs.medallion import run_layers
 from tillhouse.jobs.setup import GOLD_TABLE, SILVER_TABLE, adopt, database_of, set_up, sync_catalog
-from tillhouse.jobs.status import layer_status, preview
-from tillhouse.model import KEY, MONEY_TOTAL, layout
+from tillhouse.jobs.status import layer_status, preview, stored_gold
+from tillhouse.model import ANOMALY_SCHEMA, KEY, MONEY_TOTAL, layout
 from tillhouse.operators.schema import empty_frame, union_by_name
-from tillhouse.plans.replay import deliveries, empty_warehouse
+from tillhouse.plans.replay import deliveries, empty_warehouse, warehouse_with_silver
 from tillhouse.sources.export import BRONZE, PROCESSED_FILES, SILVER, read_table
 from tillhouse.streaming.bronze import ingest_landing
+from tillhouse.streaming.silver import merge_batches
 
 _RUN_LOG_SCHEMA = layout(
     batch_no=IntegerType(),
@@ -32,6 +34,23 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold.read()
 
 
+def scheduled_alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction that each scheduled run's alert lists, as stored with that alert."""
+    warehouse = empty_warehouse(spark)
+    alerts = warehouse.alerts
+
+    def listed(rows: DataFrame, batch_no: int, count: int) -> DataFrame:
+        return rows.selectExpr(f"{batch_no} AS batch_no", "*", f"{count}L AS anomaly_count")
+
+    runs = [listed(empty_frame(spark, ANOMALY_SCHEMA), 0, 0)]
+    for batch_no in deliveries(warehouse, data_dir):
+        run_layers(warehouse, batch_no)
+        entry = alerts.last_number()
+        if warning := alerts.message(entry).first():
+            runs.append(listed(alerts.rows(entry), batch_no, warning.anomaly_count))
+    return union_by_name(runs)
+
+
 def medallion_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after an existing warehouse has loaded its unseen files and merged its backlog."""
     warehouse = empty_warehouse(spark)
@@ -99,6 +118,18 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_gold_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored Gold when it is fresh, when a merge has left it behind, and when it has caught up."""
+    warehouse = warehouse_with_silver(spark, data_dir)
+    refresh_gold(warehouse)
+    fresh = stored_gold(warehouse)
+    merge_batches(read_table(spark, data_dir, BRONZE), warehouse.silver)
+    left_behind = stored_gold(warehouse)
+    refresh_gold(warehouse)
+    stages = enumerate((fresh, left_behind, stored_gold(warehouse)), start=1)
+    return union_by_name(status.selectExpr(f"{n} AS stage_no", "*") for n, status in stages)
+
+
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five Silver transactions by id."""
     return preview(read_table(spark, data_dir, SILVER))

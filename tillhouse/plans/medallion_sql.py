@@ -11,6 +11,18 @@ silver AS (
 SELECT {GOLD} FROM silver GROUP BY processed_flag
 """
 
+SCHEDULED_ALERT_ROWS = f"""
+WITH {LOAD_STEPS},
+silver AS (
+  SELECT run, transaction_id, customer_id, price, payment
+  FROM (SELECT DISTINCT batch_no AS run FROM landing_files) JOIN loaded ON batch_no <= run
+  WHERE transaction_id NOTNULL AND price NOTNULL
+  QUALIFY row_number() OVER (PARTITION BY run, transaction_id ORDER BY {LAST_FIRST}) = 1)
+SELECT run AS batch_no, transaction_id, customer_id AS user_id, price AS amount, payment,
+       count(*) OVER (PARTITION BY run) AS anomaly_count
+FROM silver WHERE price > 19
+"""
+
 MEDALLION_CATCH_UP = f"""
 WITH {LOAD_STEPS}, {MERGE_STEPS},
 landed AS (
@@ -54,16 +66,16 @@ SELECT table_name, column_no::INT AS column_no, column_name,
 FROM columns
 """
 
-WAREHOUSE_STATUS = """
+# The total and the mean in cents, from ``n`` amounts that add up to ``units`` ten-thousandths.
+_HALVES_TO_EVEN = """list_transform([100, 100 * nullif(n, 0)], lambda d:
+  sign(units) * (abs(units) // d + (2 * (abs(units) % d) + abs(units) // d % 2 > d)::INT))"""
+
+WAREHOUSE_STATUS = f"""
 WITH silver AS (
   SELECT count(*) AS n, max(processed_time) AS freshness, (sum(amount) * 10000)::HUGEINT AS units,
          count(*) FILTER (amount > 19) AS high
   FROM silver_transactions),
-cents AS (
-  SELECT *, list_transform([100, 100 * nullif(n, 0)], lambda d:
-           sign(units) * (abs(units) // d + (2 * (abs(units) % d) + abs(units) // d % 2 > d)::INT)
-         ) AS halves_to_even
-  FROM silver)
+cents AS (SELECT *, {_HALVES_TO_EVEN} AS halves_to_even FROM silver)
 SELECT (SELECT count(*) FROM processed_files) AS processed_file_count,
        (SELECT max(processed_at) FROM processed_files) AS last_file_processed_at,
        (SELECT count(*) FROM bronze_transactions) AS bronze_rows, n AS silver_rows,
@@ -76,3 +88,21 @@ SILVER_PREVIEW = """
 SELECT transaction_id, user_id, amount, transaction_time, payment, processed_time
 FROM silver_transactions ORDER BY transaction_id LIMIT 5
 """
+
+STORED_GOLD_STATUS = f"""
+WITH {MERGE_STEPS},
+gold AS (
+  SELECT stage_no, processed_flag, count(*) AS n, max(processed_time) AS freshness,
+         (sum(amount) * 10000)::HUGEINT AS units, count(*) FILTER (amount > 19) AS high
+  FROM (SELECT unnest([1, 2]) AS stage_no, * FROM silver_transactions
+        UNION ALL SELECT 3, * FROM merged)
+  GROUP BY ALL),
+cents AS (SELECT *, {_HALVES_TO_EVEN} AS halves_to_even FROM gold)
+SELECT stage_no, processed_flag, n AS total_records_processed, freshness AS latest_data_freshness,
+       halves_to_even[1] / 100 AS total_transaction_value,
+       halves_to_even[2] / 100 AS avg_transaction_value, high AS anomalous_high_value_count,
+       if(stage_no = 1, (SELECT count(*) FROM silver_transactions), (SELECT count(*) FROM merged))
+         AS silver_rows,
+       stage_no = 2 AND EXISTS (FROM valid) AS gold_stale
+FROM cents
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.names import quoted
 from tillhouse.jobs.corrections import merge_untyped_feed, replay_repaired_prices
+from tillhouse.jobs.medallion import merge_backlog
 from tillhouse.model import ARRIVAL_ORDER, BATCH, KEY, RESCUED, SOURCE_SCHEMA
 from tillhouse.operators import changes
 from tillhouse.operators.audit import merge_figures
@@ -11,8 +12,8 @@ from tillhouse.operators.cleanse import drifted_columns, rejected_rows, valid_ro
 from tillhouse.operators.merge import last_arrivals
 from tillhouse.operators.schema import evolve_schema, fit_schema
 from tillhouse.plans.replay import bronze_in_two_increments, empty_warehouse, warehouse_with_silver
-from tillhouse.sources.export import BRONZE, RAW_FEED, bronze_and_silver, read_table, stream_table
-from tillhouse.streaming.silver import merge_batches, merge_stream
+from tillhouse.sources.export import BRONZE, RAW_FEED, bronze_and_silver, read_table
+from tillhouse.streaming.silver import merge_batches
 
 _BUSINESS_COLUMNS = (
     "user_id",
@@ -52,8 +53,8 @@ def dedup_last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the merge has taken the Bronze backlog from its stream, in two runs."""
     warehouse = warehouse_with_silver(spark, data_dir)
-    for stream in bronze_in_two_increments(warehouse, data_dir):
-        merge_stream(stream, warehouse.silver, warehouse.checkpoint("silver"))
+    for _ in bronze_in_two_increments(warehouse, data_dir):
+        merge_backlog(warehouse)
     return warehouse.silver.read()
 
 
@@ -73,9 +74,8 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_silver(spark, data_dir)
     silver = warehouse.silver
     before = silver.read()
-    merged = merge_stream(
-        stream_table(spark, data_dir, BRONZE), silver, warehouse.checkpoint("silver")
-    )
+    warehouse.bronze.append_all(read_table(spark, data_dir, BRONZE))
+    merged = merge_backlog(warehouse)
     return changes.corrections_made(before, silver.changes(v.number for v in merged))
 
 

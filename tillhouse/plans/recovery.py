@@ -1,19 +1,22 @@
 """Recovery drills: restarting after a failure, and getting a corrupt batch out of Silver."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import recovery
+from tillhouse.jobs.gold import refresh_gold
 from tillhouse.jobs.medallion import merge_backlog
-from tillhouse.model import KEY, SILVER_SCHEMA
+from tillhouse.jobs.setup import adopt
+from tillhouse.model import BATCH, KEY, SILVER_SCHEMA
 from tillhouse.operators.schema import union_by_name
 from tillhouse.plans.replay import batch_numbers, deliveries, empty_warehouse, warehouse_with_silver
-from tillhouse.sources.export import BRONZE, LANDING_FILES, SILVER, read_table
+from tillhouse.sources.export import BRONZE, LANDING_FILES, PROCESSED_FILES, SILVER, read_table
 from tillhouse.sources.versions import VersionedTable
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.streaming.drain import Hook
@@ -50,6 +53,17 @@ def bronze_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.agg(F.count("*").alias("row_count"))
 
 
+def ingest_after_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file with the run that loaded it and its Bronze rows, when no run has a checkpoint."""
+    warehouse = empty_warehouse(spark)
+    adopt(warehouse, processed_files=read_table(spark, data_dir, PROCESSED_FILES))
+    for run_no, _ in enumerate(chain(deliveries(warehouse, data_dir), [None]), start=1):
+        ingest_landing(warehouse, run_no, stream_name=f"bronze_run_{run_no}")
+    stored = warehouse.bronze.read().groupBy("file_name").agg(F.count("*").alias("row_count"))
+    loaded = warehouse.manifest().where(F.col(BATCH) > 0).select("file_name", BATCH)
+    return loaded.join(stored, "file_name", "left").withColumnRenamed(BATCH, "run_no").fillna(0)
+
+
 def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the merge has failed past its first upsert, been restarted and finished."""
     warehouse = warehouse_with_silver(spark, data_dir)
@@ -83,11 +97,6 @@ def _merged_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
     return silver
 
 
-def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver versions that merging the backlog leaves to restore, with what each changed."""
-    return recovery.version_history(_merged_silver(spark, data_dir))
-
-
 def silver_restore(spark: SparkSession, data_dir: str, last_good_batch: int = 6) -> DataFrame:
     """Silver after merging the whole backlog and rolling back to ``last_good_batch``."""
     silver = _merged_silver(spark, data_dir)
@@ -103,6 +112,49 @@ def undo_bad_batch(spark: SparkSession, data_dir: str, bad_batch: int = 7) -> Da
     return recovery.undo_batch(silver, bad_batch)
 
 
+def undo_two_batches(
+    spark: SparkSession, data_dir: str, first: int = 7, second: int = 8
+) -> DataFrame:
+    """Each id's amount in the merged Silver, and after undoing two batches one after the other."""
+    silver = _merged_silver(spark, data_dir)
+
+    def without(batch_no: int) -> DataFrame:
+        reopened = VersionedTable(spark, silver.storage.root, clock=silver.clock)
+        if batch_no in merges_by_batch(reopened):
+            recovery.undo_batch(reopened, batch_no)
+        return reopened.read()
+
+    merged = silver.read().selectExpr(KEY, "amount AS merged_amount")
+    halfway = without(first).selectExpr(KEY, "amount AS first_undo_amount")
+    final = without(second).selectExpr(KEY, "amount AS second_undo_amount", "user_id", "file_name")
+    return merged.join(halfway, KEY, "left").join(final, KEY, "left")
+
+
+def recover_and_resume(
+    spark: SparkSession, data_dir: str, bad_batch: int = 7, restored: Sequence[int] = (3, 6)
+) -> DataFrame:
+    """Gold after merging up to ``bad_batch``, after each restore, and after the later batches."""
+    warehouse = warehouse_with_silver(spark, data_dir)
+    bronze, silver = read_table(spark, data_dir, BRONZE), warehouse.silver
+    stages: list[DataFrame] = []
+
+    def end_stage() -> None:
+        refresh_gold(warehouse)
+        gold = warehouse.gold.read().drop("latest_data_freshness")
+        stages.append(gold.select(F.lit(len(stages) + 1).alias("stage_no"), "*"))
+
+    warehouse.bronze.append_all(bronze.where(F.col(BATCH) <= bad_batch))
+    merge_backlog(warehouse)
+    end_stage()
+    for batch_no in restored:
+        recovery.restore(silver, recovery.version_after_batch(silver, batch_no))
+        end_stage()
+    warehouse.bronze.append_all(bronze.where(F.col(BATCH) > bad_batch))
+    merge_backlog(warehouse)
+    end_stage()
+    return union_by_name(stages)
+
+
 def rebuild_silver_as_of(spark: SparkSession, data_dir: str, last_good_batch: int = 6) -> DataFrame:
     """Silver rebuilt in a new location from Bronze alone, up to ``last_good_batch``."""
     rebuilt = empty_warehouse(spark).silver

@@ -1,20 +1,21 @@
 """The results of ``recovery`` in DuckDB SQL."""
 
-from tillhouse.plans.merging_sql import MERGE_AUDIT
-from tillhouse.plans.shared_sql import (
-    GOLD,
-    LOAD_STEPS,
-    MERGE_STEPS,
-    REPLAY_TIME,
-    as_silver,
-    merge_steps,
-)
+from tillhouse.plans.shared_sql import GOLD, KPIS, LOAD_STEPS, MERGE_STEPS, as_silver, merge_steps
 
 BRONZE_RESTART = f"""
 WITH {LOAD_STEPS} SELECT file_name, file_arrival_time, count(*) AS row_count FROM records
 GROUP BY ALL
 """
 
+INGEST_AFTER_LOST_CHECKPOINT = f"""
+WITH {LOAD_STEPS},
+runs AS (
+  SELECT DISTINCT batch_no, (dense_rank() OVER (ORDER BY batch_no))::INT AS run_no
+  FROM landing_files)
+SELECT file_name, run_no, count(*) - 1 AS row_count
+FROM split_lines JOIN runs USING (batch_no) ANTI JOIN processed_files USING (file_name) GROUP BY ALL
+"""
+
 SILVER_RESTART = f"""
 WITH {MERGE_STEPS} SELECT transaction_id, user_id, amount, payment, file_name FROM merged
 """
@@ -25,14 +26,6 @@ WHERE processed_time < TIMESTAMPTZ '2024-02-28 00:00:00+00' GROUP BY processed_f
 UNION ALL SELECT 2, {GOLD} FROM silver_transactions GROUP BY processed_flag
 """
 
-SILVER_VERSION_HISTORY = f"""
-SELECT (row_number() OVER (ORDER BY batch_no))::INT AS version_no, 'merge' AS operation,
-       {REPLAY_TIME} AS dated, batch_no, input_rows, null_dropped, duplicates_dropped, inserts,
-       updates, 0::BIGINT AS deletes
-FROM ({MERGE_AUDIT})
-UNION ALL SELECT 0, 'adopt', {REPLAY_TIME}, NULL, NULL, NULL, NULL, NULL, NULL, NULL
-"""
-
 SILVER_RESTORE = f"""
 WITH {merge_steps("batch_no <= 6")}
 SELECT transaction_id, user_id, amount, payment, file_name, ingestion_time FROM merged
@@ -45,4 +38,19 @@ SELECT transaction_id, if(r.amount ISNULL, 'delete', 'revert') AS action, price
 FROM winners LEFT JOIN merged_without r USING (transaction_id) WHERE batch_no = 7
 """
 
+UNDO_TWO_BATCHES = f"""
+WITH {MERGE_STEPS}, {merge_steps("batch_no <> 7", "_once")},
+{merge_steps("batch_no NOT IN (7, 8)", "_twice")}
+SELECT transaction_id, m.amount AS merged_amount, o.amount AS first_undo_amount,
+       t.amount AS second_undo_amount, t.user_id, t.file_name
+FROM merged m LEFT JOIN merged_once o USING (transaction_id)
+LEFT JOIN merged_twice t USING (transaction_id)
+"""
+
+RECOVER_AND_RESUME = " UNION ALL ".join(
+    f"""(WITH {merge_steps(f"batch_no {in_force}")}
+         SELECT {stage} AS stage_no, processed_flag, {KPIS} FROM merged GROUP BY processed_flag)"""
+    for stage, in_force in enumerate(("<= 7", "<= 3", "<= 6", "<> 7"), start=1)
+)
+
 REBUILD_SILVER_AS_OF = f"WITH {merge_steps('batch_no <= 6')} {as_silver('winners')}"

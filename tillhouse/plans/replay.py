@@ -45,11 +45,11 @@ def deliveries(warehouse: Warehouse, data_dir: str) -> Iterator[int]:
         yield batch_no
 
 
-def bronze_in_two_increments(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
-    """Append the export's Bronze batches in order, yielding the stream halfway and at the end."""
+def bronze_in_two_increments(warehouse: Warehouse, data_dir: str) -> Iterator[None]:
+    """Append the export's Bronze batches in order, pausing halfway and at the end."""
     bronze = read_table(warehouse.spark, data_dir, BRONZE)
     half = len(batch_numbers(bronze)) // 2
     for appended, _ in enumerate(warehouse.bronze.append_each(bronze), start=1):
         if appended == half:
-            yield warehouse.bronze.stream()
-    yield warehouse.bronze.stream()
+            yield
+    yield

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total
 from tillhouse.jobs import maintenance
+from tillhouse.jobs.clustering import cluster_by_key
 from tillhouse.jobs.gold import sketch_new_batches
 from tillhouse.model import KEY
 from tillhouse.operators import sketches
@@ -16,16 +17,18 @@ from tillhouse.streaming.silver import merge_batches
 
 
 def cluster_silver_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after clustering, each row with the number of its file in order of least id."""
-    warehouse = warehouse_with_silver(spark, data_dir)
-    maintenance.cluster_by_key(warehouse.silver, warehouse.settings.target_file_bytes)
-    rows = warehouse.silver.read().select(KEY, "user_id", "amount", "_metadata.file_path")
+    """A copy of Silver clustered for lookups, each row with its file's number by least id."""
+    warehouse = empty_warehouse(spark)
+    table = warehouse.versioned_table("silver/by_id", key=KEY)
+    table.replace(read_table(spark, data_dir, SILVER))
+    cluster_by_key(table, warehouse.settings.target_file_bytes, min_files=4)
+    rows = table.read().select(KEY, "user_id", "amount", "_metadata.file_path")
     files = (
         rows.groupBy("file_path")
         .agg(F.min(KEY).alias("least_id"))
         .withColumn("file_no", F.row_number().over(Window.orderBy("least_id")))
     )
-    numbers = broadcast_if_small(files, warehouse.silver.footprint().files, limit=500_000)
+    numbers = broadcast_if_small(files, table.footprint().files, limit=500_000)
     return rows.join(numbers, "file_path").select(KEY, "user_id", "amount", "file_no")
 
 

@@ -1,41 +1,53 @@
-"""An append-only Parquet table with one partition folder per batch.
+"""An append-only Parquet table of numbered batches.
 
 ::
 
-    <table>/appended/batch_no=N/     the batch as it was written; streams watch this side only
-    <table>/compacted/batch_no=N/    the same rows in fewer files; batch readers prefer these
+    <table>/appended/batch_no=N/     a batch as it was written
+    <table>/compacted/through=N/     several batches up to N in fewer files; readers prefer these
+    <table>/arrivals/batch_no=N      one tiny file per batch, for streams to watch
 
-Keeping the two apart is what lets compaction run without a stream seeing any row twice.
+Followers learn of a batch from ``arrivals`` and fetch its rows from wherever they lie by then. So
+compacting shows them no row twice, and purging the appended copies hides none from them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.model import BATCH
-from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema, union_by_name
+from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema
 from tillhouse.session import configured
 from tillhouse.storage import Footprint, Note, Storage
+from tillhouse.streaming.drain import drain
 
 # By default a file stream silently skips files a week older than the newest it has seen.
 ANY_FILE_AGE = "365000d"
 
+ARRIVALS = "arrivals"
+
 _APPENDED, _COMPACTED = "appended", "compacted"
-_BATCHES_PER_COMPACTION_JOB = 100
+_NUMBERED_BY = {_APPENDED: BATCH, _COMPACTED: "through", ARRIVALS: BATCH}
 
 
-class ReplacedBatch(NamedTuple):
-    """The appended copy of a batch that has been compacted."""
+class ReplacedFolder(NamedTuple):
+    """A folder whose rows compaction has stored again."""
 
-    number: int
     folder: str
     replaced_at: datetime
 
 
+class _Part(NamedTuple):
+    """A folder that holds all batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+
 class BatchTable:
     """Numbered batches, each stored once and whole. Later batches may bring more columns."""
 
@@ -46,17 +58,12 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        return list(self.locations())
-
-    def locations(self) -> dict[int, str]:
-        """The folder from which each batch is read."""
-        sides = {number: side for side in (_APPENDED, _COMPACTED) for number in self._on(side)}
-        return {number: self._folder(sides[number], number) for number in sorted(sides)}
+        return sorted({*self._on(ARRIVALS), *self._on(_APPENDED)})
 
     def last_note(self) -> Note:
         """What was noted with the newest batch, its number included; empty without one."""
-        folders = self.folders()
-        return self.storage.read_note(folders[-1]) if folders else {}
+        newest = [(n, side) for side in (_APPENDED, _COMPACTED) for n in self._on(side)[-1:]]
+        return self.storage.read_note(self._folder(*reversed(max(newest)))) if newest else {}
 
     def schema(self) -> StructType:
         """Every column stored so far, with the batch number last."""
@@ -65,32 +72,40 @@ class BatchTable:
         return _batch_last(known)
 
     def folders(self) -> list[str]:
-        """The folders that a batch reader opens."""
-        return list(self.locations().values())
+        """The folders that a reader of all rows opens."""
+        return [part.folder for part in self._parts()]
 
     def footprint(self) -> Footprint:
         """The files in ``folders``."""
-        return sum(map(self.storage.footprint, self.folders()), Footprint())
+        return self.storage.footprint(self.folders())
 
     def read(self) -> DataFrame:
         """All rows. Batches read null in columns they lack; an absent table is just empty."""
-        schema = self.schema()
-        compacted = self._on(_COMPACTED)
-        appended = sorted(set(self._on(_APPENDED)) - set(compacted))
-        sides = {_COMPACTED: compacted, _APPENDED: appended}
-        scans = [self._scan(side, numbers, schema) for side, numbers in sides.items() if numbers]
-        return union_by_name(scans or [empty_frame(self.spark, schema)])
+        return self._scan(self.folders())
+
+    def follow(self, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass ``handle`` the batches appended since the last run under ``checkpoint``, then stop.
+
+        A micro-batch holds whole batches, none out of turn, however far the follower lags. After a
+        failure it is passed again with the same number, so ``handle`` must be idempotent.
+        """
+
+        def fetch(arrivals: DataFrame, micro_batch: int) -> None:
+            first, last = arrivals.coalesce(1).agg(F.min(BATCH), F.max(BATCH)).first()
+            folders = [p.folder for p in self._parts() if p.first <= last and first <= p.last]
+            handle(self._scan(folders).where(F.col(BATCH).between(first, last)), micro_batch)
+
+        self._announce()
+        drain(self._watch(ARRIVALS, f"{BATCH} int", "json"), checkpoint, fetch)
 
     def stream(self) -> DataFrame:
-        """The batches as they are appended. A micro-batch holds whole batches, none out of turn.
+        """The rows as a streaming frame, as stateful aggregates need; other readers ``follow``.
 
-        A reader must keep up within the retention period, after which maintenance gives up the
-        appended copy of a compacted batch.
+        It watches the appended folders, so the table must be one that is never compacted.
         """
-        folder = f"{self.storage.root}/{_APPENDED}"
-        self.storage.make_folder(folder)
-        reader = self.spark.readStream.schema(self.schema()).option("maxFileAge", ANY_FILE_AGE)
-        return reader.parquet(folder)
+        if self._on(_COMPACTED):
+            raise ValueError(f"{self.storage.root} is compacted, and a stream could miss batches")
+        return self._watch(_APPENDED, self.schema(), "parquet")
 
     def append(
         self,
@@ -110,7 +125,7 @@ class BatchTable:
         if not self._is_due(batch_no, stored):
             return False
         schema = self._widened([*declared, *rows.schema])
-        staged = self.storage.stage(_as_stored(rows, schema).drop(BATCH))
+        staged = self.storage.stage(_as_stored(rows.withColumn(BATCH, F.lit(batch_no)), schema))
         self._publish(staged, batch_no, schema, facts or {})
         return True
 
@@ -121,10 +136,10 @@ class BatchTable:
         """
         stored = self.batches()
         schema = self._widened(rows.schema)
-        staged = self.storage.stage(_as_stored(rows, schema), BATCH)
-        for batch_no in self.storage.numbered(staged, BATCH):
+        staged = self.storage.stage(_as_stored(rows, schema).withColumn("_of", F.col(BATCH)), "_of")
+        for batch_no in self.storage.numbered(staged, "_of"):
             if self._is_due(batch_no, stored):
-                self._publish(f"{staged}/{BATCH}={batch_no}", batch_no, schema, {})
+                self._publish(f"{staged}/_of={batch_no}", batch_no, schema, {})
                 yield batch_no
         self.storage.remove_if_own(staged)
 
@@ -133,55 +148,84 @@ class BatchTable:
         return list(self.append_each(rows))
 
     def compact(self, target_bytes: int, now: datetime) -> list[int]:
-        """Pack the small files of each batch into files of about ``target_bytes``.
+        """Pack the new batches' small files, across batches, into files of about ``target_bytes``.
 
+        What the last compaction left is packed with them if it filled less than half a file.
         Spark's scan does the packing, one output file per task, so nothing is shuffled. Returns the
         batches that were rewritten.
         """
+        compacted, due = self._compacted_parts(), self._parts()
+        del due[: len(compacted)]
+        if due and 2 * self._size_of(compacted[-1:]).size_bytes < target_bytes:
+            due = compacted[-1:] + due
+        if not self._size_of(due).is_fragmented(target_bytes):
+            return []
+
+        self._announce()
         packing = {
             # A task stops short of this limit, so it is set a little above the size aimed for.
             "spark.sql.files.maxPartitionBytes": str(target_bytes + target_bytes // 8),
             "spark.sql.files.minPartitionNum": "1",
             "spark.sql.files.openCostInBytes": "1",
         }
-        schema = self.schema()
-        due = [
-            batch_no
-            for batch_no in sorted(set(self._on(_APPENDED)) - set(self._on(_COMPACTED)))
-            if self.storage.footprint(self._folder(_APPENDED, batch_no)).is_fragmented(target_bytes)
-        ]
-        for group in batched(due, _BATCHES_PER_COMPACTION_JOB):
-            rows = union_by_name(self._scan(_APPENDED, [batch_no], schema) for batch_no in group)
-            with configured(self.spark, packing):
-                staged = self.storage.stage(rows, BATCH)
-            for batch_no in group:
-                note = self.storage.read_note(self._folder(_APPENDED, batch_no))
-                self.storage.publish(
-                    f"{staged}/{BATCH}={batch_no}",
-                    self._folder(_COMPACTED, batch_no),
-                    {**note, "compacted_at": now.isoformat()},
-                )
-            self.storage.remove_if_own(staged)
-        return due
-
-    def replaced(self) -> list[ReplacedBatch]:
-        """The appended folders for which a compacted copy has taken over."""
+        with configured(self.spark, packing):
+            staged = self.storage.stage(self._scan([part.folder for part in due]))
+        first, last = due[0].first, due[-1].last
+        note = self.storage.read_note(due[-1].folder)
+        note |= {"first": first, "compacted_at": now.isoformat()}
+        self.storage.publish(staged, self._folder(_COMPACTED, last), note)
+        return [number for number in self.batches() if first <= number <= last]
+
+    def replaced(self) -> list[ReplacedFolder]:
+        """The folders for which a compacted one has taken over."""
+        notes = {n: self._compaction_note(n) for n in self._on(_COMPACTED)}
         replaced = []
-        for batch_no in sorted(set(self._on(_APPENDED)) & set(self._on(_COMPACTED))):
-            note = self.storage.read_note(self._folder(_COMPACTED, batch_no))
-            replaced_at = datetime.fromisoformat(note["compacted_at"])
-            replaced.append(ReplacedBatch(batch_no, self._folder(_APPENDED, batch_no), replaced_at))
+        for side in (_APPENDED, _COMPACTED):
+            for number in self._on(side):
+                times = (
+                    datetime.fromisoformat(note["compacted_at"])
+                    for last, note in notes.items()
+                    if note["first"] <= number <= last - (side == _COMPACTED)
+                )
+                if replaced_at := next(times, None):
+                    replaced.append(ReplacedFolder(self._folder(side, number), replaced_at))
         return replaced
 
     def _on(self, side: str) -> list[int]:
-        return self.storage.numbered(f"{self.storage.root}/{side}", BATCH)
+        return self.storage.numbered(f"{self.storage.root}/{side}", _NUMBERED_BY[side])
+
+    def _folder(self, side: str, number: int) -> str:
+        return f"{self.storage.root}/{side}/{_NUMBERED_BY[side]}={number}"
+
+    def _compaction_note(self, last: int) -> Note:
+        return self.storage.read_note(self._folder(_COMPACTED, last))
 
-    def _folder(self, side: str, batch_no: int) -> str:
-        return f"{self.storage.root}/{side}/{BATCH}={batch_no}"
+    def _compacted_parts(self) -> list[_Part]:
+        parts: list[_Part] = []
+        for last in reversed(self._on(_COMPACTED)):
+            if not parts or last < parts[-1].first:
+                first = self._compaction_note(last)["first"]
+                parts.append(_Part(first, last, self._folder(_COMPACTED, last)))
+        return parts[::-1]
 
-    def _scan(self, side: str, numbers: Iterable[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.storage.root}/{side}")
-        return reader.parquet(*(self._folder(side, number) for number in numbers))
+    def _parts(self) -> list[_Part]:
+        compacted = self._compacted_parts()
+        later = (n for n in self._on(_APPENDED) if not compacted or n > compacted[-1].last)
+        return compacted + [_Part(n, n, self._folder(_APPENDED, n)) for n in later]
+
+    def _size_of(self, parts: Iterable[_Part]) -> Footprint:
+        return self.storage.footprint(part.folder for part in parts)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema())
+        return self.spark.read.schema(self.schema()).parquet(*folders)
+
+    def _watch(self, side: str, schema: StructType | str, file_format: str) -> DataFrame:
+        folder = f"{self.storage.root}/{side}"
+        self.storage.make_folder(folder)
+        options = {"maxFileAge": ANY_FILE_AGE, "recursiveFileLookup": True}
+        return self.spark.readStream.load(folder, file_format, schema, **options)
 
     def _widened(self, columns: Iterable[StructField]) -> StructType:
         return _batch_last(evolve_schema(self.schema(), columns))
@@ -194,6 +238,12 @@ class BatchTable:
     def _publish(self, staged: str, batch_no: int, schema: StructType, facts: Note) -> None:
         note = {**facts, BATCH: batch_no, "schema": schema.jsonValue()}
         self.storage.publish(staged, self._folder(_APPENDED, batch_no), note)
+        self._announce()
+
+    def _announce(self) -> None:
+        """Give each batch its file in ``arrivals``, also if its writer failed before doing so."""
+        for batch_no in sorted(set(self._on(_APPENDED)) - set(self._on(ARRIVALS))):
+            self.storage.ensure_json(self._folder(ARRIVALS, batch_no), {BATCH: batch_no})
 
 
 def _batch_last(schema: StructType) -> StructType:

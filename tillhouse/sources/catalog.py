@@ -1,22 +1,23 @@
 """Catalog entries, so that SQL users can query the layers by name.
 
-The folders are the truth; entries are external and are brought up to date after each write.
-Registering again changes nothing, and no statement here deletes data.
+The folders are the truth. Each layer has an external table ``<name>_parts`` with one partition per
+folder, and a view ``<name>`` of its current rows. The view names its parts, so it switches from one
+state to the next in a single step. Registering again changes nothing, and deletes no data.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import groupby
+import hashlib
+import re
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.names import literal, quoted
-from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, LAYOUT_SCHEMA, STORED_AS, VERSION
+from tillhouse.functions.names import column_list, literal, quoted
+from tillhouse.model import CHANGE_TYPE, DELETE, INSERT, LAYOUT_SCHEMA, STORED_AS, VERSION
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.versions import CHANGES, VersionedTable
-from tillhouse.storage import Storage
 
 _ROOT_PROPERTY = "tillhouse.root"
+_STATE_PROPERTY = "tillhouse.state"
 
 
 class Database:
@@ -37,107 +38,88 @@ class Database:
             f"COMMENT {literal(comment)} LOCATION {literal(location)}"
         )
 
-    def table_names(self) -> set[str]:
-        """The tables and views that the database has."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
-        return {row.tableName for row in listed if not row.isTemporary}
-
-    def register_batches(self, name: str, table: BatchTable, moved: Sequence[int] = ()) -> None:
-        """Register one partition per batch, repointing those that compaction has ``moved``."""
-        entry = self._ensure_table(name, table.storage, table.schema(), [BATCH])
-        folders = {f"{BATCH}={number}": folder for number, folder in table.locations().items()}
-        self._add_partitions(entry, table.storage, folders)
-        for path in (f"{BATCH}={number}" for number in moved):
-            location = _location(table.storage, folders[path])
-            self.spark.sql(f"ALTER TABLE {entry} {_partition(path)} SET {location}")
-
-    def register_snapshot(self, name: str, table: VersionedTable) -> None:
-        """Register a table that is only ever replaced whole, at its current snapshot."""
-        entry = self._ensure_table(name, table.storage, table.schema())
-        for folder in table.folders():
-            self.spark.sql(f"ALTER TABLE {entry} SET {_location(table.storage, folder)}")
+    def has(self, name: str) -> bool:
+        """Whether there is a table or view of this ``name``."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def register_batches(self, name: str, table: BatchTable) -> None:
+        """Register all rows of an append-only table."""
+        self._register(name, table, table.schema(), "", "parts")
 
     def register_current_rows(self, name: str, table: VersionedTable) -> None:
-        """Register a keyed table: its folders as ``<name>_parts``, its current rows as ``name``."""
+        """Register the current version of ``table``, with its buckets if it has any."""
+        corrected = f"""
+            parts AS stored LEFT ANTI JOIN parts AS later
+              ON stored.{table.key} = later.{table.key}
+             AND coalesce(stored.{VERSION}, -1) < later.{VERSION}
+             AND later.{STORED_AS} LIKE '{CHANGES}%' AND later.{CHANGE_TYPE} != '{INSERT}'
+            WHERE {CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'"""
         stored = StructType(table.schema().fields + LAYOUT_SCHEMA.fields)
-        entry = self._ensure_table(f"{name}_parts", table.storage, stored, [STORED_AS, VERSION])
-        parts = table.parts()
-        folders = {f"{STORED_AS}={kind}/{VERSION}={n}": parts[kind, n] for kind, n in parts}
-        stale = self._add_partitions(entry, table.storage, folders) - set(folders)
-        # Naming its parts lets the view switch from one version to the next in a single step.
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.qualified(name)} AS
-            WITH parts AS (SELECT * FROM {entry} WHERE {_is_one_of(parts)})
-            SELECT {", ".join(map(quoted, table.schema().names))}
-            FROM parts AS stored LEFT ANTI JOIN parts AS later
-              ON stored.{table.key} <=> later.{table.key} AND stored.{VERSION} < later.{VERSION}
-             AND later.{STORED_AS} = '{CHANGES}' AND later.{CHANGE_TYPE} != '{INSERT}'
-            WHERE {CHANGE_TYPE} IS DISTINCT FROM '{DELETE}'
-        """)
-        if stale:
-            self.spark.sql(f"ALTER TABLE {entry} DROP {', '.join(map(_partition, sorted(stale)))}")
-
-    def analyze_current_rows(self, name: str) -> None:
-        """Give the optimizer column statistics for a table from ``register_current_rows``."""
+        buckets = table.buckets.clause() if table.buckets else ""
+        rows = corrected if table.pending_changes() else "parts"
+        self._register(name, table, stored, buckets, rows)
+
+    def analyze(self, name: str) -> None:
+        """Give the optimizer column statistics for a table that has no changes pending."""
         entry = self.qualified(f"{name}_parts")
         self.spark.sql(f"ANALYZE TABLE {entry} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-    def _ensure_table(
-        self, name: str, storage: Storage, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> str:
-        """Create the entry, or add the columns it lacks, and return its identifier."""
-        entry, root = self.qualified(name), storage.qualified(storage.root)
-        if not self.spark.catalog.tableExists(entry):
-            # The data is attached afterwards, as partitions or as a new location.
-            placeholder = f"{root}/empty"
-            storage.make_folder(placeholder)
-            partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    def _register(
+        self,
+        name: str,
+        table: BatchTable | VersionedTable,
+        stored: StructType,
+        buckets: str,
+        rows: str,
+    ) -> None:
+        storage, entry = table.storage, self.qualified(f"{name}_parts")
+        root = storage.qualified(storage.root)
+        subfolders = (folder.removeprefix(f"{storage.root}/") for folder in table.folders())
+        parts = {re.sub("[/=]", "_", folder): f"{root}/{folder}" for folder in subfolders}
+        query = f"""
+            WITH parts AS (
+              SELECT * FROM {entry} WHERE {STORED_AS} IN ({", ".join(map(literal, parts or [""]))}))
+            SELECT {", ".join(map(quoted, table.schema().names))} FROM {rows}"""
+        state = hashlib.sha256(f"{root} {query}".encode()).hexdigest()
+        if self.has(name) and self._property(self.qualified(name), _STATE_PROPERTY) == state:
+            return
+
+        if self.has(f"{name}_parts") or self.has(name):
+            self._widen(entry, root, stored)
+        else:
+            # The data is attached afterwards, as partitions.
+            storage.make_folder(f"{root}/empty")
+            columns = column_list(StructType([*stored, StructField(STORED_AS, StringType())]))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {entry} ({_column_list(schema)}) USING parquet "
-                f"{partitioning} {_location(storage, placeholder)} "
+                f"CREATE TABLE {entry} ({columns}) USING parquet PARTITIONED BY ({STORED_AS}) "
+                f"{buckets} LOCATION {literal(f'{root}/empty')} "
                 f"TBLPROPERTIES ('{_ROOT_PROPERTY}' = {literal(root)})"
             )
-            return entry
-
-        (registered,) = self.spark.sql(f"SHOW TBLPROPERTIES {entry} ('{_ROOT_PROPERTY}')").collect()
-        if registered.value != root:
-            raise ValueError(f"{entry} exists, but does not belong to the table in {root}")
+        listed = self.spark.sql(f"SHOW PARTITIONS {entry}").collect()
+        present = {row.partition.removeprefix(f"{STORED_AS}=") for row in listed}
+        if added := [f"{_partition(p)} LOCATION {literal(parts[p])}" for p in set(parts) - present]:
+            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(added)}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+            f"TBLPROPERTIES ('{_STATE_PROPERTY}' = '{state}') AS {query}"
+        )
+        if stale := present - set(parts):
+            self.spark.sql(f"ALTER TABLE {entry} DROP {', '.join(map(_partition, stale))}")
+
+    def _widen(self, entry: str, root: str, schema: StructType) -> None:
+        """Add the columns that ``entry`` lacks, having checked that it is the warehouse's own."""
+        owner = self.spark.catalog.tableExists(entry) and self._property(entry, _ROOT_PROPERTY)
+        if owner != root:
+            raise ValueError(f"{entry} or its view does not belong to the table in {root}")
         known = {column.lower() for column in self.spark.table(entry).columns}
         added = StructType([field for field in schema if field.name.lower() not in known])
         if added.fields:
-            self.spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({_column_list(added)})")
-        return entry
-
-    def _add_partitions(self, entry: str, storage: Storage, folders: Mapping[str, str]) -> set[str]:
-        """Add the partitions that are missing, and return those that were there before."""
-        present = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
-        missing = [
-            f"{_partition(path)} {_location(storage, folder)}"
-            for path, folder in folders.items()
-            if path not in present
-        ]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(missing)}")
-        return present
-
-
-def _partition(path: str) -> str:
-    """``a=1/b=x`` as ``PARTITION (a='1', b='x')``."""
-    pairs = (part.split("=") for part in path.split("/"))
-    return f"PARTITION ({', '.join(f'{column}={literal(value)}' for column, value in pairs)})"
-
-
-def _location(storage: Storage, folder: str) -> str:
-    return f"LOCATION {literal(storage.qualified(folder))}"
-
+            self.spark.sql(f"ALTER TABLE {entry} ADD COLUMNS ({column_list(added)})")
 
-def _column_list(fields: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+    def _property(self, entry: str, name: str) -> str:
+        (row,) = self.spark.sql(f"SHOW TBLPROPERTIES {entry} ('{name}')").collect()
+        return row.value
 
 
-def _is_one_of(parts: Iterable[tuple[str, int]]) -> str:
-    cases = (
-        f"{STORED_AS} = '{kind}' AND {VERSION} IN ({', '.join(str(n) for _, n in of_kind)})"
-        for kind, of_kind in groupby(parts, key=lambda part: part[0])
-    )
-    return " OR ".join(cases) or "false"
+def _partition(part: str) -> str:
+    return f"PARTITION ({STORED_AS} = {literal(part)})"

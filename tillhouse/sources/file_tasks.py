@@ -4,10 +4,14 @@ Spark's writers choose their own names and formats, so whole files are handled t
 systems (local or mounted folders, HDFS, S3, GCS and ADLS).
 """
 
+import codecs
+import hashlib
+import json
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -23,7 +27,17 @@ STAMPED_NAME = r"^@(-?[0-9]{1,18})@((?:[\w.~-]|%[0-9A-F]{2})++)$"
 # Printable ASCII without a colon, which Hadoop rejects, or a first character that hides the file.
 _LISTABLE_NAME = r"[A-Za-z0-9][ -9;-~]*"
 
+LONG_NAMES = "_names"
+LISTING_DDL = "path string, landed_as string, modified timestamp, size_bytes long"
+
+_MAX_NAME_BYTES = 255
 _COPY_CHUNK_BYTES = 8 << 20
+_PEEK_BYTES = 4 << 10
+
+# Any bytes can be read as Latin-1, but text has no control characters besides tabs and line ends.
+# A file with a UTF-8 character is damaged UTF-8, not another encoding.
+_NOT_LATIN_1_TEXT = re.compile(rb"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]|[\xc2-\xf4][\xa0-\xbf]")
+_LINE_CONTENT = re.compile(rb"[^\r\n]|\r\r")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,37 +52,118 @@ def _exists(file_system: arrow_fs.FileSystem, path: str) -> bool:
     return file_system.get_file_info(path).type != arrow_fs.FileType.NotFound
 
 
+def _chunks(file_system: arrow_fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+    with file_system.open_input_stream(path) as source:
+        while chunk := source.read(size):
+            yield chunk
+
+
+def _holds(chunks: Iterable[bytes], pattern: re.Pattern, ignored_start: bytes = b"") -> bool:
+    """Whether a ``pattern`` of one or two bytes occurs, even across the end of a chunk."""
+    before = None
+    for chunk in chunks:
+        text = chunk.removeprefix(ignored_start) if before is None else before + chunk
+        if pattern.search(text):
+            return True
+        before = text[-1:]
+    return False
+
+
+def list_files(folder: str, recursive: bool, _trigger: Batches) -> Batches:
+    """The ``*.csv`` files in ``folder`` as ``LISTING_DDL``; unlike a scan, with the empty ones."""
+    file_system, root = locate(folder)
+    found = file_system.get_file_info(arrow_fs.FileSelector(root, True, recursive))
+    files = [f for f in found if f.is_file and re.fullmatch(r"(?s)[^_.].*\.csv", f.base_name)]
+    micros = [file.mtime_ns // 1_000_000 * 1000 for file in files]
+    yield pa.record_batch(
+        {
+            "path": pa.array([file.path for file in files], pa.string()),
+            "landed_as": pa.array([quote(file.base_name, safe="") for file in files], pa.string()),
+            "modified": pa.array(micros, pa.timestamp("us", "UTC")),
+            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+        }
+    )
+
+
+def keep_blank(folder: str, batches: Batches) -> Batches:
+    """Those listed files that hold nothing but a byte order mark and line ends."""
+    file_system, _ = locate(folder)
+
+    def is_blank(path: str) -> bool:
+        return not _holds(_chunks(file_system, path, _PEEK_BYTES), _LINE_CONTENT, codecs.BOM_UTF8)
+
+    for batch in batches:
+        yield batch.filter(pa.array(map(is_blank, batch["path"].to_pylist()), pa.bool_()))
+
+
 def land_files(folder: str, batches: Batches) -> Batches:
     """Write rows of (name, arrival in epoch microseconds, content) as files; yield their names."""
     file_system, root = locate(folder)
+    pieces = (piece for batch in batches for piece in zip(*batch.columns))
+    names = []
+    for (name, micros), of_file in groupby(pieces, lambda p: (p[0].as_py(), p[1].as_py())):
+        _land_file(file_system, root, name, micros, (piece[2].as_buffer() for piece in of_file))
+        names.append(name)
+    yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+
+def land_recoded(source: str, target: str, batches: Batches) -> Batches:
+    """Land a UTF-8 copy of each listed file that is Latin-1 text, a chunk at a time."""
+    source_system, _ = locate(source)
+    target_system, root = locate(target)
     for batch in batches:
-        for name, micros, content in zip(*batch.columns):
-            _land_file(file_system, root, name.as_py(), micros.as_py(), content.as_buffer())
-        yield batch.select(["file_name"])
+        arrivals = batch["file_arrival_time"].cast(pa.int64()).to_pylist()
+        for file, micros in zip(batch.select(["path", "file_name"]).to_pylist(), arrivals):
+            if _holds(_chunks(source_system, file["path"], _COPY_CHUNK_BYTES), _NOT_LATIN_1_TEXT):
+                continue
+            chunks = _chunks(source_system, file["path"], _COPY_CHUNK_BYTES)
+            recoded = (chunk.decode("latin-1").encode() for chunk in chunks)
+            name = f"{file['file_name']}.utf8.csv"
+            _land_file(target_system, root, name, micros, recoded)
+            yield pa.record_batch({"quarantined_as": [file["file_name"]], "file_name": [name]})
 
 
 def _land_file(
-    file_system: arrow_fs.FileSystem, root: str, name: str, micros: int, content: pa.Buffer
+    file_system: arrow_fs.FileSystem, root: str, name: str, micros: int, content: Iterable[bytes]
 ) -> None:
     subfolder, slash, leaf = name.rpartition("/")
     # Flattening the subfolder keeps a name like ``../x`` inside the landing folder.
-    folder = f"{root}/{re.sub(r'\W', '_', subfolder) or '_'}" if slash else root
-    file_system.create_dir(folder)
-    unfinished = f"{folder}/_{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished) as target:
-        target.write(content)
+    flattened = re.sub(r"\W", "_", subfolder, flags=re.ASCII)[:_MAX_NAME_BYTES] or "_"
+    folder = f"{root}/{flattened}" if slash else root
+    unfinished = _write_hidden(file_system, folder, content)
 
     keeps_time = False
     if isinstance(file_system, arrow_fs.LocalFileSystem) and micros > 0 and micros % 1000 == 0:
         os.utime(unfinished, ns=(micros * 1000, micros * 1000))
         keeps_time = os.stat(unfinished).st_mtime_ns == micros * 1000
+    landed_as = leaf
     if not (keeps_time and re.fullmatch(_LISTABLE_NAME, leaf)):
-        leaf = f"@{micros}@{quote(leaf, safe='')}"
+        landed_as = f"@{micros}@{quote(leaf, safe='')}"
+    if len(landed_as) > _MAX_NAME_BYTES:
+        digest = hashlib.sha256(leaf.encode()).hexdigest()
+        stand_in = f"{digest}.csv" if leaf.endswith(".csv") else digest
+        entry = json.dumps({"file_name": stand_in, "long_name": leaf}).encode()
+        written = _write_hidden(file_system, f"{folder}/{LONG_NAMES}", [entry])
+        _reveal(file_system, written, f"{folder}/{LONG_NAMES}/{digest}.json")
+        landed_as = f"@{micros}@{stand_in}"
+    _reveal(file_system, unfinished, f"{folder}/{landed_as}")
+
+
+def _write_hidden(file_system: arrow_fs.FileSystem, folder: str, content: Iterable[bytes]) -> str:
+    file_system.create_dir(folder)
+    path = f"{folder}/_{uuid.uuid4().hex}"
+    with file_system.open_output_stream(path, buffer_size=1 << 16) as target:
+        for piece in content:
+            target.write(piece)
+    return path
+
+
+def _reveal(file_system: arrow_fs.FileSystem, hidden: str, path: str) -> None:
     # A file that is already there, from its sender or from a lost task, is never replaced.
-    if _exists(file_system, f"{folder}/{leaf}"):
-        file_system.delete_file(unfinished)
+    if _exists(file_system, path):
+        file_system.delete_file(hidden)
     else:
-        file_system.move(unfinished, f"{folder}/{leaf}")
+        file_system.move(hidden, path)
 
 
 def copy_unreadable(source: str, target: str, batches: Batches) -> Batches:

@@ -3,6 +3,7 @@
 A file's arrival time is its modification time. Where that cannot be set (most remote file
 systems), or where Hadoop would hide or reject the name, a replayed file is landed as
 ``@<epoch microseconds>@<percent-encoded name>`` and is read back under its true name and time.
+If that would be too long, a digest stands in for the name, which is kept in ``_names/``.
 """
 
 from functools import partial
@@ -10,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import file_tasks
 from tillhouse.sources.batches import ANY_FILE_AGE
 from tillhouse.storage import Storage
@@ -48,31 +50,44 @@ class LandingFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._lines(reader.text(self.storage.root))
 
-    def files_taken(self, checkpoint: str, micro_batch: int) -> DataFrame:
-        """The files that ``stream_lines`` took in a micro-batch, with name and arrival time.
-
-        They are read from the stream's checkpoint, because an empty file yields no line and would
-        otherwise be swallowed without a trace.
-        """
-        log = f"{checkpoint}/sources/0/{micro_batch}"
-        if not self.storage.exists(log):
-            log += ".compact"
-        entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log)
-        is_top_level = self._is_top_level("replace(path, ':///', ':/')")
-        taken = entries.where(f"batchId = {micro_batch} AND {is_top_level}")
-        return _identified(taken, "substring_index(path, '/', -1)", "timestamp_millis(timestamp)")
-
     def read_lines(self) -> DataFrame:
         """The raw lines of the files that are there now."""
         return self._lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.storage.root))
 
-    def files_present(self) -> DataFrame:
-        """The non-empty files that are there now, with name and arrival time."""
-        files = self.spark.read.load(self.storage.root, "binaryFile", **_TEXT_OPTIONS)
-        return _identified(files.where(self._is_top_level("_metadata.file_path")))
+    def blank_files(self, known: DataFrame) -> DataFrame:
+        """The files without any non-empty line, of which a scan would show no trace.
+
+        Those whose ``file_name`` is ``known`` are left out, without being opened.
+        """
+        root = self.storage.qualified(self.storage.root)
+        others = self._listing(root, recursive=False).join(known, "file_name", "left_anti")
+        return others.mapInArrow(partial(file_tasks.keep_blank, root), others.schema)
+
+    def identified(self, files: DataFrame) -> DataFrame:
+        """``files`` with the true name and arrival time behind ``landed_as`` and ``modified``."""
+        # In a URI, unlike in a form, a plus sign stands for itself.
+        name = "url_decode(replace(landed_as, '+', '%2B'))"
+        stamp, rest = (f"regexp_extract({name}, r'{file_tasks.STAMPED_NAME}', {i})" for i in (1, 2))
+        named = files.selectExpr(
+            "*",
+            f"if({stamp} = '', {name}, url_decode({rest})) AS file_name",
+            f"if({stamp} = '', modified, timestamp_micros(bigint({stamp}))) AS file_arrival_time",
+        )
+        folder = f"{self.storage.root}/{file_tasks.LONG_NAMES}"
+        if not self.storage.exists(folder):
+            return named
+        long_names = self.spark.read.json(f"{folder}/*.json", "file_name string, long_name string")
+        return (
+            named.join(long_names, "file_name", "left")
+            .withColumn("file_name", F.coalesce("long_name", "file_name"))
+            .drop("long_name")
+        )
 
     def deliver(self, files: DataFrame) -> None:
-        """Land archived ``files`` (name, arrival time, content), written by the executors."""
+        """Land archived ``files`` (name, arrival time, content), written by the executors.
+
+        Rows of one name that follow each other in a partition are the pieces of one file.
+        """
         self.storage.make_folder(self.storage.root)
         land = partial(file_tasks.land_files, self.storage.qualified(self.storage.root))
         archived = files.select("file_name", F.unix_micros("file_arrival_time"), "content")
@@ -86,18 +101,33 @@ class LandingFolder:
         source, target = map(self.storage.qualified, (self.storage.root, folder))
         return files.mapInArrow(partial(file_tasks.copy_unreadable, source, target), files.schema)
 
-    def read_set_aside(self, folder: str) -> DataFrame:
-        """The non-empty files under ``folder``: name, arrival time, size and content."""
-        self.storage.make_folder(folder)
-        reader = self.spark.read.options(**_WITHOUT_CHECKSUM_FILES, recursiveFileLookup=True)
-        files = reader.load(folder, "binaryFile")
-        return _identified(files, keep=("length AS size_bytes", "content"))
+    def land_recoded(self, folder: str, wanted: DataFrame) -> DataFrame:
+        """Computing this frame lands a UTF-8 copy of each Latin-1 text file under ``folder``.
+
+        It looks only at the files in ``wanted``, whose arrival times the copies keep, and lists
+        them as ``quarantined_as`` and ``file_name``.
+        """
+        source, target = map(self.storage.qualified, (folder, self.storage.root))
+        files = (
+            self._listing(source, recursive=True)
+            .select("path", "file_name")
+            .join(wanted.select("file_name", "file_arrival_time"), "file_name")
+            .repartition(shuffle_partitions(self.spark), "file_name")
+        )
+        recode = partial(file_tasks.land_recoded, source, target)
+        return files.mapInArrow(recode, "quarantined_as string, file_name string")
+
+    def _listing(self, folder: str, recursive: bool) -> DataFrame:
+        one_task = self.spark.range(0, 1, 1, 1)
+        list_files = partial(file_tasks.list_files, folder, recursive)
+        return self.identified(one_task.mapInArrow(list_files, file_tasks.LISTING_DDL))
 
     def _lines(self, text: DataFrame) -> DataFrame:
         return text.where(self._is_top_level("_metadata.file_path")).selectExpr(
             "_metadata.file_name AS landed_as",
             "_metadata.file_block_start AS block_start",
             "_metadata.file_size AS size_bytes",
+            "_metadata.file_modification_time AS modified",
             "value AS line",
         )
 
@@ -105,21 +135,3 @@ class LandingFolder:
         # This runs for every line, and counting slashes is much cheaper than matching a pattern.
         slashes = self.storage.qualified(self.storage.root).count("/") + 1
         return f"octet_length({uri}) - octet_length(replace({uri}, '/')) = {slashes}"
-
-
-def _identified(
-    files: DataFrame,
-    landed_as: str = "_metadata.file_name",
-    modified: str = "_metadata.file_modification_time",
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Each file's URI-encoded name in the folder, its true name and its arrival time."""
-    # In a URI, unlike in a form, a plus sign stands for itself.
-    name = f"url_decode(replace({landed_as}, '+', '%2B'))"
-    stamp, stamped = (f"regexp_extract({name}, r'{file_tasks.STAMPED_NAME}', {i})" for i in (1, 2))
-    return files.selectExpr(
-        f"{landed_as} AS landed_as",
-        f"if({stamp} = '', {name}, url_decode({stamped})) AS file_name",
-        f"if({stamp} = '', {modified}, timestamp_micros(bigint({stamp}))) AS file_arrival_time",
-        *keep,
-    )

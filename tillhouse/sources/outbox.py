@@ -1,32 +1,56 @@
-"""Messages for other systems, as JSON files that appear whole and in order."""
+"""Messages for other systems, which appear whole and in order, each with the rows it is about."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.storage import Note, Storage
 
 _ENTRY = "entry_no"
+# Readers of the JSON files skip a folder whose name starts with an underscore.
+_ROWS = "_rows"
 
 
 class Outbox:
-    """A folder of numbered entries, ``<path>/entry_no=N/*.json``."""
+    """Numbered entries: ``<path>/entry_no=N/*.json``, with Parquet files in ``_rows`` beside it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, message: StructType, rows: StructType):
         self.spark = spark
         self.storage = Storage(spark, path)
+        self._message_schema, self._rows_schema = message, rows
 
-    def last_note(self) -> Note | None:
-        """What was noted with the newest entry, if there is one."""
-        last = self._last_number()
-        return self.storage.read_note(self._folder(last)) if last else None
-
-    def add(self, records: DataFrame, note: Note) -> DataFrame:
-        """Store ``records`` as the next entry, and return them as stored."""
-        folder = self._folder(self._last_number() + 1)
-        self.storage.publish(self.storage.stage(records, file_format="json"), folder, note)
-        return self.spark.read.schema(records.schema).json(folder)
-
-    def _last_number(self) -> int:
+    def last_number(self) -> int:
+        """The number of the newest entry; 0 if there is none."""
         return max(self.storage.numbered(self.storage.root, _ENTRY), default=0)
 
+    def last_note(self) -> Note:
+        """What was noted with the newest entry; empty if there is none."""
+        last = self.last_number()
+        return self.storage.read_note(self._folder(last)) if last else {}
+
+    def add(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], note: Note) -> int:
+        """Store ``rows`` and the message that sums them up as the next entry; return its number."""
+        number, staged = self.last_number() + 1, self.storage.staging_folder()
+        rows.write.parquet(f"{staged}/{_ROWS}")
+        summarize(self._rows_in(staged)).write.mode("append").json(staged)
+        self.storage.publish(staged, self._folder(number), note)
+        return number
+
+    def message(self, number: int) -> DataFrame:
+        """The message of an entry; no row if there was nothing to say."""
+        return self.spark.read.schema(self._message_schema).json(self._folder(number))
+
+    def rows(self, number: int) -> DataFrame:
+        """All the rows that an entry is about."""
+        return self._rows_in(self._folder(number))
+
+    def rows_folder(self, number: int) -> str:
+        """Where another system finds those ``rows``."""
+        return self.storage.qualified(f"{self._folder(number)}/{_ROWS}")
+
+    def _rows_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self._rows_schema).parquet(f"{folder}/{_ROWS}/*.parquet")
+
     def _folder(self, number: int) -> str:
         return f"{self.storage.root}/{_ENTRY}={number}"

@@ -2,42 +2,42 @@
 
 ::
 
-    <table>/stored_as=snapshot/version_no=V/    all rows as of version V
-    <table>/stored_as=changes/version_no=V/     the rows that version V inserted, updated or deleted
+    <table>/snapshots/version_no=V/    all rows as of version V, or those of the key ranges it redid
+    <table>/changes/version_no=V/      the rows that version V inserted, updated or deleted
 
 Late corrections hit keys all over a transaction table, so rewriting the partitions they touch
-means rewriting nearly all of it on every run. Here a merge writes only its own rows. A reader
-scans the last snapshot and the later change sets, and drops replaced rows with one anti join
-against the updated keys. Maintenance folds the change sets into a new snapshot.
+means rewriting nearly all of it on every run. Here a merge writes only its own rows, and a reader
+drops replaced rows with one anti join against the corrected keys. In a bucketed table, that join
+and the merge's own run bucket by bucket, and no stored row is ever shuffled.
 
 A table has one writer at a time. A write that finds itself overtaken fails instead of publishing.
 """
 
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import product
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.clock import Clock, utc_now
-from tillhouse.model import CHANGE_TYPE, DELETE, LAYOUT_SCHEMA, STORED_AS, UPDATE, VERSION
+from tillhouse.model import CHANGE_TYPE, DELETE, FROM_KEY, INSERT, LAYOUT_SCHEMA, UPDATE, VERSION
 from tillhouse.operators.merge import surviving_rows
 from tillhouse.operators.schema import empty_frame, evolve_schema, fit_schema
+from tillhouse.sources.buckets import Buckets
 from tillhouse.storage import Footprint, Note, Storage
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+SNAPSHOTS, CHANGES = "snapshots", "changes"
 
 # The operation of a snapshot that holds the very rows of the version before it.
 CLUSTER = "cluster"
 
-_EXPIRED = "_expired.json"
+LEAST_KEY = -(2**63)
 
-# A table that no maintenance job clusters folds its own change sets once they pass both limits.
-_FOLD_AFTER_PARTS = 100
-_FOLD_AFTER_SHARE = 0.25
+_EXPIRED = "_expired.json"
 
 
 @dataclass(frozen=True)
@@ -58,16 +58,23 @@ class Commit:
 class Version:
     """A stored state of the table.
 
-    ``changed`` counts its change set's rows by change type; it is None if the table was replaced.
+    Attributes:
+        changed: its change set's rows by change type; None for a snapshot.
+        rows_as_of: the last version up to this one that changed a row.
+        ranges: for a bucketed snapshot, each key range's least key and the version that wrote it.
     """
 
     number: int
     operation: str
     dated: datetime
     schema: StructType
+    key: str | None
+    buckets: int
     changed: dict[str, int] | None
+    rows_as_of: int | None
     facts: Note
     progress: Note
+    ranges: Collection[tuple[int, int]] = ()
 
     @property
     def replacing_rows(self) -> int:
@@ -91,7 +98,11 @@ class Version:
 
 
 class VersionedTable:
-    """A table that is replaced whole or, given a ``key``, changed row by row."""
+    """A table that is replaced whole or, given a ``key``, changed row by row.
+
+    With ``buckets``, the key must be a non-null integer. A stored table keeps the key and the
+    number of buckets with which it was first written.
+    """
 
     def __init__(
         self,
@@ -99,14 +110,18 @@ class VersionedTable:
         path: str,
         schema: StructType | None = None,
         key: str | None = None,
+        buckets: int = 0,
         clock: Clock = utc_now,
     ):
         self.spark = spark
         self.storage = Storage(spark, path)
-        self.key = key
         self.clock = clock
         self._initial_schema = schema or StructType()
         self._notes: dict[str, Version] = {}
+        if latest := self.latest():
+            key, buckets = latest.key, latest.buckets
+        self.key = key
+        self.buckets = Buckets(key, buckets) if buckets else None
 
     def versions(self, first: int = 0) -> list[Version]:
         """The versions from number ``first`` on that can still be read, oldest first."""
@@ -118,11 +133,6 @@ class VersionedTable:
         folders = list(self._homes().values())
         return self._version(folders[-1]) if folders else None
 
-    def last_snapshot(self) -> Version | None:
-        """The newest version that is stored whole, if any."""
-        numbers = self._numbers(SNAPSHOT)
-        return self._version(self._folder(SNAPSHOT, numbers[-1])) if numbers else None
-
     def progress(self) -> Note:
         """The progress that writers have recorded so far."""
         latest = self.latest()
@@ -133,105 +143,103 @@ class VersionedTable:
         latest = self.latest()
         return latest.schema if latest else self._initial_schema
 
-    def parts(self, number: int | None = None) -> dict[tuple[str, int], str]:
-        """The folders that make up a version (by default the current), by partition values."""
-        snapshots, change_sets = (
-            [n for n in self._numbers(kind) if number is None or n <= number]
-            for kind in (SNAPSHOT, CHANGES)
-        )
-        parts = [(SNAPSHOT, n) for n in snapshots[-1:]]
-        parts += [(CHANGES, n) for n in change_sets if not snapshots or n > snapshots[-1]]
-        return {part: self._folder(*part) for part in parts}
-
-    def folders(self) -> list[str]:
-        """The folders that a reader of the current version opens, the snapshot first."""
-        return list(self.parts().values())
+    def pending_changes(self, number: int | None = None) -> list[int]:
+        """The change sets that a version (by default the current) has on top of its snapshot."""
+        snapshot = max(self._numbers(SNAPSHOTS, number), default=-1)
+        return [n for n in self._numbers(CHANGES, number) if n > snapshot]
+
+    def key_ranges(self, number: int | None = None) -> dict[int, str]:
+        """The folders of a version's snapshot, by the least key that each may hold."""
+        for snapshot in self._numbers(SNAPSHOTS, number)[-1:]:
+            folder = self._folder(SNAPSHOTS, snapshot)
+            if not self.buckets:
+                return {LEAST_KEY: folder}
+            ranges = self._version(folder).ranges
+            return {low: f"{self._folder(SNAPSHOTS, n)}/{FROM_KEY}={low}" for low, n in ranges}
+        return {}
+
+    def folders(self, number: int | None = None) -> list[str]:
+        """The folders that a reader of a version opens, the snapshot's first."""
+        changes = (self._folder(CHANGES, n) for n in self.pending_changes(number))
+        return [*self.key_ranges(number).values(), *changes]
 
     def footprint(self) -> Footprint:
-        """The files in ``folders``."""
-        return sum(map(self.storage.footprint, self.folders()), Footprint())
+        """The files of the current version."""
+        return self.storage.footprint(self.folders())
 
-    def change_share(self) -> float:
-        """How much of the current version, by size, lies in change sets."""
-        sizes = {SNAPSHOT: 0, CHANGES: 0}
-        for (kind, _), folder in self.parts().items():
-            sizes[kind] += self.storage.footprint(folder).size_bytes
-        return sizes[CHANGES] / max(1, sum(sizes.values()))
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """``rows``, partitioned like the table if it has buckets."""
+        return self.buckets.aligned(rows) if self.buckets else rows
 
-    def read(self, number: int | None = None) -> DataFrame:
+    def read(self, number: int | None = None, skipped_ranges: Collection[str] = ()) -> DataFrame:
         """The rows of a version, by default the current. Later writes do not alter the frame."""
-        if number is not None:
-            self._require(number)
-        parts = self.parts(number)
-        if not parts:
-            return empty_frame(self.spark, self._initial_schema)
-
-        schema = self._version(list(parts.values())[-1]).schema
-        rows = self._scan(parts.values(), schema)
-        change_sets = (folder for (kind, _), folder in parts.items() if kind == CHANGES)
-        replacing = {f: n for f in change_sets if (n := self._version(f).replacing_rows)}
-        if replacing:
-            changes = self._scan(replacing, schema)
-            rows = surviving_rows(rows, changes, sum(replacing.values()), self.key)
+        schema = self.schema() if number is None else self._readable(number).schema
+        rows = self._scan([f for f in self.folders(number) if f not in skipped_ranges], schema)
+        change_sets = (self._folder(CHANGES, n) for n in self.pending_changes(number))
+        if replacing := {f: n for f in change_sets if (n := self._version(f).replacing_rows)}:
+            per_bucket = self.buckets and sum(replacing.values()) // self.buckets.count
+            rows = surviving_rows(rows, self._scan(replacing, schema), self.key, per_bucket)
         return rows.drop(*LAYOUT_SCHEMA.names)
 
     def changes(self, numbers: Iterable[int]) -> DataFrame:
         """The change sets of the given versions, with ``change_type`` and ``version_no``."""
         stored = sorted(set(numbers) & set(self._numbers(CHANGES)))
-        return self._scan([self._folder(CHANGES, n) for n in stored], self.schema()).drop(STORED_AS)
-
-    def changes_since(self, number: int) -> DataFrame | None:
-        """All change sets after a version; None if it has expired or the table was replaced."""
-        versions = {version.number: version for version in self.versions(first=number)}
-        if not versions.pop(number, None) or any(v.is_replacement for v in versions.values()):
-            return None
-        return self.changes(range(number + 1, max(versions, default=number) + 1))
+        return self._scan([self._folder(CHANGES, n) for n in stored], self.schema())
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> Version:
         """Make ``rows`` the whole table."""
-        previous = self.latest()
         schema = evolve_schema(self._initial_schema, rows.schema)
-        staged = self.storage.stage(fit_schema(rows, schema))
-        return self._publish(staged, previous, commit or Commit("replace"), schema, None)
+        version = self._next(self.latest(), commit or Commit("replace"), schema, None)
+        return self._store_snapshot(self._as_one_range(rows), version)
+
+    def rewrite_ranges(self, rows: DataFrame, kept: Collection[int]) -> Version:
+        """Store a bucketed table's current rows anew, except in the ``kept`` key ranges.
+
+        ``rows`` are all the others, each with the least key of its new range in ``from_key``.
+        """
+        snapshots = (self._folder(SNAPSHOTS, n) for n in self._numbers(SNAPSHOTS)[-1:])
+        ranges = [(low, n) for f in snapshots for low, n in self._version(f).ranges if low in kept]
+        version = self._next(self.latest(), Commit(CLUSTER), self.schema(), None)
+        return self._store_snapshot(rows, replace(version, ranges=ranges))
 
     def apply(self, changes: DataFrame, commit: Commit) -> Version:
         """Apply rows labelled with a ``change_type``, at most one per key, as one version.
 
         An update replaces every column and also adds a key that is absent. An insert is cheaper to
-        read back, but its key must be absent. Columns that the table lacks are added to it.
+        read back, but its key must be absent. Columns that the table lacks are added to it. The
+        rows should be ``aligned``, or else each task writes a file for every bucket.
         """
-        one_step = changes.withColumn(VERSION, F.lit(0))
-        return self.apply_in_steps(one_step, VERSION, {0: commit})[0]
+        return self.apply_in_steps(changes.withColumn("_step", F.lit(0)), "_step", {0: commit})[0]
 
     def apply_in_steps(
         self, changes: DataFrame, step: str, commits: Mapping[int, Commit]
     ) -> list[Version]:
         """Like ``apply``, with one version per value of column ``step``, written in one pass."""
-        previous = self.latest()
+        previous, steps = self.latest(), sorted(commits)
         schema = evolve_schema(self.schema(), changes.drop(step, CHANGE_TYPE).schema)
-        staged = self.storage.stage(fit_schema(changes, schema, keep=[CHANGE_TYPE, step]), step)
-
-        written = self.spark.read.schema(f"{CHANGE_TYPE} string, {step} int").parquet(staged)
-        changed: dict[int, dict[str, int]] = {value: {} for value in commits}
-        for value, change_type, count in written.groupBy(step, CHANGE_TYPE).count().collect():
-            changed[value][change_type] = count
+        place = f"int(array_position(array({', '.join(map(str, steps))}), {step}))"
+        numbered = fit_schema(changes, schema, keep=[CHANGE_TYPE, step]).selectExpr(
+            "*", f"{place} + {previous.number if previous else -1} AS {VERSION}"
+        )
+        cases = list(product(steps, (INSERT, UPDATE, DELETE)))
+        tallies = (f"count_if({step} = {n} AND {CHANGE_TYPE} = '{kind}')" for n, kind in cases)
+        written = Observation()
+        counted = numbered.observe(written, F.expr(f"array({', '.join(tallies)}) AS rows"))
+        staged = self._stage(counted, step)
+        rows = dict(zip(cases, written.get["rows"], strict=True))
 
         versions = []
-        for value, commit in sorted(commits.items()):
-            folder = f"{staged}/{step}={value}"
-            previous = self._publish(folder, previous, commit, schema, changed[value])
-            versions.append(previous)
+        for value in steps:
+            changed = {kind: count for (n, kind), count in rows.items() if n == value and count}
+            previous = self._next(previous, commits[value], schema, changed)
+            versions.append(self._publish(f"{staged}/{step}={value}", CHANGES, previous))
         self.storage.remove_if_own(staged)
-        if len(self.parts()) > _FOLD_AFTER_PARTS and self.change_share() > _FOLD_AFTER_SHARE:
-            self.fold(versions[-1].number)
         return versions
 
     def fold(self, number: int) -> None:
-        """Store version ``number`` as a snapshot too, so that it needs no earlier folder."""
-        if number not in self._numbers(SNAPSHOT):
-            staged = self.storage.stage(self.read(number))
-            note = self._version(self._folder(CHANGES, number)).to_note()
-            self.storage.publish(staged, self._folder(SNAPSHOT, number), note)
+        """Store version ``number`` as a snapshot too, so that it needs no earlier change set."""
+        if number not in self._numbers(SNAPSHOTS):
+            self._store_snapshot(self._as_one_range(self.read(number)), self._readable(number))
 
     def expire(self, numbers: Iterable[int]) -> None:
         """Withdraw earlier versions from reading. Their folders stay until they are removed."""
@@ -244,25 +252,26 @@ class VersionedTable:
     def unneeded_folders(self) -> list[str]:
         """The folders that no readable version is made of."""
         versions = self.versions()
-        if not versions:
+        if not versions or not (snapshots := self._numbers(SNAPSHOTS, versions[0].number)):
             return []
-        first_kind, first = next(iter(self.parts(versions[0].number)))
-        return [
-            self._folder(kind, n)
-            for kind in (SNAPSHOT, CHANGES)
-            for n in self._numbers(kind)
-            if n < first or (n == first and kind != first_kind)
-        ]
+        needed = set(self.key_ranges(snapshots[-1]).values())
+        unneeded = []
+        for folder in (self._folder(SNAPSHOTS, n) for n in snapshots[:-1]):
+            lows = self.storage.numbered(folder, FROM_KEY)
+            ranges = {f"{folder}/{FROM_KEY}={low}" for low in lows}
+            unneeded += sorted(ranges - needed) if ranges & needed else [folder]
+        return unneeded + [self._folder(CHANGES, n) for n in self._numbers(CHANGES, snapshots[-1])]
 
     def _folder(self, kind: str, number: int) -> str:
-        return f"{self.storage.root}/{STORED_AS}={kind}/{VERSION}={number}"
+        return f"{self.storage.root}/{kind}/{VERSION}={number}"
 
-    def _numbers(self, kind: str) -> list[int]:
-        return self.storage.numbered(f"{self.storage.root}/{STORED_AS}={kind}", VERSION)
+    def _numbers(self, kind: str, last: int | None = None) -> list[int]:
+        numbers = self.storage.numbered(f"{self.storage.root}/{kind}", VERSION)
+        return [number for number in numbers if last is None or number <= last]
 
     def _homes(self) -> dict[int, str]:
         """The folder that holds each version's note, ascending."""
-        kinds = {n: kind for kind in (CHANGES, SNAPSHOT) for n in self._numbers(kind)}
+        kinds = {n: kind for kind in (CHANGES, SNAPSHOTS) for n in self._numbers(kind)}
         return {n: self._folder(kinds[n], n) for n in sorted(kinds)}
 
     def _version(self, folder: str) -> Version:
@@ -270,38 +279,67 @@ class VersionedTable:
             self._notes[folder] = Version.from_note(self.storage.read_note(folder))
         return self._notes[folder]
 
-    def _require(self, number: int) -> None:
+    def _readable(self, number: int) -> Version:
         home = self._homes().get(number)
         if home is None or self.storage.exists(f"{home}/{_EXPIRED}"):
             raise LookupError(f"{self.storage.root} has no readable version {number}")
+        return self._version(home)
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        stored = StructType(schema.fields + LAYOUT_SCHEMA.fields)
+        stored, root = StructType(schema.fields + LAYOUT_SCHEMA.fields), self.storage.root
         if not folders:
             return empty_frame(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.storage.root)
-        return reader.parquet(*folders)
-
-    def _publish(
+        if not self.buckets:
+            return self.spark.read.schema(stored).parquet(*folders)
+        subfolders = (folder.removeprefix(f"{root}/") for folder in folders)
+        return self.buckets.read(self.spark, self.storage.qualified(root), subfolders, stored)
+
+    def _stage(self, rows: DataFrame, partition_by: str) -> str:
+        if not self.buckets:
+            return self.storage.stage(rows, partition_by)
+        staged = self.storage.staging_folder()
+        self.buckets.write(rows, self.storage.qualified(staged), partition_by)
+        return staged
+
+    def _as_one_range(self, rows: DataFrame) -> DataFrame:
+        return self.aligned(rows).withColumn(FROM_KEY, F.lit(LEAST_KEY)) if self.buckets else rows
+
+    def _store_snapshot(self, rows: DataFrame, version: Version) -> Version:
+        if not self.buckets:
+            staged = self.storage.stage(fit_schema(rows, version.schema))
+            return self._publish(staged, SNAPSHOTS, version)
+        staged = self._stage(fit_schema(rows, version.schema, keep=[FROM_KEY]), FROM_KEY)
+        written = [(low, version.number) for low in self.storage.numbered(staged, FROM_KEY)]
+        ranges = sorted([*version.ranges, *written])
+        return self._publish(staged, SNAPSHOTS, replace(version, ranges=ranges))
+
+    def _next(
         self,
-        staged: str,
         previous: Version | None,
         commit: Commit,
         schema: StructType,
         changed: dict[str, int] | None,
     ) -> Version:
-        if max(self._homes(), default=None) != (previous and previous.number):
-            raise FileExistsError(f"another writer has changed {self.storage.root}; try again")
-        version = Version(
-            number=previous.number + 1 if previous else 0,
+        number = previous.number + 1 if previous else 0
+        keeps_rows = changed == {} or commit.operation == CLUSTER
+        return Version(
+            number=number,
             operation=commit.operation,
             dated=commit.dated or self.clock(),
             schema=schema,
+            key=self.key,
+            buckets=self.buckets.count if self.buckets else 0,
             changed=changed,
+            rows_as_of=(previous and previous.rows_as_of) if keeps_rows else number,
             facts=commit.facts,
             progress={**(previous.progress if previous else {}), **commit.progress},
         )
-        folder = self._folder(SNAPSHOT if changed is None else CHANGES, version.number)
+
+    def _publish(self, staged: str, kind: str, version: Version) -> Version:
+        is_fold = kind == SNAPSHOTS and version.changed is not None
+        if not is_fold and max(self._homes(), default=-1) != version.number - 1:
+            raise FileExistsError(f"another writer has changed {self.storage.root}; try again")
+        folder = self._folder(kind, version.number)
         self.storage.publish(staged, folder, version.to_note())
         self._notes[folder] = version
         return version

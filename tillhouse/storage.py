@@ -9,7 +9,7 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -86,13 +86,9 @@ class Storage:
         old = (entry for entry in staged if entry.getModificationTime() < cutoff.timestamp() * 1000)
         return sorted(entry.getPath().toString() for entry in old)
 
-    def footprint(self, folder: str) -> Footprint:
-        """The data files in ``folder``."""
-        everything = self._fs.getContentSummary(self._path(folder))
-        markers = [entry.getLen() for entry in self._glob(f"{folder}/_*")]
-        return Footprint(
-            everything.getFileCount() - len(markers), everything.getLength() - sum(markers)
-        )
+    def footprint(self, folders: Iterable[str]) -> Footprint:
+        """The data files in ``folders``."""
+        return sum(map(self._footprint, folders), Footprint())
 
     def read_note(self, folder: str) -> Note:
         """What was noted about ``folder`` when it was published."""
@@ -110,21 +106,37 @@ class Storage:
         finally:
             stream.close()
 
-    def stage(self, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> str:
-        """Write ``rows`` to a new folder that readers do not see, and return that folder."""
-        folder = f"{self.root}/{_STAGING}/{uuid.uuid4().hex}"
+    def ensure_json(self, path: str, content: Note) -> None:
+        """Make a small JSON file appear whole, unless another writer has put it there first."""
+        unfinished = self.staging_folder()
+        self.write_json(unfinished, content)
+        self.make_folder(posixpath.dirname(path))
+        if not self.exists(path):
+            self._fs.rename(self._path(unfinished), self._path(path))
+        self.remove_if_own(unfinished)
+
+    def staging_folder(self, label: str = "") -> str:
+        """A new path that readers do not see."""
+        folder = f"{self.root}/{_STAGING}/{label}{uuid.uuid4().hex}"
         self._own.add(folder)
-        rows.write.format(file_format).partitionBy(*partition_by).save(folder)
         return folder
 
+    def stage(self, rows: DataFrame, *partition_by: str, label: str = "") -> str:
+        """Write ``rows`` to a new ``staging_folder``, and return that folder."""
+        folder = self.staging_folder(label)
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return folder
+
+    def left_behind(self, label: str) -> list[str]:
+        """The folders that were staged under ``label`` and are still there."""
+        return self.matching(f"{self.root}/{_STAGING}/{label}*")
+
     @contextmanager
-    def holding(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """``rows``, computed once and kept on storage for the length of the block."""
-        folder = self.stage(rows)
-        try:
-            yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
-        finally:
-            self.remove_if_own(folder)
+    def holding(self, rows: DataFrame, label: str = "") -> Iterator[DataFrame]:
+        """``rows``, computed once and kept on storage; if the block fails, ``left_behind``."""
+        folder = self.stage(rows, label=label)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        self.remove_if_own(folder)
 
     def publish(self, staged: str, folder: str, note: Note) -> None:
         """Make ``staged`` and its ``note`` appear as ``folder``, which must not exist yet.
@@ -144,9 +156,9 @@ class Storage:
 
     def remove_if_own(self, folder: str) -> bool:
         """Delete ``folder`` if this object made it. Anything else is left alone."""
-        if folder not in self._own:
+        if not self._own & {folder, posixpath.dirname(folder)}:
             return False
-        self._own.remove(folder)
+        self._own.discard(folder)
         return self._fs.delete(self._path(folder), True)
 
     def temporary_folder(self, label: str) -> str:
@@ -156,5 +168,12 @@ class Storage:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def _footprint(self, folder: str) -> Footprint:
+        everything = self._fs.getContentSummary(self._path(folder))
+        markers = [entry.getLen() for entry in self._glob(f"{folder}/_*")]
+        return Footprint(
+            everything.getFileCount() - len(markers), everything.getLength() - sum(markers)
+        )
+
     def _glob(self, pattern: str) -> list[JavaObject]:
         return list(self._fs.globStatus(self._path(pattern)) or ())

@@ -1,5 +1,6 @@
 """Landing folder to Bronze: every file once, whatever its columns."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,10 @@ class Ingested:
 
 
 def ingest_landing(
-    warehouse: Warehouse, batch_no: int | None = None, after_write: Hook | None = None
+    warehouse: Warehouse,
+    batch_no: int | None = None,
+    after_write: Hook | None = None,
+    stream_name: str = "bronze",
 ) -> Ingested:
     """Append the files that are new in the landing folder to Bronze.
 
@@ -39,19 +43,19 @@ def ingest_landing(
     Args:
         batch_no: the number for the batch, if it is higher than any so far; else the next is used.
         after_write: called once the rows are stored and before any progress is recorded.
+        stream_name: whose checkpoint to use; a new name starts over after one was damaged.
     """
-    checkpoint = warehouse.checkpoint("bronze")
-    result = Ingested()
+    result, storage = Ingested(), warehouse.ledger.storage
 
     def load(raw_lines: DataFrame, micro_batch: int) -> None:
-        files = warehouse.landing.files_taken(checkpoint, micro_batch)
-        unseen = files.join(warehouse.ledger.read(), "file_name", "left_anti")
-        lines = records.number_lines(raw_lines)
-        with warehouse.ledger.storage.holding(records.profile_blocks(unseen, lines)) as blocks:
-            delivery = records.describe_delivery(lines, blocks)
+        lines, token = records.number_lines(raw_lines), attempt_token(raw_lines, micro_batch)
+        profile = _with_vanished_files(warehouse, profile_new_files(warehouse, lines), token)
+        with ExitStack() as held:
+            delivery = records.describe_delivery(
+                lines, profile, lambda rows: held.enter_context(storage.holding(rows, token))
+            )
             if not delivery.block_count:
                 return
-            token = attempt_token(raw_lines, micro_batch)
             number = _batch_written_by(warehouse, token)
             if number is None:
                 number = _next_batch_no(warehouse, batch_no)
@@ -64,11 +68,36 @@ def ingest_landing(
         result.quarantined_files += delivery.unreadable_files
 
     stream = warehouse.landing.stream_lines(warehouse.settings.files_per_batch)
-    drain(stream, checkpoint, load, tuning=_SPLITS)
+    drain(stream, warehouse.checkpoint(stream_name), load, tuning=_SPLITS)
     events.emit("bronze_ingested", environment=warehouse.settings.environment, **vars(result))
     return result
 
 
+def profile_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The first pass over the numbered ``lines`` and the blank files that the ledger lacks."""
+    landing, recorded = warehouse.landing, warehouse.ledger.read().select("file_name")
+    blocks = landing.identified(records.summarize_blocks(lines))
+    unseen = blocks.join(recorded, "file_name", "left_anti")
+    both = unseen.unionByName(landing.blank_files(recorded), allowMissingColumns=True)
+    return records.profile_blocks(both, warehouse.settings.silver_names)
+
+
+def _with_vanished_files(warehouse: Warehouse, profile: DataFrame, token: str) -> DataFrame:
+    """``profile``, and the files that only an earlier attempt at this micro-batch still found."""
+    attempts = warehouse.ledger.storage.left_behind(token)
+    if not attempts:
+        return profile
+    earlier = warehouse.spark.read.schema(profile.schema).parquet(*attempts)
+    accounted_for = profile.select("file_name").union(warehouse.ledger.read().select("file_name"))
+    vanished = (
+        earlier.selectExpr("landed_as", "file_name", "file_arrival_time", "0L AS lines_before")
+        .distinct()
+        .join(accounted_for, "file_name", "left_anti")
+        .withColumn("reason", F.lit("vanished"))
+    )
+    return profile.unionByName(vanished, allowMissingColumns=True)
+
+
 def _batch_written_by(warehouse: Warehouse, token: str) -> int | None:
     """The batch that a failed attempt at this micro-batch has already stored, if any."""
     note = warehouse.bronze.last_note()

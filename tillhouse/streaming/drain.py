@@ -42,4 +42,4 @@ def drain(
 def attempt_token(rows: DataFrame, micro_batch: int) -> str:
     """Inside a handler, a name that all attempts at this micro-batch, and no others, share."""
     query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}/{micro_batch}"
+    return f"{micro_batch}-{query_id}"

@@ -11,39 +11,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tillhouse.functions.measures import is_high_value, money_total
-from tillhouse.model import ARRIVAL_ORDER, BATCH, KEY, MONEY_TOTAL, SOURCE_SCHEMA, layout
+from tillhouse.model import (
+    ARRIVAL_ORDER,
+    BATCH,
+    BRONZE_SCHEMA,
+    KEY,
+    MONEY_TOTAL,
+    SOURCE_SCHEMA,
+    layout,
+)
 from tillhouse.operators.cleanse import valid_rows
-from tillhouse.operators.merge import first_arrivals, unseen_rows
+from tillhouse.operators.merge import first_arrivals, matching_rows, unseen_rows
+from tillhouse.operators.schema import empty_frame
 from tillhouse.sources.batches import BatchTable
-from tillhouse.sources.lookup import read_for_lookup
-from tillhouse.streaming.drain import drain
 from tillhouse.warehouse import Warehouse
 
-_RECEIPT_SCHEMA = layout(run_no=IntegerType(), rows_read=LongType(), price_read=MONEY_TOTAL)
+_RECEIPT_SCHEMA = layout(
+    run_no=IntegerType(),
+    received_batch_no=IntegerType(),
+    rows_read=LongType(),
+    keyed_rows=LongType(),
+    price_read=MONEY_TOTAL,
+)
 
 
 def _append_once(
     warehouse: Warehouse,
     name: str,
-    stream: DataFrame,
     sightings: Callable[[DataFrame], DataFrame],
     identity: Sequence[str],
 ) -> BatchTable:
     """Append the ``sightings`` of each increment whose ``identity`` feed ``name`` still lacks."""
-    feed = warehouse.batch_table(f"feeds/{name}", sightings(stream).schema)
+    no_rows = empty_frame(warehouse.spark, BRONZE_SCHEMA)
+    feed = warehouse.batch_table(f"feeds/{name}", sightings(no_rows).schema)
 
     def append(rows: DataFrame, _micro_batch: int) -> None:
-        feed.append(unseen_rows(sightings(rows), read_for_lookup(feed, rows), identity))
+        feed.append(unseen_rows(sightings(rows), matching_rows(feed.read(), rows), identity))
 
-    drain(stream, warehouse.checkpoint(name), append)
+    warehouse.bronze.follow(warehouse.checkpoint(name), append)
     return feed
 
 
-def feed_high_value_alerts(warehouse: Warehouse, bronze: DataFrame) -> BatchTable:
+def feed_high_value_alerts(warehouse: Warehouse) -> BatchTable:
     """Alert once per transaction, on its first high-value row. An alert is never withdrawn."""
 
     def alerts(rows: DataFrame) -> DataFrame:
-        return first_arrivals(rows).selectExpr(
+        high = valid_rows(rows).where(is_high_value("price", warehouse.settings.threshold))
+        narrow = high.select(KEY, "customer_id", "price", "payment", *ARRIVAL_ORDER)
+        return first_arrivals(narrow).selectExpr(
             KEY,
             "customer_id AS user_id",
             "price AS amount",
@@ -51,32 +66,34 @@ def feed_high_value_alerts(warehouse: Warehouse, bronze: DataFrame) -> BatchTabl
             f"{BATCH} AS first_batch_no",
         )
 
-    high = valid_rows(bronze).where(is_high_value("price", warehouse.settings.threshold))
-    narrow = high.select(KEY, "customer_id", "price", "payment", *ARRIVAL_ORDER)
-    return _append_once(warehouse, "high_value_alerts", narrow, alerts, [KEY])
+    return _append_once(warehouse, "high_value_alerts", alerts, [KEY])
 
 
-def feed_distinct_versions(warehouse: Warehouse, bronze: DataFrame) -> BatchTable:
+def feed_distinct_versions(warehouse: Warehouse) -> BatchTable:
     """Pass on each distinct version of a transaction once, however much later it is resent."""
 
     def versions(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SOURCE_SCHEMA.names).agg(F.min(BATCH).alias("first_batch_no"))
+        grouped = valid_rows(rows).groupBy(*SOURCE_SCHEMA.names)
+        return grouped.agg(F.min(BATCH).alias("first_batch_no"))
 
-    narrow = valid_rows(bronze).select(*SOURCE_SCHEMA.names, BATCH)
-    return _append_once(warehouse, "distinct_versions", narrow, versions, SOURCE_SCHEMA.names)
+    return _append_once(warehouse, "distinct_versions", versions, SOURCE_SCHEMA.names)
 
 
 def read_with_receipts(warehouse: Warehouse, reader: str, run_no: int) -> BatchTable:
     """Let ``reader`` take the Bronze rows added since its last run, and store control totals.
 
-    There is one receipt per micro-batch, with its rows and their total price, so that a consumer
-    can prove that it received everything once.
+    There is one receipt per batch received, with its rows and their total price, so that a consumer
+    can prove that it got everything once.
     """
     receipts = warehouse.batch_table(f"feeds/{reader}_receipts", _RECEIPT_SCHEMA)
 
     def acknowledge(rows: DataFrame, micro_batch: int) -> None:
-        totals = rows.agg(F.count("*").alias("rows_read"), money_total("price").alias("price_read"))
+        totals = rows.groupBy(F.col(BATCH).alias("received_batch_no")).agg(
+            F.count("*").alias("rows_read"),
+            F.count(KEY).alias("keyed_rows"),
+            money_total("price").alias("price_read"),
+        )
         receipts.append(totals.withColumn("run_no", F.lit(run_no)), micro_batch)
 
-    drain(warehouse.bronze.stream().select("price"), warehouse.checkpoint(reader), acknowledge)
+    warehouse.bronze.follow(warehouse.checkpoint(reader), acknowledge)
     return receipts

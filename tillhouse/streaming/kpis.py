@@ -23,7 +23,6 @@ from tillhouse.operators import kpis
 from tillhouse.operators.cleanse import valid_rows
 from tillhouse.operators.merge import label_changes, last_arrivals
 from tillhouse.session import configured
-from tillhouse.sources.lookup import read_for_lookup
 from tillhouse.sources.versions import Commit, VersionedTable
 from tillhouse.streaming.drain import drain
 from tillhouse.warehouse import Warehouse
@@ -86,35 +85,42 @@ def keep_hourly_kpis(warehouse: Warehouse, silver: DataFrame) -> VersionedTable:
     return table
 
 
-def keep_corrected_tallies(warehouse: Warehouse, bronze: DataFrame) -> VersionedTable:
-    """Keep KPI tallies per payment method from the ``bronze`` stream, each id counting once.
+def keep_corrected_tallies(warehouse: Warehouse) -> VersionedTable:
+    """Keep KPI tallies per payment method up with Bronze, each id counting once."""
+    warehouse.bronze.follow(
+        warehouse.checkpoint("payment_tallies"), lambda rows, _: move_tallies(warehouse, rows)
+    )
+    return _payment_tallies(warehouse)
+
+
+def move_tallies(warehouse: Warehouse, bronze: DataFrame) -> None:
+    """Count some more ``bronze`` rows in the tallies per payment method.
 
     A correction takes back what its transaction counted for before. That is remembered in a keyed
     table, and the tallies move by that table's change sets, so no Bronze row is read again. Only
     a later arrival replaces what is remembered, so replays and rows out of order move nothing.
     """
-    counted = warehouse.versioned_table("gold/counted_transactions", _COUNTED_SCHEMA, KEY)
-    tallies = warehouse.versioned_table("gold/payment_tallies", _TALLY_SCHEMA)
-
-    def update(rows: DataFrame, _micro_batch: int) -> None:
-        latest = last_arrivals(rows, order=["arrival"])
-        before = read_for_lookup(counted, rows).selectExpr(
-            KEY, "new_payment AS old_payment", "new_amount AS old_amount", "arrival AS old_arrival"
-        )
-        newer = label_changes(latest, before).where("(arrival <= old_arrival) IS NOT TRUE")
-        version = counted.apply(newer.drop("old_arrival"), Commit("count"))
-
-        pending = range(tallies.progress().get("counted_through", -1) + 1, version.number + 1)
-        moves = kpis.tally_moves(counted.changes(pending), "payment", warehouse.settings.threshold)
-        moved = tallies.read().unionByName(moves).groupBy("payment").agg(*added_tallies())
-        done = Commit("update tallies", progress={"counted_through": version.number})
-        tallies.replace(moved.where("records > 0"), done)
-
+    counted = warehouse.transaction_table("gold/counted_transactions", _COUNTED_SCHEMA)
     narrow = valid_rows(bronze).selectExpr(
         KEY,
         "payment AS new_payment",
         "price AS new_amount",
         f"struct({', '.join(ARRIVAL_ORDER)}) AS arrival",
     )
-    drain(narrow, warehouse.checkpoint("payment_tallies"), update)
-    return tallies
+    latest = counted.aligned(last_arrivals(narrow, order=["arrival"]))
+    before = counted.read().selectExpr(
+        KEY, "new_payment AS old_payment", "new_amount AS old_amount", "arrival AS old_arrival"
+    )
+    newer = label_changes(latest, before).where("(arrival <= old_arrival) IS NOT TRUE")
+    version = counted.apply(newer.drop("old_arrival"), Commit("count"))
+
+    tallies = _payment_tallies(warehouse)
+    pending = range(tallies.progress().get("counted_through", -1) + 1, version.number + 1)
+    moves = kpis.tally_moves(counted.changes(pending), "payment", warehouse.settings.threshold)
+    moved = tallies.read().unionByName(moves).groupBy("payment").agg(*added_tallies())
+    done = Commit("update tallies", progress={"counted_through": version.number})
+    tallies.replace(moved.where("records > 0"), done)
+
+
+def _payment_tallies(warehouse: Warehouse) -> VersionedTable:
+    return warehouse.versioned_table("gold/payment_tallies", _TALLY_SCHEMA)

@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, Row
 from tillhouse import events
 from tillhouse.model import BATCH, KEY
 from tillhouse.operators.audit import batch_intake
-from tillhouse.operators.cleanse import merge_input, silver_candidates
+from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import label_changes
-from tillhouse.sources.lookup import read_for_lookup
+from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.versions import Commit, Version, VersionedTable
-from tillhouse.streaming.drain import Hook, drain
+from tillhouse.streaming.drain import Hook
 
 MERGE = "merge"
 MERGED_THROUGH = "merged_through"
+# The batch whose merge Silver still stands on; None from a recovery until the next merge.
+STATE_AFTER = "state_after"
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def merge_stream(
-    bronze: DataFrame,
+    bronze: BatchTable,
     silver: VersionedTable,
     checkpoint: str,
     evolve: bool = False,
     after_write: Hook | None = None,
 ) -> list[Version]:
-    """Merge what the ``bronze`` stream has brought since the last run, then stop.
+    """Merge the batches that ``bronze`` has gained since the last run, then stop.
 
     There is no watermark: a later arrival replaces the stored row however old its event time is.
-    The stream must bring whole batches, none out of turn, as that of a ``BatchTable`` does.
 
     Args:
         evolve: let Silver gain the columns that files have added to Bronze.
@@ -42,8 +43,7 @@ def merge_stream(
         if after_write:
             after_write()
 
-    # Columns cannot be pruned from a micro-batch, so they are dropped from the stream.
-    drain(merge_input(bronze, evolve), checkpoint, merge)
+    bronze.follow(checkpoint, merge)
     return versions
 
 
@@ -68,15 +68,18 @@ def merge_batches(
     if not commits:
         return []
 
-    # A single batch is grouped by id alone, so that the join below reuses the same shuffle.
-    incoming = silver_candidates(bronze, silver.clock(), per_batch=len(commits) > 1, evolve=evolve)
-    changes = label_changes(incoming, read_for_lookup(silver, bronze).select(KEY), step=BATCH)
-    versions = silver.apply_in_steps(changes, BATCH, commits)
+    versions = silver.apply_in_steps(merge_changes(bronze, silver, evolve), BATCH, commits)
     for version in versions:
         events.emit("silver_merged", version_no=version.number, **version.facts, **version.changed)
     return versions
 
 
+def merge_changes(bronze: DataFrame, silver: VersionedTable, evolve: bool = False) -> DataFrame:
+    """What each batch of ``bronze`` inserts and updates. Only those rows are shuffled."""
+    incoming = silver_candidates(bronze, silver.clock(), per_batch=True, evolve=evolve)
+    return label_changes(silver.aligned(incoming), silver.read().select(KEY), step=BATCH)
+
+
 def merges_by_batch(silver: VersionedTable) -> dict[int, Version]:
     """The kept versions that merged a batch, by batch number."""
     return {v.facts[BATCH]: v for v in silver.versions() if v.operation == MERGE}
@@ -98,6 +101,6 @@ def _commit(intake: Row, backdate: bool) -> Commit:
     return Commit(
         MERGE,
         facts={name: intake[name] for name in (BATCH, "input_rows", "null_dropped")},
-        progress={MERGED_THROUGH: intake[BATCH]},
+        progress={MERGED_THROUGH: intake[BATCH], STATE_AFTER: intake[BATCH]},
         dated=_EPOCH + timedelta(microseconds=intake.loaded_micros) if backdate else None,
     )

@@ -11,18 +11,19 @@ from pyspark.sql.types import StructType
 
 from tillhouse.clock import Clock, utc_now
 from tillhouse.model import (
+    ANOMALY_SCHEMA,
     BRONZE_SCHEMA,
     GOLD_SCHEMA,
     HIGH_VALUE_THRESHOLD,
     KEY,
     LEDGER_SCHEMA,
     SILVER_SCHEMA,
-    STORED_AS,
+    WARNING_SCHEMA,
 )
-from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.batches import ARRIVALS, BatchTable
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.outbox import Outbox
-from tillhouse.sources.versions import VersionedTable
+from tillhouse.sources.versions import CHANGES, SNAPSHOTS, VersionedTable
 from tillhouse.storage import Storage
 
 
@@ -36,10 +37,13 @@ class Settings:
         environment: a label such as ``dev`` or ``prod``, for log records and the catalog.
         threshold: amounts strictly above it are high-value.
         evolve_silver: whether Silver gains the columns that files add to Bronze.
+        silver_names: whether files may say ``amount``, ``user_id`` and ``transaction_time`` for
+            ``price``, ``customer_id`` and ``transactional_date``.
         files_per_batch: cuts a large backlog into batches, so that a failure loses less work.
         retention: how long replaced versions and files are kept for readers and for rollback.
         target_file_bytes: the file size that maintenance aims for.
-        recluster_share: the share of Silver that must be new for maintenance to cluster it again.
+        buckets: into how many buckets a new Silver is dealt, and so how many tasks can merge into
+            it at once; by default the cluster's cores. Allow one for every 20 GB it will reach.
     """
 
     base_path: str
@@ -47,10 +51,11 @@ class Settings:
     environment: str = "dev"
     threshold: Decimal = HIGH_VALUE_THRESHOLD
     evolve_silver: bool = False
+    silver_names: bool = False
     files_per_batch: int | None = None
     retention: timedelta = timedelta(hours=168)
     target_file_bytes: int = 256 << 20
-    recluster_share: float = 0.02
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not self.base_path.strip("/ ") or re.search(r"[*?\[\]{}\\]", self.base_path):
@@ -61,6 +66,8 @@ class Settings:
             raise ValueError("retention must not be negative")
         if self.target_file_bytes <= 0:
             raise ValueError("target_file_bytes must be positive")
+        if self.buckets is not None and self.buckets <= 0:
+            raise ValueError("buckets must be positive")
 
 
 class Warehouse:
@@ -91,11 +98,22 @@ class Warehouse:
         self, name: str, schema: StructType | None = None, key: str | None = None
     ) -> VersionedTable:
         """The versioned table in folder ``name``."""
-        return VersionedTable(self.spark, self.path(name), schema, key, self.clock)
+        return VersionedTable(self.spark, self.path(name), schema, key, clock=self.clock)
+
+    def transaction_table(self, name: str, schema: StructType = SILVER_SCHEMA) -> VersionedTable:
+        """The versioned table in folder ``name`` with one row per transaction, bucketed by id."""
+        buckets = self.settings.buckets or self.spark.sparkContext.defaultParallelism
+        return VersionedTable(self.spark, self.path(name), schema, KEY, buckets, self.clock)
+
+    def stored_batch_tables(self) -> list[BatchTable]:
+        """Bronze, the ledger and every feed that has been written."""
+        folders = self.storage.matching(self.path(f"feeds/*/{ARRIVALS}"))
+        feeds = (self.batch_table(f"feeds/{folder.split('/')[-2]}") for folder in folders)
+        return [self.bronze, self.ledger, *feeds]
 
     def stored_versioned_tables(self) -> list[VersionedTable]:
         """Every versioned table that some job has written."""
-        folders = self.storage.matching(self.path(f"*/*/{STORED_AS}=*"))
+        folders = self.storage.matching(self.path(f"{{silver,gold}}/*/{{{SNAPSHOTS},{CHANGES}}}"))
         names = sorted({"/".join(folder.split("/")[-3:-1]) for folder in folders})
         layers = {table.storage.root: table for table in (self.silver, self.gold)}
         return [layers.get(self.path(name)) or self.versioned_table(name) for name in names]
@@ -123,7 +141,7 @@ class Warehouse:
     @cached_property
     def silver(self) -> VersionedTable:
         """The current state of each transaction."""
-        return self.versioned_table("silver/transactions", SILVER_SCHEMA, KEY)
+        return self.transaction_table("silver/transactions")
 
     @cached_property
     def gold(self) -> VersionedTable:
@@ -132,8 +150,8 @@ class Warehouse:
 
     @cached_property
     def alerts(self) -> Outbox:
-        """The high-value warnings, for a notification system to pick up."""
-        return Outbox(self.spark, self.path("gold/alerts"))
+        """The high-value warnings with all their transactions, for a notification system."""
+        return Outbox(self.spark, self.path("gold/alerts"), WARNING_SCHEMA, ANOMALY_SCHEMA)
 
     def manifest(self) -> DataFrame:
         """The files whose records are in Bronze."""
