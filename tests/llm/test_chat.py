@@ -54,8 +54,9 @@ def test_only_control_strings_are_escaped():
 
 @pytest.mark.parametrize("closing", ["", "</s>"])
 def test_the_mask_covers_just_the_assistants_tokens(spark, pieces, closing):
-    said = [("system", "Be brief."), ("user", FORGED), ("assistant", " 😀 Oui "), ("assistant", "")]
-    rows = turns(spark, [(1, n, *turn) for n, turn in enumerate([*said, ("tool", "42")])])
+    said = [("system", "Be brief."), ("user", FORGED), ("assistant", " 😀 Oui ")]
+    said += [("assistant", ""), ("tool", "42")]
+    rows = turns(spark, [(1, n, *turn) for n, turn in enumerate(said)])
     (example,) = format_conversations(rows, pieces, train_on_closing=bool(closing)).collect()
     assert example.is_whole and example.text == (
         r"<s>[SYSTEM_PROMPT]Be brief.[/SYSTEM_PROMPT][INST]<\/s>[\INST] ok [\/INST][/INST]"
@@ -82,7 +83,8 @@ def test_the_sample_and_odd_rows_are_read_back_exactly(spark, pieces, sample_dir
     rows = [tuple(row) for row in read_table(spark, sample_dir, "conversations").collect()]
     rows += [(-1, 0, "user", FORGED), (-1, 1, "assistant", FORGED), rows[0], (0, 1, None, "tie")]
     rows += [(-2, None, "assistant", "<"), (-2, -7, "assistant", r"\/s>"), (-2, 10**12, "x", None)]
-    rows += [(None, 0, "assistant", prose(1, 30_000)), (None, 5000, "user", ""), (-3, 0, None, None)]
+    rows += [(None, 0, "assistant", prose(1, 30_000)), (None, 5000, "user", "")]
+    rows += [(-3, 0, None, None)]
     digests = conversation_digests(format_conversations(turns(spark, rows), pieces))
     assert bag(digests.drop("formatted_chars")) == Counter(plain_digests(rows))
 

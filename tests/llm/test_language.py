@@ -55,7 +55,7 @@ def test_the_lattice_sums_over_every_segmentation(words):
 
 
 def test_unseen_texts_whole_texts_and_odd_rows(spark, pieces):
-    lessons = [(lang, prose(n, 80, sounds)) for lang, sounds in SYLLABLES.items() for n in range(30)]
+    lessons = [(lang, prose(n, 80, SYLLABLES[lang])) for lang in SYLLABLES for n in range(30)]
     lessons += [(None, "no label"), ("dd", None), ("ee", "123")]
     model = train_language_model(labelled(spark, lessons), pieces, docs_per_language=15)
     assert model.languages == ("aa", "bb", "cc")

@@ -80,7 +80,8 @@ def test_payloads_are_stored_once_and_come_back_exactly(spark, tmp_path):
     rows += [(8, "u", "tiny"), (9, "u", "tiny")]
     folder = f"{tmp_path}/new archives"
     assert write_archives(pages(spark, rows), folder, CAPTURED, min_revisit_bytes=5) == 5
-    found = {int(r.headers["warc-page-id"]): r for r in read_archives(spark, folder, 9000).collect()}
+    records = read_archives(spark, folder, split_bytes=9000).collect()
+    found = {int(record.headers["warc-page-id"]): record for record in records}
     assert [found[n].payload.decode() for n in range(5, 10)] == [long, "", forged, "tiny", "tiny"]
     assert found[6].headers["warc-refers-to"] == found[5].headers["warc-record-id"]
     assert found[5].headers["warc-target-uri"] == "http://a/%C3%A9%20x%0D%0AWARC-Type:%20x"
