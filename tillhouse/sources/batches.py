@@ -91,9 +91,10 @@ class BatchTable:
         """
 
         def fetch(arrivals: DataFrame, micro_batch: int) -> None:
-            first, last = arrivals.coalesce(1).agg(F.min(BATCH), F.max(BATCH)).first()
-            folders = [p.folder for p in self._parts() if p.first <= last and first <= p.last]
-            handle(self._scan(folders).where(F.col(BATCH).between(first, last)), micro_batch)
+            numbers = sorted(number for (number,) in arrivals.collect())
+            parts = (p for p in self._parts() if p.first <= numbers[-1] and numbers[0] <= p.last)
+            rows = self._scan([part.folder for part in parts])
+            handle(rows.where(f"{BATCH} IN ({', '.join(map(str, numbers))})"), micro_batch)
 
         self._announce()
         drain(self._watch(ARRIVALS, f"{BATCH} int", "json"), checkpoint, fetch)

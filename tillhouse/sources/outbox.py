@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.schema import empty_frame
 from tillhouse.storage import Note, Storage
 
 _ENTRY = "entry_no"
@@ -42,7 +43,9 @@ class Outbox:
         return self.spark.read.schema(self._message_schema).json(self._folder(number))
 
     def rows(self, number: int) -> DataFrame:
-        """All the rows that an entry is about."""
+        """All the rows that an entry is about; none for the number 0."""
+        if not number:
+            return empty_frame(self.spark, self._rows_schema)
         return self._rows_in(self._folder(number))
 
     def rows_folder(self, number: int) -> str:

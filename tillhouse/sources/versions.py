@@ -117,11 +117,19 @@ class VersionedTable:
         self.storage = Storage(spark, path)
         self.clock = clock
         self._initial_schema = schema or StructType()
+        self._initial_layout = key, buckets
         self._notes: dict[str, Version] = {}
-        if latest := self.latest():
-            key, buckets = latest.key, latest.buckets
-        self.key = key
-        self.buckets = Buckets(key, buckets) if buckets else None
+
+    @property
+    def key(self) -> str | None:
+        """The column by which rows are changed, if any."""
+        return self._layout()[0]
+
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the table is bucketed, if at all."""
+        key, count = self._layout()
+        return Buckets(key, count) if count else None
 
     def versions(self, first: int = 0) -> list[Version]:
         """The versions from number ``first`` on that can still be read, oldest first."""
@@ -173,7 +181,10 @@ class VersionedTable:
 
     def read(self, number: int | None = None, skipped_ranges: Collection[str] = ()) -> DataFrame:
         """The rows of a version, by default the current. Later writes do not alter the frame."""
-        schema = self.schema() if number is None else self._readable(number).schema
+        version = self.latest() if number is None else self._readable(number)
+        if version is None:
+            return empty_frame(self.spark, self._initial_schema)
+        number, schema = version.number, version.schema
         rows = self._scan([f for f in self.folders(number) if f not in skipped_ranges], schema)
         change_sets = (self._folder(CHANGES, n) for n in self.pending_changes(number))
         if replacing := {f: n for f in change_sets if (n := self._version(f).replacing_rows)}:
@@ -262,6 +273,10 @@ class VersionedTable:
             unneeded += sorted(ranges - needed) if ranges & needed else [folder]
         return unneeded + [self._folder(CHANGES, n) for n in self._numbers(CHANGES, snapshots[-1])]
 
+    def _layout(self) -> tuple[str | None, int]:
+        stored = next(iter(self._notes.values()), None) or self.latest()
+        return (stored.key, stored.buckets) if stored else self._initial_layout
+
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.storage.root}/{kind}/{VERSION}={number}"
 
