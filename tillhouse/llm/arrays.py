@@ -6,11 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from numpy.typing import DTypeLike
 
 from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A block of fewer bytes would not earn back its own header.
+_MIN_BLOCK_BYTES = 64
+
 
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first, or differs in some column from the row before."""
@@ -83,3 +88,28 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of each list, 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def compressed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The ``values`` between each two ``cuts`` as one blob.
+
+    All first bytes come first, then all second bytes and so on, each as a block with its own code.
+    So the zero bytes of small numbers cost next to nothing.
+    """
+    compressor = zstandard.ZstdCompressor()
+
+    def blob(rows: np.ndarray) -> bytes:
+        frame, end_block = compressor.compressobj(rows.size), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        planes = [rows.T] if len(rows) < _MIN_BLOCK_BYTES else rows.T
+        blocks = [frame.compress(plane.tobytes()) + frame.flush(end_block) for plane in planes]
+        return b"".join(blocks) + frame.flush()
+
+    as_bytes = np.frombuffer(values.tobytes(), np.uint8).reshape(-1, values.itemsize)
+    return pa.array([blob(as_bytes[start:end]) for start, end in pairwise(cuts)], pa.binary())
+
+
+def expanded(blobs: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, list[int]]:
+    """The values of some ``compressed`` blobs, end to end, and how many each blob held."""
+    expand, width = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
+    parts = [np.frombuffer(expand(blob), np.uint8).reshape(width, -1) for blob in blobs.to_pylist()]
+    return np.frombuffer(np.hstack(parts).T.tobytes(), dtype), [part.shape[1] for part in parts]

@@ -21,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,12 +30,13 @@ from tillhouse.functions.names import named
 from tillhouse.llm.arrays import (
     as_lists,
     bounds,
+    compressed,
+    expanded,
     flattened,
     list_lengths,
     merged,
     portions,
     ranges,
-    run_heads,
     runs,
     stretches,
 )
@@ -61,16 +61,10 @@ _ANCHORS = pa.schema({**_ADDRESS, "tag": _INTS, "occurrences": _INTS})
 # ``count`` windows from ``start`` on go if those from ``source`` on do, or in any case.
 _VERDICTS = pa.schema({**_ADDRESS, "start": _INTS, "count": _INTS, "source": _INTS})
 _IN_ANY_CASE = -1
-# Segments of windows, their bytes and their suffix order. Rows without ``text`` are verdicts.
-_SLICES = pa.schema(
-    [
-        *_VERDICTS,
-        ("tag", _INTS),
-        ("doc_id", pa.list_(pa.int64())),
-        ("text", pa.binary()),
-        ("order", pa.binary()),
-    ]
-)
+# Segments of windows, their bytes and their suffix order, each compressed. Verdicts of step 2 pass
+# through the buckets as rows without these.
+_SLICES = pa.schema([*_VERDICTS, *((name, pa.binary()) for name in ("segments", "text", "order"))])
+_SEGMENT = np.dtype([("tag", "<i4"), ("start", "<i4"), ("count", "<i4"), ("doc_id", "<i8")])
 _RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -153,7 +147,7 @@ def _count_anchors(layout: Layout, rows: pa.Table) -> pa.Table:
     """Step 1: a shard's distinct anchors and how often each occurs, by bucket."""
     routes, occurrences = np.unique(Shard(rows).segments(layout)[2], return_counts=True)
     shard = rows["shard"][0].as_py()
-    return _addressed(_ANCHORS, routes >> 32, shard, tag=routes, occurrences=occurrences)
+    return _addressed(routes >> 32, shard, tag=routes, occurrences=occurrences)
 
 
 def _shared_anchors(anchors: pa.Table) -> pa.Table:
@@ -164,9 +158,7 @@ def _shared_anchors(anchors: pa.Table) -> pa.Table:
     shared = holders[anchor] > 1
     shards = np.repeat(anchors["shard"].to_numpy(), list_lengths(anchors["tag"]))[shared]
     bucket = anchors["bucket"][0].as_py()
-    return _addressed(
-        _ANCHORS, bucket, shards, tag=tags[shared], occurrences=totals[anchor[shared]]
-    )
+    return _addressed(bucket, shards, tag=tags[shared], occurrences=totals[anchor[shared]])
 
 
 class _Windows(NamedTuple):
@@ -233,14 +225,19 @@ def _slices(data: np.ndarray, shard: int, found: _Windows, width: int) -> pa.Tab
 
     heads, counts = stretches(found.position, found.route, found.doc_id)
     segments, sizes = found.at(heads), counts + width - 1
-    buckets = segments.route >> 32
-    listed = {"start": segments.position, "count": counts, "tag": segments.route}
-    cuts = bounds(runs(buckets)[1])
-    texts = _compressed(data[ranges(segments.position, sizes)], bounds(sizes)[cuts])
-    return (
-        _addressed(_SLICES, buckets, shard, **listed, doc_id=segments.doc_id)
-        .append_column("text", texts)
-        .append_column("order", _compressed(order.astype("<i4"), bounds(counts)[cuts]))
+    described = np.rec.fromarrays(
+        [segments.route, segments.position, counts, segments.doc_id], _SEGMENT
+    )
+    buckets, per_bucket = np.unique((segments.route >> 32).astype(np.int32), return_counts=True)
+    cuts = bounds(per_bucket)
+    return pa.table(
+        {
+            "bucket": buckets,
+            "shard": np.full_like(buckets, shard),
+            "segments": compressed(described, cuts),
+            "text": compressed(data[ranges(segments.position, sizes)], bounds(sizes)[cuts]),
+            "order": compressed(order.astype("<i4"), bounds(counts)[cuts]),
+        }
     )
 
 
@@ -251,12 +248,11 @@ def _merge_bucket(layout: Layout, rows: pa.Table) -> pa.Table:
     if not len(slices):
         return passing
     width = layout.window_bytes
-    strings = windows(_expanded(slices["text"], "u1"), f"S{width}")
-    order = _expanded(slices["order"], "<i4")
-    tags, starts, counts, doc_ids = (
-        flattened(slices[name]) for name in ("tag", "start", "count", "doc_id")
-    )
-    shards = np.repeat(slices["shard"].to_numpy(), list_lengths(slices["tag"]))
+    strings = windows(expanded(slices["text"], "u1")[0], f"S{width}")
+    order, _ = expanded(slices["order"], "<i4")
+    segments, per_shard = expanded(slices["segments"], _SEGMENT)
+    tags, starts, counts, doc_ids = (segments[name].copy() for name in _SEGMENT.names)
+    shards = np.repeat(slices["shard"].to_numpy(), per_shard)
     segment_of, first_window = np.repeat(np.arange(len(counts)), counts), bounds(counts)
 
     heads, _ = runs(shards, tags)
@@ -334,27 +330,12 @@ def _verdicts(
     lag = np.where(sources == _IN_ANY_CASE, 0, positions - sources)
     heads, counts = stretches(positions, shards, lag)
     listed = {"start": positions[heads], "count": counts, "source": sources[heads]}
-    return _addressed(_VERDICTS, bucket, shards[heads], **listed)
+    return _addressed(bucket, shards[heads], **listed)
 
 
-def _addressed(
-    schema: pa.Schema, bucket: np.ndarray | int, shard: np.ndarray | int, **listed: np.ndarray
-) -> pa.Table:
-    """Items as one row of lists per bucket and shard, which is far lighter than a row for each."""
-    bucket, shard = np.broadcast_arrays(bucket, shard)
+def _addressed(bucket: np.ndarray | int, shard: np.ndarray | int, **listed: np.ndarray) -> pa.Table:
+    """Numbers as one row of lists per bucket and shard, far lighter than a row for each."""
+    bucket, shard = np.broadcast_arrays(np.int32(bucket), np.int32(shard))
     heads, lengths = runs(bucket, shard)
-    columns = {"bucket": bucket[heads].astype(np.int32), "shard": shard[heads].astype(np.int32)}
-    for name, values in listed.items():
-        dtype = schema.field(name).type.value_type.to_pandas_dtype()
-        columns[name] = as_lists(values.astype(dtype), lengths)
-    return pa.table(columns)
-
-
-def _compressed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(values[a:b].tobytes()) for a, b in pairwise(cuts)], pa.binary())
-
-
-def _expanded(blobs: pa.ChunkedArray, dtype: str) -> np.ndarray:
-    expand = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(expand, blobs.to_pylist())), dtype)
+    lists = {name: as_lists(values.astype(np.int32), lengths) for name, values in listed.items()}
+    return pa.table({"bucket": bucket[heads], "shard": shard[heads], **lists})
