@@ -21,23 +21,22 @@ def high_value_rows(silver: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD
 
 
 def high_value_warning(
-    anomalies: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD, listed: int = LISTED_ANOMALIES
+    anomalies: DataFrame, count: int, threshold: Decimal = HIGH_VALUE_THRESHOLD
 ) -> DataFrame:
-    """One row that counts all ``anomalies`` and names the ``listed`` largest; none without any."""
-    rank = F.expr(f"struct(-amount, {KEY}) AS rank")
-    largest = anomalies.orderBy(F.desc("amount"), KEY).limit(listed).select(rank)
-    counted = anomalies.selectExpr("count(*) AS anomaly_count")
-    ids = F.sort_array(F.collect_list("rank"))[KEY].cast("array<string>")
+    """One row with the ``count`` of all ``anomalies`` that names the largest; none without any."""
+    ranked = F.sort_array(F.collect_list(F.expr(f"struct(-amount, {KEY})")))
     return (
-        union_by_name([largest, counted])
-        .agg(
+        anomalies.orderBy(F.desc("amount"), KEY)
+        .limit(LISTED_ANOMALIES)
+        .agg(F.array_join(ranked[KEY].cast("array<string>"), ",").alias("top_ids"))
+        .where("top_ids != ''")
+        .select(
             F.lit("WARNING").alias("level"),
             F.lit("SECURITY_ALERT").alias("event_type"),
             F.lit(threshold).cast(MONEY).alias("threshold"),
-            F.sum("anomaly_count").alias("anomaly_count"),
-            F.array_join(ids, ",").alias("top_ids"),
+            F.lit(count).cast("long").alias("anomaly_count"),
+            "top_ids",
         )
-        .where("anomaly_count > 0")
     )
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.schema import empty_frame
@@ -12,6 +13,9 @@ _ENTRY = "entry_no"
 # Readers of the JSON files skip a folder whose name starts with an underscore.
 _ROWS = "_rows"
 
+# From the stored rows and their number to the message.
+Summary = Callable[[DataFrame, int], DataFrame]
+
 
 class Outbox:
     """Numbered entries: ``<path>/entry_no=N/*.json``, with Parquet files in ``_rows`` beside it."""
@@ -30,11 +34,11 @@ class Outbox:
         last = self.last_number()
         return self.storage.read_note(self._folder(last)) if last else {}
 
-    def add(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], note: Note) -> int:
+    def add(self, rows: DataFrame, summarize: Summary, note: Note) -> int:
         """Store ``rows`` and the message that sums them up as the next entry; return its number."""
-        number, staged = self.last_number() + 1, self.storage.staging_folder()
-        rows.write.parquet(f"{staged}/{_ROWS}")
-        summarize(self._rows_in(staged)).write.mode("append").json(staged)
+        number, staged, seen = self.last_number() + 1, self.storage.staging_folder(), Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(f"{staged}/{_ROWS}")
+        summarize(self._rows_in(staged), seen.get["rows"]).write.mode("append").json(staged)
         self.storage.publish(staged, self._folder(number), note)
         return number
 

@@ -9,6 +9,7 @@ from tillhouse.model import BATCH, KEY
 from tillhouse.operators.audit import batch_intake
 from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import label_changes
+from tillhouse.session import configured, shuffle_partitions
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.versions import Commit, Version, VersionedTable
 from tillhouse.streaming.drain import Hook
@@ -68,15 +69,21 @@ def merge_batches(
     if not commits:
         return []
 
-    versions = silver.apply_in_steps(merge_changes(bronze, silver, evolve), BATCH, commits)
+    # A single batch is grouped by id alone; with a partition per bucket, that is its only shuffle.
+    changes = merge_changes(bronze, silver, evolve, per_batch=len(commits) > 1)
+    partitions = silver.buckets.count if silver.buckets else shuffle_partitions(silver.spark)
+    with configured(bronze.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+        versions = silver.apply_in_steps(changes, BATCH, commits)
     for version in versions:
         events.emit("silver_merged", version_no=version.number, **version.facts, **version.changed)
     return versions
 
 
-def merge_changes(bronze: DataFrame, silver: VersionedTable, evolve: bool = False) -> DataFrame:
+def merge_changes(
+    bronze: DataFrame, silver: VersionedTable, evolve: bool = False, per_batch: bool = True
+) -> DataFrame:
     """What each batch of ``bronze`` inserts and updates. Only those rows are shuffled."""
-    incoming = silver_candidates(bronze, silver.clock(), per_batch=True, evolve=evolve)
+    incoming = silver_candidates(bronze, silver.clock(), per_batch, evolve)
     return label_changes(silver.aligned(incoming), silver.read().select(KEY), step=BATCH)
 
 
