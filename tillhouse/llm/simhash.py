@@ -120,18 +120,11 @@ def close_links(
     part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("size") / tree_size))
     placed = look_up(members, crowded, "shard", "fingerprint").withColumn("part", part)
 
-    search = partial(_search_trees, max_distance)
-    whole = _trees(placed.where("part IS NULL")).withColumn("probes", F.col("nodes"))
-    links = whole.mapInArrow(search, _LINKS)
+    whole = _nodes_by_tree(placed.where("part IS NULL"))
+    links = whole.mapInArrow(partial(_search_own_trees, max_distance), _LINKS)
     if nodes := crowded.agg(F.sum("size")).first()[0]:
-        trees = materialize(_trees(placed.where("part IS NOT NULL")), "shard-trees")
-        tasks = max(shuffle_partitions(trees.sparkSession), nodes // _NODES_PER_SEARCH)
-        visits = (
-            trees.selectExpr("shard", "part AS probe_part", "nodes AS probes")
-            .repartition(tasks, "shard", "probe_part")
-            .transform(_with_earlier_trees, trees, nodes)
-        )
-        links = links.union(visits.mapInArrow(search, _LINKS))
+        visits = _visits(_nodes_by_tree(placed.where("part IS NOT NULL")), nodes)
+        links = links.union(visits.mapInArrow(partial(_search_trees, max_distance), _LINKS))
     return links
 
 
@@ -174,17 +167,23 @@ def _shard_masks(fingerprints: int, max_distance: int, tree_size: int) -> list[i
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _trees(members: DataFrame) -> DataFrame:
-    parts = members.groupBy("shard", "part").agg(F.collect_list("fingerprint").alias("nodes"))
+def _nodes_by_tree(members: DataFrame) -> DataFrame:
     # Sorted input gives a task that is run again the same trees, and so the same links.
-    parts = parts.withColumn("nodes", F.sort_array("nodes"))
-    return parts.mapInArrow(_build_trees, f"{parts.schema.toDDL()}, parent_gap array<int>")
+    nodes = F.sort_array(F.collect_list("fingerprint"))
+    return members.groupBy("shard", "part").agg(nodes.alias("nodes"))
 
 
-def _with_earlier_trees(probes: DataFrame, trees: DataFrame, nodes: int) -> DataFrame:
-    """Each part of a crowded shard beside its own tree and those of the parts before it."""
-    wanted = probes.withColumn("part", F.explode(F.sequence(F.lit(0), "probe_part")))
-    return wanted.join(broadcast_if_small(trees, nodes, _MAX_BROADCAST_NODES), ["shard", "part"])
+def _visits(parts: DataFrame, nodes: int) -> DataFrame:
+    """Each part of a crowded shard as ``probes``, beside its own tree and each earlier one."""
+    built = parts.mapInArrow(_build_trees, f"{parts.schema.toDDL()}, parent_gap array<int>")
+    trees = materialize(built, "shard-trees")
+    tasks = max(shuffle_partitions(trees.sparkSession), nodes // _NODES_PER_SEARCH)
+    return (
+        trees.selectExpr("shard", "part", "nodes AS probes")
+        .repartition(tasks, "shard", "part")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), "part")))
+        .join(broadcast_if_small(trees, nodes, _MAX_BROADCAST_NODES), ["shard", "part"])
+    )
 
 
 def _in_portions(batches: Batches) -> Batches:
@@ -201,6 +200,11 @@ def _build_trees(batches: Batches) -> Batches:
         yield trees.append_column("parent_gap", as_lists(forest.parent_gap.astype(np.int32), sizes))
 
 
+def _search_own_trees(radius: int, batches: Batches) -> Batches:
+    visits = (trees.append_column("probes", trees["nodes"]) for trees in _build_trees(batches))
+    return _search_trees(radius, visits)
+
+
 def _search_trees(radius: int, batches: Batches) -> Batches:
     """Look up each row's ``probes`` in its tree, and link every match to the least of its set."""
     for visits in _in_portions(batches):
