@@ -2,8 +2,8 @@
 
 Connected components are found with the large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014), which shorten a chain of any length in a
-logarithmic number of passes. Before each pass, every task also collapses the edges it happens to
-hold, as a combiner would; that costs no shuffle and saves most passes.
+logarithmic number of passes. The small-star step is widened: a task collapses all the edges that it
+holds at once, not just those of one node, which saves most passes.
 """
 
 from collections.abc import Iterator
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_high_value
 from tillhouse.model import HIGH_VALUE_THRESHOLD
-from tillhouse.operators.skew import with_group_totals
+from tillhouse.operators.skew import join_salted, with_group_totals
 from tillhouse.scratch import materialize
 from tillhouse.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_EDGES = "node long, parent long"
+
 # Bounds a task's memory: two million edges at Spark's default Arrow batch size.
 _ARROW_BATCHES_PER_COLLAPSE = 200
 
@@ -56,32 +58,26 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         .selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS parent")
     )
     while True:
-        collapsed = edges.distinct().mapInArrow(_collapse, "node long, parent long")
-        edges = materialize(collapsed, "edges")
+        edges = materialize(_small_star(edges), "edges")
         if _is_star_forest(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges), "edges"))
-
-
-def _with_least_neighbour(neighbours: DataFrame) -> DataFrame:
-    return with_group_totals(neighbours, ["node"], "parent", {"least": (F.min, "parent")})
+        edges = _large_star(edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least of its neighbours and itself."""
-    both_ways = edges.union(edges.select("parent", "node"))
-    return (
-        _with_least_neighbour(both_ways)
-        .where("parent > node")
-        .selectExpr("parent AS node", "least(least, node) AS parent")
-    )
+    least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
+    hung = join_salted(edges, least, "parent", "node")
+    return hung.selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node, and its lesser neighbours, on the least of those neighbours."""
-    return _with_least_neighbour(edges).selectExpr(
-        "if(parent = least, node, parent) AS node", "least AS parent"
-    )
+    """Hang each node, and its lesser neighbours, on an id no greater than any of them.
+
+    Collapsing before the shuffle as well leaves even the busiest node about one edge per task.
+    """
+    combined = edges.mapInArrow(_collapse, _EDGES)
+    return combined.repartition("node").sortWithinPartitions("node").mapInArrow(_collapse, _EDGES)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -104,10 +100,13 @@ def united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by no more edges, which link each of their ids straight to its local root."""
+    # Holding back the last edge joins up a node whose edges fall into two chunks.
+    held = np.empty((2, 0), np.int64)
     for chunk in batched(batches, _ARROW_BATCHES_PER_COLLAPSE):
         columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-        ids, ends = np.unique(np.concatenate(columns), return_inverse=True)
+        ids, ends = np.unique(np.hstack([held, columns]), return_inverse=True)
         own = np.arange(len(ids))
         root = united(own, *ends.reshape(2, -1))
-        linked = root != own
-        yield pa.record_batch({"node": ids[linked], "parent": ids[root[linked]]})
+        done, held = np.hsplit(np.stack([ids, ids[root]])[:, root != own], [-1])
+        yield pa.record_batch(list(done), ["node", "parent"])
+    yield pa.record_batch(list(held), ["node", "parent"])
