@@ -132,7 +132,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tree_size: i
     """Each row's ``key`` and ``fingerprint``, and the least key of its group as ``keeper``."""
     simhash = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(document_key().alias("key"), simhash), "fingerprints")
-    roots = connected_components(close_links(prints, max_distance, tree_size))
+    roots = connected_components(materialize(close_links(prints, max_distance, tree_size), "links"))
     rooted = join_salted(prints, roots.toDF("fingerprint", "root"), "fingerprint", "key")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     return with_group_totals(rooted, ["root"], "key", {"keeper": (F.min, "key")})
