@@ -11,6 +11,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -33,6 +34,7 @@ LISTING_DDL = "path string, landed_as string, modified timestamp, size_bytes lon
 _MAX_NAME_BYTES = 255
 _COPY_CHUNK_BYTES = 8 << 20
 _PEEK_BYTES = 4 << 10
+_CONCURRENT_PEEKS = 32
 
 # Any bytes can be read as Latin-1, but text has no control characters besides tabs and line ends.
 # A file with a UTF-8 character is damaged UTF-8, not another encoding.
@@ -92,8 +94,11 @@ def keep_blank(folder: str, batches: Batches) -> Batches:
     def is_blank(path: str) -> bool:
         return not _holds(_chunks(file_system, path, _PEEK_BYTES), _LINE_CONTENT, codecs.BOM_UTF8)
 
-    for batch in batches:
-        yield batch.filter(pa.array(map(is_blank, batch["path"].to_pylist()), pa.bool_()))
+    # Nearly every file gives itself away in its first bytes, so the time goes into opening them.
+    with ThreadPoolExecutor(_CONCURRENT_PEEKS) as threads:
+        for batch in batches:
+            verdicts = threads.map(is_blank, batch["path"].to_pylist())
+            yield batch.filter(pa.array(verdicts, pa.bool_()))
 
 
 def land_files(folder: str, batches: Batches) -> Batches:
