@@ -117,7 +117,9 @@ def test_clustering_leaves_the_id_ranges_without_changes_alone(spark, warehouse)
     merge_batches(bronze_of(spark, (2, 5, -1), (2, 10**15, -2)), silver)
     cluster_by_key(silver, 1 << 20)
     assert silver.folders()[1:3] == before[1:3] and len(silver.folders()) == 4
-    purge_versions(silver, NOW + 2 * WEEK, WEEK)
+    # Version 2 gets a snapshot of its own, but version 3 still has two ranges of version 1.
+    silver.expire([0, 1])
+    purge_versions(silver, NOW, WEEK, fold_oldest=True)
     assert [Path(folder).exists() for folder in before] == [False, True, True, False]
     assert amounts(reopened(warehouse).silver.read()) == expected | {5: -1, 10**15: -2}
 

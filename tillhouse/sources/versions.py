@@ -265,7 +265,8 @@ class VersionedTable:
         versions = self.versions()
         if not versions or not (snapshots := self._numbers(SNAPSHOTS, versions[0].number)):
             return []
-        needed = set(self.key_ranges(snapshots[-1]).values())
+        in_use = (n for n in self._numbers(SNAPSHOTS) if n >= snapshots[-1])
+        needed = {folder for n in in_use for folder in self.key_ranges(n).values()}
         unneeded = []
         for folder in (self._folder(SNAPSHOTS, n) for n in snapshots[:-1]):
             lows = self.storage.numbered(folder, FROM_KEY)
