@@ -125,18 +125,15 @@ def _cut(docs: DataFrame, min_bytes: int, shard_bytes: int, whole_characters: bo
             "shard": F.pmod(F.xxhash64("doc_id", "text"), layout.count).cast("int"),
         }
     )
+    of_anchors, of_slices, of_verdicts = map(from_arrow_schema, (_ANCHORS, _SLICES, _VERDICTS))
     shards = by("shard", sharded)
-    counted = shards.applyInArrow(
-        lambda rows: _count_anchors(layout, rows), from_arrow_schema(_ANCHORS)
-    )
-    shared = by("bucket", counted).applyInArrow(_shared_anchors, from_arrow_schema(_ANCHORS))
+    counted = shards.applyInArrow(lambda rows: _count_anchors(layout, rows), of_anchors)
+    shared = by("bucket", counted).applyInArrow(_shared_anchors, of_anchors)
     slices = shards.cogroup(by("shard", shared)).applyInArrow(
-        lambda rows, anchors: _index_shard(layout, hot_from, rows, anchors),
-        from_arrow_schema(_SLICES),
-    )
-    verdicts = by("bucket", slices).applyInArrow(
-        lambda rows: _merge_bucket(layout, rows), from_arrow_schema(_VERDICTS)
+        lambda rows, anchors: _index_shard(layout, hot_from, rows, anchors), of_slices
     )
+    buckets = by("bucket", slices)
+    verdicts = buckets.applyInArrow(lambda rows: _merge_bucket(layout, rows), of_verdicts)
     result = StructType([*sharded.drop("text", "shard").schema, *StructType.fromDDL(_RESULT)])
     return shards.cogroup(by("shard", verdicts)).applyInArrow(
         lambda rows, found: _cut_shard(layout, whole_characters, rows, found), result
