@@ -20,6 +20,11 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch generates more than the default 100 classes, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A stream runs in a copy of the session. An isolated copy gets its own class loader and Python
+    # workers on every executor, so each stream would compile and start everything anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan again after each of its stages, which is slow in the formatted style.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
