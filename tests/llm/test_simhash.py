@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import assert_keeps, bag, documents, odd_documents, prose, table
 from tillhouse.llm import queries, simhash
 from tillhouse.llm.bk_trees import build_forest, search_forest
+from tillhouse.session import configured
 from tillhouse.sources.export import read_table
 
 
@@ -97,6 +98,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_keeps(kept, [(3, first), (3, second), (None, third), (8, None)])
 
 
+def test_texts_are_shuffled_once_and_repeated_rows_thinned_before(spark, capsys):
+    docs = documents(spark, [(n % 3, prose(n % 3, 60)) for n in range(30)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        simhash.drop_near_duplicates(docs).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+    assert re.search(r"\) WindowGroupLimit\n.*\n.*Partial", plan)
+
+
 def test_an_empty_table(spark):
     assert_keeps(simhash.drop_near_duplicates(documents(spark, [])), [])
 

@@ -70,17 +70,22 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     tree_size: int = TREE_SIZE,
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``: one with its least id."""
+    """Exactly one row of each of the ``near_duplicate_groups``: one with its least id.
+
+    The texts are shuffled once. Of a row that is repeated, each task sends only one copy.
+    """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     groups = _groups(docs, shingle_words, max_distance, tree_size)
-    keepers = groups.where("key = keeper").select(F.col("key").alias(key))
+    keepers = groups.where("key = keeper").select(F.col("key").alias(key)).distinct()
     others = [named(name) for name in docs.columns if name.lower() != "text"]
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    # To reuse the window's partitioning, the keys must agree even in nullability, and the join be
+    # an inner one: a semi join would be pushed below the window.
     return (
-        docs.withColumn(key, document_key())
-        .join(keepers, key, "left_semi")
+        docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
         .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
+        .join(keepers, key)
         .drop(key, place)
     )
 
