@@ -1,11 +1,13 @@
 """Small tables and files for tests. All values are made up."""
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
 from os import utime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +97,19 @@ def data_files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def paths_resolved(folder: str | Path) -> list[int]:
+    """How many CSV paths Spark resolved for each micro-batch checkpointed under ``folder``.
+
+    A path with a wildcard character resolves to all paths of its micro-batch.
+    """
+    counts = []
+    for log in sorted(Path(folder).rglob("sources/0/[0-9]*")):
+        paths = [unquote(json.loads(line)["path"]) for line in log.read_text().splitlines()[1:]]
+        if any(path.endswith(".csv") for path in paths):
+            counts.append(sum(len(paths) if set(path) & set("[]{}*?\\") else 1 for path in paths))
+    return counts
+
+
 def physical_plan(rows: DataFrame, capsys) -> str:
     """The text of the plan that Spark would run."""
     rows.explain("formatted")

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOW, columns, data_files, land, reopened, rows_of
+from tests.builders import NOW, columns, data_files, land, paths_resolved, reopened, rows_of
 from tillhouse.jobs.intake import dry_run, recode_quarantined
 from tillhouse.operators import records
 from tillhouse.operators.drift import added_column_report
@@ -43,6 +43,39 @@ def test_a_time_of_day_in_a_file_name_does_not_stop_the_load(warehouse):
     assert rows_of(recode_quarantined(warehouse), "quarantined_as") == [("latin 10:31.csv",)]
 
 
+def test_wildcard_names_load_without_multiplying_the_streams_paths(warehouse):
+    names = [f"till{sign}{n}.csv" for n, sign in enumerate(["[1]", *"[]{}*?\\", "_", "%5B"])]
+    for name in names:
+        land(warehouse, name, HEADER + "1,1\n")
+    assert ingest_landing(warehouse).loaded_files == len(names)
+
+    assert paths_resolved(warehouse.checkpoint("bronze")) == [len(names)]
+    stored = rows_of(warehouse.bronze.read(), "file_name", "file_arrival_time")
+    assert stored == [(name, NOW) for name in sorted(names)]
+    assert all(Path(warehouse.path("landing"), name).exists() for name in names)
+
+
+def test_a_file_with_a_wildcard_counts_once_beside_its_copy(warehouse):
+    longest = "[" * 251 + ".csv"
+    files = {longest: HEADER, "a[1].csv": HEADER + "1,1\n", "b[1].csv": b"", "c[1].csv": b"\xff"}
+    for name, content in files.items():
+        land(warehouse, name, content)
+    warehouse.landing.copy_wildcard_names(warehouse.manifest().select("file_name"))
+    land(warehouse, "a[1].csv", HEADER + "1,1\n", NOW.replace(year=2025))
+
+    expected = [
+        (longest, None, 0),
+        ("a[1].csv", None, 1),
+        ("b[1].csv", "no_header", 0),
+        ("c[1].csv", "invalid_utf8", 0),
+    ]
+    assert rows_of(dry_run(warehouse), "file_name", "reason", "row_count") == expected
+    ingest_landing(warehouse)
+    assert ingest_landing(warehouse, stream_name="fresh").batches == []
+    recorded = warehouse.ledger.read().fillna(0)
+    assert rows_of(recorded, "file_name", "reason", "row_count") == expected
+
+
 def test_misfits_ragged_lines_and_keyless_records_are_rescued(warehouse):
     land(warehouse, "a.csv", "transaction_id,payment,price\n1,p,NaN\n#REF!,p,2\n3,p\n4,p,1,x\n,,\n")
     ingest_landing(warehouse)

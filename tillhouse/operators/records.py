@@ -81,7 +81,8 @@ def profile_blocks(blocks: DataFrame, silver_names: bool = False) -> DataFrame:
     ``reason``. ``lines_before`` is 0 in exactly one row per file. With ``silver_names``, headers
     may use Silver's names for the source's.
     """
-    from_start = "PARTITION BY landed_as ORDER BY block_start ROWS BETWEEN UNBOUNDED PRECEDING"
+    in_file = "PARTITION BY file_name, landed_as ORDER BY block_start"
+    from_start = f"{in_file} ROWS BETWEEN UNBOUNDED PRECEDING"
     earlier = f"({from_start} AND 1 PRECEDING)"
     whole_file = f"({from_start} AND UNBOUNDED FOLLOWING)"
     lineage = (*_BLOCK, "file_name", "file_arrival_time", "size_bytes", "first_line_id")

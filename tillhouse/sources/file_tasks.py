@@ -30,8 +30,8 @@ _LISTABLE_NAME = r"[A-Za-z0-9][ -9;-~]*"
 
 LONG_NAMES = "_names"
 LISTING_DDL = "path string, landed_as string, modified timestamp, size_bytes long"
+MAX_NAME_BYTES = 255
 
-_MAX_NAME_BYTES = 255
 _COPY_CHUNK_BYTES = 8 << 20
 _PEEK_BYTES = 4 << 10
 _CONCURRENT_PEEKS = 32
@@ -128,12 +128,28 @@ def land_recoded(source: str, target: str, batches: Batches) -> Batches:
             yield pa.record_batch({"quarantined_as": [file["file_name"]], "file_name": [name]})
 
 
+def land_copies(folder: str, batches: Batches) -> Batches:
+    """Land a copy of each listed file under its stamped name, a chunk at a time; yield all rows."""
+    file_system, root = locate(folder)
+    for batch in batches:
+        for file in batch.to_pylist():
+            if _exists(file_system, file["path"]):
+                chunks = _chunks(file_system, file["path"], _COPY_CHUNK_BYTES)
+                _land_file(file_system, root, file["file_name"], file["micros"], chunks, stamp=True)
+        yield batch
+
+
 def _land_file(
-    file_system: arrow_fs.FileSystem, root: str, name: str, micros: int, content: Iterable[bytes]
+    file_system: arrow_fs.FileSystem,
+    root: str,
+    name: str,
+    micros: int,
+    content: Iterable[bytes],
+    stamp: bool = False,
 ) -> None:
     subfolder, slash, leaf = name.rpartition("/")
     # Flattening the subfolder keeps a name like ``../x`` inside the landing folder.
-    flattened = re.sub(r"\W", "_", subfolder, flags=re.ASCII)[:_MAX_NAME_BYTES] or "_"
+    flattened = re.sub(r"\W", "_", subfolder, flags=re.ASCII)[:MAX_NAME_BYTES] or "_"
     folder = f"{root}/{flattened}" if slash else root
     unfinished = _write_hidden(file_system, folder, content)
 
@@ -142,9 +158,9 @@ def _land_file(
         os.utime(unfinished, ns=(micros * 1000, micros * 1000))
         keeps_time = os.stat(unfinished).st_mtime_ns == micros * 1000
     landed_as = leaf
-    if not (keeps_time and re.fullmatch(_LISTABLE_NAME, leaf)):
+    if stamp or not (keeps_time and re.fullmatch(_LISTABLE_NAME, leaf)):
         landed_as = f"@{micros}@{quote(leaf, safe='')}"
-    if len(landed_as) > _MAX_NAME_BYTES:
+    if len(landed_as) > MAX_NAME_BYTES:
         digest = hashlib.sha256(leaf.encode()).hexdigest()
         stand_in = f"{digest}.csv" if leaf.endswith(".csv") else digest
         entry = json.dumps({"file_name": stand_in, "long_name": leaf}).encode()

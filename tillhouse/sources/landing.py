@@ -4,11 +4,15 @@ A file's arrival time is its modification time. Where that cannot be set (most r
 systems), or where Hadoop would hide or reject the name, a replayed file is landed as
 ``@<epoch microseconds>@<percent-encoded name>`` and is read back under its true name and time.
 If that would be too long, a digest stands in for the name, which is kept in ``_names/``.
+
+For each path with a wildcard character, such as ``sales[1].csv``, Spark's file stream repeats the
+micro-batch's whole list of paths on the driver. So the stream passes over such files, and reads a
+copy of each that is landed under the same kind of encoded name.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -31,6 +35,20 @@ _TEXT_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+_WILDCARDS = r"\*\?\[\]\{\}\\"
+_NAMES_WITH_WILDCARDS = f"*[{_WILDCARDS}]*.csv"
+# A glob cannot repeat a character class, so this nests one optional class per character.
+_NAMES_WITHOUT_WILDCARDS = (
+    f"{{,[!{_WILDCARDS}]" * file_tasks.MAX_NAME_BYTES
+    + "*"
+    + "}" * file_tasks.MAX_NAME_BYTES
+    + ".csv"
+)
+
+# In a URI, unlike in a form, a plus sign stands for itself.
+_LANDED_NAME = "url_decode(replace(landed_as, '+', '%2B'))"
+_HAS_WILDCARD = f"{_LANDED_NAME} RLIKE r'[{_WILDCARDS}]'"
+
 
 class LandingFolder:
     """A folder into which CSV files are delivered. Only top-level ``*.csv`` files count.
@@ -43,13 +61,41 @@ class LandingFolder:
         self.storage = Storage(spark, path)
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """The raw lines of each file, once, however old the file is; older files come first."""
+        """The raw lines of each file, once, however old the file is; older files come first.
+
+        A file with a wildcard in its name comes once ``copy_wildcard_names`` has seen it.
+        """
         self.storage.make_folder(self.storage.root)
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
+        options = _TEXT_OPTIONS | {"pathGlobFilter": _NAMES_WITHOUT_WILDCARDS}
+        reader = self.spark.readStream.options(**options, maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._lines(reader.text(self.storage.root))
 
+    def copy_wildcard_names(self, known: DataFrame) -> None:
+        """Give each file with a wildcard in its name a copy for the stream, unless it has one.
+
+        Those whose ``file_name`` is ``known`` need none. The originals stay as they are.
+        """
+        if not self.storage.has_entry(self.storage.root, _NAMES_WITH_WILDCARDS):
+            return
+        root = self.storage.qualified(self.storage.root)
+        files = (
+            self.without_copied(self._listing(root, recursive=False))
+            .where(_HAS_WILDCARD)
+            .join(known, "file_name", "left_anti")
+            .select("path", "file_name", F.unix_micros("file_arrival_time").alias("micros"))
+            .repartition(shuffle_partitions(self.spark), "path")
+        )
+        copies = files.mapInArrow(partial(file_tasks.land_copies, root), files.schema)
+        copies.write.format("noop").mode("append").save()
+
+    def without_copied(self, files: DataFrame) -> DataFrame:
+        """``identified`` rows, less those of an original whose copy is among them."""
+        lacks_copy = F.bool_and(F.expr(_HAS_WILDCARD)).over(Window.partitionBy("file_name"))
+        marked = files.withColumn("_lacks_copy", lacks_copy)
+        return marked.where(f"_lacks_copy OR NOT {_HAS_WILDCARD}").drop("_lacks_copy")
+
     def read_lines(self) -> DataFrame:
         """The raw lines of the files that are there now."""
         return self._lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.storage.root))
@@ -65,8 +111,7 @@ class LandingFolder:
 
     def identified(self, files: DataFrame) -> DataFrame:
         """``files`` with the true name and arrival time behind ``landed_as`` and ``modified``."""
-        # In a URI, unlike in a form, a plus sign stands for itself.
-        name = "url_decode(replace(landed_as, '+', '%2B'))"
+        name = _LANDED_NAME
         stamp, rest = (f"regexp_extract({name}, r'{file_tasks.STAMPED_NAME}', {i})" for i in (1, 2))
         named = files.selectExpr(
             "*",

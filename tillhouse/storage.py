@@ -62,6 +62,11 @@ class Storage:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def has_entry(self, folder: str, pattern: str) -> bool:
+        """Whether the name of anything directly in ``folder`` matches a glob ``pattern``."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self.exists(folder) and len(self._fs.listStatus(self._path(folder), wanted)) > 0
+
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""
         self._fs.mkdirs(self._path(folder))

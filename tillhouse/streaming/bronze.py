@@ -67,6 +67,7 @@ def ingest_landing(
         result.loaded_files += delivery.readable_files
         result.quarantined_files += delivery.unreadable_files
 
+    warehouse.landing.copy_wildcard_names(warehouse.ledger.read().select("file_name"))
     stream = warehouse.landing.stream_lines(warehouse.settings.files_per_batch)
     drain(stream, warehouse.checkpoint(stream_name), load, tuning=_SPLITS)
     events.emit("bronze_ingested", environment=warehouse.settings.environment, **vars(result))
@@ -79,7 +80,7 @@ def profile_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     blocks = landing.identified(records.summarize_blocks(lines))
     unseen = blocks.join(recorded, "file_name", "left_anti")
     both = unseen.unionByName(landing.blank_files(recorded), allowMissingColumns=True)
-    return records.profile_blocks(both, warehouse.settings.silver_names)
+    return records.profile_blocks(landing.without_copied(both), warehouse.settings.silver_names)
 
 
 def _with_vanished_files(warehouse: Warehouse, profile: DataFrame, token: str) -> DataFrame:
