@@ -14,6 +14,7 @@ from tests.builders import (
     bronze_of,
     bronze_row,
     columns,
+    physical_plan,
     reopened,
     rows_of,
     shuffled_folders,
@@ -134,3 +135,20 @@ def test_upserting_frames_twice_equals_once(spark):
     assert rows_of(upsert(target, source, "k")) == [(1, "a"), (2, None), (3, None)]
     twice = upsert(upsert(target, source, "k", evolve=True), source, "k", evolve=True)
     assert rows_of(twice) == [(1, "a", None), (2, None, "c"), (3, None, "d")]
+
+
+def test_an_upsert_gives_no_task_all_incoming_keys_however_small_they_look(spark, capsys):
+    merged = upsert(spark.range(1000), spark.range(900, 1100), "id")
+    plan = physical_plan(merged, capsys)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert rows_of(merged) == [(n,) for n in range(1100)]
+
+
+def test_an_upsert_keeps_the_stored_rows_spread_over_all_partitions(spark, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"}
+    with configured(spark, settings):
+        merged = upsert(spark.range(1000), spark.range(900, 1100), "id")
+        placed = rows_of(merged.withColumn("task", F.spark_partition_id()))
+        plan = physical_plan(merged, capsys)
+    assert len({task for key, task in placed if key < 900}) == 5
+    assert plan.rindex("hashpartitioning") < plan.index("Join type")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import named, quoted
 from tillhouse.model import ARRIVAL_ORDER, CHANGE_TYPE, DELETE, INSERT, KEY, UPDATE, VERSION
 from tillhouse.operators.skew import MAX_BROADCAST_ROWS, Aggregate
+from tillhouse.session import shuffle_partitions
 
 
 def _one_per_key(
@@ -48,7 +49,12 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY, evolve: bool =
     A source row replaces every column, even with nulls. ``source`` has one row per key. With
     ``evolve`` the result gains the columns that only ``source`` has; otherwise they are dropped.
     """
-    untouched = target.join(source.select(key), key, "left_anti")
+    # Keys compress so well that, going by their size, Spark would broadcast them all or leave them
+    # to a few tasks. A join on a stated number of partitions stays spread over all of those.
+    spread = target.repartition(shuffle_partitions(target.sparkSession), key)
+    incoming = source.select(key, F.lit(True).alias("_replaced")).hint("merge")
+    # An anti join would be moved ahead of the repartitioning.
+    untouched = spread.join(incoming, key, "left").where("_replaced IS NULL").drop("_replaced")
     merged = untouched.unionByName(source, allowMissingColumns=True)
     return merged if evolve else merged.select(*map(named, target.columns))
 

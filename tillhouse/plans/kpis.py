@@ -10,10 +10,17 @@ from tillhouse.operators.changes import winning_values
 from tillhouse.operators.cleanse import conform
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.replay import bronze_in_two_increments, empty_warehouse, warehouse_with_silver
+from tillhouse.session import configured, left_unset
 from tillhouse.sources.export import BRONZE, SILVER, bronze_and_silver, read_table, stream_table
 from tillhouse.streaming.kpis import keep_corrected_tallies, keep_hourly_kpis, keep_running_gold
 from tillhouse.streaming.silver import merge_batches
 
+# Picking each id's last row sorts all that a task reads, at several times its compressed size.
+_SMALL_SORTS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as it is replaced after Silver has taken the backlog's corrections."""
@@ -70,4 +77,5 @@ def restate_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = conform(winning_values(bronze, ["amount", "transaction_time"]), stored.schema)
     warehouse = empty_warehouse(spark)
     restate_days(warehouse, stored)
-    return restate_days(warehouse, upsert(stored, incoming))
+    with configured(spark, left_unset(spark, _SMALL_SORTS)):
+        return restate_days(warehouse, upsert(stored, incoming))
