@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward_export import write_export
 from tests.builders import NOW, paths_resolved, rows_of
-from tillhouse.plans import ingestion, replay
+from tillhouse.plans import ingestion, recovery, replay
 
 FILES = {
     "a[1].csv": b"transaction_id,price,shop\n1,25,4\n",
@@ -35,3 +35,8 @@ def replayed(spark, tmp_path, tmp_path_factory, monkeypatch):
 def test_bronze_keeps_the_true_names(replayed):
     rows = replayed(ingestion.bronze_ingest, "file_name", "file_arrival_time")
     assert rows == [("a[1].csv", NOW), ("b.csv", NOW)]
+
+
+def test_a_restart_loads_each_file_once(replayed):
+    rows = replayed(recovery.bronze_restart, "file_name", "row_count")
+    assert rows == [("a[1].csv", 1), ("b.csv", 1)]
