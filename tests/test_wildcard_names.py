@@ -40,3 +40,8 @@ def test_bronze_keeps_the_true_names(replayed):
 def test_a_restart_loads_each_file_once(replayed):
     rows = replayed(recovery.bronze_restart, "file_name", "row_count")
     assert rows == [("a[1].csv", 1), ("b.csv", 1)]
+
+
+def test_a_lost_checkpoint_loads_each_file_once(replayed):
+    rows = replayed(recovery.ingest_after_lost_checkpoint, "file_name", "run_no", "row_count")
+    assert rows == [("a[1].csv", 1, 1), ("b.csv", 1, 1)]
