@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward_export import write_export
 from tests.builders import NOW, paths_resolved, rows_of
-from tillhouse.plans import ingestion, recovery, replay
+from tillhouse.plans import ingestion, medallion, recovery, replay
 
 FILES = {
     "a[1].csv": b"transaction_id,price,shop\n1,25,4\n",
@@ -45,3 +45,8 @@ def test_a_restart_loads_each_file_once(replayed):
 def test_a_lost_checkpoint_loads_each_file_once(replayed):
     rows = replayed(recovery.ingest_after_lost_checkpoint, "file_name", "run_no", "row_count")
     assert rows == [("a[1].csv", 1, 1), ("b.csv", 1, 1)]
+
+
+def test_catching_up_takes_the_true_names_into_silver(replayed):
+    rows = replayed(medallion.medallion_catch_up, "transaction_id", "file_name")
+    assert rows == [(1, "a[1].csv"), (2, "b.csv")]
