@@ -50,3 +50,8 @@ def test_a_lost_checkpoint_loads_each_file_once(replayed):
 def test_catching_up_takes_the_true_names_into_silver(replayed):
     rows = replayed(medallion.medallion_catch_up, "transaction_id", "file_name")
     assert rows == [(1, "a[1].csv"), (2, "b.csv")]
+
+
+def test_a_second_run_finds_nothing_new(replayed):
+    rows = replayed(medallion.medallion_rerun, "attempt", "new_files", "bronze_rows")
+    assert rows == [(1, 2, 2), (2, 0, 2)]
