@@ -55,3 +55,8 @@ def test_catching_up_takes_the_true_names_into_silver(replayed):
 def test_a_second_run_finds_nothing_new(replayed):
     rows = replayed(medallion.medallion_rerun, "attempt", "new_files", "bronze_rows")
     assert rows == [(1, 2, 2), (2, 0, 2)]
+
+
+def test_gold_counts_every_readable_file(replayed):
+    rows = replayed(medallion.medallion_run, "total_records_processed", "total_transaction_value")
+    assert rows == [(2, 28)]
