@@ -60,3 +60,8 @@ def test_a_second_run_finds_nothing_new(replayed):
 def test_gold_counts_every_readable_file(replayed):
     rows = replayed(medallion.medallion_run, "total_records_processed", "total_transaction_value")
     assert rows == [(2, 28)]
+
+
+def test_a_high_value_is_in_the_alert(replayed):
+    rows = replayed(medallion.scheduled_alert_rows, "transaction_id", "amount", "anomaly_count")
+    assert rows == [(1, 25, 1)]
