@@ -65,3 +65,8 @@ def test_gold_counts_every_readable_file(replayed):
 def test_a_high_value_is_in_the_alert(replayed):
     rows = replayed(medallion.scheduled_alert_rows, "transaction_id", "amount", "anomaly_count")
     assert rows == [(1, 25, 1)]
+
+
+def test_a_recoded_file_loads(replayed):
+    rows = replayed(ingestion.repair_quarantined_files, "quarantined_as", "file_name", "row_count")
+    assert rows == [("c{1}.csv", "c{1}.csv.utf8.csv", 1)]
