@@ -62,6 +62,11 @@ def test_gold_counts_every_readable_file(replayed):
     assert rows == [(2, 28)]
 
 
+def test_an_unreadable_file_is_set_aside_once(replayed):
+    rows = replayed(ingestion.quarantine_poison_files, "file_name", "reason")
+    assert rows == [("c{1}.csv", "invalid_utf8")]
+
+
 def test_a_high_value_is_in_the_alert(replayed):
     rows = replayed(medallion.scheduled_alert_rows, "transaction_id", "amount", "anomaly_count")
     assert rows == [(1, 25, 1)]
