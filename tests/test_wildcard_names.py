@@ -67,6 +67,11 @@ def test_an_unreadable_file_is_set_aside_once(replayed):
     assert rows == [("c{1}.csv", "invalid_utf8")]
 
 
+def test_a_new_column_is_stored(replayed):
+    rows = replayed(ingestion.schema_drift_ingest, "column_name", "data_type", "stored_values")
+    assert rows == [("shop", "bigint", 1)]
+
+
 def test_a_high_value_is_in_the_alert(replayed):
     rows = replayed(medallion.scheduled_alert_rows, "transaction_id", "amount", "anomaly_count")
     assert rows == [(1, 25, 1)]
