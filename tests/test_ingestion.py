@@ -9,14 +9,24 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOW, columns, data_files, land, paths_resolved, reopened, rows_of
+from tests.builders import (
+    NOW,
+    columns,
+    data_files,
+    land,
+    paths_resolved,
+    physical_plan,
+    reopened,
+    rows_of,
+)
 from tillhouse.jobs.intake import dry_run, recode_quarantined
 from tillhouse.operators import records
 from tillhouse.operators.drift import added_column_report
 from tillhouse.plans.recovery import interrupt_after_write
+from tillhouse.scratch import materialize
 from tillhouse.session import configured
 from tillhouse.sources import file_tasks
-from tillhouse.streaming.bronze import ingest_landing
+from tillhouse.streaming.bronze import ingest_landing, profile_new_files
 
 HEADER = "transaction_id,price\n"
 
@@ -49,7 +59,7 @@ def test_wildcard_names_load_without_multiplying_the_streams_paths(warehouse):
         land(warehouse, name, HEADER + "1,1\n")
     assert ingest_landing(warehouse).loaded_files == len(names)
 
-    assert paths_resolved(warehouse.checkpoint("bronze")) == [len(names)]
+    assert paths_resolved(warehouse.checkpoint("bronze")) == []
     stored = rows_of(warehouse.bronze.read(), "file_name", "file_arrival_time")
     assert stored == [(name, NOW) for name in sorted(names)]
     assert all(Path(warehouse.path("landing"), name).exists() for name in names)
@@ -117,6 +127,29 @@ def test_a_file_cut_into_blocks_keeps_its_header_order_and_verdict(spark, wareho
     assert rows_of(warehouse.manifest(), "file_name", "row_count") == [("large.csv", 800)]
 
 
+@pytest.mark.parametrize("task_bytes", ["8", "40b", "1k"])
+def test_lines_are_those_of_sparks_text_reader_wherever_blocks_end(spark, warehouse, task_bytes):
+    content = "\ufeffa,é\r\n\n\ufeffb\rc\na line of several blocks\n".encode() + b"\xff\nz"
+    land(warehouse, "a.csv", content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        lines = warehouse.landing.read_lines().where("line != ''")
+
+    expected = spark.read.text(warehouse.path("landing"), lineSep="\n").where("value != ''")
+    assert rows_of(lines.selectExpr("hex(line)")) == rows_of(expected.selectExpr("hex(value)"))
+
+
+def test_lines_are_never_broadcast_in_place_of_too_many_blocks(warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(records, "_MAX_BROADCAST_BYTES", 0)
+    land(warehouse, "a.csv", HEADER + "1,1\n2,2\n")
+    lines = records.number_lines(warehouse.landing.read_lines())
+    store = partial(materialize, label="blocks")
+    delivery = records.describe_delivery(lines, profile_new_files(warehouse, lines), store)
+    bound = records.bind_fields(delivery, [warehouse.bronze.schema()["price"]])
+
+    assert "Broadcast" not in physical_plan(bound, capsys)
+    assert rows_of(bound, "line_no", "price") == [(1, "1"), (2, "2")]
+
+
 def test_unreadable_files_are_set_aside_once_and_the_rest_loads(warehouse):
     unreadable = {
         "empty.csv": b"",
@@ -255,6 +288,22 @@ def test_a_file_taken_away_after_a_failure_does_not_block_the_retry(warehouse, m
     assert rows_of(warehouse.quarantined(), "file_name", "reason") == [("gone.csv", "vanished")]
 
 
+def test_a_file_taken_away_between_the_passes_is_not_recorded_as_loaded(warehouse, monkeypatch):
+    second_pass = records.bronze_rows
+
+    def take_away_first(*passed):
+        Path(warehouse.path("landing/gone.csv")).unlink()
+        return second_pass(*passed)
+
+    land(warehouse, "gone.csv", HEADER + "1,1\n")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(records, "bronze_rows", take_away_first)
+        ingest_landing(warehouse)
+
+    assert ingest_landing(warehouse).loaded_files == 0
+    assert rows_of(warehouse.ledger.read(), "file_name", "reason") == [("gone.csv", "vanished")]
+
+
 def test_a_lost_checkpoint_loads_nothing_again(warehouse, monkeypatch):
     land(warehouse, "a.csv", HEADER + "1,1\n")
     ingest_landing(warehouse)

@@ -26,7 +26,7 @@ def replayed(spark, tmp_path, tmp_path_factory, monkeypatch):
 
     def result_of(query, *names: str) -> list[tuple]:
         rows = rows_of(query(spark, export), *names)
-        assert max(paths_resolved(tmp_path)) == len(FILES)
+        assert paths_resolved(tmp_path) == []
         return rows
 
     return result_of

@@ -1,6 +1,6 @@
 """From the text lines of CSV files to typed Bronze rows, each file read by its own header.
 
-Spark cuts a large file into blocks that different tasks read. A first pass reduces the lines to
+A large file is cut into blocks that different tasks read. A first pass reduces the lines to
 one row per block, from which follow each file's header, whether it is readable, and the line
 number at which each block starts. A second pass joins that to the lines and types them. The lines
 are never gathered by file, and while the blocks can be broadcast they are not shuffled at all.
@@ -33,7 +33,8 @@ from tillhouse.operators.skew import broadcast_if_small
 FIRST_BATCH = "first_batch_no"
 
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
-_MAX_BROADCAST_BYTES = 256 << 20
+# The driver holds a broadcast several times over while it builds it.
+_MAX_BROADCAST_BYTES = 32 << 20
 _BLOCK = ["landed_as", "block_start"]
 
 
@@ -142,8 +143,10 @@ def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame
     """
     texts = {c.name: empty_to_null(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
     problem = raggedness("size(fields)", "required", "allowed")
+    # Spark sizes the lines by the list of their files, and without a hint might broadcast them.
     return (
-        delivery.lines.join(_block_layouts(delivery, columns), _BLOCK)
+        delivery.lines.hint("merge")
+        .join(_block_layouts(delivery, columns), _BLOCK)
         .where("line_id + line_offset > 0")
         .withColumn("line", F.expr(without_carriage_return("line")))
         .withColumn("fields", F.expr(split_fields("line")))

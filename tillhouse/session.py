@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import re
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -62,6 +63,15 @@ def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
+def chosen_bytes(spark: SparkSession, name: str) -> int | None:
+    """The size, such as ``16m``, that the user has chosen for a setting, if any."""
+    size = spark.conf.get(name, None)
+    if size is None:
+        return None
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ systems (local or mounted folders, HDFS, S3, GCS and ADLS).
 
 import codecs
 import hashlib
+import io
 import json
 import os
 import re
@@ -30,8 +31,12 @@ _LISTABLE_NAME = r"[A-Za-z0-9][ -9;-~]*"
 
 LONG_NAMES = "_names"
 LISTING_DDL = "path string, landed_as string, modified timestamp, size_bytes long"
+BLOCKS_DDL = (
+    "landed_as string, size_bytes long, modified timestamp, block_start long, lines array<binary>"
+)
 MAX_NAME_BYTES = 255
 
+_TEXT_BATCH_BYTES = 2 << 20
 _COPY_CHUNK_BYTES = 8 << 20
 _PEEK_BYTES = 4 << 10
 _CONCURRENT_PEEKS = 32
@@ -76,8 +81,20 @@ def list_files(folder: str, recursive: bool, _trigger: Batches) -> Batches:
     file_system, root = locate(folder)
     found = file_system.get_file_info(arrow_fs.FileSelector(root, True, recursive))
     files = [f for f in found if f.is_file and re.fullmatch(r"(?s)[^_.].*\.csv", f.base_name)]
+    yield _as_listing(files)
+
+
+def look_up(folder: str, batches: Batches) -> Batches:
+    """Those files named by ``landed_as`` that are in ``folder`` now, as ``LISTING_DDL``."""
+    file_system, root = locate(folder)
+    for batch in batches:
+        paths = [f"{root}/{unquote(name)}" for name in batch["landed_as"].to_pylist()]
+        yield _as_listing([file for file in file_system.get_file_info(paths) if file.is_file])
+
+
+def _as_listing(files: list[arrow_fs.FileInfo]) -> pa.RecordBatch:
     micros = [file.mtime_ns // 1_000_000 * 1000 for file in files]
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "path": pa.array([file.path for file in files], pa.string()),
             "landed_as": pa.array([quote(file.base_name, safe="") for file in files], pa.string()),
@@ -87,6 +104,37 @@ def list_files(folder: str, recursive: bool, _trigger: Batches) -> Batches:
     )
 
 
+def read_blocks(folder: str, block_bytes: int, batches: Batches) -> Batches:
+    """Each block of a file with the lines that start in it, as ``BLOCKS_DDL``.
+
+    A missing file is an error, since an earlier pass may have counted its lines.
+    """
+    file_system, _ = locate(folder)
+    for batch in batches:
+        blocks = zip(*(batch[name].to_pylist() for name in ("path", "block_start", "size_bytes")))
+        lines, held_bytes = [], 0
+        for done, (path, start, size) in enumerate(blocks, start=1):
+            text = _block_text(file_system, path, start, min(start + block_bytes, size))
+            lines.append(text.split(b"\n"))
+            held_bytes += len(text)
+            if held_bytes >= _TEXT_BATCH_BYTES or done == batch.num_rows:
+                read = batch.slice(done - len(lines), len(lines)).drop_columns("path")
+                yield read.append_column("lines", pa.array(lines, pa.list_(pa.binary())))
+                lines, held_bytes = [], 0
+
+
+def _block_text(file_system: arrow_fs.FileSystem, path: str, start: int, end: int) -> bytes:
+    """The whole lines that begin from ``start`` up to ``end``, less a file's byte order mark."""
+    with io.BufferedReader(file_system.open_input_file(path)) as source:
+        if start:
+            source.seek(start - 1)
+            source.readline(end - start + 1)
+        text = source.read(end - source.tell())
+        if text and not text.endswith(b"\n"):
+            text += source.readline()
+    return text if start else text.removeprefix(codecs.BOM_UTF8)
+
+
 def keep_blank(folder: str, batches: Batches) -> Batches:
     """Those listed files that hold nothing but a byte order mark and line ends."""
     file_system, _ = locate(folder)

@@ -5,45 +5,34 @@ systems), or where Hadoop would hide or reject the name, a replayed file is land
 ``@<epoch microseconds>@<percent-encoded name>`` and is read back under its true name and time.
 If that would be too long, a digest stands in for the name, which is kept in ``_names/``.
 
-For each path with a wildcard character, such as ``sales[1].csv``, Spark's file stream repeats the
-micro-batch's whole list of paths on the driver. So the stream passes over such files, and reads a
-copy of each that is landed under the same kind of encoded name.
+Spark's file sources keep several objects per file on the driver, and its file stream also the name
+of every file it ever saw. So the executors list and read the folder, and the stream's checkpoint
+holds one entry for each list of new files.
 """
 
+from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.model import BATCH
+from tillhouse.scratch import materialize
+from tillhouse.session import chosen_bytes, shuffle_partitions
 from tillhouse.sources import file_tasks
-from tillhouse.sources.batches import ANY_FILE_AGE
+from tillhouse.sources.batches import BatchTable
 from tillhouse.storage import Storage
 
-# On a local or mounted folder, Hadoop looks for a checksum file beside each file, and fails if the
-# name has a colon. Delivered files have no such checksums, so they are read without that layer.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-_TEXT_OPTIONS = {
-    **_WITHOUT_CHECKSUM_FILES,
-    "lineSep": "\n",
-    "pathGlobFilter": "*.csv",
-    # Keeps a subfolder named like ``day=1`` from being taken for a partition.
-    "recursiveFileLookup": "true",
-}
+# Text costs far more per byte than Parquet, so a large file is cut finer than by default. Small
+# files are packed tighter, because each task leaves a Bronze file of its own.
+_TASK_BYTES = 32 << 20
+_OPEN_COST_BYTES = 128 << 10
+# Blocks are dealt by a hash, so it takes several per task to even the tasks out.
+_BLOCKS_PER_TASK = 8
 
 _WILDCARDS = r"\*\?\[\]\{\}\\"
 _NAMES_WITH_WILDCARDS = f"*[{_WILDCARDS}]*.csv"
-# A glob cannot repeat a character class, so this nests one optional class per character.
-_NAMES_WITHOUT_WILDCARDS = (
-    f"{{,[!{_WILDCARDS}]" * file_tasks.MAX_NAME_BYTES
-    + "*"
-    + "}" * file_tasks.MAX_NAME_BYTES
-    + ".csv"
-)
 
 # In a URI, unlike in a form, a plus sign stands for itself.
 _LANDED_NAME = "url_decode(replace(landed_as, '+', '%2B'))"
@@ -60,22 +49,48 @@ class LandingFolder:
         self.spark = spark
         self.storage = Storage(spark, path)
 
-    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """The raw lines of each file, once, however old the file is; older files come first.
-
-        A file with a wildcard in its name comes once ``copy_wildcard_names`` has seen it.
+    def follow(
+        self,
+        checkpoint: str,
+        ledger: BatchTable,
+        handle: Callable[[DataFrame, int], None],
+        files_per_batch: int | None = None,
+    ) -> None:
+        """Pass ``handle`` the raw lines of the files that ``ledger`` lacks, then stop.
+
+        Files count however old they are, and older ones come first. ``handle`` must record them in
+        ``ledger``. After a failure, the unfinished micro-batch is passed again with the same number
+        and with those of its files that are still there, before any later file.
         """
+        root = self.storage.qualified(self.storage.root)
+        lists = BatchTable(self.spark, f"{checkpoint}/lists")
+
+        def read(listed: DataFrame, micro_batch: int) -> None:
+            present = listed.mapInArrow(partial(file_tasks.look_up, root), file_tasks.LISTING_DDL)
+            with lists.storage.holding(present) as files:
+                handle(self._lines(files), micro_batch)
+
+        catch_up = partial(lists.follow, f"{checkpoint}/progress", read)
         self.storage.make_folder(self.storage.root)
-        options = _TEXT_OPTIONS | {"pathGlobFilter": _NAMES_WITHOUT_WILDCARDS}
-        reader = self.spark.readStream.options(**options, maxFileAge=ANY_FILE_AGE)
+        if lists.folders():
+            catch_up()
+
+        number = F.lit(max(lists.batches(), default=0) + 1)
         if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader.text(self.storage.root))
+            place = F.row_number().over(Window.orderBy("modified", "landed_as")) - 1
+            number += (place / files_per_batch).cast("int")
+        recorded = ledger.read().select("file_name")
+        new = self._listing(root, recursive=False).join(recorded, "file_name", "left_anti")
+        for _ in lists.append_each(new.select("landed_as", number.alias(BATCH))):
+            catch_up()
+        for folder in lists.folders():
+            lists.storage.remove_if_own(folder)
 
     def copy_wildcard_names(self, known: DataFrame) -> None:
-        """Give each file with a wildcard in its name a copy for the stream, unless it has one.
+        """Give each file with a wildcard in its name a copy under an encoded one, unless it has it.
 
-        Those whose ``file_name`` is ``known`` need none. The originals stay as they are.
+        This is for readers that take a path such as ``sales[1].csv`` for a pattern, as Spark's do.
+        Files whose ``file_name`` is ``known`` get none. The originals stay as they are.
         """
         if not self.storage.has_entry(self.storage.root, _NAMES_WITH_WILDCARDS):
             return
@@ -98,7 +113,8 @@ class LandingFolder:
 
     def read_lines(self) -> DataFrame:
         """The raw lines of the files that are there now."""
-        return self._lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.storage.root))
+        files = self._listing(self.storage.qualified(self.storage.root), recursive=False)
+        return self._lines(materialize(files, "landed-files"))
 
     def blank_files(self, known: DataFrame) -> DataFrame:
         """The files without any non-empty line, of which a scan would show no trace.
@@ -107,7 +123,8 @@ class LandingFolder:
         """
         root = self.storage.qualified(self.storage.root)
         others = self._listing(root, recursive=False).join(known, "file_name", "left_anti")
-        return others.mapInArrow(partial(file_tasks.keep_blank, root), others.schema)
+        dealt = others.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        return dealt.mapInArrow(partial(file_tasks.keep_blank, root), others.schema)
 
     def identified(self, files: DataFrame) -> DataFrame:
         """``files`` with the true name and arrival time behind ``landed_as`` and ``modified``."""
@@ -167,16 +184,26 @@ class LandingFolder:
         list_files = partial(file_tasks.list_files, folder, recursive)
         return self.identified(one_task.mapInArrow(list_files, file_tasks.LISTING_DDL))
 
-    def _lines(self, text: DataFrame) -> DataFrame:
-        return text.where(self._is_top_level("_metadata.file_path")).selectExpr(
-            "_metadata.file_name AS landed_as",
-            "_metadata.file_block_start AS block_start",
-            "_metadata.file_size AS size_bytes",
-            "_metadata.file_modification_time AS modified",
-            "value AS line",
+    def _lines(self, files: DataFrame) -> DataFrame:
+        """The lines of a stored listing. Every pass gives a task the same lines, in one order."""
+        most = chosen_bytes(self.spark, "spark.sql.files.maxPartitionBytes") or _TASK_BYTES
+        opening = chosen_bytes(self.spark, "spark.sql.files.openCostInBytes") or _OPEN_COST_BYTES
+        cost = files.agg(F.sum(F.col("size_bytes") + min(opening, most))).first()[0] or 1
+        per_core = ceil(cost / self.spark.sparkContext.defaultParallelism)
+        task_bytes = min(most, max(opening, per_core))
+        block_bytes = ceil(min(task_bytes, _TASK_BYTES) / _BLOCKS_PER_TASK)
+
+        starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {block_bytes}L))"
+        read = partial(
+            file_tasks.read_blocks, self.storage.qualified(self.storage.root), block_bytes
+        )
+        block = ("landed_as", "size_bytes", "modified", "block_start")
+        return (
+            files.withColumn("block_start", F.expr(starts))
+            .select("path", *block)
+            .repartition(ceil(cost / task_bytes), "landed_as", "block_start")
+            .sortWithinPartitions("landed_as", "block_start")
+            .mapInArrow(read, file_tasks.BLOCKS_DDL)
+            .select(*block, F.explode("lines").alias("line"))
+            .withColumn("line", F.col("line").cast("string"))
         )
-
-    def _is_top_level(self, uri: str) -> str:
-        # This runs for every line, and counting slashes is much cheaper than matching a pattern.
-        slashes = self.storage.qualified(self.storage.root).count("/") + 1
-        return f"octet_length({uri}) - octet_length(replace({uri}, '/')) = {slashes}"

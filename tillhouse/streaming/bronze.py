@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse import events
 from tillhouse.model import BATCH
 from tillhouse.operators import records
-from tillhouse.streaming.drain import Hook, attempt_token, drain
+from tillhouse.streaming.drain import Hook, attempt_token
 from tillhouse.warehouse import Warehouse
 
-# Text costs far more per byte than Parquet, so a large file is cut finer than by default. Small
-# files are packed tighter, because each task leaves a Bronze file of its own.
-_SPLITS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "128k",
-}
-
 
 @dataclass
 class Ingested:
@@ -67,9 +60,8 @@ def ingest_landing(
         result.loaded_files += delivery.readable_files
         result.quarantined_files += delivery.unreadable_files
 
-    warehouse.landing.copy_wildcard_names(warehouse.ledger.read().select("file_name"))
-    stream = warehouse.landing.stream_lines(warehouse.settings.files_per_batch)
-    drain(stream, warehouse.checkpoint(stream_name), load, tuning=_SPLITS)
+    checkpoint = warehouse.checkpoint(stream_name)
+    warehouse.landing.follow(checkpoint, warehouse.ledger, load, warehouse.settings.files_per_batch)
     events.emit("bronze_ingested", environment=warehouse.settings.environment, **vars(result))
     return result
 
