@@ -114,6 +114,17 @@ def test_each_file_loads_once_however_old_and_only_top_level_csv(warehouse):
     assert stored == [(1, 1, NOW), (2, 2, long_ago)]
 
 
+def test_small_files_share_few_tasks_and_bronze_files(spark, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(50 * cores):
+        land(warehouse, f"{n}.csv", HEADER + f"{n},1\n")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        ingest_landing(warehouse)
+
+    assert warehouse.bronze.footprint().files == cores
+    assert rows_of(warehouse.bronze.read(), "transaction_id") == [(n,) for n in range(50 * cores)]
+
+
 def test_a_file_cut_into_blocks_keeps_its_header_order_and_verdict(spark, warehouse):
     body = "".join(f"{n},1\r\n" + "\n" * (n % 3) for n in range(1, 801))
     land(warehouse, "large.csv", "\n" * 1500 + HEADER + body)

@@ -25,9 +25,9 @@ from tillhouse.sources.batches import BatchTable
 from tillhouse.storage import Storage
 
 # Text costs far more per byte than Parquet, so a large file is cut finer than by default. Small
-# files are packed tighter, because each task leaves a Bronze file of its own.
+# files are packed tighter, because the driver keeps track of each task and of its Bronze file.
 _TASK_BYTES = 32 << 20
-_OPEN_COST_BYTES = 128 << 10
+_OPEN_COST_BYTES = 16 << 10
 # Blocks are dealt by a hash, so it takes several per task to even the tasks out.
 _BLOCKS_PER_TASK = 8
 
