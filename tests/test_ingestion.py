@@ -324,6 +324,16 @@ def test_a_lost_checkpoint_loads_nothing_again(warehouse, monkeypatch):
     assert warehouse.bronze.read().count() == 1
 
 
+def test_recorded_names_are_skipped_without_a_broadcast(warehouse, capsys):
+    land(warehouse, "a.csv", HEADER + "1,1\n")
+    ingest_landing(warehouse)
+    land(warehouse, "b.csv", HEADER + "2,2\n")
+    profile = profile_new_files(warehouse, records.number_lines(warehouse.landing.read_lines()))
+
+    assert "Broadcast" not in physical_plan(profile, capsys)
+    assert rows_of(profile, "file_name", "row_count") == [("b.csv", 1)]
+
+
 def test_a_dry_run_foretells_the_load_and_leaves_it_to_be_done(warehouse):
     land(warehouse, "a.csv", HEADER + "1,2\n2,x\n3,4,5\n")
     land(warehouse, "b.csv", b"\xff")

@@ -39,6 +39,12 @@ _LANDED_NAME = "url_decode(replace(landed_as, '+', '%2B'))"
 _HAS_WILDCARD = f"{_LANDED_NAME} RLIKE r'[{_WILDCARDS}]'"
 
 
+def unrecorded(files: DataFrame, known: DataFrame) -> DataFrame:
+    """Those ``files`` whose ``file_name`` is not among the ``known`` ones."""
+    # Names compress so well that, going by their size, Spark would broadcast millions of them.
+    return files.join(known.hint("merge"), "file_name", "left_anti")
+
+
 class LandingFolder:
     """A folder into which CSV files are delivered. Only top-level ``*.csv`` files count.
 
@@ -80,7 +86,7 @@ class LandingFolder:
             place = F.row_number().over(Window.orderBy("modified", "landed_as")) - 1
             number += (place / files_per_batch).cast("int")
         recorded = ledger.read().select("file_name")
-        new = self._listing(root, recursive=False).join(recorded, "file_name", "left_anti")
+        new = unrecorded(self._listing(root, recursive=False), recorded)
         for _ in lists.append_each(new.select("landed_as", number.alias(BATCH))):
             catch_up()
         for folder in lists.folders():
@@ -122,7 +128,7 @@ class LandingFolder:
         Those whose ``file_name`` is ``known`` are left out, without being opened.
         """
         root = self.storage.qualified(self.storage.root)
-        others = self._listing(root, recursive=False).join(known, "file_name", "left_anti")
+        others = unrecorded(self._listing(root, recursive=False), known)
         dealt = others.repartition(self.spark.sparkContext.defaultParallelism, "path")
         return dealt.mapInArrow(partial(file_tasks.keep_blank, root), others.schema)
 

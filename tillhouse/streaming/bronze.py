@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse import events
 from tillhouse.model import BATCH
 from tillhouse.operators import records
+from tillhouse.sources.landing import unrecorded
 from tillhouse.streaming.drain import Hook, attempt_token
 from tillhouse.warehouse import Warehouse
 
@@ -70,7 +71,7 @@ def profile_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """The first pass over the numbered ``lines`` and the blank files that the ledger lacks."""
     landing, recorded = warehouse.landing, warehouse.ledger.read().select("file_name")
     blocks = landing.identified(records.summarize_blocks(lines))
-    unseen = blocks.join(recorded, "file_name", "left_anti")
+    unseen = unrecorded(blocks, recorded)
     both = unseen.unionByName(landing.blank_files(recorded), allowMissingColumns=True)
     return records.profile_blocks(landing.without_copied(both), warehouse.settings.silver_names)
 
