@@ -287,6 +287,22 @@ def test_a_restart_neither_rewrites_the_failed_batch_nor_mixes_in_later_files(wa
     assert rows_of(warehouse.manifest(), "file_name", "batch_no") == [("a.csv", 1), ("b.csv", 2)]
 
 
+def test_a_restart_looks_for_vanished_files_without_a_broadcast(warehouse, monkeypatch, capsys):
+    first_pass, profiles = records.describe_delivery, []
+
+    def note_plan(lines, profile, store):
+        profiles.append(physical_plan(profile, capsys))
+        return first_pass(lines, profile, store)
+
+    land(warehouse, "a.csv", HEADER + "1,1\n")
+    interrupt_after_write(partial(ingest_landing, warehouse, None))
+    monkeypatch.setattr(records, "describe_delivery", note_plan)
+
+    assert ingest_landing(warehouse).loaded_files == 1
+    (plan,) = profiles
+    assert "vanished" in plan and "Broadcast" not in plan
+
+
 def test_a_file_taken_away_after_a_failure_does_not_block_the_retry(warehouse, monkeypatch):
     for name in ("gone.csv", "kept.csv"):
         land(warehouse, name, HEADER + "1,1\n")

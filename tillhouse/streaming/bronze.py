@@ -84,9 +84,9 @@ def _with_vanished_files(warehouse: Warehouse, profile: DataFrame, token: str) -
     earlier = warehouse.spark.read.schema(profile.schema).parquet(*attempts)
     accounted_for = profile.select("file_name").union(warehouse.ledger.read().select("file_name"))
     vanished = (
-        earlier.selectExpr("landed_as", "file_name", "file_arrival_time", "0L AS lines_before")
+        unrecorded(earlier, accounted_for)
+        .selectExpr("landed_as", "file_name", "file_arrival_time", "0L AS lines_before")
         .distinct()
-        .join(accounted_for, "file_name", "left_anti")
         .withColumn("reason", F.lit("vanished"))
     )
     return profile.unionByName(vanished, allowMissingColumns=True)
