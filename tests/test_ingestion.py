@@ -377,6 +377,16 @@ def test_a_dry_run_keeps_its_counts_when_the_cluster_shrinks(spark, warehouse, m
         assert rows_of(dry_run(warehouse), "valid_rows") == [(5,)] * 12
 
 
+def test_quarantined_files_are_found_for_recoding_without_a_broadcast(warehouse, capsys):
+    # The wrongly encoded text is made up for the test.
+    land(warehouse, "latin.csv", b"transaction_id,payment\n1,caf\xe9\n")
+    ingest_landing(warehouse)
+    recoded = warehouse.landing.land_recoded(warehouse.quarantine_folder(), warehouse.quarantined())
+
+    assert "Broadcast" not in physical_plan(recoded, capsys)
+    assert rows_of(recoded) == [("latin.csv", "latin.csv.utf8.csv")]
+
+
 def test_only_latin_1_text_is_recoded_in_chunks_and_it_loads_once(warehouse, monkeypatch):
     monkeypatch.setattr(file_tasks, "_COPY_CHUNK_BYTES", 1)
     text = "transaction_id,payment\n1,caf\xe9\n"

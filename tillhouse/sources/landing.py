@@ -176,11 +176,13 @@ class LandingFolder:
         them as ``quarantined_as`` and ``file_name``.
         """
         source, target = map(self.storage.qualified, (folder, self.storage.root))
+        # Spark takes a listing of any length for one row, and without a hint would broadcast it.
         files = (
             self._listing(source, recursive=True)
             .select("path", "file_name")
+            .hint("merge")
             .join(wanted.select("file_name", "file_arrival_time"), "file_name")
-            .repartition(shuffle_partitions(self.spark), "file_name")
+            .repartition(shuffle_partitions(self.spark), "path")
         )
         recode = partial(file_tasks.land_recoded, source, target)
         return files.mapInArrow(recode, "quarantined_as string, file_name string")
