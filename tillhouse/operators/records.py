@@ -2,8 +2,9 @@
 
 A large file is cut into blocks that different tasks read. A first pass reduces the lines to
 one row per block, from which follow each file's header, whether it is readable, and the line
-number at which each block starts. A second pass joins that to the lines and types them. The lines
-are never gathered by file, and while the blocks can be broadcast they are not shuffled at all.
+number at which each block starts. A second pass types the lines by that. The rows of a few blocks
+are broadcast to the lines; those of many go to the tasks that then read the blocks. Either way the
+lines are never shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,15 +28,16 @@ from tillhouse.model import KEY, LINEAGE_SCHEMA, RAW_LINE
 from tillhouse.operators.headers import folded_headers, in_source_names, match_headers
 from tillhouse.operators.inference import infer_types
 from tillhouse.operators.rescue import type_and_rescue
-from tillhouse.operators.skew import broadcast_if_small
+from tillhouse.sources.blocks import BLOCK, dealt_out, with_lines
+from tillhouse.sources.file_tasks import BLOCK_ADDRESS
 
 # The metadata entry of an added column that says in which batch it first came.
 FIRST_BATCH = "first_batch_no"
 
 _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 # The driver holds a broadcast several times over while it builds it.
-_MAX_BROADCAST_BYTES = 32 << 20
-_BLOCK = ["landed_as", "block_start"]
+_MAX_BROADCAST_BYTES = 1 << 20
+_EMPTY_LINES = r"('', '\r')"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class Delivery:
     block_count: int
     readable_files: int
     unreadable_files: int
+    tasks: int
 
     def files(self) -> DataFrame:
         """One row of ``profile_blocks`` per file."""
@@ -59,13 +62,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     ``lines`` must come straight from a file scan whose splits are fixed: its tasks then always see
     the same lines in the same order, so both passes, and any retry, assign the same ids.
     """
-    non_empty = lines.where(r"line NOT IN ('', '\r')")
-    return non_empty.withColumn("line_id", F.monotonically_increasing_id())
+    places = {"line_id": F.monotonically_increasing_id(), "task_no": F.spark_partition_id()}
+    return lines.where(f"line NOT IN {_EMPTY_LINES}").withColumns(places)
 
 
 def summarize_blocks(lines: DataFrame) -> DataFrame:
     """The first pass: one row for each block that has a line."""
-    return lines.groupBy(*_BLOCK).agg(
+    return lines.groupBy(*BLOCK).agg(
+        F.expr("max(block_end) AS block_end"),
+        F.expr("max(task_no) AS task_no"),
         F.expr("max(modified) AS modified"),
         F.expr("max(size_bytes) AS size_bytes"),
         F.expr("count(*) AS line_count"),
@@ -86,7 +91,8 @@ def profile_blocks(blocks: DataFrame, silver_names: bool = False) -> DataFrame:
     from_start = f"{in_file} ROWS BETWEEN UNBOUNDED PRECEDING"
     earlier = f"({from_start} AND 1 PRECEDING)"
     whole_file = f"({from_start} AND UNBOUNDED FOLLOWING)"
-    lineage = (*_BLOCK, "file_name", "file_arrival_time", "size_bytes", "first_line_id")
+    place = (*BLOCK, "block_end", "task_no", "first_line_id")
+    lineage = (*place, "file_name", "file_arrival_time", "size_bytes")
     fields = in_source_names(split_fields("header")) if silver_names else split_fields("header")
     return blocks.selectExpr(
         *lineage,
@@ -113,26 +119,40 @@ def describe_delivery(
         "count(*) AS block_count",
         "count_if(lines_before = 0 AND reason IS NULL) AS readable_files",
         "count_if(lines_before = 0 AND reason IS NOT NULL) AS unreadable_files",
+        "coalesce(max(task_no), 0) + 1 AS tasks",
     )
     blocks = store(profile.observe(found, *map(F.expr, counts)))
     return Delivery(lines, blocks, **found.get)
 
 
-def _block_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
-    """Per readable block, where its file has each of ``columns``; -1 for one that it lacks."""
+def _lines_with_layouts(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
+    """Each readable line with its ``line_no``, 0 for a header, and its file's layout.
+
+    ``positions`` says where the file has each of ``columns``; -1 for one that it lacks.
+    """
     position = f"int(array_position({folded_names('header_fields')}, wanted)) - 1"
-    layouts = delivery.blocks.where("reason IS NULL").selectExpr(
-        *_BLOCK,
+    layout = (
         "file_name",
         "file_arrival_time",
-        "lines_before - first_line_id AS line_offset",
+        "lines_before",
         f"{required_width('header_fields')} AS required",
         "size(header_fields) AS allowed",
         f"transform({folded_headers(columns)}, wanted -> {position}) AS positions",
     )
+    readable = delivery.blocks.where("reason IS NULL")
     # A row holds a file name twice, a few numbers, and one position per column.
     fitting_rows = _MAX_BROADCAST_BYTES // (640 + 4 * len(columns))
-    return broadcast_if_small(layouts, delivery.block_count, fitting_rows)
+    if delivery.block_count <= fitting_rows:
+        layouts = readable.selectExpr(*BLOCK, "first_line_id", *layout)
+        lines = delivery.lines.join(F.broadcast(layouts), BLOCK)
+        return lines.withColumn("line_no", F.expr("line_id - first_line_id + lines_before"))
+    layouts = dealt_out(readable, delivery.tasks).selectExpr(*BLOCK_ADDRESS, *layout)
+    non_empty = f"filter(CAST(lines AS array<string>), text -> text NOT IN {_EMPTY_LINES})"
+    return (
+        with_lines(layouts)
+        .selectExpr(*layouts.columns, f"posexplode({non_empty}) AS (place, line)")
+        .withColumn("line_no", F.expr("lines_before + place"))
+    )
 
 
 def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame:
@@ -143,11 +163,9 @@ def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame
     """
     texts = {c.name: empty_to_null(f"get(fields, positions[{i}])") for i, c in enumerate(columns)}
     problem = raggedness("size(fields)", "required", "allowed")
-    # Spark sizes the lines by the list of their files, and without a hint might broadcast them.
     return (
-        delivery.lines.hint("merge")
-        .join(_block_layouts(delivery, columns), _BLOCK)
-        .where("line_id + line_offset > 0")
+        _lines_with_layouts(delivery, columns)
+        .where("line_no > 0")
         .withColumn("line", F.expr(without_carriage_return("line")))
         .withColumn("fields", F.expr(split_fields("line")))
         .selectExpr(
@@ -155,7 +173,7 @@ def bind_fields(delivery: Delivery, columns: Sequence[StructField]) -> DataFrame
             f"CASE WHEN {problem} IS NOT NULL THEN line END AS {RAW_LINE}",
             "file_name",
             "file_arrival_time",
-            "line_id + line_offset AS line_no",
+            "line_no",
         )
     )
 

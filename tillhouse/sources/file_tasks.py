@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -31,9 +32,7 @@ _LISTABLE_NAME = r"[A-Za-z0-9][ -9;-~]*"
 
 LONG_NAMES = "_names"
 LISTING_DDL = "path string, landed_as string, modified timestamp, size_bytes long"
-BLOCKS_DDL = (
-    "landed_as string, size_bytes long, modified timestamp, block_start long, lines array<binary>"
-)
+BLOCK_ADDRESS = ("folder", "landed_as", "block_start", "block_end")
 MAX_NAME_BYTES = 255
 
 _TEXT_BATCH_BYTES = 2 << 20
@@ -104,21 +103,22 @@ def _as_listing(files: list[arrow_fs.FileInfo]) -> pa.RecordBatch:
     )
 
 
-def read_blocks(folder: str, block_bytes: int, batches: Batches) -> Batches:
-    """Each block of a file with the lines that start in it, as ``BLOCKS_DDL``.
+def read_blocks(batches: Batches) -> Batches:
+    """Each row with the ``lines`` that start in the block at its ``BLOCK_ADDRESS``.
 
     A missing file is an error, since an earlier pass may have counted its lines.
     """
-    file_system, _ = locate(folder)
+    locate_once = cache(locate)
     for batch in batches:
-        blocks = zip(*(batch[name].to_pylist() for name in ("path", "block_start", "size_bytes")))
+        blocks = zip(*(batch[name].to_pylist() for name in BLOCK_ADDRESS))
         lines, held_bytes = [], 0
-        for done, (path, start, size) in enumerate(blocks, start=1):
-            text = _block_text(file_system, path, start, min(start + block_bytes, size))
+        for done, (folder, landed_as, start, end) in enumerate(blocks, start=1):
+            file_system, root = locate_once(folder)
+            text = _block_text(file_system, f"{root}/{unquote(landed_as)}", start, end)
             lines.append(text.split(b"\n"))
             held_bytes += len(text)
             if held_bytes >= _TEXT_BATCH_BYTES or done == batch.num_rows:
-                read = batch.slice(done - len(lines), len(lines)).drop_columns("path")
+                read = batch.slice(done - len(lines), len(lines))
                 yield read.append_column("lines", pa.array(lines, pa.list_(pa.binary())))
                 lines, held_bytes = [], 0
 

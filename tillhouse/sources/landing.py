@@ -22,6 +22,7 @@ from tillhouse.scratch import materialize
 from tillhouse.session import chosen_bytes, shuffle_partitions
 from tillhouse.sources import file_tasks
 from tillhouse.sources.batches import BatchTable
+from tillhouse.sources.blocks import dealt_out, with_lines
 from tillhouse.storage import Storage
 
 # Text costs far more per byte than Parquet, so a large file is cut finer than by default. Small
@@ -151,6 +152,10 @@ class LandingFolder:
             .drop("long_name")
         )
 
+    def with_folder(self, blocks: DataFrame) -> DataFrame:
+        """``blocks`` with the ``folder`` in which any executor finds their files."""
+        return blocks.withColumn("folder", F.lit(self.storage.qualified(self.storage.root)))
+
     def deliver(self, files: DataFrame) -> None:
         """Land archived ``files`` (name, arrival time, content), written by the executors.
 
@@ -202,16 +207,11 @@ class LandingFolder:
         block_bytes = ceil(min(task_bytes, _TASK_BYTES) / _BLOCKS_PER_TASK)
 
         starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {block_bytes}L))"
-        read = partial(
-            file_tasks.read_blocks, self.storage.qualified(self.storage.root), block_bytes
-        )
-        block = ("landed_as", "size_bytes", "modified", "block_start")
+        blocks = files.selectExpr(
+            "landed_as", "size_bytes", "modified", f"{starts} AS block_start"
+        ).selectExpr("*", f"least(block_start + {block_bytes}L, size_bytes) AS block_end")
         return (
-            files.withColumn("block_start", F.expr(starts))
-            .select("path", *block)
-            .repartition(ceil(cost / task_bytes), "landed_as", "block_start")
-            .sortWithinPartitions("landed_as", "block_start")
-            .mapInArrow(read, file_tasks.BLOCKS_DDL)
-            .select(*block, F.explode("lines").alias("line"))
+            with_lines(self.with_folder(dealt_out(blocks, ceil(cost / task_bytes))))
+            .select(*blocks.columns, F.explode("lines").alias("line"))
             .withColumn("line", F.col("line").cast("string"))
         )

@@ -73,7 +73,8 @@ def profile_new_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     blocks = landing.identified(records.summarize_blocks(lines))
     unseen = unrecorded(blocks, recorded)
     both = unseen.unionByName(landing.blank_files(recorded), allowMissingColumns=True)
-    return records.profile_blocks(landing.without_copied(both), warehouse.settings.silver_names)
+    profile = records.profile_blocks(landing.without_copied(both), warehouse.settings.silver_names)
+    return landing.with_folder(profile)
 
 
 def _with_vanished_files(warehouse: Warehouse, profile: DataFrame, token: str) -> DataFrame:
