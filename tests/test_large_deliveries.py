@@ -1,5 +1,8 @@
 """Deliveries too large for a broadcast. All contents, corrupted too, are made up for the tests."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from tests.awkward_export import write_export
@@ -7,8 +10,9 @@ from tests.builders import NOW, land, physical_plan, rows_of
 from tests.comparison import assert_matches_sql
 from tillhouse.operators import records
 from tillhouse.plans import ingestion, ingestion_sql, medallion
+from tillhouse.scratch import materialize
 from tillhouse.session import configured
-from tillhouse.streaming.bronze import ingest_landing
+from tillhouse.streaming.bronze import ingest_landing, profile_new_files
 
 FILES = {f"till{n:04}.csv": f"transaction_id,price\n{n},20\n".encode() for n in range(1700)}
 
@@ -60,3 +64,16 @@ def test_lines_keep_their_numbers_across_blocks(spark, warehouse, joins, monkeyp
     numbered = rows_of(warehouse.bronze.read(), "line_no", "transaction_id", "price")
     assert numbered == [(n, n, 1) for n in range(1, 801)]
     assert joins == [False]
+
+
+def test_a_new_column_is_typed_from_only_the_files_that_bring_it(warehouse, joins):
+    land(warehouse, "usual.csv", "transaction_id\n1\n")
+    land(warehouse, "wider.csv", "transaction_id,rate\n2,4\n3,0.5\n")
+    lines = records.number_lines(warehouse.landing.read_lines())
+    store = partial(materialize, label="blocks")
+    delivery = records.describe_delivery(lines, profile_new_files(warehouse, lines), store)
+    Path(warehouse.path("landing/usual.csv")).unlink()
+
+    delivered = records.delivered_columns(delivery, warehouse.bronze.schema())
+    assert [c.simpleString() for c in delivered] == ["transaction_id:bigint", "rate:double"]
+    assert joins == [False]

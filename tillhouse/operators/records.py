@@ -42,9 +42,9 @@ _EMPTY_LINES = r"('', '\r')"
 
 @dataclass(frozen=True)
 class Delivery:
-    """A set of files after the first pass."""
+    """A set of files after the first pass. Without ``lines``, only its ``blocks`` are read."""
 
-    lines: DataFrame
+    lines: DataFrame | None
     blocks: DataFrame
     block_count: int
     readable_files: int
@@ -142,7 +142,7 @@ def _lines_with_layouts(delivery: Delivery, columns: Sequence[StructField]) -> D
     readable = delivery.blocks.where("reason IS NULL")
     # A row holds a file name twice, a few numbers, and one position per column.
     fitting_rows = _MAX_BROADCAST_BYTES // (640 + 4 * len(columns))
-    if delivery.block_count <= fitting_rows:
+    if delivery.lines is not None and delivery.block_count <= fitting_rows:
         layouts = readable.selectExpr(*BLOCK, "first_line_id", *layout)
         lines = delivery.lines.join(F.broadcast(layouts), BLOCK)
         return lines.withColumn("line_no", F.expr("line_id - first_line_id + lines_before"))
@@ -191,7 +191,7 @@ def delivered_columns(
     if not new:
         return filled
     brings_one = f"arrays_overlap({folded_names('header_fields')}, {folded_headers(new)})"
-    bringing = replace(delivery, blocks=delivery.blocks.where(brings_one))
+    bringing = replace(delivery, lines=None, blocks=delivery.blocks.where(brings_one))
     inferred = infer_types(bind_fields(bringing, new), [column.name for column in new])
     types = {row.column_name: _INFERRED_TYPES[row.data_type] for row in inferred.collect()}
     return filled + [
