@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_export import write_export
-from tests.builders import NOW, land, physical_plan, rows_of
+from tests.builders import NOW, columns, land, physical_plan, rows_of
 from tests.comparison import assert_matches_sql
 from tillhouse.operators import records
 from tillhouse.plans import ingestion, ingestion_sql, medallion
@@ -77,3 +77,18 @@ def test_a_new_column_is_typed_from_only_the_files_that_bring_it(warehouse, join
     delivered = records.delivered_columns(delivery, warehouse.bronze.schema())
     assert [c.simpleString() for c in delivered] == ["transaction_id:bigint", "rate:double"]
     assert joins == [False]
+
+
+def test_long_names_are_quarantined_without_being_indexed_or_broadcast(spark, warehouse, capsys):
+    names = [f"{n}{'売上' * 41}.csv" for n in range(3)]
+    content = [b"", b"\xff", b"transaction_id\n1"]
+    files = columns(spark, file_name=names, file_arrival_time=[NOW] * 3, content=content)
+    warehouse.landing.deliver(files)
+    profile = profile_new_files(warehouse, records.number_lines(warehouse.landing.read_lines()))
+    assert [file for file in profile.inputFiles() if file.endswith(".json")] == []
+    assert "Broadcast" not in physical_plan(profile, capsys)
+
+    assert [ingest_landing(warehouse).quarantined_files for _ in range(2)] == [2, 0]
+    reasons = rows_of(warehouse.quarantined(), "file_name", "reason")
+    assert reasons == [(names[0], "no_header"), (names[1], "invalid_utf8")]
+    assert rows_of(warehouse.bronze.read(), "file_name") == [(names[2],)]

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from itertools import groupby
+from itertools import batched, groupby
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -39,6 +39,7 @@ _TEXT_BATCH_BYTES = 2 << 20
 _COPY_CHUNK_BYTES = 8 << 20
 _PEEK_BYTES = 4 << 10
 _CONCURRENT_PEEKS = 32
+_NAMES_PER_BATCH = 4096
 
 # Any bytes can be read as Latin-1, but text has no control characters besides tabs and line ends.
 # A file with a UTF-8 character is damaged UTF-8, not another encoding.
@@ -83,6 +84,20 @@ def list_files(folder: str, recursive: bool, _trigger: Batches) -> Batches:
     yield _as_listing(files)
 
 
+def read_long_names(folder: str, _trigger: Batches) -> Batches:
+    """Each stand-in noted in ``folder`` as ``file_name``, with the ``long_name`` behind it."""
+    file_system, root = locate(folder)
+    found = file_system.get_file_info(arrow_fs.FileSelector(root))
+    notes = (file.path for file in found if re.fullmatch(r"[^_.].*\.json", file.base_name))
+
+    def read(path: str) -> dict:
+        return json.loads(b"".join(_chunks(file_system, path, _PEEK_BYTES)))
+
+    with ThreadPoolExecutor(_CONCURRENT_PEEKS) as threads:
+        for paths in batched(notes, _NAMES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(threads.map(read, paths)))
+
+
 def look_up(folder: str, batches: Batches) -> Batches:
     """Those files named by ``landed_as`` that are in ``folder`` now, as ``LISTING_DDL``."""
     file_system, root = locate(folder)

@@ -145,9 +145,11 @@ class LandingFolder:
         folder = f"{self.storage.root}/{file_tasks.LONG_NAMES}"
         if not self.storage.exists(folder):
             return named
-        long_names = self.spark.read.json(f"{folder}/*.json", "file_name string, long_name string")
+        read = partial(file_tasks.read_long_names, self.storage.qualified(folder))
+        one_task = self.spark.range(0, 1, 1, 1)
+        long_names = one_task.mapInArrow(read, "file_name string, long_name string")
         return (
-            named.join(long_names, "file_name", "left")
+            named.join(long_names.hint("merge"), "file_name", "left")
             .withColumn("file_name", F.coalesce("long_name", "file_name"))
             .drop("long_name")
         )
