@@ -92,3 +92,11 @@ def test_long_names_are_quarantined_without_being_indexed_or_broadcast(spark, wa
     reasons = rows_of(warehouse.quarantined(), "file_name", "reason")
     assert reasons == [(names[0], "no_header"), (names[1], "invalid_utf8")]
     assert rows_of(warehouse.bronze.read(), "file_name") == [(names[2],)]
+
+
+def test_the_log_of_repeated_runs_holds_no_file_of_the_layers(spark, large_dir, joins):
+    log, count = medallion.medallion_rerun(spark, large_dir), len(FILES)
+    sizes = (count, count, 20 * count)
+    assert rows_of(log) == [(11, 1, count, *sizes), (11, 2, 0, *sizes)]
+    assert [file for file in log.inputFiles() if "/transactions/" in file] == []
+    assert joins == [False]

@@ -12,9 +12,11 @@ from tillhouse.jobs.status import layer_status, preview, stored_gold
 from tillhouse.model import ANOMALY_SCHEMA, KEY, MONEY_TOTAL, layout
 from tillhouse.operators.schema import empty_frame, union_by_name
 from tillhouse.plans.replay import deliveries, empty_warehouse, warehouse_with_silver
+from tillhouse.scratch import materialize
 from tillhouse.sources.export import BRONZE, PROCESSED_FILES, SILVER, read_table
 from tillhouse.streaming.bronze import ingest_landing
 from tillhouse.streaming.silver import merge_batches
+from tillhouse.warehouse import Warehouse
 
 _RUN_LOG_SCHEMA = layout(
     batch_no=IntegerType(),
@@ -70,21 +72,21 @@ def medallion_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         for attempt in (1, 2):
             new_files = run_layers(warehouse, batch_no).ingested.loaded_files
             run = (f"{batch_no} AS batch_no", f"{attempt} AS attempt", f"{new_files}L AS new_files")
-            # A frame stays bound to the folders that existed when it was made.
-            figures += [
-                warehouse.bronze.read().selectExpr(*run, "count(*) AS bronze_rows"),
-                warehouse.silver.read().selectExpr(
-                    *run, "count(*) AS silver_rows", "sum(amount) AS total_amount"
-                ),
-            ]
-    return (
-        union_by_name(figures)
-        .groupBy("batch_no", "attempt", "new_files")
-        .agg(
-            F.sum("bronze_rows").alias("bronze_rows"),
-            F.sum("silver_rows").alias("silver_rows"),
-            money_total("total_amount").alias("total_amount"),
-        )
+            # Left uncomputed, each run's sizes would keep an index of every file stored by then.
+            sizes = materialize(_layer_sizes(warehouse), "layer-sizes")
+            figures.append(sizes.selectExpr(*run, "*"))
+    return union_by_name(figures)
+
+
+def _layer_sizes(warehouse: Warehouse) -> DataFrame:
+    layers = [
+        warehouse.bronze.read().selectExpr("count(*) AS bronze_rows"),
+        warehouse.silver.read().selectExpr("count(*) AS silver_rows", "sum(amount) AS amount"),
+    ]
+    return union_by_name(layers).agg(
+        F.sum("bronze_rows").alias("bronze_rows"),
+        F.sum("silver_rows").alias("silver_rows"),
+        money_total("amount").alias("total_amount"),
     )
 
 
