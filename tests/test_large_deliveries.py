@@ -100,3 +100,25 @@ def test_the_log_of_repeated_runs_holds_no_file_of_the_layers(spark, large_dir,
     assert rows_of(log) == [(11, 1, count, *sizes), (11, 2, 0, *sizes)]
     assert [file for file in log.inputFiles() if "/transactions/" in file] == []
     assert joins == [False]
+
+
+def test_a_run_through_all_layers_broadcasts_no_layouts(spark, large_dir, joins):
+    gold = medallion.medallion_run(spark, large_dir)
+    totals = rows_of(gold, "total_records_processed", "total_transaction_value")
+    assert totals == [(len(FILES), 20 * len(FILES))]
+    assert joins == [False]
+
+
+@pytest.mark.parametrize("names", [[], ["a.csv", "b.csv"]])
+def test_one_job_lists_and_sizes_a_delivery(spark, warehouse, names):
+    context, group = spark.sparkContext, warehouse.settings.base_path
+    for name in names:
+        land(warehouse, name, name)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        lines = warehouse.landing.read_lines()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert rows_of(lines, "line") == [(name,) for name in names]
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1

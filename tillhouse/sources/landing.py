@@ -14,7 +14,7 @@ from collections.abc import Callable
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model import BATCH
@@ -23,7 +23,7 @@ from tillhouse.session import chosen_bytes, shuffle_partitions
 from tillhouse.sources import file_tasks
 from tillhouse.sources.batches import BatchTable
 from tillhouse.sources.blocks import dealt_out, with_lines
-from tillhouse.storage import Storage
+from tillhouse.storage import Footprint, Storage
 
 # Text costs far more per byte than Parquet, so a large file is cut finer than by default. Small
 # files are packed tighter, because the driver keeps track of each task and of its Bronze file.
@@ -46,6 +46,12 @@ def unrecorded(files: DataFrame, known: DataFrame) -> DataFrame:
     return files.join(known.hint("merge"), "file_name", "left_anti")
 
 
+def _totalled(files: DataFrame, totals: Observation) -> DataFrame:
+    """``files`` again; computing the frame gives ``totals`` the fields of their ``Footprint``."""
+    size = F.expr("coalesce(sum(size_bytes), 0) AS size_bytes")
+    return files.observe(totals, F.count("*").alias("files"), size)
+
+
 class LandingFolder:
     """A folder into which CSV files are delivered. Only top-level ``*.csv`` files count.
 
@@ -74,8 +80,9 @@ class LandingFolder:
 
         def read(listed: DataFrame, micro_batch: int) -> None:
             present = listed.mapInArrow(partial(file_tasks.look_up, root), file_tasks.LISTING_DDL)
-            with lists.storage.holding(present) as files:
-                handle(self._lines(files), micro_batch)
+            totals = Observation()
+            with lists.storage.holding(_totalled(present, totals)) as files:
+                handle(self._lines(files, Footprint(**totals.get)), micro_batch)
 
         catch_up = partial(lists.follow, f"{checkpoint}/progress", read)
         self.storage.make_folder(self.storage.root)
@@ -121,7 +128,9 @@ class LandingFolder:
     def read_lines(self) -> DataFrame:
         """The raw lines of the files that are there now."""
         files = self._listing(self.storage.qualified(self.storage.root), recursive=False)
-        return self._lines(materialize(files, "landed-files"))
+        totals = Observation()
+        stored = materialize(_totalled(files, totals), "landed-files")
+        return self._lines(stored, Footprint(**totals.get))
 
     def blank_files(self, known: DataFrame) -> DataFrame:
         """The files without any non-empty line, of which a scan would show no trace.
@@ -199,11 +208,11 @@ class LandingFolder:
         list_files = partial(file_tasks.list_files, folder, recursive)
         return self.identified(one_task.mapInArrow(list_files, file_tasks.LISTING_DDL))
 
-    def _lines(self, files: DataFrame) -> DataFrame:
+    def _lines(self, files: DataFrame, total: Footprint) -> DataFrame:
         """The lines of a stored listing. Every pass gives a task the same lines, in one order."""
         most = chosen_bytes(self.spark, "spark.sql.files.maxPartitionBytes") or _TASK_BYTES
         opening = chosen_bytes(self.spark, "spark.sql.files.openCostInBytes") or _OPEN_COST_BYTES
-        cost = files.agg(F.sum(F.col("size_bytes") + min(opening, most))).first()[0] or 1
+        cost = max(total.size_bytes + total.files * min(opening, most), 1)
         per_core = ceil(cost / self.spark.sparkContext.defaultParallelism)
         task_bytes = min(most, max(opening, per_core))
         block_bytes = ceil(min(task_bytes, _TASK_BYTES) / _BLOCKS_PER_TASK)
