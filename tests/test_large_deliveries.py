@@ -2,12 +2,14 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.awkward_export import write_export
-from tests.builders import NOW, columns, land, physical_plan, rows_of
+from tests.builders import NOW, columns, land, physical_plan, rows_of, silver_of
 from tests.comparison import assert_matches_sql
+from tillhouse.jobs.gold import refresh_gold
 from tillhouse.operators import records
 from tillhouse.plans import ingestion, ingestion_sql, medallion
 from tillhouse.scratch import materialize
@@ -122,3 +124,21 @@ def test_one_job_lists_and_sizes_a_delivery(spark, warehouse, names):
 
     assert rows_of(lines, "line") == [(name,) for name in names]
     assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+
+def test_a_scheduled_alert_lists_a_large_delivery_without_a_broadcast(spark, large_dir, joins):
+    listed = medallion.scheduled_alert_rows(spark, large_dir)
+    expected = [(n, len(FILES)) for n in range(len(FILES))]
+    assert rows_of(listed, "transaction_id", "anomaly_count") == expected
+    assert joins == [False]
+
+
+def test_gold_and_its_alert_share_one_listing_of_silver(spark, warehouse, monkeypatch):
+    warehouse.silver.replace(silver_of(spark, [{"amount": 5}, {"amount": 20}]))
+    read = Mock(wraps=warehouse.silver.read)
+    monkeypatch.setattr(warehouse.silver, "read", read)
+
+    assert [refresh_gold(warehouse) for _ in range(2)] == [True, False]
+    assert read.call_count == 1
+    assert rows_of(warehouse.gold.read(), "total_records_processed") == [(2,)]
+    assert rows_of(warehouse.alerts.rows(1), "transaction_id") == [(1,)]

@@ -1,7 +1,7 @@
 """Refreshing the Gold tables from current Silver."""
 
 import logging
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,16 @@ def refresh_gold(warehouse: Warehouse, run_no: int | None = None) -> bool:
     ``run_no`` raises the alert even if nothing has changed.
     """
     basis, is_stale = _basis(warehouse), is_gold_stale(warehouse)
+    # Every read lists Silver's files anew, and Spark keeps each such listing in memory.
+    silver = cache(warehouse.silver.read)
     if is_stale:
-        gold = kpis.gold_kpis(warehouse.silver.read(), warehouse.settings.threshold)
+        gold = kpis.gold_kpis(silver(), warehouse.settings.threshold)
         warehouse.gold.replace(gold, Commit("refresh", progress=basis))
         events.emit("gold_refreshed", environment=warehouse.settings.environment, **basis)
     # The alert keeps its own record, so a failure between the two neither loses nor repeats it.
     occasion = basis if run_no is None else basis | {"run_no": run_no}
     if not occasion.items() <= warehouse.alerts.last_note().items():
-        raise_alert(warehouse, warehouse.silver.read(), occasion)
+        raise_alert(warehouse, silver(), occasion)
     return is_stale
 
 
