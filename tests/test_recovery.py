@@ -1,14 +1,18 @@
 """Rolling back, undoing a batch and rebuilding."""
 
 import random
+import re
+import uuid
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import NOW, amounts, bronze_of, rows_of, silver_of
+from tests.builders import NOW, amounts, bronze_of, reopened, rows_of, silver_of
 from tillhouse.jobs import recovery
 from tillhouse.jobs.clustering import cluster_by_key
 from tillhouse.jobs.maintenance import purge_versions
+from tillhouse.jobs.setup import set_up, sync_catalog
 from tillhouse.streaming.silver import merge_batches
 
 # (batch, id, price): an amount's first digit is the batch that set it.
@@ -38,6 +42,43 @@ def test_a_restore_can_be_followed_by_one_to_a_later_state(silver):
     assert amounts(silver.read()) == {0: 20, 1: 31, 2: 22, 3: 33}
 
 
+def change_sets_read(silver) -> set[int]:
+    files = " ".join(silver.read().inputFiles())
+    return set(map(int, re.findall(r"changes/version_no=(\d+)", files)))
+
+
+def test_readers_skip_a_restore_and_the_change_sets_that_it_takes_back(spark, silver):
+    recovery.restore(silver, recovery.version_after_batch(silver, 1))
+    assert change_sets_read(silver) == {1}
+    recovery.restore(silver, recovery.version_after_batch(silver, 2))
+    assert change_sets_read(silver) == {1, 2}
+
+    (resumed,) = merge_batches(bronze_of(spark, (4, 0, 40), (4, 3, 43)), silver)
+    assert change_sets_read(silver) == {1, 2, resumed.number}
+    assert resumed.changed == {"update": 1, "insert": 1}
+    assert amounts(silver.read()) == {0: 40, 1: 21, 2: 22, 3: 43}
+
+    silver.fold(3)
+    assert amounts(silver.read()) == {0: 40, 1: 21, 2: 22, 3: 43}
+
+
+@pytest.mark.parametrize("ids", [[], [0, 0, 5, None]])
+def test_a_restore_brings_back_no_rows_or_repeated_and_null_ids(spark, warehouse, ids):
+    warehouse = reopened(warehouse, database=f"test_{uuid.uuid4().hex}")
+    silver, stored = warehouse.silver, silver_of(spark, [{"transaction_id": n} for n in ids])
+    first = silver.replace(stored)
+    merge_batches(bronze_of(spark, *ARRIVALS).withColumn("shop", F.lit(4)), silver, evolve=True)
+    set_up(warehouse)
+    recovery.restore(silver, first)
+    sync_catalog(warehouse)
+
+    expected = [(*row, None) for row in rows_of(stored)]
+    assert rows_of(silver.read()) == expected
+    assert rows_of(spark.table(f"{warehouse.settings.database}.silver_transactions")) == expected
+    cluster_by_key(silver, 1 << 20)
+    assert rows_of(silver.read()) == expected
+
+
 def test_restoring_across_a_full_replacement(spark, silver):
     silver.replace(silver_of(spark, [{"transaction_id": 9, "amount": 9}]))
     recovery.restore(silver, recovery.version_after_batch(silver, 2))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.model import BATCH, CHANGE_TYPE, DELETE, INSERT, KEY, SILVER_SCHEMA, UPDATE, VERSION
 from tillhouse.operators.cleanse import silver_candidates
 from tillhouse.operators.merge import last_arrivals, upsert
-from tillhouse.sources.versions import Commit, Version, VersionedTable
+from tillhouse.sources.versions import RESTORED_VERSION, Commit, Version, VersionedTable
 from tillhouse.streaming.silver import MERGED_THROUGH, STATE_AFTER, merges_by_batch
 from tillhouse.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ def restore(silver: VersionedTable, target: Version) -> Version:
     latest, rows = silver.latest(), silver.read(target.number)
     since = range(target.number + 1, latest.number + 1)
     withdrawn = {*_withdrawn(target), *since, latest.number + 1}
-    commit = _recovery("restore", {"restored_version": target.number}, withdrawn)
+    commit = _recovery("restore", {RESTORED_VERSION: target.number}, withdrawn)
     if any(version.is_replacement for version in silver.versions(first=since.start)):
         return silver.replace(rows, commit)
     touched = silver.aligned(silver.changes(since).select(KEY).distinct())

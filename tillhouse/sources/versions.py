@@ -34,6 +34,8 @@ SNAPSHOTS, CHANGES = "snapshots", "changes"
 
 # The operation of a snapshot that holds the very rows of the version before it.
 CLUSTER = "cluster"
+# The fact by which a version names an earlier one whose very rows it holds.
+RESTORED_VERSION = "restored_version"
 
 LEAST_KEY = -(2**63)
 
@@ -168,8 +170,7 @@ class VersionedTable:
 
     def folders(self, number: int | None = None) -> list[str]:
         """The folders that a reader of a version opens, the snapshot's first."""
-        changes = (self._folder(CHANGES, n) for n in self.pending_changes(number))
-        return [*self.key_ranges(number).values(), *changes]
+        return [*self.key_ranges(number).values(), *self._changes_in_force(number)]
 
     def footprint(self) -> Footprint:
         """The files of the current version."""
@@ -186,7 +187,7 @@ class VersionedTable:
             return empty_frame(self.spark, self._initial_schema)
         number, schema = version.number, version.schema
         rows = self._scan([f for f in self.folders(number) if f not in skipped_ranges], schema)
-        change_sets = (self._folder(CHANGES, n) for n in self.pending_changes(number))
+        change_sets = self._changes_in_force(number)
         if replacing := {f: n for f in change_sets if (n := self._version(f).replacing_rows)}:
             per_bucket = self.buckets and sum(replacing.values()) // self.buckets.count
             rows = surviving_rows(rows, self._scan(replacing, schema), self.key, per_bucket)
@@ -301,6 +302,23 @@ class VersionedTable:
             raise LookupError(f"{self.storage.root} has no readable version {number}")
         return self._version(home)
 
+    def _changes_in_force(self, number: int | None) -> list[str]:
+        """The folders of those ``pending_changes`` that a reader needs, oldest first.
+
+        A restore and the change sets that it takes back cancel out, unless some of those have
+        since become part of the snapshot.
+        """
+        pending, in_force = self.pending_changes(number), []
+        while pending:
+            snapshot, folder = pending[0] - 1, self._folder(CHANGES, pending[-1])
+            restored = self._version(folder).facts.get(RESTORED_VERSION)
+            if restored is not None and restored >= snapshot:
+                pending = [n for n in pending[:-1] if n <= restored]
+            else:
+                in_force.append(folder)
+                pending.pop()
+        return in_force[::-1]
+
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         stored, root = StructType(schema.fields + LAYOUT_SCHEMA.fields), self.storage.root
         if not folders:
