@@ -1,5 +1,6 @@
 """Licence scans: base phrases against a plain search, and reworded notices by hand."""
 
+import math
 import re
 from collections import Counter
 
@@ -45,6 +46,42 @@ def test_base_phrases_in_the_sample_and_in_odd_rows(spark, sample_dir, tmp_path)
     assert not re.search("Exchange|Python|Arrow", final_plan(result))
 
 
+def test_words_end_at_ascii_separators_alone(spark):
+    # Made-up texts: every ASCII character, and some beyond, between two words of a phrase.
+    marks = [*map(chr, range(0x101)), *"İ K퟿￿\U00010000\U0010ffff"]
+    rows = [(n, f"CC{mark}BY-NC") for n, mark in enumerate(marks)]
+    counts = find_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(matches)")
+    assert bag(counts) == Counter(plain_search(*row)[:3] for row in rows)
+
+
+def test_only_texts_that_could_match_are_read_again(spark, tmp_path):
+    hopeful = [(1, "Under the MIT License"), (2, "NC by CC")]
+    rows = [*hopeful, (3, "under the license"), *odd_documents()]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.license_labels(spark, str(tmp_path))
+
+    read_again = spark.read.parquet(*result.inputFiles()).where("text IS NOT NULL")
+    assert bag(read_again, "doc_id", "text") == Counter(hopeful)
+    assert bag(result, *BASE) == Counter(plain_search(*row) for row in rows)
+
+
+def test_texts_that_cannot_match_still_weigh_words_with_only_a_to_z_folded(spark):
+    # Made-up texts; the Kelvin sign looks like a K and has k for its lower case.
+    texts = ["Öl key", "öl key", "Key KEY key", "KEY rare", "\N{KELVIN SIGN}ey", "ÖL", "", None]
+    template = Template("oil", "Öl key rare", ("Öl key",))
+    found = find_licenses(documents(spark, enumerate(texts)), [template], min_score=0.5)
+
+    oil, key, rare = (1 + math.log((1 + len(texts)) / (1 + holders)) for holders in (2, 4, 1))
+    scores = bag(found.selectExpr("doc_id", "explode(matches.score)"))
+    assert scores == {(0, round((oil + key) / (oil + key + rare), 6)): 1}
+
+
+def test_a_key_phrase_may_have_words_that_its_template_lacks(spark):
+    docs = documents(spark, [(1, "now free to use"), (2, "free to use")])
+    found = find_licenses(docs, [Template("own", "free to use", ("Now free",))])
+    assert bag(found.where("size(matches) > 0"), "doc_id") == {(1,): 1}
+
+
 def test_notices_may_be_reworded_but_need_their_key_phrases(spark):
     bsd = (
         "Redistribution and use {}in source and binary forms, with or without modification, are "

Lower-case and index only the texts that could hold a licence

Symptom: The licence scan (license_labels) spent 312 CPU seconds a GB, although few documents hold a notice.
Evidence: Counting word frequencies and matching each lower-cased every text with translate and split it into words; on 0.51 GB their two stages took 74 and 80 s of JVM CPU.
Fix: One pass splits each text as it is and stores its word count and the template words it has, with the text only if those include all key words of some template. Frequencies still cover every document, and the positional index runs on the stored rows.
Effect: at 0.6 GB of input CPU 546 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4606 -> 794 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.34 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 236 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,12 +6,16 @@ not reach the least score. In the second pass, each such word in a document says
 would have to start. There its other postings are intersected with the document by their relative
 positions, and its key phrases are checked.
 
+No text can match without all the words of some template's key phrases. The first pass stores just
+the texts that have them, so the others are neither split again nor ever lower-cased whole.
+
 The index is as large as the templates and travels in the plan, so no text is shuffled.
 """
 
 import json
 import math
 import re
+import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -20,11 +24,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import lower_ascii, once, text_or_empty
 from tillhouse.llm.license_notices import TEMPLATES, Template
+from tillhouse.scratch import materialize
 
 MIN_SCORE = 0.8
 SLACK_WORDS = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The JVM looks listed characters up in a table, whereas it tries ranges one after the other.
+_WORD = f"[{string.ascii_letters}{string.digits}\x80-\U0010ffff]+"
 # A template's number and a start in the document share one integer, which Spark can deduplicate
 # in linear time. The bias leaves room for a notice that lacks its first words.
 _STARTS = 1 << 32
@@ -50,13 +56,16 @@ def find_licenses(
     """
     if not templates or not all(_words(template.text) for template in templates):
         raise ValueError("there must be templates, and each needs a word")
-    words = F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(_WORD), 0)
-    split = docs.select("doc_id", once(words.alias("words")))
-    idf = _inverse_frequencies(split, {word for t in templates for word in _words(t.text)})
+    key_words = [_words(" ".join(_key_phrases(template))) for template in templates]
+    vocabulary = sorted({word for t in templates for word in _words(t.text)}.union(*key_words))
+    sifted = materialize(_sift(docs, vocabulary, key_words), "license-words")
+    idf = _inverse_frequencies(sifted, vocabulary)
     entries = [_entry(template, idf, min_score, slack_words) for template in templates]
+    words = _split(lower_ascii(text_or_empty()))
     return (
-        split.select("*", once(_alignments(entries).alias("alignments")))
-        .select("doc_id", F.size("words").alias("n_words"), once(_matches(entries).alias("found")))
+        sifted.select("doc_id", "n_words", once(words.alias("words")))
+        .select("*", once(_alignments(entries).alias("alignments")))
+        .select("doc_id", "n_words", once(_matches(entries).alias("found")))
         .select("doc_id", F.col("n_words").cast("long"), _without_echoes().alias("matches"))
     )
 
@@ -65,14 +74,42 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
+def _split(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _key_phrases(template: Template) -> tuple[str, ...]:
+    return template.key_phrases or (template.text,)
+
+
 def _constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _inverse_frequencies(split: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(vocabulary))))
+def _sift(docs: DataFrame, vocabulary: list[str], key_words: list[list[str]]) -> DataFrame:
+    """Per row: ``doc_id``, ``n_words`` and the words of ``vocabulary`` that are ``present``.
+
+    Its ``text`` is null unless these include a whole list of ``key_words``.
+    """
+    # ``lower`` is cheap but also folds letters beyond ASCII, so it only draws up a shortlist.
+    lowered = [F.lower(F.lit(word)) for word in vocabulary]
+    shortlist = F.array_distinct(F.filter("words", lambda word: F.lower(word).isin(lowered)))
+    spelled = F.array_distinct(F.transform(shortlist, lower_ascii))
+    present = F.filter(spelled, lambda word: word.isin(vocabulary))
+    may_match = F.exists(
+        _constant(key_words, "array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("present", word)),
+    )
+    return (
+        docs.select("doc_id", "text", once(_split(text_or_empty()).alias("words")))
+        .select("doc_id", "text", once(F.size("words").alias("n_words"), present.alias("present")))
+        .withColumn("text", F.when(may_match, F.col("text")))
+    )
+
+
+def _inverse_frequencies(sifted: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     # The empty word is added to every document, and so counts them.
-    listed = split.select(F.explode(F.array_append(present, "")).alias("word"))
+    listed = sifted.select(F.explode(F.array_append("present", "")).alias("word"))
     holders = defaultdict(int, listed.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + holders[""]) / (1 + holders[word])) for word in vocabulary}
 
@@ -80,12 +117,11 @@ def _inverse_frequencies(split: DataFrame, vocabulary: set[str]) -> dict[str, fl
 def _entry(template: Template, idf: Mapping[str, float], min_score: float, slack: int) -> dict:
     words = _words(template.text)
     total = sum(idf[word] for word in words)
-    phrases = template.key_phrases or (template.text,)
     return {
         "label": template.label,
         "slack": slack if template.key_phrases else 0,
         "min_score": min_score if template.key_phrases else 1.0,
-        "key_phrases": [f" {' '.join(_words(phrase))} " for phrase in phrases],
+        "key_phrases": [f" {' '.join(_words(phrase))} " for phrase in _key_phrases(template)],
         "postings": [
             {"word": word, "offset": offset, "weight": idf[word] / total}
             for offset, word in enumerate(words)
