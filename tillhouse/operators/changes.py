@@ -2,26 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.model import ARRIVAL_ORDER, BATCH, CHANGE_TYPE, KEY, UPDATE, VERSION
 from tillhouse.operators.cleanse import map_columns, merge_input, valid_rows
 from tillhouse.operators.merge import label_changes, last_arrivals, matching_rows
+from tillhouse.operators.sketches import count_and_flooding_keys
 
 
 def winning_values(
-    bronze: DataFrame, columns: Sequence[str], keys: Sequence[str] = (KEY,)
+    bronze: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = (KEY,),
+    flooding_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """``columns``, by their Silver names, of the last valid row per ``keys``, with its arrival."""
-    renamed = map_columns(valid_rows(merge_input(bronze)))
-    return last_arrivals(renamed.select(KEY, *columns, *ARRIVAL_ORDER), keys)
+    """``columns``, by their Silver names, of the last valid row per ``keys``, with its arrival.
+
+    Where the ``flooding_ids`` are known, rows are shuffled by id rather than by all ``keys``. Joins
+    and windows on the id then need no shuffle of their own.
+    """
+    rows = map_columns(valid_rows(merge_input(bronze))).select(KEY, *columns, *ARRIVAL_ORDER)
+    if flooding_ids is None:
+        return last_arrivals(rows, keys)
+    if flooding_ids:
+        # Repartitioning reduces nothing, and would hand all rows of such an id to one task.
+        floods = F.col(KEY).isin(*flooding_ids)
+        rows = rows.where(~floods).unionByName(last_arrivals(rows.where(floods), keys))
+    return last_arrivals(rows.repartition(KEY), keys)
 
 
 def _with_old_amount(
-    winners: DataFrame, bronze: DataFrame, silver: DataFrame, step: str | None = None
+    winners: DataFrame,
+    bronze: DataFrame,
+    silver: DataFrame,
+    step: str | None = None,
+    bronze_rows: int | None = None,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    stored = matching_rows(silver.selectExpr(KEY, "amount AS old_amount"), bronze)
+    amounts = silver.selectExpr(KEY, "amount AS old_amount")
+    stored = matching_rows(amounts, bronze, row_count=bronze_rows).select("*", *also)
     return label_changes(winners.withColumnRenamed("amount", "new_amount"), stored, step=step)
 
 
@@ -35,17 +55,30 @@ def change_feed(bronze: DataFrame, silver: DataFrame, carry: Sequence[str] = ())
     """One row per transaction and batch that sets it: the amount before and after, and until when.
 
     The windows run over an id's batches, not its rows, so they are short even for a flooding id.
+    Should ``silver`` repeat an id, each further copy adds rows that change nothing.
     """
-    winners = winning_values(bronze, ["amount", *carry], [KEY, BATCH])
+    bronze_rows, flooding_ids = count_and_flooding_keys(bronze, KEY)
+    winners = winning_values(bronze, ["amount", *carry], [KEY, BATCH], flooding_ids)
+    # Before the join the rows are still in this order, so they need no second sort.
     history = Window.partitionBy(KEY).orderBy(BATCH)
-    return _with_old_amount(winners, bronze, silver, BATCH).select(
+    linked = winners.select(
+        "*",
+        F.lag("amount").over(history).alias("_amount_before"),
+        F.lead(BATCH).over(history).alias("_next_batch"),
+    )
+    same_id = Window.partitionBy(KEY).orderBy(KEY)
+    copies = [
+        F.lag(KEY).over(same_id).alias("_copy_before"),
+        F.lead(KEY).over(same_id).alias("_copy_after"),
+    ]
+    return _with_old_amount(linked, bronze, silver, BATCH, bronze_rows, copies).select(
         KEY,
         BATCH,
         CHANGE_TYPE,
-        F.coalesce(F.lag("new_amount").over(history), "old_amount").alias("old_amount"),
+        F.expr("nvl2(_copy_before, new_amount, nvl(_amount_before, old_amount)) AS old_amount"),
         "new_amount",
         "file_name",
-        F.lead(BATCH).over(history).alias("replaced_in_batch"),
+        F.expr(f"nvl2(_copy_after, {BATCH}, _next_batch) AS replaced_in_batch"),
         *carry,
     )
 

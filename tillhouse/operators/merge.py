@@ -79,12 +79,15 @@ def label_changes(
     )
 
 
-def matching_rows(stored: DataFrame, increment: DataFrame, key: str = KEY) -> DataFrame:
+def matching_rows(
+    stored: DataFrame, increment: DataFrame, key: str = KEY, row_count: int | None = None
+) -> DataFrame:
     """Of a table without buckets, at least those rows whose key is in ``increment``.
 
-    While the increment's keys can be broadcast, no other row reaches the join that follows.
+    While the increment's keys can be broadcast, no other row reaches the join that follows. The
+    increment is counted unless its ``row_count`` is given.
     """
-    if increment.count() > MAX_BROADCAST_ROWS:
+    if (increment.count() if row_count is None else row_count) > MAX_BROADCAST_ROWS:
         return stored
     return stored.join(F.broadcast(increment.select(key)), key, "left_semi")
 

@@ -10,6 +10,7 @@ from tillhouse.functions.names import literal, named, quoted
 from tillhouse.model import BATCH, KEY, MONEY, UNITS_PER_AMOUNT
 from tillhouse.operators.cleanse import is_valid
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 # 2**14 registers give a standard error of 0.8% in about 8 kB.
 _HLL_REGISTER_BITS = 14
@@ -19,6 +20,9 @@ _KLL_SIZE = 16_384
 
 _MERGE_LANES = 1024
 
+# The most that Spark lets a frequent-items sketch track.
+_MAX_TRACKED = 1_000_000
+
 
 class Mergeable(NamedTuple):
     """SQL for an aggregate, and for combining several of its results, which stand in as ``{}``."""
@@ -138,3 +142,25 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0025)
         .where("is_hot AND key_value IS NOT NULL")
         .drop("is_hot")
     )
+
+
+def count_and_flooding_keys(rows: DataFrame, key: str) -> tuple[int, list]:
+    """The number of ``rows``, and the keys that would swell a shuffle partition by over a quarter.
+
+    One scan of the key gives both. It may also name keys that come close, but never null.
+    """
+    quarters = 4 * shuffle_partitions(rows.sparkSession)
+    tracked = min(8 * quarters, _MAX_TRACKED)
+    frequent = Mergeable(
+        f"approx_top_k_accumulate({quoted(key)}, {tracked})",
+        f"approx_top_k_combine({{}}, {tracked})",
+    )
+    measures = {"all_rows": Mergeable("count(*)", "sum({})"), "frequent": frequent}
+    # Without a group, Spark fails to combine these sketches wherever a partition has none.
+    one_group = rows.select(key, F.lit(0).alias("_group"))
+    summary = aggregate_in_lanes(one_group, ["_group"], measures).selectExpr(
+        "all_rows", f"approx_top_k_estimate(frequent, {min(quarters, tracked)})"
+    )
+    row_count, candidates = summary.first() or (0, [])
+    flooding = (value for value, count in candidates if count * quarters > row_count)
+    return row_count, [value for value in flooding if value is not None]
