@@ -103,6 +103,21 @@ def test_without_any_broadcast_no_stored_row_is_shuffled(spark, warehouse, sampl
         assert rows_of(by_name) == rows_of(warehouse.silver.read())
 
 
+def test_a_reader_skips_most_inserts_when_it_looks_for_replaced_ids(spark, warehouse):
+    size, silver = 200_000, reopened(warehouse, buckets=1).silver
+    corrected = range(0, size, 1000)
+    silver.replace(silver_of(spark, [{"transaction_id": n, "amount": 1} for n in corrected]))
+    ids = F.explode(F.expr(f"sequence(0L, {size - 1})"))
+    merge_batches(bronze_of(spark, (1, 0, 2)).withColumn("transaction_id", ids), silver)
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_amount = silver.read().groupBy("amount").count()
+        assert per_amount.collect() == [(2, size)]
+    leaves = per_amount._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    assert sum(scan.longMetric("numOutputRows").value() for scan in scans) < 1.2 * size
+
+
 def test_scattered_ids_are_all_found_in_their_buckets(spark, warehouse):
     ids = {-(2**63), 2**63 - 1, *((-3) ** n for n in range(39)), *(2**n for n in range(62))}
     warehouse.silver.replace(silver_of(spark, [{"transaction_id": k, "amount": 1} for k in ids]))

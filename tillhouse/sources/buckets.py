@@ -5,7 +5,7 @@ external table for just as long as it takes to plan; dropping such an entry remo
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -30,11 +30,16 @@ class Buckets:
         """``rows`` with one partition per bucket, so that a join moves no stored row."""
         return rows.repartition(self.count, self.key)
 
-    def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        """Store ``rows``, which should be ``aligned``, in a new ``folder``."""
+    def write(
+        self, rows: DataFrame, folder: str, *partition_by: str, sort_first: Sequence[str] = ()
+    ) -> None:
+        """Store ``rows``, which should be ``aligned``, in a new ``folder``.
+
+        Each file is sorted by the columns in ``sort_first``, and then by the key.
+        """
         writer = rows.write.partitionBy(*partition_by).bucketBy(self.count, self.key)
         with _passing_entry(rows.sparkSession) as entry:
-            writer.sortBy(self.key).saveAsTable(entry, "parquet", path=folder)
+            writer.sortBy(*sort_first, self.key).saveAsTable(entry, "parquet", path=folder)
 
     def read(
         self, spark: SparkSession, root: str, subfolders: Iterable[str], schema: StructType

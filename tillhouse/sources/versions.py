@@ -13,7 +13,7 @@ and the merge's own run bucket by bucket, and no stored row is ever shuffled.
 A table has one writer at a time. A write that finds itself overtaken fails instead of publishing.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import product
@@ -237,7 +237,8 @@ class VersionedTable:
         tallies = (f"count_if({step} = {n} AND {CHANGE_TYPE} = '{kind}')" for n, kind in cases)
         written = Observation()
         counted = numbered.observe(written, F.expr(f"array({', '.join(tallies)}) AS rows"))
-        staged = self._stage(counted, step)
+        # With the inserts kept together, a scan for replaced keys skips their Parquet pages.
+        staged = self._stage(counted, step, sort_first=[CHANGE_TYPE])
         rows = dict(zip(cases, written.get["rows"], strict=True))
 
         versions = []
@@ -328,11 +329,12 @@ class VersionedTable:
         subfolders = (folder.removeprefix(f"{root}/") for folder in folders)
         return self.buckets.read(self.spark, self.storage.qualified(root), subfolders, stored)
 
-    def _stage(self, rows: DataFrame, partition_by: str) -> str:
+    def _stage(self, rows: DataFrame, partition_by: str, sort_first: Sequence[str] = ()) -> str:
         if not self.buckets:
             return self.storage.stage(rows, partition_by)
         staged = self.storage.staging_folder()
-        self.buckets.write(rows, self.storage.qualified(staged), partition_by)
+        folder = self.storage.qualified(staged)
+        self.buckets.write(rows, folder, partition_by, sort_first=sort_first)
         return staged
 
     def _as_one_range(self, rows: DataFrame) -> DataFrame:
